@@ -30,7 +30,9 @@ def lab_clusters(
     The scaling and the centres are saved as one pipeline that takes :func:`log_levels`.
     """
     levels = materialize(log_levels(labs, tests))
-    if not levels.isEmpty():
+    # There can't be more clusters than different points.
+    k = len(levels.drop("patient_ref").distinct().take(k))
+    if k > 1:
         stages = [
             VectorAssembler(inputCols=[f"log_{test}" for test in tests], outputCol="logs"),
             StandardScaler(inputCol="logs", outputCol="features", withMean=True),

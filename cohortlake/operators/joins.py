@@ -64,7 +64,7 @@ def lookup_join(
 def period_join(
     periods: DataFrame, events: DataFrame, keys: Sequence[str], start: str, end: str, day: str
 ) -> DataFrame:
-    """Left-join each period to its key's events with ``start <= day <= end`` (all dates).
+    """Join each period to its key's events with ``start <= day <= end`` (all dates).
 
     Both sides are cut into calendar buckets, which makes this an equi-join that only compares a
     period with the events near it. Very long periods use wider buckets, so that a placeholder end
@@ -84,7 +84,7 @@ def period_join(
     aliases = {name: f"_event_{name}" for name in [*keys, "_width", "_bucket"]}
     matches = [F.col(name) == F.col(alias) for name, alias in aliases.items()]
     matches.append(F.col(day).between(F.col(start), F.col(end)))
-    joined = spans.join(points.withColumnsRenamed(aliases), matches, "left")
+    joined = spans.join(points.withColumnsRenamed(aliases), matches)
     return joined.drop("_width", "_bucket", *aliases.values())
 
 

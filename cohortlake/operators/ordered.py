@@ -6,15 +6,16 @@ before it, which gives the result of the single window exactly.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import ColumnOrName
 from cohortlake.operators.relational import null_safe_join, stack
 from cohortlake.operators.skew import PIECES, HeavyKeys, find_heavy_keys, max_pieces, row_scatter
 from cohortlake.scratch import materialize
+from cohortlake.session import shuffle_partitions
 
 _BLOCK = "_block"
 
@@ -43,10 +44,6 @@ def running_min(value: ColumnOrName) -> Running:
     return Running(value, F.min, F.least)
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def with_preceding(
     df: DataFrame,
     keys: Sequence[str],
@@ -56,40 +53,55 @@ def with_preceding(
 ) -> DataFrame:
     """Add aggregates over the earlier rows of each row's group; null where there are none.
 
-    Pass ``heavy`` when the heavy keys are known or can be found on a cheaper table. With heavy
-    keys ``df`` is read more than once, so materialize it first if it is costly.
+    Without keys the whole table is one group. Pass ``heavy`` when the heavy keys are known or can
+    be found on a cheaper table. When a group is split ``df`` is read more than once, so
+    materialize it first if it is costly.
     """
+    spark = df.sparkSession
+    if not keys:
+        rows = blocks = _cut_into_blocks(df, order, shuffle_partitions(spark))
+    elif heavy := find_heavy_keys(df, keys) if heavy is None else heavy:
+        tagged, is_heavy = heavy.tag(df), F.col(PIECES) > 1
+        count = min(heavy.total_pieces, max_pieces(spark))
+        blocks = _cut_into_blocks(tagged.where(is_heavy), [*keys, *order], count)
+        rows = stack([blocks, tagged.where(~is_heavy)]).drop(PIECES)
+    else:
+        return _over_earlier_rows(df, keys, order, aggregates)
+
+    # Blocks are ranges, so the carries have at most one row per heavy key plus one per block.
+    block = [*keys, _BLOCK]
+    carried = {f"_carry_{name}": running for name, running in aggregates.items()}
+    totals = blocks.groupBy(*block).agg(
+        *[running.aggregate(running.value).alias(name) for name, running in carried.items()]
+    )
+    of_totals = {name: replace(running, value=name) for name, running in carried.items()}
+    carries = _over_earlier_rows(totals, keys, [_BLOCK], of_totals)
 
-    def over(window: WindowSpec) -> dict[str, Column]:
-        return {name: it.aggregate(it.value).over(window) for name, it in aggregates.items()}
+    within_blocks = _over_earlier_rows(rows, block, order, aggregates)
+    combined = {
+        name: running.combine(F.col(f"_carry_{name}"), F.col(name))
+        for name, running in aggregates.items()
+    }
+    joined = null_safe_join(within_blocks, F.broadcast(carries), block, "left")
+    return joined.withColumns(combined).drop(_BLOCK, *carried)
 
-    heavy = find_heavy_keys(df, keys) if heavy is None else heavy
-    if not heavy:
-        return df.withColumns(over(_earlier_rows(keys, order)))
 
-    tagged = heavy.tag(df)
-    block_count = min(heavy.total_pieces, max_pieces(df.sparkSession))
-    blocks = materialize(
-        tagged.where(F.col(PIECES) > 1)
-        .repartitionByRange(block_count, *keys, *order, row_scatter(df))
-        .withColumn(_BLOCK, F.spark_partition_id())
-    )
-    # Blocks are ranges, so this has at most one row per heavy key plus one per block.
-    totals = blocks.groupBy(*keys, _BLOCK).agg(
-        *[it.aggregate(it.value).alias(f"_carry_{name}") for name, it in aggregates.items()]
-    )
-    carries = totals.withColumns(
-        {
-            f"_carry_{name}": it.aggregate(f"_carry_{name}").over(_earlier_rows(keys, [_BLOCK]))
-            for name, it in aggregates.items()
-        }
+def _cut_into_blocks(df: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    # Range bounds come from a sample. Storing the result makes every reader see the same blocks.
+    ranged = df.repartitionByRange(count, *order, row_scatter(df))
+    return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+
+
+def _over_earlier_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    aggregates: Mapping[str, Running],
+) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumns(
+        {name: it.aggregate(it.value).over(earlier) for name, it in aggregates.items()}
     )
-    rows = stack([blocks, tagged.where(F.col(PIECES) == 1)]).drop(PIECES)
-    rows = rows.withColumns(over(_earlier_rows([*keys, _BLOCK], order)))
-    rows = null_safe_join(rows, F.broadcast(carries), [*keys, _BLOCK], "left")
-    return rows.withColumns(
-        {name: it.combine(F.col(f"_carry_{name}"), F.col(name)) for name, it in aggregates.items()}
-    ).drop(_BLOCK, *[f"_carry_{name}" for name in aggregates])
 
 
 def number_rows(
@@ -99,9 +111,7 @@ def number_rows(
     name: str,
     heavy: HeavyKeys | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1. Without keys the whole table is one group."""
-    if not keys:
-        return number_rows(df.withColumn("_all", F.lit(True)), ["_all"], order, name).drop("_all")
+    """Number each group's rows from 1."""
     counted = with_preceding(df, keys, order, {name: running_sum(F.lit(1))}, heavy)
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 

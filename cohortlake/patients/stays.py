@@ -61,7 +61,7 @@ def labs_per_stay(stays: DataFrame, labs: DataFrame, ranges: DataFrame) -> DataF
         .agg(F.count("*").alias("results"), F.count_if(is_critical()).alias("critical"))
     )
     periods = materialize(stays.select(*STAY))
-    return (
+    counts = (
         period_join(periods, daily, ["patient_id"], "admitted", "discharged", "day")
         .groupBy(*STAY)
         .agg(
@@ -69,5 +69,5 @@ def labs_per_stay(stays: DataFrame, labs: DataFrame, ranges: DataFrame) -> DataF
             F.count_distinct("test_name").alias("test_count"),
             F.sum("critical").alias("critical_count"),
         )
-        .fillna(0)
     )
+    return periods.join(counts, list(STAY), "left").fillna(0)

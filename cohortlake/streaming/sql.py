@@ -1,6 +1,9 @@
 """What each streaming job returns, stated directly in DuckDB SQL."""
 
 from cohortlake import sql
+from cohortlake.labs.sql import SERIES_TRENDS
+
+STREAM_LAB_TRENDS = SERIES_TRENDS
 
 STREAM_CRITICAL_LAB_ALERTS = f"""
 SELECT DISTINCT lab_id, patient_ref, test_name, test_value,

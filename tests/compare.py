@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's or with rows written out by hand."""
 
+import csv
+import json
 import math
 from pathlib import Path
 
@@ -63,3 +65,23 @@ def assert_matches_sql(actual: DataFrame, folder: Path | str, statement: str) ->
     expected = run_sql(folder, statement)
     assert actual.columns == expected.column_names, (actual.columns, expected.column_names)
     assert_rows(actual, expected)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def read_csv_parts(folder: Path | str) -> list[dict]:
+    """The records of a CSV output as the standard library reads them."""
+    records = []
+    for part in sorted(Path(folder).glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def read_json_parts(folder: Path | str) -> list[dict]:
+    """The entries of a JSON Lines report."""
+    parts = sorted(Path(folder).glob("*.json"))
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
