@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.cohorts.unified import PatientTables, fan_out
@@ -11,8 +11,8 @@ from cohortlake.functions.dates import parse_timestamp
 from cohortlake.functions.measures import is_finite, nan_to_null
 from cohortlake.functions.text import normalize_label, or_unknown
 from cohortlake.labs.results import TREND_TESTS, select_tests
-from cohortlake.operators.ordered import number_rows
 from cohortlake.operators.relational import stack, top_k
+from cohortlake.operators.sampling import sample_per_group
 from cohortlake.scratch import materialize
 
 # The clinical significances that the variant chart shows.
@@ -58,22 +58,11 @@ def variant_points(variants: DataFrame) -> DataFrame:
 
 
 def variant_sample(variants: DataFrame, per_series: int = 500, seed: int = 0) -> DataFrame:
-    """A uniform sample of each series' points that doesn't depend on how the input is split.
-
-    The points with the least hashes are drawn. Copies of a point are numbered first, so that each
-    has a chance of its own. Every task keeps only its best points before they are ranked.
-    """
-    point = ["series", "variant_id", "read_depth", "allele_frequency"]
-    points = _with_series(variants).where(is_finite("allele_frequency")).select(*point)
-    sizes = points.groupBy("series").agg(F.count("*").alias("series_size"))
-    lottery = Window.partitionBy("series").orderBy(F.xxhash64(F.lit(seed), *point, "copy"), *point)
-    return (
-        number_rows(points, point, ["series"], "copy")
-        .withColumn("rank", F.row_number().over(lottery))
-        .where(F.col("rank") <= per_series)
-        .join(sizes, "series")
-        .select("series", "series_size", *point[1:])
-    )
+    """A uniform, repeatable sample of each series' points, with the size of the whole series."""
+    point = ["variant_id", "read_depth", "allele_frequency"]
+    points = _with_series(variants).where(is_finite("allele_frequency")).select("series", *point)
+    drawn = sample_per_group(points, "series", per_series, seed)
+    return drawn.select("series", F.col("group_size").alias("series_size"), *point)
 
 
 def high_risk_panels(cohort: DataFrame, tables: PatientTables, k: int = TOP_SITES) -> DataFrame:

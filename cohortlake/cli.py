@@ -57,7 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     options = vars(parser.parse_args(arguments))
     job, folder, output = jobs[options.pop("job")], options.pop("source"), options.pop("output")
-    locations = {**(locations_in(folder) if folder else {}), **dict(options.pop("table"))}
+    named: dict[str, list[str]] = {}
+    for name, path in options.pop("table"):
+        named.setdefault(name, []).append(path)
+    locations = (locations_in(folder) if folder else {}) | named
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("max_bytes_per_batch"))
 

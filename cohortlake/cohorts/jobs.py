@@ -17,9 +17,10 @@ COHORT_SOURCES = ("patients", "lab_results", "variants")
 
 
 def write_unified(sources: Sources, log: FreeFormRecords, lake: Lake) -> DataFrame:
-    """Write the unified table from the sources and the parsed medication log."""
+    """Write the unified table with every column of the sources; return the declared ones."""
     tables = PatientTables.read(sources, medication_table(log))
-    return lake.refined.write(UNIFIED_TABLE, unified.unify(tables))
+    stored = lake.refined.write(UNIFIED_TABLE, unified.unify(tables))
+    return stored.select(*unified.declared_columns(tables))
 
 
 def unified_patient_records(

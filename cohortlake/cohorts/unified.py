@@ -13,11 +13,19 @@ from cohortlake.operators.cleaning import nans_to_nulls
 from cohortlake.operators.joins import fan_out_join, suffix_shared_columns
 from cohortlake.operators.relational import distinct_keys, stack
 from cohortlake.sources import Sources
+from cohortlake.sources.schemas import COLUMN_TYPES, MEDICATION_KEYS
 
 # The (left, right) suffixes for clashing column names when diagnoses, medications, variants and
 # labs are joined on, in that order. Consumers of the table rely on these names.
 JOIN_SUFFIXES = (("_x", "_y"), ("", "_med"), ("", "_genom"), ("", "_diag"))
 
+_DECLARED = (
+    COLUMN_TYPES["patients"],
+    COLUMN_TYPES["diagnoses"],
+    MEDICATION_KEYS,
+    COLUMN_TYPES["variants"],
+    COLUMN_TYPES["lab_results"],
+)
 _ROW_COUNTS = ("patient_rows", "diagnosis_rows", "medication_rows", "variant_rows", "lab_rows")
 
 
@@ -60,6 +68,18 @@ def unify(tables: PatientTables) -> DataFrame:
     return fan_out_join(renamed, ["patient_id"])
 
 
+def declared_columns(tables: PatientTables) -> list[str]:
+    """The columns of the unified table that don't merely pass through from some source."""
+    renamed = suffix_shared_columns(tables, ["patient_id"], JOIN_SUFFIXES)
+    kept = [
+        new
+        for declared, before, after in zip(_DECLARED, tables, renamed)
+        for old, new in zip(before.columns, after.columns)
+        if old in declared
+    ]
+    return list(dict.fromkeys(kept))
+
+
 def _rows_per_id(tables: PatientTables) -> DataFrame:
     ids = [t.select("patient_id", F.lit(n).alias("table")) for n, t in enumerate(tables)]
     counts = [F.count_if(F.col("table") == n).alias(name) for n, name in enumerate(_ROW_COUNTS)]

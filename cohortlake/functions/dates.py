@@ -14,8 +14,9 @@ from cohortlake.functions.columns import ColumnOrName, column
 MONTH_FIRST = ("MM/dd/yyyy",)
 DAY_FIRST = ("dd-MM-yyyy", "dd/MM/yyyy")
 
-_DIGITS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
-_OPTIONAL_TIME = "(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?"
+# The patterns reject most impossible values themselves, because a failed cast is slow.
+_DIGITS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "(?:0[1-9]|1[0-2])", "dd": "[0-3][0-9]"}
+_OPTIONAL_TIME = "(?: [0-2][0-9]:[0-5][0-9]:[0-5][0-9])?"
 
 
 def _shape(layout: str, suffix: str = "") -> str:

@@ -26,7 +26,10 @@ WHITE_SPACE = (
 
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends; a plain ``trim`` only removes blanks."""
-    return F.btrim(column(text), F.lit(WHITE_SPACE))
+    text = column(text)
+    # Most text starts and ends in visible ASCII, which is far cheaper to check than to trim.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalize_label(value: ColumnOrName) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import parse_timestamp
@@ -17,8 +17,7 @@ from cohortlake.labs.results import (
     with_limits,
 )
 from cohortlake.operators.ordered import asof_join, number_rows, running_sum, with_preceding
-from cohortlake.operators.skew import find_heavy_keys
-from cohortlake.scratch import materialize
+from cohortlake.operators.skew import HeavyKeys, find_heavy_keys
 
 SERIES = ("patient_ref", "test_name")
 
@@ -85,21 +84,20 @@ def latest_panel(labs: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> DataFra
     )
 
 
+def _judged_results(
+    labs: DataFrame, ranges: DataFrame, verdict: Column
+) -> tuple[DataFrame, HeavyKeys]:
+    """The dated results of listed tests with a verdict on each, and the series to be split."""
+    heavy = find_heavy_keys(labs.select(*SERIES).dropna(), SERIES)
+    results = with_limits(dated_results(labs), ranges)
+    return heavy.stage(results.select(*SERIES, "collected_at", "row_seq", "test_value", verdict)), heavy
+
+
 def critical_followups(labs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Every critical result with the next strictly later result of its series, if any."""
-    results = with_limits(dated_results(labs), ranges).select(
-        *SERIES, "collected_at", "row_seq", "test_value", is_critical().alias("is_critical")
-    )
-    followed = asof_join(
-        results.where("is_critical"),
-        results,
-        SERIES,
-        "collected_at",
-        "collected_at",
-        forward=True,
-        strict=True,
-        heavy=find_heavy_keys(labs.select(*SERIES).dropna(), SERIES),
-    )
+    results, heavy = _judged_results(labs, ranges, is_critical().alias("is_critical"))
+    critical, time = results.where("is_critical"), "collected_at"
+    followed = asof_join(critical, results, SERIES, time, time, forward=True, strict=True, heavy=heavy)
     outcome = (
         F.when(F.col("match").isNull(), "none")
         .when(F.col("match.is_critical"), "still_critical")
@@ -122,10 +120,7 @@ def abnormal_episodes(labs: DataFrame, ranges: DataFrame) -> DataFrame:
     The rows of one run and the normal result that ends it all have the same number of normal
     results before them, so that number identifies the run.
     """
-    heavy = find_heavy_keys(labs.select(*SERIES).dropna(), SERIES)
-    results = with_limits(dated_results(labs), ranges).select(
-        *SERIES, "collected_at", "row_seq", "test_value", is_abnormal().alias("is_abnormal")
-    )
+    results, heavy = _judged_results(labs, ranges, is_abnormal().alias("is_abnormal"))
     abnormal, time, value = F.col("is_abnormal"), F.col("collected_at"), F.col("test_value")
     normals = {"run": running_sum((~abnormal).cast("int"))}
     episodes = (
@@ -142,7 +137,5 @@ def abnormal_episodes(labs: DataFrame, ranges: DataFrame) -> DataFrame:
         .where(F.col("result_count") > 0)
     )
     details = episodes.drop(*SERIES, "run").columns
-    if heavy:
-        episodes = materialize(episodes)
-    numbered = number_rows(episodes, SERIES, ["run"], "episode_no", heavy)
+    numbered = number_rows(heavy.stage(episodes), SERIES, ["run"], "episode_no", heavy)
     return numbered.select(*SERIES, "episode_no", *details)

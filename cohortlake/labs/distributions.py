@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.measures import is_finite
 from cohortlake.operators.joins import lookup_join, salted_join
 from cohortlake.operators.quantiles import MEDIAN, OUTER_QUARTILES, QUARTILES, describe
-from cohortlake.scratch import materialize
+from cohortlake.scratch import materialize, settle
 
 ESTIMATED_LEVELS = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -60,7 +60,7 @@ def far_outliers(labs: DataFrame, spreads: float = 3.0) -> DataFrame:
     side = F.when(value < p25 - reach - _FENCE_MARGIN, "low").when(
         value > p75 + reach + _FENCE_MARGIN, "high"
     )
-    fences = materialize(quartiles.select("test_name", p25, p75))
+    fences = settle(quartiles.select("test_name", p25, p75))
     return (
         lookup_join(measured, fences, ["test_name"], "inner")
         .select(*measured.columns, p25, p75, side.alias("side"))
@@ -77,13 +77,13 @@ def trimmed_intervals(labs: DataFrame, ranges: DataFrame, deviations: float = 3.
     """
     listed = lookup_join(_measured(labs), ranges.select("test_name"), ["test_name"], "left_semi")
     counts = materialize(listed.groupBy("test_name", "test_value").count())
-    state = materialize(
+    state = settle(
         describe(counts, ["test_name"], "test_value", MEDIAN, weight="count")
         .where(F.col("value_count") >= 2)
         .withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "rounds": F.lit(0)})
     )
     while True:
-        state = materialize(_trim_once(counts, state, deviations))
+        state = settle(_trim_once(counts, state, deviations))
         if state.where("dropped_any").isEmpty():
             break
     margin = _CENTRAL_95 * F.col("std")

@@ -68,7 +68,8 @@ def lab_response(
     )
     lab_keys = selected.select("patient_ref", "test_name").toDF(*keys)
     heavy = find_heavy_keys(stack([starts.select(*keys), lab_keys]), keys)
-    latest = asof_join(starts.select("*", as_rows(phases)), results, keys, "closes", "day", heavy=heavy)
+    windows = starts.select("*", as_rows(phases))
+    latest = asof_join(windows, heavy.stage(results), keys, "closes", "day", heavy=heavy)
     value_in = {
         phase: F.max(F.when(F.col("phase") == phase, F.col("match.test_value"))).alias(phase)
         for phase in ("before", "after")

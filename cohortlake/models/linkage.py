@@ -25,6 +25,7 @@ from cohortlake.functions.text import normalize_label, null_if_empty
 from cohortlake.operators.components import connected_components
 from cohortlake.operators.joins import lookup_join, salted_join
 from cohortlake.operators.relational import distinct_keys
+from cohortlake.operators.skew import use_all_cores
 from cohortlake.patients.identity import MAX_CONTACT_HOLDERS, birth_date, email, phone
 from cohortlake.scratch import materialize
 from cohortlake.sources import Zone
@@ -149,33 +150,40 @@ def fit_model(pairs: np.ndarray, fields: Sequence[str]) -> LinkageModel:
 
 
 def link_profiles(profiles: DataFrame, match_keys: Sequence[Sequence[str]]) -> DataFrame:
-    """The ``person_id`` of every profile that shares a match key with another."""
-    digests = [
-        F.when(F.concat(*fields).isNotNull(), _digest(fields)) for fields in match_keys
-    ]
-    keyed = profiles.select("profile", F.explode(F.array(*digests).cast("array<string>")).alias("key"))
-    keyed = materialize(keyed.dropna())
-    firsts = keyed.groupBy("key").agg(F.min("profile").alias("first"))
-    persons = connected_components(salted_join(keyed, firsts, ["key"]).select("profile", "first"))
-    return persons.select(F.col("node").alias("profile"), F.col("component").alias("person_id"))
+    """The ``person_id`` of every profile that has all the fields of some match key."""
+
+    def key(fields: Sequence[str]) -> Column:
+        halves = [F.xxhash64(F.lit(f"{half}{fields}"), *fields) for half in range(2)]
+        return F.when(F.concat(*fields).isNotNull(), F.array(*halves))
+
+    keys = F.array_compact(F.array(*map(key, match_keys)).cast("array<array<bigint>>"))
+    identified = profiles.select("profile", keys.alias("keys")).where(F.size("keys") > 0)
+    keyed = identified.select("profile", F.explode("keys").alias("key"))
+    shared = (
+        keyed.groupBy("key")
+        .agg(F.min("profile").alias("first"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    links = salted_join(keyed, shared, ["key"], "inner").select("profile", "first")
+    persons = connected_components(links).withColumnRenamed("node", "profile")
+    linked = identified.join(persons, "profile", "left")
+    return linked.select("profile", F.coalesce("component", "profile").alias("person_id"))
 
 
 def link_records(
     records: DataFrame, zone: Zone, fields: Sequence[str] = FIELDS, min_chance: float = 0.95
 ) -> DataFrame:
-    """Give every pooled record a ``person_id``, and save the learned weights of the fields."""
-    records = materialize(
-        with_comparable_fields(records).select(*_RECORD, "profile", *FIELDS)
-    )
-    # A profile counts once per source, so that endless copies of one can't dominate the model.
-    profiles = materialize(records.select("source", "profile", *FIELDS).distinct())
-    profiles = without_placeholders(profiles)
+    """Give every pooled record a ``person_id``, and save the learned weights of the fields.
+
+    Equal records are handled once, so that endless copies of one can't dominate the model. A
+    record that says too little to be matched is a person of its own.
+    """
+    records = materialize(with_comparable_fields(records).select(*_RECORD, "profile", *FIELDS))
+    profiles = materialize(records.select("profile", *FIELDS).distinct())
+    profiles = without_placeholders(use_all_cores(profiles))
     model = fit_model(pairs_per_pattern(profiles, fields), fields)
-    match_keys = model.match_keys(min_chance)
+    zone.write_report("linkage_weights", zone.spark.range(1).select(as_rows(model.weights())))
 
-    one_row = records.sparkSession.range(1)
-    zone.write_report("linkage_weights", one_row.select(as_rows(model.weights())))
-    persons = link_profiles(profiles, match_keys)
-    return salted_join(records, persons, ["profile"]).select(
-        *_RECORD, F.coalesce("person_id", "profile").alias("person_id")
-    )
+    persons = link_profiles(profiles, model.match_keys(min_chance))
+    person_id = F.coalesce("person_id", _digest(_RECORD)).alias("person_id")
+    return salted_join(records, persons, ["profile"]).select(*_RECORD, person_id)

@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -20,7 +19,7 @@ from cohortlake.sources import Zone
 FOLDS = 3
 MIN_EXAMPLES_PER_LABEL = 20
 
-_HASHED_FEATURES = 1 << 14
+_FEATURES = 1 << 14
 
 
 def trait(name: str, *values: ColumnOrName) -> Column:
@@ -29,10 +28,15 @@ def trait(name: str, *values: ColumnOrName) -> Column:
     return F.concat(F.lit(name), *parts)
 
 
-def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def _with_features(examples: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True)
+    return hashing.transform(examples)
+
+
+def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     """Add ``score``, the chance of label 1, to examples with a ``traits`` column."""
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select(*examples.columns, chance.alias("score"))
+    chance = vector_to_array(F.col("probability"))[1].alias("score")
+    return model.transform(_with_features(examples)).select(*examples.columns, chance)
 
 
 def cross_fit(
@@ -51,9 +55,6 @@ def cross_fit(
     positives, negatives = examples.select(*[F.count_if(F.col("label") == n) for n in (1, 0)]).first()
 
     def learn_without(held_out: int) -> DataFrame:
-        hashing = HashingTF(
-            inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
-        )
         regression = LogisticRegression(
             regParam=shrinkage / (positives + negatives),
             standardization=False,
@@ -62,9 +63,9 @@ def cross_fit(
         )
         training = examples.where(F.col("label").isNotNull() & (F.col("fold") != held_out))
         path = zone.path(name if held_out == FOLDS else f"{name}_folds/without_{held_out}")
-        Pipeline(stages=[hashing, regression]).fit(training).write().overwrite().save(path)
+        regression.fit(_with_features(training)).write().overwrite().save(path)
         # The saved model has no training summary, which would tie it to this session.
-        return score(PipelineModel.load(path), examples.where(F.col("fold") == held_out))
+        return score(LogisticRegressionModel.load(path), examples.where(F.col("fold") == held_out))
 
     area = None
     if min(positives, negatives) < MIN_EXAMPLES_PER_LABEL:

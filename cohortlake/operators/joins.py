@@ -27,6 +27,7 @@ from cohortlake.session import broadcast_rows, rows_per_task, shuffle_partitions
 _SALT = "_salt"
 _SHARES = "_shares"
 _CELL = "_cell"
+_MAX_BROADCAST_BYTES = 16 << 20
 
 # Bucket widths in days for the period join; the widest covers any period in 64 buckets.
 _BUCKET_DAYS = (16, 1024, 65536)
@@ -56,7 +57,9 @@ def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join rows to a lookup table: broadcast if a check finds it small, salted if not."""
-    if lookup.offset(broadcast_rows(lookup.sparkSession)).isEmpty():
+    max_rows = broadcast_rows(lookup.sparkSession)
+    sizes = lookup.select(F.octet_length(F.to_json(F.struct("*")))).take(max_rows + 1)
+    if len(sizes) <= max_rows and sum(row[0] for row in sizes) <= _MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 

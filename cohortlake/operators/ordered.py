@@ -54,8 +54,8 @@ def with_preceding(
     """Add aggregates over the earlier rows of each row's group; null where there are none.
 
     Without keys the whole table is one group. Pass ``heavy`` when the heavy keys are known or can
-    be found on a cheaper table. When a group is split ``df`` is read more than once, so
-    materialize it first if it is costly.
+    be found on a cheaper table. When a group is split ``df`` is read more than once; see
+    :meth:`HeavyKeys.stage`.
     """
     spark = df.sparkSession
     if not keys:

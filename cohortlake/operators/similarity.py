@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import as_rows
 from cohortlake.operators.relational import stack
+from cohortlake.operators.skew import use_all_cores
 from cohortlake.scratch import materialize
 
 MAX_EDITS = 2
@@ -33,6 +34,7 @@ def similar_texts(texts: DataFrame, keys: Sequence[str], text: str, crowd: int =
     pending = texts.select(*keys, F.col(text).alias("_text"))
     segments, candidates = MAX_EDITS + 1, []
     while pending is not None:
+        pending = use_all_cores(pending)
         own = _signatures(pending, keys, segments, _UNMOVED)
         sought = _signatures(pending, keys, segments, _ALIGNMENTS)
         # Once segments are single characters, texts with one signature all match each other.
@@ -49,6 +51,7 @@ def similar_texts(texts: DataFrame, keys: Sequence[str], text: str, crowd: int =
             own = own.join(crowded, "_signature", "left_anti")
             sought = sought.join(crowded, "_signature", "left_anti")
             segments *= 2
+        # Size estimates don't see that a text has many signatures, so rule a broadcast out.
         other = own.withColumnRenamed("_text", "_other").hint("merge")
         candidates.append(sought.join(other, ["_signature", *keys]))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import column
 from cohortlake.operators.relational import null_safe_join
+from cohortlake.scratch import materialize
 from cohortlake.session import rows_per_task, shuffle_partitions
 
 PIECES = "_pieces"
@@ -44,6 +45,17 @@ def row_scatter(df: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than there are cores, ahead of costly work per row.
+
+    Spark sizes partitions by stored bytes, which says little about work that multiplies them.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores)
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """A bounded list of heavy keys with the number of pieces each needs. False if empty."""
@@ -55,6 +67,10 @@ class HeavyKeys:
     def __bool__(self) -> bool:
         return self.table is not None
 
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Materialize a costly input if it is going to be split, and so read several times."""
+        return materialize(df) if self else df
+
     def tag(self, df: DataFrame) -> DataFrame:
         """Add the ``PIECES`` column, which is 1 for an ordinary key."""
         tagged = null_safe_join(df, F.broadcast(self.table), self.keys, "left")

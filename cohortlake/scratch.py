@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake import filesystem
+from cohortlake.session import broadcast_rows
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -35,6 +36,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but a result of lookup size is kept in memory and not stored."""
+    max_rows = broadcast_rows(df.sparkSession)
+    rows = df.limit(max_rows + 1).toArrow()
+    return df.sparkSession.createDataFrame(rows) if len(rows) <= max_rows else materialize(df)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Compute ``df`` and keep it cached for the length of a block, lineage intact."""

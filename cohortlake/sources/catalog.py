@@ -6,11 +6,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake import filesystem
+from cohortlake.operators.relational import stack_strict
 from cohortlake.sources.csv_files import decode_text, read_csv
-from cohortlake.sources.discovery import read_files, with_row_order
+from cohortlake.sources.discovery import in_file_order, read_files
 from cohortlake.sources.json_files import read_keyed_json
 from cohortlake.sources.schemas import COLUMN_TYPES, ORDER_COLUMNS, REQUIRED_COLUMNS, ddl
 
+Location = str | os.PathLike
+
 
 class MissingColumnsError(ValueError):
     """A source lacks columns that the lake needs."""
@@ -20,14 +23,15 @@ class Sources:
     """The source tables of a run, each opened on first use: ``sources["lab_results"]``.
 
     A location that ends in ``.parquet`` is a Parquet table. Otherwise deliveries are read as raw
-    files (a file, folder or glob), a ``.json`` location as a keyed lookup, and the rest as CSV.
+    files (a file, folder or glob), a ``.json`` location as a keyed lookup, and the rest as CSV. A
+    source may be a list of locations that have the same columns, in any order.
     """
 
-    def __init__(self, spark: SparkSession, locations: Mapping[str, str | os.PathLike]):
+    def __init__(self, spark: SparkSession, locations: Mapping[str, Location | list[Location]]):
         if unknown := sorted(set(locations) - set(COLUMN_TYPES)):
             raise ValueError(f"Unknown sources {unknown}; choose from {sorted(COLUMN_TYPES)}")
         self.spark = spark
-        self._locations = {name: str(path).rstrip("/") for name, path in locations.items()}
+        self._locations = locations
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -39,11 +43,7 @@ class Sources:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            table = self._read(name)
-            order = ORDER_COLUMNS.get(name)
-            if order and order not in table.columns:
-                table = with_row_order(table, order)
-            self._opened[name] = table
+            self._opened[name] = self._read(name)
         return self._opened[name]
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -58,7 +58,9 @@ class Sources:
 
     def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """A Parquet source as a stream of the files that land in it, with its declared schema."""
-        location = self._locate(name)
+        location, *others = self._locate(name)
+        if others:
+            raise ValueError(f"The stream of {name} needs a single location")
         if filesystem.is_file(self.spark, location):
             # A file stream must start from a folder or a glob.
             folder, separator, file_name = location.rpartition("/")
@@ -68,28 +70,38 @@ class Sources:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.parquet(location)
 
-    def _locate(self, name: str) -> str:
-        location = self._locations.get(name)
-        if location is None or not filesystem.exists(self.spark, location):
-            raise FileNotFoundError(f"Source {name} not found at {location}")
-        return location
+    def _locate(self, name: str) -> list[str]:
+        given = self._locations.get(name)
+        if not given:
+            raise FileNotFoundError(f"No location was given for source {name}")
+        paths = [str(path).rstrip("/") for path in (given if isinstance(given, list) else [given])]
+        if absent := [path for path in paths if not filesystem.exists(self.spark, path)]:
+            raise FileNotFoundError(f"Source {name} not found at {absent[0]}")
+        return paths
 
     def _read(self, name: str) -> DataFrame:
-        location, types = self._locate(name), COLUMN_TYPES[name]
-        if location.endswith(".parquet"):
-            return self.spark.read.parquet(location)
-        if "content" in types:
-            files = read_files(self.spark, location)
+        paths, types = self._locate(name), COLUMN_TYPES[name]
+        if "content" in types and not paths[0].endswith(".parquet"):
+            files = read_files(self.spark, paths)
             is_text = types["content"] == "string"
             return files.withColumn("content", decode_text("content")) if is_text else files
-        if location.endswith(".json"):
-            return read_keyed_json(self.spark, location, types)
-        return read_csv(self.spark, location, types)
+        parts = [self._read_table(path, types) for path in paths]
+        order = ORDER_COLUMNS.get(name)
+        if order and order not in parts[0].columns:
+            return in_file_order(parts, order)
+        return stack_strict(parts)
+
+    def _read_table(self, path: str, types: Mapping[str, str]) -> DataFrame:
+        if path.endswith(".parquet"):
+            return self.spark.read.parquet(path)
+        if path.endswith(".json"):
+            return read_keyed_json(self.spark, path, types)
+        return read_csv(self.spark, path, types)
 
 
-SourceSpec = str | os.PathLike | Mapping[str, str | os.PathLike] | Sources
+SourceSpec = Location | Mapping[str, Location | list[Location]] | Sources
 
 
-def locations_in(folder: str | os.PathLike) -> dict[str, str]:
+def locations_in(folder: Location) -> dict[str, str]:
     """The standard location of every source inside one folder."""
     return {name: f"{str(folder).rstrip('/')}/{name}.parquet" for name in COLUMN_TYPES}

@@ -14,6 +14,7 @@ from cohortlake.functions.columns import ColumnOrName, column
 from cohortlake.functions.text import MISSING_TOKENS, null_if_missing
 from cohortlake.operators.cleaning import nans_to_nulls, tokens_to_nulls
 from cohortlake.session import overridden
+from cohortlake.sources.splitting import split_into_records
 
 _DIALECT = {
     "header": True,
@@ -103,22 +104,17 @@ def csv_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     carried = [name for name in files.columns if name != "content"]
     lines = F.regexp_extract_all(decode_text("content"), F.lit(_LINE), 0)
     explode = F.posexplode_outer if keep_empty else F.posexplode
+    header = _split_cells(F.get("_lines", 0))
+    body = explode(F.slice("_lines", 2, F.size("_lines"))).alias("_index", "_line")
+    record_no = (F.col("_index").cast("bigint") + 1).alias("record_no")
+
+    def split(some: DataFrame) -> DataFrame:
+        headed = some.select(*carried, lines.alias("_lines")).withColumn("header", header)
+        return headed.select(*carried, "header", body).select(*carried, record_no, "header", "_line")
+
     written = F.slice(_split_cells(F.col("_line")), 1, F.size("header"))
-    return (
-        files.select(*carried, lines.alias("_lines"))
-        .withColumn("header", _split_cells(F.get("_lines", 0)))
-        .select(
-            *carried,
-            "header",
-            explode(F.slice("_lines", 2, F.size("_lines"))).alias("_index", "_line"),
-        )
-        .select(
-            *carried,
-            (F.col("_index").cast("bigint") + 1).alias("record_no"),
-            "header",
-            F.zip_with("header", written, lambda _, cell: null_if_missing(cell)).alias("cells"),
-        )
-    )
+    cells = F.zip_with("header", written, lambda _, cell: null_if_missing(cell))
+    return split_into_records(files, split).withColumn("cells", cells).drop("_line")
 
 
 def named_cell(name: str) -> Column:

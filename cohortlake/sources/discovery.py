@@ -1,11 +1,14 @@
 """Facts that plain files don't carry: their order, the order of their rows, and their columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.operators.joins import lookup_join
 from cohortlake.operators.ordered import number_rows
-from cohortlake.scratch import materialize
+from cohortlake.operators.relational import stack_strict
+from cohortlake.scratch import settle
 
 MAX_COLUMNS = 10_000
 
@@ -13,25 +16,30 @@ MAX_COLUMNS = 10_000
 _POSITIONS_PER_SPLIT = 1 << 33
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a path or glob as ``file_no`` (in path order), ``path`` and ``content``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    numbers = materialize(number_rows(files.select("path"), [], ["path"], "file_no"))
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files under some paths as ``file_no`` (in path order), ``path`` and ``content``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    numbers = settle(number_rows(files.select("path"), [], ["path"], "file_no"))
     return lookup_join(files, numbers, ["path"], "inner").select("file_no", "path", "content")
 
 
-def with_row_order(scan: DataFrame, name: str) -> DataFrame:
-    """Add a column that rises, with gaps, by file path and then by position in the file.
+def in_file_order(scans: Sequence[DataFrame], name: str) -> DataFrame:
+    """Stack file scans and add a column that rises, with gaps, by scan, path and position.
 
     Only the list of file splits is sorted; the rows stay where they were read.
     """
-    split = {"_file": F.input_file_name(), "_offset": F.input_file_block_start()}
-    splits = scan.withColumns(split).select(*split).distinct()
-    numbers = materialize(number_rows(materialize(splits), [], list(split), "_split_no"))
+    split = ["_scan", "_file", "_offset"]
     position = F.monotonically_increasing_id() % _POSITIONS_PER_SPLIT
-    placed = lookup_join(scan.withColumns({**split, name: position}), numbers, list(split))
+    origin = [F.input_file_name(), F.input_file_block_start(), position]
+    rows = stack_strict(
+        [
+            scan.withColumns(dict(zip([*split, name], [F.lit(number), *origin])))
+            for number, scan in enumerate(scans)
+        ]
+    )
+    numbers = settle(number_rows(rows.select(*split).distinct(), [], split, "_split_no"))
     order = F.col("_split_no") * _POSITIONS_PER_SPLIT + F.col(name)
-    return placed.withColumn(name, order).drop("_split_no", *split)
+    return lookup_join(rows, numbers, split).withColumn(name, order).drop("_split_no", *split)
 
 
 def discover_columns(df: DataFrame, names: Column) -> list[str]:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cohortlake.functions.columns import ColumnOrName, column
 from cohortlake.functions.text import null_if_empty
 from cohortlake.sources.schemas import ddl
+from cohortlake.sources.splitting import split_into_records
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -52,13 +53,18 @@ def json_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     ``is_valid_json`` tells a broken file from an empty one.
     """
     carried = [name for name in files.columns if name != "content"]
-    records = (
-        files.select(*carried, record_texts("content").alias("_records"))
-        .withColumn("is_valid_json", F.col("_records").isNotNull())
-        .select(*carried, "is_valid_json", F.posexplode_outer("_records").alias("_index", "record"))
-        .withColumn("record_no", F.col("_index").cast("bigint") + 1)
-        .drop("_index")
-    )
+    texts = record_texts("content").alias("_records")
+
+    def split(some: DataFrame) -> DataFrame:
+        return (
+            some.select(*carried, texts)
+            .withColumn("is_valid_json", F.col("_records").isNotNull())
+            .select("*", F.posexplode_outer("_records").alias("_index", "record"))
+            .withColumn("record_no", F.col("_index").cast("bigint") + 1)
+            .drop("_records", "_index")
+        )
+
+    records = split_into_records(files, split)
     return records if keep_empty else records.dropna(subset="record_no").drop("is_valid_json")
 
 

@@ -86,7 +86,8 @@ def test_period_join_finds_each_event_once_for_periods_of_any_length(spark):
     expected = [
         (key, first, last, day)
         for key, first, last in periods
-        for day in [day for k, day in events if k == key and first <= day <= last] or [None]
+        for event_key, day in events
+        if event_key == key and first <= day <= last
     ]
     periods = table(spark, "key int, first date, last date", periods)
     events = table(spark, "key int, day date", events)

@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import parse_date
@@ -41,7 +42,7 @@ def test_hba1c_model_ranks_held_out_patients(spark, medium_dir, lake):
 
 def test_variant_model_ranks_held_out_loci_and_scores_new_ones(spark, medium_dir, small_dir, lake):
     assert area_under_curve(jobs.variant_significance_model(spark, medium_dir, lake)) >= 0.70
-    saved = PipelineModel.load(lake.models.path("variant_significance"))
+    saved = LogisticRegressionModel.load(lake.models.path("variant_significance"))
     new_loci = locus_examples(Sources.of(spark, small_dir)["variants"])
     assert area_under_curve(score(saved, new_loci)) > 0.6
 
@@ -98,20 +99,44 @@ def test_pairs_per_pattern_equal_counting_all_pairs(spark):
     assert list(found) == [expected[pattern] for pattern in range(8)]
 
 
-def test_linkage_recovers_ids_that_it_never_saw(spark, medium_dir, lake):
+def pairs_sharing(rows, *keys):
+    groups = Counter(tuple(row[key] for key in keys) for row in rows)
+    return sum(n * (n - 1) for n in groups.values())
+
+
+def test_linkage_reunites_the_records_of_ids_that_it_never_saw(spark, medium_dir, lake):
     names = ("patients", "patient_csv_files", "patient_json_files")
     records = pooled_records(*Sources.of(spark, medium_dir).tables(*names))
     fields = [name for name in linkage.FIELDS if name != "id"]
     linked = records_of(linkage.link_records(records, lake.models, fields))
     assert len(linked) == records.count()
+    known = [row for row in linked if row["patient_id"]]
+    assert pairs_sharing(known, "patient_id", "person_id") >= 0.95 * pairs_sharing(known, "patient_id")
 
-    def pairs(*keys):
-        groups = Counter(tuple(row[key] for key in keys) for row in linked if row["patient_id"])
-        return sum(n * (n - 1) for n in groups.values())
 
-    # Some persons really have several ids, so a link between two ids need not be wrong.
-    assert pairs("patient_id", "person_id") >= 0.95 * pairs("patient_id")
-    assert pairs("patient_id", "person_id") >= 0.7 * pairs("person_id")
+def test_linkage_is_precise_on_known_persons(spark, lake):
+    # Made-up persons, numbered by file_no, whose records have wrong, missing and placeholder values.
+    chooser = random.Random(0)
+
+    def identity():
+        number, born = chooser.randrange(10**9), date(1940, 1, 1) + timedelta(chooser.randrange(25_000))
+        names = (f"given{chooser.randrange(50)}", f"family{chooser.randrange(200)}")
+        return (f"P{number}", *names, born.isoformat(), f"{number:09d}", f"{number}@x.example")
+
+    rows = []
+    for person in range(1000):
+        true, blank = identity(), (None, None, None, "1900-01-01", "0000000", "none@x.example")
+        for record_no in range(chooser.randint(1, 4)):
+            values = [chooser.choices(v, [88, 6, 6])[0] for v in zip(true, identity(), blank)]
+            rows.append(("csv", person, record_no, *values))
+    rows += [("csv", -person, 0, *blank) for person in range(1, 200)]
+    fields = "patient_id first_name last_name date_of_birth contact_phone contact_email".split()
+    columns = ", ".join(["source string, file_no int, record_no int", *[f"{f} string" for f in fields]])
+
+    linked = records_of(linkage.link_records(table(spark, columns, rows), lake.models))
+    right = pairs_sharing(linked, "file_no", "person_id")
+    assert right >= 0.98 * pairs_sharing(linked, "person_id")
+    assert right >= 0.98 * pairs_sharing(linked, "file_no")
 
 
 @pytest.mark.parametrize("folder", ["empty_dir", "awkward_dir"])

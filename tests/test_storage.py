@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlake.operators.relational import SchemaMismatchError
 from cohortlake.scratch import materialize, scratch_folder
 from cohortlake.sources import Sources, Zone
 from cohortlake.sources.incremental import AppendTable, UpsertTable
@@ -78,6 +79,17 @@ def test_plain_files_keep_their_row_order(spark, tmp_path):
     assert [row.lab_id for row in labs.orderBy("row_seq").collect()] == list(range(501))
 
 
+def test_a_source_may_span_locations_with_the_same_columns(spark, tmp_path):
+    texts = {"z.csv": "sex,site\nF,A\n", "a.csv": "site,sex\nB,M\n", "odd.csv": "sex\nF\n"}
+    paths = [tmp_path / name for name in texts]
+    for path in paths:
+        path.write_text(texts[path.name])
+    patients = Sources(spark, {"patients": paths[:2]})["patients"].orderBy("row_seq")
+    assert [(row.sex, row.site) for row in patients.collect()] == [("F", "A"), ("M", "B")]
+    with pytest.raises(SchemaMismatchError, match="Input 3"):
+        Sources(spark, {"patients": paths})["patients"]
+
+
 def test_raw_deliveries_are_numbered_by_path(spark, tmp_path):
     for name, size in (("b.csv", 900), ("a.csv", 1), ("c.csv", 50)):
         (tmp_path / name).write_bytes(b"x" * size)
