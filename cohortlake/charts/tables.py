@@ -11,7 +11,7 @@ from cohortlake.functions.dates import parse_timestamp
 from cohortlake.functions.measures import is_finite, nan_to_null
 from cohortlake.functions.text import normalize_label, or_unknown
 from cohortlake.labs.results import TREND_TESTS, select_tests
-from cohortlake.operators.relational import stack, top_k
+from cohortlake.operators.relational import keys_also_in, stack, top_k
 from cohortlake.operators.sampling import sample_per_group
 from cohortlake.scratch import materialize
 
@@ -77,7 +77,7 @@ def high_risk_panels(cohort: DataFrame, tables: PatientTables, k: int = TOP_SITE
     members = materialize(
         tables.patients.groupBy("patient_id", "sex", "site")
         .count()
-        .join(weights.join(cohort, "patient_id", "left_semi"), "patient_id")
+        .join(keys_also_in(weights, cohort, "patient_id"), "patient_id")
     )
     measures = [
         F.coalesce(F.sum(F.col("count") * F.col("weight")), F.lit(0)).alias("row_count"),

@@ -3,15 +3,15 @@
 import operator
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.cohorts.unified import with_patient_id
 from cohortlake.functions.columns import as_rows
 from cohortlake.genomics.filtering import VariantFilter, is_pathogenic
-from cohortlake.labs.results import HBA1C_LIMIT, is_elevated_hba1c, is_hba1c
+from cohortlake.labs.results import HBA1C_LIMIT, dated_results, is_elevated_hba1c, is_hba1c
 from cohortlake.operators.ordered import number_rows
-from cohortlake.operators.relational import distinct_keys, stack
+from cohortlake.operators.relational import distinct_keys, keys_also_in, stack
 from cohortlake.patients.demographics import patient_attributes
 from cohortlake.scratch import materialize
 
@@ -25,8 +25,7 @@ def high_risk_ids(
     """
     cohort = distinct_keys(patients, "patient_id")
     for evidence in (labs.where(is_elevated_hba1c(hba1c_limit)), variants.where(is_pathogenic())):
-        ids = distinct_keys(with_patient_id(evidence), "patient_id")
-        cohort = cohort.join(ids, "patient_id", "left_semi")
+        cohort = keys_also_in(cohort, with_patient_id(evidence), "patient_id")
     return cohort
 
 
@@ -95,3 +94,35 @@ def matched_controls(patients: DataFrame, cases: DataFrame, seed: int = 0) -> Da
         .dropna(subset="patient_id")
         .select("patient_id", *stratum, "control_id")
     )
+
+
+def time_to_elevation(labs: DataFrame, variants: DataFrame) -> DataFrame:
+    """Kaplan-Meier curves of staying free of an elevated HbA1c, for carriers and other sequenced.
+
+    A patient is followed from a first day of HbA1c results, none of them elevated, until the first
+    elevated result or else the last result. There is one row per group and day with an elevation.
+    """
+    day = F.col("collected_at").cast("date")
+    carriers = variants.groupBy("patient_ref").agg(
+        (F.count_if(is_pathogenic()) > 0).alias("is_carrier")
+    )
+    days = F.datediff(F.coalesce("elevated_on", "last_day"), "first_day")
+    curve = Window.partitionBy("is_carrier")
+    stayed_free = 1 - F.col("elevated_count") / F.col("at_risk")
+    return (
+        dated_results(labs.where(is_hba1c()))
+        .groupBy("patient_ref")
+        .agg(
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.min(F.when(is_elevated_hba1c(), day)).alias("elevated_on"),
+        )
+        .where(days > 0)
+        .join(carriers, "patient_ref")
+        .groupBy("is_carrier", days.alias("days"))
+        .agg(F.count("*").alias("leaving"), F.count("elevated_on").alias("elevated_count"))
+        .withColumn("at_risk", F.sum("leaving").over(curve.orderBy(F.desc("days"))))
+        .withColumn("free_share", F.product(stayed_free).over(curve.orderBy("days")))
+        .where(F.col("elevated_count") > 0)
+        .select("is_carrier", "days", "at_risk", "elevated_count", "free_share")
+    )

@@ -20,7 +20,9 @@ from cohortlake.scratch import materialize
 def profiles(tables: PatientTables, as_of: date = REPORTING_DATE) -> DataFrame:
     """One row per registered patient. Each source is reduced per patient before the join."""
     hba1c = latest_panel(tables.labs.withColumnRenamed("patient_id", "patient_ref"), [HBA1C])
-    codes = tables.diagnoses.groupBy("patient_id").agg(F.count_distinct("icd10_code").alias("codes"))
+    codes = tables.diagnoses.groupBy("patient_id").agg(
+        F.count_distinct("icd10_code").alias("codes")
+    )
     drugs = tables.medications.groupBy("patient_id").agg(F.count_distinct(drug()).alias("drugs"))
     genes = (
         tables.variants.where(is_pathogenic())

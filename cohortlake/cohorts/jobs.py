@@ -27,8 +27,8 @@ def unified_patient_records(
     spark: SparkSession, source: SourceSpec, lake: LakeSpec = None
 ) -> DataFrame:
     """Join every patient row to that patient's diagnoses, medications, variants and labs."""
-    sources = Sources.of(spark, source)
-    return write_unified(sources, FreeFormRecords(sources["medication_files"]), Lake.of(spark, lake))
+    sources, lake = Sources.of(spark, source), Lake.of(spark, lake)
+    return write_unified(sources, FreeFormRecords(sources["medication_files"]), lake)
 
 
 def unified_fanout_audit(spark: SparkSession, source: SourceSpec) -> DataFrame:
@@ -41,6 +41,11 @@ def orphan_records(spark: SparkSession, source: SourceSpec) -> DataFrame:
     return unified.orphans(PatientTables.read(Sources.of(spark, source)))
 
 
+def source_patient_overlap(spark: SparkSession, source: SourceSpec) -> DataFrame:
+    """Count the ids in each combination of sources, to see how large a study population can be."""
+    return unified.source_overlap(PatientTables.read(Sources.of(spark, source)))
+
+
 def patient_profile(
     spark: SparkSession, source: SourceSpec, as_of: date = REPORTING_DATE
 ) -> DataFrame:
@@ -62,7 +67,8 @@ def high_risk_patients(
     spark: SparkSession, source: SourceSpec, lake: LakeSpec = None, hba1c_limit: float = HBA1C_LIMIT
 ) -> DataFrame:
     """Publish the registered patients with both an elevated HbA1c and a pathogenic variant."""
-    cohort = high_risk.high_risk_ids(*Sources.of(spark, source).tables(*COHORT_SOURCES), hba1c_limit)
+    patients, labs, variants = Sources.of(spark, source).tables(*COHORT_SOURCES)
+    cohort = high_risk.high_risk_ids(patients, labs, variants, hba1c_limit)
     return Lake.of(spark, lake).consumption.write("high_risk_patients", cohort)
 
 
@@ -76,3 +82,8 @@ def high_risk_matched_controls(spark: SparkSession, source: SourceSpec, seed: in
     sources = Sources.of(spark, source)
     cases = high_risk.high_risk_ids(*sources.tables(*COHORT_SOURCES))
     return high_risk.matched_controls(sources["patients"], cases, seed)
+
+
+def time_to_elevated_hba1c(spark: SparkSession, source: SourceSpec) -> DataFrame:
+    """Compare how soon carriers of a pathogenic variant and others reach an elevated HbA1c."""
+    return high_risk.time_to_elevation(*Sources.of(spark, source).tables("lab_results", "variants"))

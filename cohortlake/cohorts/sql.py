@@ -90,3 +90,38 @@ FROM (SELECT 1 AS step, 'registered' AS criterion, count(*) AS patient_count FRO
       UNION ALL SELECT 5, 'pathogenic', count(*) FROM s5
       UNION ALL SELECT 6, 'confident', count(*) FROM s6)
 """
+
+SOURCE_PATIENT_OVERLAP = f"""
+SELECT 1 IN found AS in_patients, 2 IN found AS in_diagnoses, 3 IN found AS in_medications,
+       4 IN found AS in_variants, 5 IN found AS in_labs, count(*) AS patient_count
+FROM (SELECT list(DISTINCT source) AS found
+      FROM (SELECT 1 AS source, patient_id FROM patients
+            UNION ALL SELECT 2, patient_id FROM diagnoses
+            UNION ALL SELECT 3, patient_id FROM {sql.MEDICATIONS}
+            UNION ALL SELECT 4, patient_ref FROM variants
+            UNION ALL SELECT 5, patient_ref FROM lab_results)
+      WHERE patient_id IS NOT NULL GROUP BY patient_id)
+GROUP BY ALL
+"""
+
+TIME_TO_ELEVATED_HBA1C = f"""
+WITH followed AS (
+    SELECT patient_ref, bool_or(test_value > 7) AS elevated,
+           (coalesce(min(collected_at) FILTER (test_value > 7), max(collected_at))::DATE
+            - min(collected_at)::DATE)::INT AS days
+    FROM {sql.DATED_LABS} WHERE lower(test_name) = 'hba1c' GROUP BY patient_ref HAVING days > 0),
+people AS (
+    SELECT * FROM followed
+    JOIN (SELECT patient_ref, bool_or({sql.IS_PATHOGENIC}) IS TRUE AS is_carrier
+          FROM variants GROUP BY patient_ref) USING (patient_ref)),
+steps AS (
+    SELECT is_carrier, days,
+           (SELECT count(*) FROM people p WHERE p.is_carrier = s.is_carrier AND p.days >= s.days)
+               AS at_risk,
+           elevated_count
+    FROM (SELECT is_carrier, days, count(*) AS elevated_count FROM people WHERE elevated
+          GROUP BY ALL) s)
+SELECT *, product(1 - elevated_count / at_risk) OVER (PARTITION BY is_carrier ORDER BY days)
+    AS free_share
+FROM steps
+"""

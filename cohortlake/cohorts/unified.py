@@ -98,8 +98,17 @@ def fan_out(tables: PatientTables) -> DataFrame:
     )
 
 
+def source_overlap(tables: PatientTables) -> DataFrame:
+    """How many distinct ids occur in each combination of the sources."""
+    present = [
+        (F.col(name) > 0).alias(f"in_{source}") for source, name in zip(tables._fields, _ROW_COUNTS)
+    ]
+    ids = _rows_per_id(tables).where(F.col("patient_id").isNotNull())
+    return ids.groupBy(*present).agg(F.count("*").alias("patient_count"))
+
+
 def orphans(tables: PatientTables) -> DataFrame:
-    """Per source and unregistered id: its rows, and the registered id it may be a misspelling of."""
+    """Per source and unregistered id: its rows, and the registered id that may be meant."""
     per_source = as_rows(
         {"source": source, "row_count": F.col(name)}
         for source, name in zip(PatientTables._fields[1:], _ROW_COUNTS[1:])

@@ -26,7 +26,10 @@ def _initial(code: ColumnOrName) -> Column:
 
 
 def with_chapter(
-    df: DataFrame, chapters: DataFrame, code: ColumnOrName = "icd10_code", name: str = "chapter_name"
+    df: DataFrame,
+    chapters: DataFrame,
+    code: ColumnOrName = "icd10_code",
+    name: str = "chapter_name",
 ) -> DataFrame:
     """Add the first listed chapter whose range holds the code as written, else ``Unknown``.
 
@@ -36,9 +39,10 @@ def with_chapter(
     """
     code = column(code)
     entry = F.struct("line_no", "first_code", "last_code", "chapter_name")
+    initials = F.sequence(_initial("first_code"), _initial("last_code"))
     by_initial = (
         code_ranges(chapters)
-        .withColumn("_initial", F.explode(F.sequence(_initial("first_code"), _initial("last_code"))))
+        .withColumn("_initial", F.explode(initials))
         .groupBy("_initial")
         .agg(F.sort_array(F.collect_list(entry)).alias("_ranges"))
     )

@@ -16,7 +16,9 @@ def icd_chapter_lookup(spark: SparkSession, source: SourceSpec) -> DataFrame:
     return with_chapter(by_code, chapters, category("icd10_code"), "category_chapter_name")
 
 
-def diagnosis_frequency(spark: SparkSession, source: SourceSpec, lake: LakeSpec = None) -> DataFrame:
+def diagnosis_frequency(
+    spark: SparkSession, source: SourceSpec, lake: LakeSpec = None
+) -> DataFrame:
     """Publish the 15 chapters that affect the most registered patients."""
     top = prevalence.top_chapters(*Sources.of(spark, source).tables(*CHAPTER_SOURCES))
     return Lake.of(spark, lake).consumption.write("diagnosis_frequency", top)

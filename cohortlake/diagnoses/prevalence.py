@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlake.diagnoses.chapters import category, with_chapter
 from cohortlake.functions.dates import DAY_FIRST, format_date, parse_date
 from cohortlake.functions.text import UNKNOWN, or_unknown, strip
-from cohortlake.operators.relational import distinct_keys, top_k
+from cohortlake.operators.relational import distinct_keys, keys_also_in, top_k
 from cohortlake.scratch import materialize
 
 TOP_CHAPTERS = 15
@@ -25,25 +25,26 @@ def patient_chapters(diagnoses: DataFrame, patients: DataFrame, chapters: DataFr
     Both sides are reduced before they are joined, so no patient brings more rows to the join
     than there are chapters.
     """
-    return (
+    affected = (
         with_chapter(_identified(diagnoses), chapters)
         .groupBy("patient_id", "chapter_name")
         .agg(F.min(parse_date("diagnosis_date", DAY_FIRST)).alias("first_diagnosed"))
-        .join(distinct_keys(patients, "patient_id"), "patient_id", "left_semi")
     )
+    return keys_also_in(affected, patients, "patient_id")
 
 
 def top_chapters(
     diagnoses: DataFrame, patients: DataFrame, chapters: DataFrame, k: int = TOP_CHAPTERS
 ) -> DataFrame:
     """The ``k`` chapters with the most distinct registered patients; ``Unknown`` competes."""
-    affected = (
-        distinct_keys(with_chapter(_identified(diagnoses), chapters), "patient_id", "chapter_name")
-        .join(distinct_keys(patients, "patient_id"), "patient_id", "left_semi")
+    placed = with_chapter(_identified(diagnoses), chapters)
+    affected = distinct_keys(placed, "patient_id", "chapter_name")
+    counts = (
+        keys_also_in(affected, patients, "patient_id")
         .groupBy("chapter_name")
         .agg(F.count("*").alias("patient_count"))
     )
-    return top_k(affected, "patient_count", "chapter_name", k)
+    return top_k(counts, "patient_count", "chapter_name", k)
 
 
 def monthly_incidence(affected: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def cancer_burden(variants: DataFrame, genes: DataFrame) -> DataFrame:
 def chapter_odds(
     variants: DataFrame, diagnoses: DataFrame, genes: DataFrame, chapters: DataFrame
 ) -> DataFrame:
-    """For every listed gene and chapter: the two-by-two table of sequenced patients, and its odds."""
+    """Per listed gene and chapter: the two-by-two table of sequenced patients, and its odds."""
     counts = materialize(_carrier_counts(variants, diagnoses, genes, chapters))
     any_gene, any_chapter = F.col("gene").isNull(), F.col("chapter_name").isNull()
     carriers = counts.where(any_chapter).select("gene", F.col("count").alias("carriers"))

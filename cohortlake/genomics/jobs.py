@@ -40,6 +40,11 @@ def variant_hotspots(spark: SparkSession, source: SourceSpec, lake: LakeSpec = N
     return Lake.of(spark, lake).consumption.write("variant_hotspots", genes.hotspots(confident))
 
 
+def allele_frequency_stats(spark: SparkSession, source: SourceSpec) -> DataFrame:
+    """Describe every gene's allele frequencies over all calls, as a backdrop to the hotspots."""
+    return genes.frequency_statistics(Sources.of(spark, source)["variants"])
+
+
 def cancer_gene_burden(spark: SparkSession, source: SourceSpec) -> DataFrame:
     """Count confident pathogenic calls, genes and carriers per associated cancer."""
     variants, listed = Sources.of(spark, source).tables("variants", "gene_reference")

@@ -24,6 +24,13 @@ FROM {sql.CONFIDENT_VARIANTS} WHERE gene IS NOT NULL
 GROUP BY gene ORDER BY variant_count DESC, gene LIMIT 5
 """
 
+ALLELE_FREQUENCY_STATS = f"""
+SELECT gene, count(frequency) AS variant_count, avg(frequency) AS mean_allele_frequency,
+       quantile_cont(frequency, 0.25) AS p25, quantile_cont(frequency, 0.75) AS p75
+FROM (SELECT gene, {sql.number("allele_frequency")} AS frequency FROM variants)
+WHERE gene IS NOT NULL GROUP BY gene
+"""
+
 CANCER_GENE_BURDEN = f"""
 WITH links AS (SELECT DISTINCT gene, unnest(associated_cancers) AS linked FROM gene_reference)
 SELECT coalesce(linked, 'Unknown') AS cancer, count(*) AS variant_count,

@@ -7,8 +7,6 @@ from cohortlake.operators.relational import stack
 from cohortlake.sources import Sources, Zone
 from cohortlake.sources.incremental import AppendTable
 
-DELIVERY_SOURCES = ("patient_csv_files", "patient_json_files", "medication_files")
-
 _IDENTITY = ["source", "path", "checksum"]
 
 

@@ -1 +1 @@
-"""Lab results: flags, distributions, each patient's course over time, and the health of the feed."""
+"""Lab results: flags, distributions, each patient's course over time, and the feed's health."""

@@ -16,7 +16,13 @@ from cohortlake.labs.results import (
     select_tests,
     with_limits,
 )
-from cohortlake.operators.ordered import asof_join, number_rows, running_sum, with_preceding
+from cohortlake.operators.ordered import (
+    asof_join,
+    number_rows,
+    running_max,
+    running_sum,
+    with_preceding,
+)
 from cohortlake.operators.skew import HeavyKeys, find_heavy_keys
 
 SERIES = ("patient_ref", "test_name")
@@ -84,20 +90,22 @@ def latest_panel(labs: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> DataFra
     )
 
 
-def _judged_results(
-    labs: DataFrame, ranges: DataFrame, verdict: Column
+def _listed_results(
+    labs: DataFrame, ranges: DataFrame, extra: Column
 ) -> tuple[DataFrame, HeavyKeys]:
-    """The dated results of listed tests with a verdict on each, and the series to be split."""
+    """Dated results of listed tests, with a column made from the limits; and the heavy series."""
     heavy = find_heavy_keys(labs.select(*SERIES).dropna(), SERIES)
-    results = with_limits(dated_results(labs), ranges)
-    return heavy.stage(results.select(*SERIES, "collected_at", "row_seq", "test_value", verdict)), heavy
+    results = with_limits(dated_results(labs), ranges).select(
+        *SERIES, "collected_at", "row_seq", "test_value", extra
+    )
+    return heavy.stage(results), heavy
 
 
 def critical_followups(labs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Every critical result with the next strictly later result of its series, if any."""
-    results, heavy = _judged_results(labs, ranges, is_critical().alias("is_critical"))
-    critical, time = results.where("is_critical"), "collected_at"
-    followed = asof_join(critical, results, SERIES, time, time, forward=True, strict=True, heavy=heavy)
+    results, heavy = _listed_results(labs, ranges, is_critical().alias("is_critical"))
+    critical, at = results.where("is_critical"), "collected_at"
+    followed = asof_join(critical, results, SERIES, at, at, forward=True, strict=True, heavy=heavy)
     outcome = (
         F.when(F.col("match").isNull(), "none")
         .when(F.col("match.is_critical"), "still_critical")
@@ -114,13 +122,37 @@ def critical_followups(labs: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def sudden_changes(labs: DataFrame, ranges: DataFrame, within_days: int = 30) -> DataFrame:
+    """The results that moved by more than the width of the normal range since the one before.
+
+    Only a previous result from at most ``within_days`` earlier counts.
+    """
+    width = (F.col("normal_high") - F.col("normal_low")).alias("width")
+    results, heavy = _listed_results(labs, ranges, width)
+    order = ["collected_at", "row_seq"]
+    previous = {"previous": running_max(F.struct(*order, "test_value"))}
+    return (
+        with_preceding(results, SERIES, order, previous, heavy)
+        .where(F.datediff("collected_at", "previous.collected_at") <= within_days)
+        .where(F.abs(F.col("test_value") - F.col("previous.test_value")) > F.col("width"))
+        .select(
+            "row_seq",
+            *SERIES,
+            "test_value",
+            "collected_at",
+            F.col("previous.collected_at").alias("previous_at"),
+            F.col("previous.test_value").alias("previous_value"),
+        )
+    )
+
+
 def abnormal_episodes(labs: DataFrame, ranges: DataFrame) -> DataFrame:
     """The unbroken runs of out-of-range results in each series, and when each resolved.
 
     The rows of one run and the normal result that ends it all have the same number of normal
     results before them, so that number identifies the run.
     """
-    results, heavy = _judged_results(labs, ranges, is_abnormal().alias("is_abnormal"))
+    results, heavy = _listed_results(labs, ranges, is_abnormal().alias("is_abnormal"))
     abnormal, time, value = F.col("is_abnormal"), F.col("collected_at"), F.col("test_value")
     normals = {"run": running_sum((~abnormal).cast("int"))}
     episodes = (

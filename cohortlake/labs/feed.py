@@ -33,7 +33,8 @@ def with_fault_reasons(labs: DataFrame, ranges: DataFrame, patients: DataFrame)
     known = distinct_keys(patients, "patient_id").toDF("patient_ref").withColumn("_known", found)
     listed = ranges.select("test_name", found.alias("_listed"))
     # First copies are joined back by their unique position, so many copies of a row do no harm.
-    firsts = collapse_repeats(nans_to_nulls(labs), "row_seq").select("row_seq", found.alias("_first"))
+    distinct = collapse_repeats(nans_to_nulls(labs), "row_seq")
+    firsts = distinct.select("row_seq", found.alias("_first"))
     faults = {
         "unknown_patient": F.col("_known").isNull(),
         "unknown_test": F.col("_listed").isNull(),

@@ -133,3 +133,14 @@ def critical_lab_followup(spark: SparkSession, source: SourceSpec) -> DataFrame:
 def abnormal_lab_episodes(spark: SparkSession, source: SourceSpec) -> DataFrame:
     """Find each patient's unbroken runs of out-of-range results and when they resolved."""
     return course.abnormal_episodes(*Sources.of(spark, source).tables("lab_results", "lab_ranges"))
+
+
+def lab_delta_checks(spark: SparkSession, source: SourceSpec, within_days: int = 30) -> DataFrame:
+    """List results that jumped from the patient's previous one, a sign of a mixed-up sample."""
+    labs, ranges = Sources.of(spark, source).tables("lab_results", "lab_ranges")
+    return course.sudden_changes(labs, ranges, within_days)
+
+
+def lab_range_coverage(spark: SparkSession, source: SourceSpec) -> DataFrame:
+    """Show how many results each entry of the lab limits covers."""
+    return results.range_coverage(*Sources.of(spark, source).tables("lab_results", "lab_ranges"))

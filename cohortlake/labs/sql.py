@@ -166,3 +166,17 @@ SELECT patient_ref, test_name, episode_no, min(collected_at) AS started_at,
        max(test_value) AS max_value, last(next_at ORDER BY collected_at, row_seq) AS resolved_at
 FROM numbered GROUP BY ALL
 """
+
+LAB_DELTA_CHECKS = f"""
+SELECT row_seq, patient_ref, test_name, test_value, collected_at,
+       lag(collected_at) OVER series AS previous_at, lag(test_value) OVER series AS previous_value
+FROM {sql.DATED_LABS} JOIN lab_ranges USING (test_name)
+WINDOW series AS (PARTITION BY patient_ref, test_name ORDER BY collected_at, row_seq)
+QUALIFY collected_at::DATE - previous_at::DATE <= 30
+    AND abs(test_value - previous_value) > normal_high - normal_low
+"""
+
+LAB_RANGE_COVERAGE = """
+SELECT r.*, (SELECT count(*) FROM lab_results l WHERE l.test_name = r.test_name) AS result_count
+FROM lab_ranges r
+"""

@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.medications.log import supplies
-from cohortlake.medications.treatment import lab_response, treatment_episodes
+from cohortlake.medications.treatment import lab_response, peak_drug_counts, treatment_episodes
 from cohortlake.sources import Sources, SourceSpec
 
 
-def medication_episodes(spark: SparkSession, source: SourceSpec, max_gap_days: int = 30) -> DataFrame:
+def medication_episodes(
+    spark: SparkSession, source: SourceSpec, max_gap_days: int = 30
+) -> DataFrame:
     """Merge each patient's overlapping and closely following supplies into treatment episodes."""
     return treatment_episodes(supplies(Sources.of(spark, source)["medication_files"]), max_gap_days)
 
 
+def concurrent_medications(spark: SparkSession, source: SourceSpec) -> DataFrame:
+    """Find the most drugs that each patient took at once, to pick patients for a drug review."""
+    return peak_drug_counts(supplies(Sources.of(spark, source)["medication_files"]))
+
+
 def medication_lab_response(spark: SparkSession, source: SourceSpec) -> DataFrame:
     """Compare HbA1c and creatinine in the year before and the year after each drug is started."""
     files, labs = Sources.of(spark, source).tables("medication_files", "lab_results")

@@ -26,6 +26,14 @@ SELECT patient_id, drug, min(day) AS first_day, max(day) AS last_day,
 FROM numbered GROUP BY patient_id, drug, episode
 """
 
+CONCURRENT_MEDICATIONS = f"""
+SELECT patient_id, count(DISTINCT drug) AS peak_drug_count, opens + days::INT AS first_peak_day
+FROM (SELECT *, unnest(range(closes - opens + 1)) AS days FROM {_SUPPLIES})
+GROUP BY patient_id, first_peak_day
+QUALIFY row_number() OVER (
+    PARTITION BY patient_id ORDER BY peak_drug_count DESC, first_peak_day) = 1
+"""
+
 _LATEST = "last(test_value ORDER BY collected_at::DATE, row_seq)"
 
 MEDICATION_LAB_RESPONSE = f"""

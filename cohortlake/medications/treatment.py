@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.columns import as_rows
 from cohortlake.labs.results import TREND_TESTS, dated_results, select_tests
 from cohortlake.operators.ordered import asof_join
+from cohortlake.operators.periods import open_periods
 from cohortlake.operators.relational import stack
 from cohortlake.operators.skew import find_heavy_keys
 from cohortlake.scratch import materialize
@@ -42,6 +43,16 @@ def treatment_episodes(supplies: DataFrame, max_gap_days: int = 30) -> DataFrame
     )
 
 
+def peak_drug_counts(supplies: DataFrame) -> DataFrame:
+    """Per patient: the most different drugs supplied for one day, and the first such day."""
+    courses = treatment_episodes(supplies, max_gap_days=0)
+    taken = open_periods(courses, ["patient_id"], F.col("first_day"), F.col("last_day") + 1)
+    return taken.groupBy("patient_id").agg(
+        F.max("open").alias("peak_drug_count"),
+        F.min_by("day", F.struct(-F.col("open"), "day")).alias("first_peak_day"),
+    )
+
+
 def lab_response(
     supplies: DataFrame, labs: DataFrame, tests: Sequence[str] = TREND_TESTS, days: int = 365
 ) -> DataFrame:

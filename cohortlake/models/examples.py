@@ -22,7 +22,7 @@ from cohortlake.patients.demographics import REPORTING_DATE, age, patient_attrib
 # Measures are binned at several widths: wide bins carry rare traits, narrow ones add detail.
 _LAB_BINS_PER_LOG_UNIT = (2, 5, 12)
 _FREQUENCY_BINS = (3, 10)
-_REGION_SIZES = (30_000, 8_000)
+_REGION_BP = (30_000, 8_000)
 
 # Test names that mean HbA1c, once everything but letters and digits is removed.
 _ANY_HBA1C = "a1c|glycated|glycosylated"
@@ -47,9 +47,10 @@ def hba1c_examples(
         .agg(F.avg(F.log("test_value")).alias("level"))
         .where(~F.regexp_replace("test", "[^a-z0-9]", "").rlike(_ANY_HBA1C))
     )
+    bins = [trait(f"lab{n}", "test", F.floor(F.col("level") * n)) for n in _LAB_BINS_PER_LOG_UNIT]
     code = F.upper(strip("icd10_code"))
     evidence = [
-        (levels, [trait(f"lab{n}", "test", F.floor(F.col("level") * n)) for n in _LAB_BINS_PER_LOG_UNIT]),
+        (levels, bins),
         (diagnoses, [trait("letter", F.substring(code, 1, 1)), trait("category", category(code))]),
         (medications, [trait("drug", drug())]),
     ]
@@ -86,6 +87,6 @@ def locus_examples(variants: DataFrame) -> DataFrame:
         trait("effect", effect.otherwise("frameshift")),
         trait("depth", F.floor(F.log2("depth"))),
         *[trait(f"frequency{n}", F.floor(F.col("frequency") * n)) for n in _FREQUENCY_BINS],
-        *[trait(f"region{n}", "chromosome", F.floor(F.col("start_pos") / n)) for n in _REGION_SIZES],
+        *[trait(f"region{n}", "chromosome", F.floor(F.col("start_pos") / n)) for n in _REGION_BP],
     ]
     return loci.select(*LOCUS, "label", F.array_compact(F.array(*traits)).alias("traits"))

@@ -76,5 +76,6 @@ def forecast_next(labs: DataFrame, zone: Zone, cutoff: date = CUTOFF) -> DataFra
         F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2)).alias(f"{name}_rmse")
         for name in ("forecast", "latest_value")
     ]
-    zone.write_report(f"{_MODEL}_quality", predicted.agg(F.count("actual").alias("checked"), *errors))
+    quality = predicted.agg(F.count("actual").alias("checked"), *errors)
+    zone.write_report(f"{_MODEL}_quality", quality)
     return predicted.select("patient_ref", "latest_value", "actual", "forecast")

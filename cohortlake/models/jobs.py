@@ -15,7 +15,9 @@ from cohortlake.patients.deliveries import pooled_records
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
 
 
-def elevated_hba1c_model(spark: SparkSession, source: SourceSpec, lake: LakeSpec = None) -> DataFrame:
+def elevated_hba1c_model(
+    spark: SparkSession, source: SourceSpec, lake: LakeSpec = None
+) -> DataFrame:
     """Score how likely each patient is to have an HbA1c above 7.0, to call in untested ones."""
     sources = Sources.of(spark, source)
     medications = medication_records(sources["medication_files"], "patient_id", "medication_name")

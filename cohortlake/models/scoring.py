@@ -52,7 +52,7 @@ def cross_fit(
     spark = examples.sparkSession
     fold = F.when(F.col("label").isNotNull(), F.pmod(F.xxhash64(*keys), FOLDS)).otherwise(FOLDS)
     examples = materialize(examples.withColumn("fold", fold))
-    positives, negatives = examples.select(*[F.count_if(F.col("label") == n) for n in (1, 0)]).first()
+    positives, negatives = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
 
     def learn_without(held_out: int) -> DataFrame:
         regression = LogisticRegression(

@@ -29,10 +29,6 @@ _SHARES = "_shares"
 _CELL = "_cell"
 _MAX_BROADCAST_BYTES = 16 << 20
 
-# Bucket widths in days for the period join; the widest covers any period in 64 buckets.
-_BUCKET_DAYS = (16, 1024, 65536)
-_MAX_BUCKETS = 64
-
 
 def salted_join(
     facts: DataFrame,
@@ -64,33 +60,6 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how)
 
 
-def period_join(
-    periods: DataFrame, events: DataFrame, keys: Sequence[str], start: str, end: str, day: str
-) -> DataFrame:
-    """Join each period to its key's events with ``start <= day <= end`` (all dates).
-
-    Both sides are cut into calendar buckets, which makes this an equi-join that only compares a
-    period with the events near it. Very long periods use wider buckets, so that a placeholder end
-    date doesn't multiply its row.
-    """
-    length = F.datediff(end, start)
-    width = F.coalesce(*[F.when(length < days * _MAX_BUCKETS, days) for days in _BUCKET_DAYS])
-    periods = periods.withColumn("_width", width)
-    widths = [row[0] for row in periods.select("_width").distinct().collect()] or _BUCKET_DAYS[:1]
-
-    def bucket(date: str):
-        return F.floor(F.unix_date(date) / F.col("_width"))
-
-    spans = periods.withColumn("_bucket", F.explode(F.sequence(bucket(start), bucket(end))))
-    points = events.withColumn("_width", F.explode(F.lit(list(widths))))
-    points = points.withColumn("_bucket", bucket(day))
-    aliases = {name: f"_event_{name}" for name in [*keys, "_width", "_bucket"]}
-    matches = [F.col(name) == F.col(alias) for name, alias in aliases.items()]
-    matches.append(F.col(day).between(F.col(start), F.col(end)))
-    joined = spans.join(points.withColumnsRenamed(aliases), matches)
-    return joined.drop("_width", "_bucket", *aliases.values())
-
-
 def suffix_shared_columns(
     tables: Sequence[DataFrame], keys: Sequence[str], suffixes: Sequence[tuple[str, str]]
 ) -> list[DataFrame]:

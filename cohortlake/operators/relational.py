@@ -47,6 +47,15 @@ def distinct_keys(df: DataFrame, *keys: str) -> DataFrame:
     return df.select(*keys).dropna().distinct()
 
 
+def keys_also_in(summary: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregate whose key occurs in ``other``.
+
+    This is an inner join to the distinct keys. The optimizer would move a semi join below the
+    aggregate, and so shuffle all rows of a busy key to one task.
+    """
+    return summary.join(distinct_keys(other, key), key)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``, in which null comes first.
 
@@ -58,7 +67,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.select(*keys, "_latest.*").select(*map(column, df.columns))
 
 
-def sort_rows(df: DataFrame, key: str, ascending: bool = True, ties: Sequence[str] = ()) -> DataFrame:
+def sort_rows(
+    df: DataFrame, key: str, ascending: bool = True, ties: Sequence[str] = ()
+) -> DataFrame:
     """Sort on one key with nulls last, breaking ties by ascending ``ties``."""
     direction = F.asc_nulls_last if ascending else F.desc_nulls_last
     return df.orderBy(direction(key), *ties)

@@ -16,11 +16,12 @@ def sample_per_group(df: DataFrame, group: str, size: int, seed: int = 0) -> Dat
     """
     counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     sizes = counted.groupBy(group).agg(F.sum("_copies").alias("group_size"))
+    contenders = F.sequence(F.lit(1), F.least("_copies", F.lit(size)))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), *df.columns, "_copy"), _HASH_RANGE) + 1) / _HASH_RANGE
     gap = -F.log(uniform) / (F.col("_copies") - F.col("_copy") + 1)
     by_time = Window.partitionBy(group).orderBy("_time", *df.columns)
     return (
-        counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
+        counted.withColumn("_copy", F.explode(contenders))
         .withColumn("_time", F.sum(gap).over(Window.partitionBy(*df.columns).orderBy("_copy")))
         .withColumn("_rank", F.row_number().over(by_time))
         .where(F.col("_rank") <= size)

@@ -48,7 +48,9 @@ def patient_master(spark: SparkSession, source: SourceSpec, lake: LakeSpec = Non
     return master.standard_columns(stacked)
 
 
-def data_quality_report(spark: SparkSession, source: SourceSpec, lake: LakeSpec = None) -> DataFrame:
+def data_quality_report(
+    spark: SparkSession, source: SourceSpec, lake: LakeSpec = None
+) -> DataFrame:
     """Report per patient file how many records came in and went out, and what was fixed."""
     zone = Lake.of(spark, lake).refined
     cleaned = master.clean_deliveries(*Sources.of(spark, source).tables(*_DELIVERIES))
@@ -56,6 +58,12 @@ def data_quality_report(spark: SparkSession, source: SourceSpec, lake: LakeSpec
     return master.read_quality_report(zone)
 
 
+def cleaned_registry(spark: SparkSession, source: SourceSpec, lake: LakeSpec = None) -> DataFrame:
+    """Refine the supplied registry by the same rules as a site's file."""
+    cleaned = master.clean_table(Sources.of(spark, source)["patients"], "row_seq")
+    return Lake.of(spark, lake).refined.write("cleaned_registry", cleaned)
+
+
 def patient_summary(
     spark: SparkSession, source: SourceSpec, lake: LakeSpec = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
@@ -123,6 +131,11 @@ def site_stays_and_readmissions(spark: SparkSession, source: SourceSpec) -> Data
     return stays.site_outcomes(stays.closed_stays(Sources.of(spark, source)["patients"]))
 
 
+def site_daily_census(spark: SparkSession, source: SourceSpec) -> DataFrame:
+    """Follow each site's admissions, discharges and occupied beds from day to day."""
+    return stays.midnight_census(stays.closed_stays(Sources.of(spark, source)["patients"]))
+
+
 def encounter_labs(spark: SparkSession, source: SourceSpec) -> DataFrame:
     """Count the lab results collected during each hospital stay."""
     sources = Sources.of(spark, source)

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import distinct_names
+from cohortlake.functions.columns import column, distinct_names
 from cohortlake.functions.dates import audit_stamp
 from cohortlake.functions.text import dataset_name
-from cohortlake.operators.cleaning import collapse_repeats
+from cohortlake.operators.cleaning import collapse_repeats, tokens_to_nulls
 from cohortlake.patients.deliveries import json_as_csv_records
 from cohortlake.sources import Zone
 from cohortlake.sources.csv_files import csv_records, is_utf8, named_cell
@@ -60,13 +60,18 @@ def clean_deliveries(csv_files: DataFrame, json_files: DataFrame) -> DataFrame:
     return fill_cells(collapse_repeats(records, "record_no").withColumn("null_cells", null_cells))
 
 
+def clean_table(table: DataFrame, order: str | None = None) -> DataFrame:
+    """Clean a table like a delivered file. The ``order`` column doesn't tell repeats apart."""
+    distinct = collapse_repeats(tokens_to_nulls(table), order)
+    return distinct.select(*map(column, table.columns)).fillna(FILL_VALUE)
+
+
 def store_cleaned(cleaned: DataFrame, zone: Zone) -> DataFrame:
     """Store cleaned records sorted by dataset, so one dataset can be read without the others.
 
     A folder per dataset would do the same, but leave a tiny file for every delivery.
     """
-    order = ["dataset", *MASTER_ORDER]
-    return zone.write(_CLEANED_TABLE, cleaned.repartitionByRange(*order).sortWithinPartitions(*order))
+    return zone.write(_CLEANED_TABLE, cleaned.orderBy("dataset", *MASTER_ORDER))
 
 
 def read_cleaned_dataset(zone: Zone, dataset: str) -> DataFrame:

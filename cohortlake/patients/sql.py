@@ -32,6 +32,15 @@ FROM {_FILES} LEFT JOIN {_DISTINCT_RECORDS} USING (source, file_no)
 GROUP BY source, file_no, dataset, encoding_fixed
 """
 
+_FILLED = [f"coalesce({sql.null_if_missing(c)}, 'unknown') AS {c}" for c in sql.PATIENT_COLUMNS]
+
+CLEANED_REGISTRY = f"""
+SELECT row_seq, {", ".join(_FILLED)}
+FROM (SELECT * FROM patients
+      QUALIFY row_seq = min(row_seq) OVER (
+          PARTITION BY {", ".join(map(sql.null_if_missing, sql.PATIENT_COLUMNS))}))
+"""
+
 
 def _reconciled(table: str) -> str:
     return f"""(
@@ -154,6 +163,15 @@ SELECT site, count(*) AS stay_count, avg(nights) AS mean_nights, median(nights)
 FROM outcomes GROUP BY site
 """
 
+SITE_DAILY_CENSUS = f"""
+WITH stays AS {_STAYS}
+SELECT site, day, count(*) FILTER (admitted = day) AS admissions,
+       count(*) FILTER (discharged = day) AS discharges,
+       count(*) FILTER (discharged > day) AS occupied_beds
+FROM (SELECT DISTINCT site, unnest([admitted, discharged]) AS day FROM stays)
+JOIN stays USING (site) WHERE day BETWEEN admitted AND discharged GROUP BY ALL
+"""
+
 ENCOUNTER_LABS = f"""
 SELECT patient_id, admitted, discharged, count(row_seq) AS lab_count,
        count(DISTINCT test_name) AS test_count,

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cohortlake.functions.dates import parse_date
 from cohortlake.functions.text import or_unknown
 from cohortlake.labs.results import is_critical, with_limits
-from cohortlake.operators.joins import period_join
 from cohortlake.operators.ordered import asof_join
+from cohortlake.operators.periods import open_periods, period_join
 from cohortlake.operators.quantiles import MEDIAN, describe
 from cohortlake.scratch import materialize
 
@@ -45,6 +45,12 @@ def site_outcomes(stays: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
+def midnight_census(stays: DataFrame) -> DataFrame:
+    """Per site and day with a change: admissions, discharges and the stays open at its end."""
+    census = open_periods(stays, ["site"], F.col("admitted"), F.col("discharged"))
+    return census.toDF("site", "day", "admissions", "discharges", "occupied_beds")
+
+
 def labs_per_stay(stays: DataFrame, labs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Count the results, distinct tests and critical results collected during each stay.
 

@@ -30,7 +30,7 @@ from cohortlake.patients.master import read_quality_report
 from cohortlake.quality.lineage import append_manifests
 from cohortlake.session import run_together
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
-from cohortlake.sources.schemas import REQUIRED_COLUMNS
+from cohortlake.sources.schemas import DELIVERY_SOURCES, REQUIRED_COLUMNS, TABULAR_SOURCES
 
 REFINED_TABLES = ("patients", FILTERED_TABLE, UNIFIED_TABLE)
 CONSUMPTION_TABLES = (
@@ -55,11 +55,13 @@ def _row_counts(lake: Lake, zone: str, names: Sequence[str]) -> DataFrame:
 def lake_preprocessing(spark: SparkSession, source: SourceSpec, lake: LakeSpec = None) -> DataFrame:
     """Stage 1: write the CSV exports, the refined tables, the quality report and the manifests."""
     sources, lake = Sources.of(spark, source), Lake.of(spark, lake)
-    sources.require(*(name for name in REQUIRED_COLUMNS if name not in ("lab_ranges", "icd_chapters")))
+    sources.require(*DELIVERY_SOURCES, *TABULAR_SOURCES)
 
     def from_medication_log() -> None:
         log = FreeFormRecords(sources["medication_files"])
-        run_together(spark, lambda: write_unified(sources, log, lake), lambda: export_log(log, lake))
+        run_together(
+            spark, lambda: write_unified(sources, log, lake), lambda: export_log(log, lake)
+        )
 
     run_together(
         spark,

@@ -5,19 +5,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.functions.dates import parse_date
-from cohortlake.ingestion.archive import DELIVERY_SOURCES, delivered_files
+from cohortlake.ingestion.archive import delivered_files
 from cohortlake.operators.relational import stack
 from cohortlake.patients.demographics import REPORTING_DATE, age
 from cohortlake.quality import lineage, profiling
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
-
-_TABULAR_SOURCES = ("patients", "lab_results", "diagnoses", "variants")
+from cohortlake.sources.schemas import DELIVERY_SOURCES, ORDER_COLUMNS, TABULAR_SOURCES
 
 
 def null_cell_profile(spark: SparkSession, source: SourceSpec) -> DataFrame:
     """Count the null cells and disguised missing values in every column of the tabular sources."""
     sources = Sources.of(spark, source)
-    return stack([profiling.missing_cells(sources[name], name) for name in _TABULAR_SOURCES])
+    return stack([profiling.missing_cells(sources[name], name) for name in TABULAR_SOURCES])
+
+
+def source_quality_report(spark: SparkSession, source: SourceSpec) -> DataFrame:
+    """Count the repeated rows and missing cells of each tabular source."""
+    sources = Sources.of(spark, source)
+    return stack(
+        [
+            profiling.repeats_and_gaps(sources[name], name, ORDER_COLUMNS.get(name))
+            for name in TABULAR_SOURCES
+        ]
+    )
 
 
 def anomaly_counts(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import as_rows, column
 from cohortlake.functions.text import is_missing_token
-from cohortlake.operators.cleaning import nans_to_nulls
+from cohortlake.operators.cleaning import collapse_repeats, nans_to_nulls, tokens_to_nulls
 from cohortlake.operators.relational import stack
 
 MAX_AGE = 120
@@ -26,17 +26,29 @@ def missing_cells(df: DataFrame, dataset: str) -> DataFrame:
     return nans_to_nulls(df).select(counts)
 
 
+def repeats_and_gaps(df: DataFrame, dataset: str, order: str | None = None) -> DataFrame:
+    """What cleaning a table would find: its repeated rows, then the missing cells of the rest."""
+    distinct = collapse_repeats(tokens_to_nulls(nans_to_nulls(df)), order)
+    rows_in = F.coalesce(F.sum("copies"), F.lit(0))
+    return distinct.agg(
+        F.lit(dataset).alias("dataset"),
+        rows_in.alias("rows_in"),
+        F.count("*").alias("distinct_rows"),
+        (rows_in - F.count("*")).alias("repeated_rows"),
+        sum(F.count_if(column(name).isNull()) for name in df.columns).alias("missing_cells"),
+    )
+
+
 def anomalies(*tables: DataFrame) -> DataFrame:
     """One row that counts impossible ``age`` and negative ``test_value`` over the tables.
 
     A count is left out if no table has its column.
     """
-    rules = {
-        "age": ("invalid_age", ~F.col("age").between(0, MAX_AGE)),
-        "test_value": ("negative_lab_values", F.col("test_value") < 0),
+    counts = {
+        "age": F.count_if(~F.col("age").between(0, MAX_AGE)).alias("invalid_age"),
+        "test_value": F.count_if(F.col("test_value") < 0).alias("negative_lab_values"),
     }
-    values = stack([table.select(*(set(rules) & set(table.columns))) for table in tables])
-    counts = [F.count_if(rule).alias(name) for c, (name, rule) in rules.items() if c in values.columns]
-    if not counts:
-        raise ValueError(f"Nothing to check: no table has any of the columns {list(rules)}")
-    return values.agg(*counts)
+    values = stack([df.select(*[name for name in counts if name in df.columns]) for df in tables])
+    if not values.columns:
+        raise ValueError(f"Nothing to check: no table has any of the columns {list(counts)}")
+    return values.agg(*[count for name, count in counts.items() if name in values.columns])

@@ -1,7 +1,7 @@
 """What each quality job returns, stated directly in DuckDB SQL."""
 
 from cohortlake import sql
-from cohortlake.sources.schemas import COLUMN_TYPES
+from cohortlake.sources.schemas import COLUMN_TYPES, TABULAR_SOURCES
 
 
 def _column_profile(table: str, name: str, kind: str) -> str:
@@ -15,10 +15,24 @@ def _column_profile(table: str, name: str, kind: str) -> str:
 
 NULL_CELL_PROFILE = " UNION ALL ".join(
     _column_profile(table, name, kind)
-    for table in ("patients", "lab_results", "diagnoses", "variants")
+    for table in TABULAR_SOURCES
     for name, kind in COLUMN_TYPES[table].items()
 )
 
+
+def _table_quality(table: str) -> str:
+    cleaners = {"string": sql.null_if_missing, "double": sql.number}
+    types = {name: kind for name, kind in COLUMN_TYPES[table].items() if name != "row_seq"}
+    cleaned = [f"{cleaners.get(kind, str)(name)} AS {name}" for name, kind in types.items()]
+    return f"""
+    SELECT '{table}' AS dataset, (SELECT count(*) FROM {table}) AS rows_in,
+           count(*) AS distinct_rows, (SELECT count(*) FROM {table}) - count(*) AS repeated_rows,
+           {" + ".join(f"count(*) - count({name})" for name in types)} AS missing_cells
+    FROM (SELECT DISTINCT {", ".join(cleaned)} FROM {table})"""
+
+
+SOURCE_QUALITY_REPORT = " UNION ALL ".join(map(_table_quality, TABULAR_SOURCES))
+
 ANOMALY_COUNTS = f"""
 SELECT (SELECT count(*) FROM patients
         WHERE {sql.age(sql.month_first("date_of_birth"))} NOT BETWEEN 0 AND 120) AS invalid_age,

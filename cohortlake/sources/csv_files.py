@@ -78,15 +78,14 @@ def decode_text(content: ColumnOrName) -> Column:
     return F.when(is_utf8(content), as_utf8).otherwise(F.decode(content, "ISO-8859-1"))
 
 
-def _split_cells(line: Column) -> Column:
-    def unquote(cell: Column) -> Column:
-        inner = F.regexp_replace(cell, r'\A"((?:[^"]++|"")*+)"', "$1")
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def _unquote(cell: Column) -> Column:
+    inner = F.regexp_replace(cell, r'\A"((?:[^"]++|"")*+)"', "$1")
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
 
-    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
-    return F.when(line.contains('"'), F.transform(quoted_cells, unquote)).otherwise(
-        F.split(line, ",")
-    )
+def _split_cells(line: Column) -> Column:
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
+    return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
 
 
 def csv_header(content: ColumnOrName) -> Column:
@@ -109,8 +108,12 @@ def csv_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     record_no = (F.col("_index").cast("bigint") + 1).alias("record_no")
 
     def split(some: DataFrame) -> DataFrame:
-        headed = some.select(*carried, lines.alias("_lines")).withColumn("header", header)
-        return headed.select(*carried, "header", body).select(*carried, record_no, "header", "_line")
+        return (
+            some.select(*carried, lines.alias("_lines"))
+            .withColumn("header", header)
+            .select(*carried, "header", body)
+            .select(*carried, record_no, "header", "_line")
+        )
 
     written = F.slice(_split_cells(F.col("_line")), 1, F.size("header"))
     cells = F.zip_with("header", written, lambda _, cell: null_if_missing(cell))

@@ -1,5 +1,9 @@
 """The declared shape of every source."""
 
+# Deliveries hold one file per row; tabular sources hold one record per row.
+DELIVERY_SOURCES = ("patient_csv_files", "patient_json_files", "medication_files")
+TABULAR_SOURCES = ("patients", "lab_results", "diagnoses", "variants")
+
 # The standard patient columns, in order, with their paths in a nested JSON delivery.
 PATIENT_JSON_PATHS = {
     "patient_id": "patientID",

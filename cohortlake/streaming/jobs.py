@@ -118,7 +118,7 @@ def stream_variant_filter(
 def stream_patient_upsert(
     spark: SparkSession, source: SourceSpec, lake: LakeSpec = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each patient's latest cleaned CSV record current; records without an id are set aside."""
+    """Keep each patient's latest cleaned CSV record current; those without an id are set aside."""
     records = csv_records(pace.read(Sources.of(spark, source), "patient_csv_files"))
     lake, has_id = Lake.of(spark, lake), named_cell("patient_id").isNotNull()
     fields = [name for name in PATIENT_COLUMNS if name != "patient_id"]

@@ -83,6 +83,8 @@ class _Maker(random.Random):
         births = ["1900-01-01", "01/01/1900", "1960-05-06", "05/06/1960", "1960-05-06 10:00:00"]
         births += ["2007-05-01", "2026-04-28", "2026-04-29", "1990-01-01", "pending", None]
         number = self.randrange(150)
+        phones = [f"(000) {number:04d}", f"000{number:04d}", "999-9999", "12"]
+        emails = [f" P{self.randrange(99)}@x.example", "none@x", "x", None]
         return {
             "patient_id": self.patient_id("PT01"),
             "first_name": self.choice(NAMES),
@@ -92,8 +94,8 @@ class _Maker(random.Random):
             "blood_group": self.choice(["A+", " a+", "O-", " ", "NA", None]),
             "admission_dt": self.date_text("%m/%d/%Y"),
             "discharge_dt": "9999-12-31" if number < 5 else self.date_text("%m/%d/%Y"),
-            "contact_phone": self.choice([f"(000) {number:04d}", f"000{number:04d}", "999-9999", "12"]),
-            "contact_email": self.choice([f" P{self.randrange(99)}@x.example", "none@x", "x", None]),
+            "contact_phone": self.choice(phones),
+            "contact_email": self.choice(emails),
             "site": self.choice(SITES),
         }
 
@@ -196,11 +198,14 @@ def awkward_sources(seed: int) -> dict[str, list[dict]]:
     def rows(make, count: int) -> list[dict]:
         return maker.with_copies([make() for _ in range(count)] + [{}])
 
+    def json_files(make, count: int) -> list[dict]:
+        return maker.files([maker.json_file(make) for _ in range(count)])
+
     return {
         "patients": rows(maker.patient, 90),
         "patient_csv_files": maker.files([maker.csv_file() for _ in range(15)]),
-        "patient_json_files": maker.files([maker.json_file(maker.nested_patient) for _ in range(15)]),
-        "medication_files": maker.files([maker.json_file(maker.supply) for _ in range(12)]),
+        "patient_json_files": json_files(maker.nested_patient, 15),
+        "medication_files": json_files(maker.supply, 12),
         "lab_results": rows(maker.lab_result, 350),
         "diagnoses": rows(maker.diagnosis, 80),
         "variants": rows(maker.variant, 90),

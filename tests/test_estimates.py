@@ -54,13 +54,13 @@ def test_trimming_stays_accurate_after_huge_outliers(cramped, tmp_path):
 
 
 def test_estimated_quantiles_are_close_in_rank(spark, medium_dir):
-    values = {name: np.array(found) for name, found in rows_of(run_sql(medium_dir, VALUES_PER_TEST))}
+    values = dict(rows_of(run_sql(medium_dir, VALUES_PER_TEST)))
     estimates = records_of(approx_lab_quantiles(spark, medium_dir))
     assert {row["test_name"]: row["value_count"] for row in estimates} == {
         name: len(found) for name, found in values.items()
     }
     for row in estimates:
-        found = values[row["test_name"]]
+        found = np.array(values[row["test_name"]])
         for name, level in ESTIMATED_LEVELS.items():
             assert (found < row[name]).sum() <= (level + 0.005) * len(found) + 1
             assert (found <= row[name]).sum() >= (level - 0.005) * len(found) - 1
@@ -75,14 +75,15 @@ def test_sketched_patient_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_sample_is_fair_to_copies_and_ignores_partitioning(spark):
-    columns = "clinical_significance string, variant_id int, read_depth int, allele_frequency double"
+    point = "variant_id int, read_depth int, allele_frequency double"
     rows = [("benign", 0, 0, 0.5)] * 2000 + [("benign", n, n, 0.5) for n in range(1, 4001)]
     rows += [("pathogenic", None, 1, 0.5)] * 3 + [("pathogenic", 1, 1, np.inf)]
-    variants = table(spark, columns, rows)
+    variants = table(spark, f"clinical_significance string, {point}", rows)
     sample = rows_of(variant_sample(variants))
     assert Counter(row[:2] for row in sample) == {("Benign", 6000): 500, ("Pathogenic", 3): 3}
     depths = np.array([row[3] for row in sample if row[0] == "Benign"])
-    assert [(depths <= limit).mean() for limit in (0, 2000)] == pytest.approx([1 / 3, 2 / 3], abs=0.08)
+    shares = [(depths <= limit).mean() for limit in (0, 2000)]
+    assert shares == pytest.approx([1 / 3, 2 / 3], abs=0.08)
     assert len(set(depths[depths > 0])) == (depths > 0).sum()
     assert_rows(variant_sample(variants.repartition(7)), sample)
 

@@ -25,7 +25,10 @@ def files(*contents):
 
 @pytest.mark.parametrize(
     ("job", "export"),
-    [(jobs.patient_json_to_csv, "json_patients.csv"), (jobs.medications_json_to_csv, "medications.csv")],
+    [
+        (jobs.patient_json_to_csv, "json_patients.csv"),
+        (jobs.medications_json_to_csv, "medications.csv"),
+    ],
 )
 def test_written_csv_holds_the_returned_values(spark, awkward_dir, lake, job, export):
     records = job(spark, awkward_dir, lake)

@@ -5,13 +5,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlake.operators.joins import (
-    fan_out_join,
-    lookup_join,
-    period_join,
-    salted_join,
-    suffix_shared_columns,
-)
+from cohortlake.operators.joins import fan_out_join, lookup_join, salted_join, suffix_shared_columns
+from cohortlake.operators.periods import period_join
 from cohortlake.session import overridden
 from tests.compare import assert_rows, plan_of
 from tests.tables import table

@@ -77,13 +77,13 @@ def lake(spark, locations, tmp_path_factory):
 
 
 def test_master_keeps_extra_columns_and_leaves_absent_ones_null(lake):
-    master = lake.refined.read("patients").select("dataset", "first_name", "site", "ward", "blood_group")
+    master = lake.refined.read("patients")
     expected = [
         ("alpha", "José", "unknown", "3", None),
         ("alpha", "Bo", "North", "4", None),
         ("beta", "unknown", "unknown", None, "unknown"),
     ]
-    assert_rows(master, expected)
+    assert_rows(master.select("dataset", "first_name", "site", "ward", "blood_group"), expected)
 
 
 def test_each_cleaned_dataset_is_readable_alone(lake):
@@ -95,14 +95,16 @@ def test_quality_report_nests_the_issues(lake):
     report = read_json_parts(lake.refined.path("data_quality_report.json"))
     alpha = next(entry for entry in report if entry["dataset"] == "alpha")
     assert (len(report), alpha["rows_in"], alpha["rows_out"]) == (2, 3, 2)
-    assert alpha["issues_found"] == {"duplicates_removed": 1, "nulls_handled": 1, "encoding_fixed": 1}
+    issues = {"duplicates_removed": 1, "nulls_handled": 1, "encoding_fixed": 1}
+    assert alpha["issues_found"] == issues
 
 
 def test_manifest_history_grows_and_describes_the_files(lake):
     entries = read_manifests(lake.refined).orderBy("entry_no").collect()
     assert [entry.entry_no for entry in entries] == [1, 2, 3, 4]
     assert [e.file_name for e in entries] == ["patients.parquet", "genomics_filtered.parquet"] * 2
-    assert (entries[3].rows, entries[3].columns, entries[3].schema["read_depth"]) == (1, 5, "bigint")
+    latest = entries[-1]
+    assert (latest.rows, latest.columns, latest.schema["read_depth"]) == (1, 5, "bigint")
     for entry in entries[2:]:
         parts = Path(entry.path).glob("*.parquet")
         digests = sorted(hashlib.md5(part.read_bytes()).hexdigest() for part in parts)

@@ -62,7 +62,10 @@ def test_traits_ignore_what_the_labels_come_from(spark, small_dir):
     patients, labs, diagnoses = sources.tables("patients", "lab_results", "diagnoses")
     drugs = medication_records(sources["medication_files"], "patient_id", "medication_name")
     other_labs = labs.where(~F.lower("test_name").contains("hba1c"))
-    assert_rows(*[traits(hba1c_examples(patients, df, diagnoses, drugs)) for df in (labs, other_labs)])
+    assert_rows(
+        traits(hba1c_examples(patients, labs, diagnoses, drugs)),
+        traits(hba1c_examples(patients, other_labs, diagnoses, drugs)),
+    )
     relabelled = sources["variants"].withColumn("clinical_significance", F.lit("Benign"))
     assert_rows(traits(locus_examples(sources["variants"])), traits(locus_examples(relabelled)))
 
@@ -111,15 +114,17 @@ def test_linkage_reunites_the_records_of_ids_that_it_never_saw(spark, medium_dir
     linked = records_of(linkage.link_records(records, lake.models, fields))
     assert len(linked) == records.count()
     known = [row for row in linked if row["patient_id"]]
-    assert pairs_sharing(known, "patient_id", "person_id") >= 0.95 * pairs_sharing(known, "patient_id")
+    reunited = pairs_sharing(known, "patient_id", "person_id")
+    assert reunited >= 0.95 * pairs_sharing(known, "patient_id")
 
 
 def test_linkage_is_precise_on_known_persons(spark, lake):
-    # Made-up persons, numbered by file_no, whose records have wrong, missing and placeholder values.
+    # Made-up persons, numbered by file_no, with some wrong, missing and placeholder values.
     chooser = random.Random(0)
 
     def identity():
-        number, born = chooser.randrange(10**9), date(1940, 1, 1) + timedelta(chooser.randrange(25_000))
+        number = chooser.randrange(10**9)
+        born = date(1940, 1, 1) + timedelta(chooser.randrange(25_000))
         names = (f"given{chooser.randrange(50)}", f"family{chooser.randrange(200)}")
         return (f"P{number}", *names, born.isoformat(), f"{number:09d}", f"{number}@x.example")
 
@@ -131,7 +136,7 @@ def test_linkage_is_precise_on_known_persons(spark, lake):
             rows.append(("csv", person, record_no, *values))
     rows += [("csv", -person, 0, *blank) for person in range(1, 200)]
     fields = "patient_id first_name last_name date_of_birth contact_phone contact_email".split()
-    columns = ", ".join(["source string, file_no int, record_no int", *[f"{f} string" for f in fields]])
+    columns = "source string, file_no int, record_no int" + "".join(f", {f} string" for f in fields)
 
     linked = records_of(linkage.link_records(table(spark, columns, rows), lake.models))
     right = pairs_sharing(linked, "file_no", "person_id")

@@ -21,7 +21,8 @@ def test_stack_aligns_by_name_and_fills_absent_columns(spark):
 
 
 def test_strict_stack_names_the_first_mismatch(spark):
-    first, reordered = table(spark, "a int, b int", [(1, 2)]), table(spark, "b int, a int", [(4, 3)])
+    first = table(spark, "a int, b int", [(1, 2)])
+    reordered = table(spark, "b int, a int", [(4, 3)])
     assert_rows(stack_strict([first, reordered]), [(1, 2), (3, 4)])
     with pytest.raises(SchemaMismatchError, match=r"Input 3 .* lacks \['b'\]"):
         stack_strict([first, reordered, first.drop("b")])
