@@ -1,11 +1,12 @@
 """From reports and refined tables to the bars, lines and points of each chart."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.cohorts.unified import PatientTables, fan_out
+from cohortlake.cohorts.unified import PatientTables, combinations_per_row, fan_out
 from cohortlake.functions.columns import as_rows, literal_map
 from cohortlake.functions.dates import parse_timestamp
 from cohortlake.functions.measures import is_finite, nan_to_null
@@ -71,16 +72,16 @@ def high_risk_panels(cohort: DataFrame, tables: PatientTables, k: int = TOP_SITE
     ``row_count`` is the number of rows in the unified table. It is worked out from each patient's
     row counts, so that table is never built or read.
     """
-    weights = fan_out(tables).select(
-        "patient_id", F.expr("unified_rows div patient_rows").alias("weight")
-    )
+    counts = keys_also_in(fan_out(tables), cohort, "patient_id")
+    unified_rows = math.prod(combinations_per_row(), start=F.col("count"))
     members = materialize(
         tables.patients.groupBy("patient_id", "sex", "site")
         .count()
-        .join(keys_also_in(weights, cohort, "patient_id"), "patient_id")
+        .join(counts, "patient_id")
+        .select("patient_id", "sex", "site", unified_rows.alias("rows"))
     )
     measures = [
-        F.coalesce(F.sum(F.col("count") * F.col("weight")), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
         F.count_distinct("patient_id").alias("patient_count"),
     ]
 

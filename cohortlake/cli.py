@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -64,6 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("max_bytes_per_batch"))
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("cohortlake").setLevel(logging.INFO)
     result = job(build_session(), locations, **options)
     if output:
         result.write.parquet(output)

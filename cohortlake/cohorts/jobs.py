@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.cohorts import high_risk, history, unified
 from cohortlake.cohorts.unified import PatientTables
-from cohortlake.ingestion.free_form import FreeFormRecords
 from cohortlake.labs.results import HBA1C_LIMIT
 from cohortlake.medications.log import medication_records, medication_table
 from cohortlake.patients.demographics import REPORTING_DATE
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
+from cohortlake.sources.free_form import FreeFormRecords
 
 UNIFIED_TABLE = "final_unified_output"
 COHORT_SOURCES = ("patients", "lab_results", "variants")

@@ -1,9 +1,9 @@
 """The wide table that joins all five sources, and audits of what that join multiplies and loses."""
 
-import math
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import as_rows
@@ -86,15 +86,22 @@ def _rows_per_id(tables: PatientTables) -> DataFrame:
     return stack(ids).groupBy("patient_id").agg(*counts)
 
 
+def combinations_per_row() -> list[Column]:
+    """Over :func:`fan_out`, the factor by which each other source multiplies a patient row."""
+    return [F.greatest(name, F.lit(1)) for name in _ROW_COUNTS[1:]]
+
+
 def fan_out(tables: PatientTables) -> DataFrame:
-    """Per registered id: its rows in each source, and how many unified rows they make."""
+    """Per registered id: its rows in each source, and how many unified rows they make.
+
+    ``unified_rows`` is null where the number is too large even for a 64-bit integer.
+    """
     has_id = F.col("patient_id").isNotNull()
-    unified_rows = math.prod(F.greatest(name, F.lit(1)) for name in _ROW_COUNTS)
     return (
         _rows_per_id(tables)
         .where(F.col("patient_rows") > 0)
         .withColumns({name: F.when(has_id, F.col(name)).otherwise(0) for name in _ROW_COUNTS[1:]})
-        .withColumn("unified_rows", unified_rows)
+        .withColumn("unified_rows", reduce(F.try_multiply, combinations_per_row(), "patient_rows"))
     )
 
 

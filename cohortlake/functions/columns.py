@@ -1,6 +1,6 @@
 """Helpers for column names, which in this library often come from the data."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,3 +41,8 @@ def as_rows(rows: Iterable[dict[str, object]]) -> Column:
 def literal_map(entries: Mapping[str, object]) -> Column:
     """A small constant mapping as a map column. An unlisted key looks up null."""
     return F.create_map(*[F.lit(item) for entry in entries.items() for item in entry])
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -1,46 +1,17 @@
-"""JSON records whose keys are not known beforehand."""
-
-from collections.abc import Sequence
+"""Discovering the schema of free-form JSON records."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import distinct_names, literal_map
-from cohortlake.functions.text import null_if_empty
+from cohortlake.functions.columns import literal_map
 from cohortlake.operators.ordered import number_rows
 from cohortlake.scratch import materialize
-from cohortlake.sources.csv_files import write_csv
-from cohortlake.sources.discovery import discover_columns
-from cohortlake.sources.json_files import all_fields, files_without_records, json_records
+from cohortlake.sources.json_files import json_records
 
 # The kind of a JSON value by its first character; anything else starts a number.
 _KINDS = {"[": "array", "t": "boolean", "f": "boolean", "n": "null", "{": "object", '"': "string"}
 
 
-class FreeFormRecords:
-    """The records of JSON files, parsed once, and the sorted union of their keys."""
-
-    def __init__(self, files: DataFrame):
-        parsed = json_records(files, keep_empty=True).withColumn("fields", all_fields("record"))
-        self._parsed = materialize(parsed.drop("record"))
-        self.keys = discover_columns(self._parsed, F.map_keys("fields"))
-
-    def rejected_files(self) -> DataFrame:
-        """The files that gave no record, with the reason."""
-        return files_without_records(self._parsed)
-
-    def table(self, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-        """One row per record: the file columns in ``keep``, then one text column per key."""
-        names = distinct_names(keys, taken=keep)
-        values = [null_if_empty(F.col("fields")[key]).alias(name) for key, name in names.items()]
-        return self._parsed.dropna(subset="record_no").select(*keep, *values)
-
-    def write_csv(self, path: str) -> None:
-        """Write CSV with one column per key. Without any key there is nothing to write."""
-        if self.keys:
-            write_csv(self.table(self.keys), path, header=self.keys)
-
-
 def _kind(value: Column) -> Column:
     initial = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
     return F.coalesce(literal_map(_KINDS)[initial], F.lit("number"))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import DAY_FIRST, parse_date
 from cohortlake.functions.text import normalize_label, null_if_empty
-from cohortlake.ingestion.free_form import FreeFormRecords
 from cohortlake.session import run_together
 from cohortlake.sources import Lake
+from cohortlake.sources.free_form import FreeFormRecords
 from cohortlake.sources.json_files import extract_fields, json_records
 from cohortlake.sources.schemas import MEDICATION_KEYS
 

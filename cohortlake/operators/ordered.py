@@ -59,15 +59,28 @@ def with_preceding(
     """
     spark = df.sparkSession
     if not keys:
-        rows = blocks = _cut_into_blocks(df, order, shuffle_partitions(spark))
-    elif heavy := find_heavy_keys(df, keys) if heavy is None else heavy:
-        tagged, is_heavy = heavy.tag(df), F.col(PIECES) > 1
-        count = min(heavy.total_pieces, max_pieces(spark))
-        blocks = _cut_into_blocks(tagged.where(is_heavy), [*keys, *order], count)
-        rows = stack([blocks, tagged.where(~is_heavy)]).drop(PIECES)
-    else:
+        blocks = _cut_into_blocks(df, order, shuffle_partitions(spark))
+        return _over_blocks(blocks, blocks, keys, order, aggregates)
+    if heavy is None:
+        heavy = find_heavy_keys(df, keys)
+    if not heavy:
         return _over_earlier_rows(df, keys, order, aggregates)
 
+    tagged, is_heavy = heavy.tag(df), F.col(PIECES) > 1
+    count = min(heavy.total_pieces, max_pieces(spark))
+    blocks = _cut_into_blocks(tagged.where(is_heavy), [*keys, *order], count)
+    rows = stack([blocks, tagged.where(~is_heavy)]).drop(PIECES)
+    return _over_blocks(rows, blocks, keys, order, aggregates)
+
+
+def _over_blocks(
+    rows: DataFrame,
+    blocks: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    aggregates: Mapping[str, Running],
+) -> DataFrame:
+    """Run a window per block and add its carry. ``blocks`` is the cut part of ``rows``."""
     # Blocks are ranges, so the carries have at most one row per heavy key plus one per block.
     block = [*keys, _BLOCK]
     carried = {f"_carry_{name}": running for name, running in aggregates.items()}

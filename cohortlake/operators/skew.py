@@ -4,6 +4,7 @@ Splitting a key only changes where its rows are processed, never the result. A s
 enough to find the heavy keys, and data without any runs as a plain join or window.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from cohortlake.operators.relational import null_safe_join
 from cohortlake.scratch import materialize
 from cohortlake.session import rows_per_task, shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 PIECES = "_pieces"
 
 _SAMPLED_ROWS_PER_TASK = 100
@@ -101,4 +104,5 @@ def find_heavy_keys(df: DataFrame, keys: Sequence[str], max_rows: float = math.i
     )
     if not found.num_rows:
         return HeavyKeys(keys)
+    log.info("Splitting %d heavy values of %s", found.num_rows, ", ".join(keys))
     return HeavyKeys(keys, spark.createDataFrame(found), sum(found[PIECES].to_pylist()))

@@ -19,7 +19,6 @@ from cohortlake.diagnoses.jobs import diagnosis_frequency
 from cohortlake.genomics.filtering import VariantFilter
 from cohortlake.genomics.genes import hotspots
 from cohortlake.genomics.jobs import FILTERED_TABLE
-from cohortlake.ingestion.free_form import FreeFormRecords
 from cohortlake.ingestion.jobs import parquet_csv_export, patient_json_to_csv
 from cohortlake.labs.jobs import lab_report
 from cohortlake.medications.log import export_log
@@ -30,6 +29,7 @@ from cohortlake.patients.master import read_quality_report
 from cohortlake.quality.lineage import append_manifests
 from cohortlake.session import run_together
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
+from cohortlake.sources.free_form import FreeFormRecords
 from cohortlake.sources.schemas import DELIVERY_SOURCES, REQUIRED_COLUMNS, TABULAR_SOURCES
 
 REFINED_TABLES = ("patients", FILTERED_TABLE, UNIFIED_TABLE)

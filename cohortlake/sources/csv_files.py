@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import ColumnOrName, column
+from cohortlake.functions.columns import ColumnOrName, column, computed_once
 from cohortlake.functions.text import MISSING_TOKENS, null_if_missing
 from cohortlake.operators.cleaning import nans_to_nulls, tokens_to_nulls
 from cohortlake.session import overridden
@@ -90,8 +90,7 @@ def _split_cells(line: Column) -> Column:
 
 def csv_header(content: ColumnOrName) -> Column:
     """The names in a delivered file's first non-empty line."""
-    first_line = F.array(F.regexp_extract(decode_text(content), _LINE, 0))
-    return F.transform(first_line, _split_cells)[0]
+    return computed_once(F.regexp_extract(decode_text(content), _LINE, 0), _split_cells)
 
 
 def csv_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake import filesystem
+from cohortlake.functions.columns import column
 from cohortlake.operators.relational import latest_per_key, null_safe_join
 from cohortlake.scratch import cached
-from cohortlake.sources.lake import Zone
+from cohortlake.sources.lake import Zone, overwrite_parquet
 
 Resolver = Callable[[Column, Column], dict[str, Column]]
 
+_PREFIX = "batch="
+
+
+def _folder(parent: str, batch_id: int) -> str:
+    return f"{parent}/{_PREFIX}{batch_id:010d}"
+
 
 class AppendTable:
-    """A table that only gains rows."""
+    """A table that only gains rows. Other tools can read it as Parquet partitioned by batch."""
 
     def __init__(self, zone: Zone, name: str, schema: StructType):
         self.spark = zone.spark
@@ -29,42 +36,39 @@ class AppendTable:
 
     def batch_ids(self) -> list[int]:
         """The complete batches, oldest first."""
-        return self._complete("batch")
+        return self._complete(self.path)
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store a batch, by default as the next one, and return its rows as stored."""
         if batch_id is None:
             batch_id = max(self.batch_ids(), default=-1) + 1
-        folder = self._folder("batch", batch_id)
+        folder = _folder(self.path, batch_id)
         if filesystem.is_committed(self.spark, folder):
             # A replayed stream batch must still be computed, because that rebuilds its state.
             rows.write.format("noop").save(mode="overwrite")
         else:
-            rows.select(*self.schema.names).write.parquet(folder, mode="overwrite")
+            overwrite_parquet(rows.select(*map(column, self.schema.names)), folder)
         return self.read_batch(batch_id)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan("batch", [batch_id])
+        return self._scan(self.path, [batch_id])
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return self._scan("batch", self.batch_ids())
-
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number:010d}"
+        return self._scan(self.path, self.batch_ids())
 
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        folders = [self._folder(kind, number) for number in numbers]
+    def _scan(self, parent: str, batch_ids: Sequence[int]) -> DataFrame:
+        folders = [_folder(parent, batch_id) for batch_id in batch_ids]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _complete(self, kind: str) -> list[int]:
-        names = filesystem.child_names(self.spark, self.path)
-        numbers = [int(name.removeprefix(f"{kind}-")) for name in names if name.startswith(kind)]
+    def _complete(self, parent: str) -> list[int]:
+        names = filesystem.child_names(self.spark, parent)
+        ids = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
         # A failed write is taken up again before any later one, so only the newest can be open.
-        while numbers and not filesystem.is_committed(self.spark, self._folder(kind, numbers[-1])):
-            numbers.pop()
-        return numbers
+        while ids and not filesystem.is_committed(self.spark, _folder(parent, ids[-1])):
+            ids.pop()
+        return ids
 
 
 class UpsertTable(AppendTable):
@@ -85,13 +89,14 @@ class UpsertTable(AppendTable):
         super().__init__(zone, name, schema)
         self.keys = keys
         self.snapshot_every = snapshot_every
+        self._snapshots = f"{self.path}/_snapshots"
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store the new rows of some keys, one per key, and return them as stored."""
         stored = super().write(rows, batch_id)
         _, later = self._base_and_later_batches()
         if len(later) >= self.snapshot_every:
-            self.read().write.parquet(self._folder("snapshot", later[-1]), mode="overwrite")
+            overwrite_parquet(self.read(), _folder(self._snapshots, later[-1]))
         return stored
 
     def merge(self, changes: DataFrame, resolve: Resolver, batch_id: int | None = None) -> None:
@@ -119,7 +124,7 @@ class UpsertTable(AppendTable):
         base, later = self._base_and_later_batches()
         if not later:
             return base
-        updates = self._scan("batch", later)
+        updates = self._scan(self.path, later)
         if len(later) > 1:
             versions = updates.withColumn("_file", F.col("_metadata.file_path"))
             updates = latest_per_key(versions, self.keys, ["_file"]).drop("_file")
@@ -127,7 +132,8 @@ class UpsertTable(AppendTable):
         return untouched.unionByName(updates)
 
     def _base_and_later_batches(self) -> tuple[DataFrame, list[int]]:
-        batches, snapshots = self.batch_ids(), self._complete("snapshot")
-        if snapshots:
-            return self._scan("snapshot", snapshots[-1:]), [n for n in batches if n > snapshots[-1]]
-        return self._scan("batch", batches[:1]), batches[1:]
+        batches, snapshots = self.batch_ids(), self._complete(self._snapshots)
+        if not snapshots:
+            return self._scan(self.path, batches[:1]), batches[1:]
+        newest = snapshots[-1]
+        return self._scan(self._snapshots, [newest]), [n for n in batches if n > newest]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortlake.functions.columns import ColumnOrName, column
+from cohortlake.functions.columns import ColumnOrName, column, computed_once
 from cohortlake.functions.text import null_if_empty
 from cohortlake.sources.schemas import ddl
 from cohortlake.sources.splitting import split_into_records
@@ -43,7 +43,7 @@ def record_texts(content: ColumnOrName) -> Column:
         )
         return F.when(is_valid, F.filter(kept, lambda text: text.isNotNull()))
 
-    return F.transform(F.array(parsed), objects)[0]
+    return computed_once(parsed, objects)
 
 
 def json_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:

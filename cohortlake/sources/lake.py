@@ -1,5 +1,6 @@
 """The lake: zones of named tables under one root."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlake import filesystem
 from cohortlake.scratch import scratch_folder
 
-# Keeps files small enough to be read whole for their checksums.
-_MAX_ROWS_PER_FILE = 5_000_000
+log = logging.getLogger(__name__)
+
+_TABLE_OPTIONS = {
+    # Keeps files small enough to be read whole for their checksums.
+    "maxRecordsPerFile": 5_000_000,
+    # Readers go by the marker of a finished write, so it is written whatever the cluster's default.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
+
+
+def overwrite_parquet(df: DataFrame, path: str) -> None:
+    """Replace the Parquet table at ``path``, and mark it complete once all of it is written."""
+    df.write.options(**_TABLE_OPTIONS).parquet(path, mode="overwrite")
+    log.info("Wrote %s", path)
 
 
 class Zone:
@@ -29,7 +42,7 @@ class Zone:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Overwrite a Parquet table and return it as stored."""
         path = self.table_path(name)
-        df.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).parquet(path, mode="overwrite")
+        overwrite_parquet(df, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
@@ -43,6 +56,7 @@ class Zone:
         """Write a report as JSON Lines and return it as stored."""
         path = self.path(f"{name}.json")
         df.write.json(path, mode=mode)
+        log.info("Wrote %s", path)
         return self.spark.read.schema(df.schema).json(path)
 
     def read_report(self, name: str, schema: str) -> DataFrame:

@@ -13,11 +13,14 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Small tables never repay the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
@@ -30,6 +33,7 @@ def spark(tmp_path_factory):
 def cramped(spark):
     """A session in which nothing is broadcast and a task takes five rows, so keys must be split."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set(ROWS_PER_TASK, "5")
     session.conf.set(BROADCAST_ROWS, "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -10,8 +10,8 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from cohortlake.ingestion.free_form import FreeFormRecords
 from cohortlake.sources.csv_files import csv_records, decode_text, read_csv, write_csv
+from cohortlake.sources.free_form import FreeFormRecords
 from cohortlake.sources.json_files import extract_fields, read_keyed_json, record_texts
 from tests.compare import assert_rows, read_csv_parts
 from tests.tables import table

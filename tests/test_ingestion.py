@@ -73,7 +73,7 @@ def test_normalizing_dates_keeps_the_originals(spark, tmp_path, lake):
     refined = lake.refined.read("medications").select("medication_date", "Refill_Date", "notes")
     assert_rows(refined, [("2024-04-03", "2024-09-18", "03/04/2024")])
     assert_rows(lake.raw.read("diagnoses"), Sources.of(spark, folder)["diagnoses"])
-    archived = spark.read.parquet(lake.raw.path("deliveries/batch-*"))
+    archived = spark.read.parquet(lake.raw.path("deliveries"))
     assert_rows(archived.select("content"), [(log.encode(),)])
 
 

@@ -66,7 +66,7 @@ def test_invalid_supplies_and_files_are_quarantined(spark, tmp_path):
     contents = ['[{"medication_id": "1", "patient_id": "P", "medication_name": "x"}]', "[{", "[]"]
     folder = write_sources(tmp_path / "in", medication_files=[{"content": c} for c in contents])
     assert_rows(jobs.stream_medication_ingest(spark, folder, tmp_path), [])
-    rejects = spark.read.parquet(f"{tmp_path}/quarantine/medication_supplies/batch-*")
+    rejects = spark.read.parquet(f"{tmp_path}/quarantine/medication_supplies")
     assert_rows(rejects.select("file_no", "reason"), [(1, "no_start_date"), (2, "invalid_json")])
 
 
@@ -75,5 +75,5 @@ def test_patients_without_an_id_are_quarantined(spark, tmp_path):
     folder = write_sources(tmp_path / "in", patient_csv_files=files)
     current = jobs.stream_patient_upsert(spark, folder, tmp_path)
     assert_rows(current.select("patient_id", "sex", "site"), [("P1", "unknown", None)])
-    rejects = spark.read.parquet(f"{tmp_path}/quarantine/streamed_patients_without_id/batch-*")
+    rejects = spark.read.parquet(f"{tmp_path}/quarantine/streamed_patients_without_id")
     assert_rows(rejects.select("record_no", "cells"), [(1, [None, "F"])])
