@@ -65,8 +65,10 @@ def timelines(
             for kind, (table, day, layouts, detail) in kinds.items()
         ]
     )
+    # A stored serial number lets any number of identical events be cut into blocks.
+    events = materialize(events.withColumn("serial", F.monotonically_increasing_id()))
     ordered = with_preceding(
-        materialize(events).dropna(subset=["patient_id", "event_date"]),
+        events.dropna(subset=["patient_id", "event_date"]),
         ["patient_id"],
         ["event_date", "event_type", F.asc_nulls_last("detail")],
         {"earlier": running_sum(F.lit(1)), "previous_date": running_max("event_date")},

@@ -103,21 +103,22 @@ class UpsertTable(AppendTable):
         """Insert the new keys of ``changes`` (one row per key) and resolve the known ones.
 
         ``resolve`` gets the stored and the incoming row as structs and returns the columns in
-        which the merged row differs from the incoming one.
+        which the merged row differs from the incoming one. Only rows that change are written.
         """
         if not self.batch_ids():
             self.write(changes, batch_id)
             return
+        row = F.struct(*map(column, self.schema.names))
         # Knowing the batch's size lets Spark pick its keys out without shuffling the table.
         with cached(changes):
             touched = null_safe_join(self.read(), changes.select(*self.keys), self.keys, "semi")
-            stored = touched.select(*self.keys, F.struct("*").alias("_stored"))
-            resolved = resolve(F.col("_stored"), F.struct(*changes.columns))
+            stored = touched.select(*self.keys, row.alias("_stored"))
+            resolved = resolve(F.col("_stored"), row)
             is_new = F.col("_stored").isNull()
             merged = null_safe_join(changes, stored, self.keys, "left").withColumns(
                 {name: F.when(is_new, F.col(name)).otherwise(new) for name, new in resolved.items()}
             )
-            self.write(merged, batch_id)
+            self.write(merged.where(~row.eqNullSafe(F.col("_stored"))), batch_id)
 
     def read(self) -> DataFrame:
         """The current row of every key, as of the last complete batch."""

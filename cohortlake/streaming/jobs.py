@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cohortlake.genomics.filtering import VariantFilter
 from cohortlake.labs.course import SERIES, series_trends
 from cohortlake.medications.log import with_supply_fields
-from cohortlake.operators.relational import distinct_keys
+from cohortlake.operators.joins import lookup_join
+from cohortlake.operators.relational import keys_also_in
 from cohortlake.patients.deliveries import with_patient_columns
 from cohortlake.patients.master import fill_cells
 from cohortlake.scratch import cached
@@ -66,7 +67,7 @@ def stream_high_risk_patients(
 ) -> DataFrame:
     """Add registered patients to the cohort once both kinds of evidence have arrived."""
     sources, zone = Sources.of(spark, source), Lake.of(spark, lake).consumption
-    registered = distinct_keys(sources["patients"], "patient_id")
+    registered = sources["patients"].select("patient_id")
     evidence = monitors.high_risk_evidence(
         pace.read(sources, "lab_results"), pace.read(sources, "variants")
     )
@@ -74,7 +75,9 @@ def stream_high_risk_patients(
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            cohort.write(batch.join(registered, "patient_id", "left_semi"), batch_id)
+            # A small batch picks its ids out of the registry, which is then never shuffled.
+            known = lookup_join(registered, batch.select("patient_id"), ["patient_id"], "left_semi")
+            cohort.write(keys_also_in(batch, known, "patient_id"), batch_id)
 
     return run_into(cohort, evidence, pace, admit)
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import date, timedelta
 from itertools import product
 
@@ -39,6 +40,17 @@ def test_salted_join_spreads_a_single_key(cramped):
         assert largest_partition_share(joined) < 0.5
 
 
+@pytest.mark.parametrize("join", [salted_join, lambda *args: fan_out_join(args[:2], args[2])])
+def test_rows_return_to_their_partitions_after_an_executor_is_lost(cramped, join):
+    facts = table(cramped, "key string, fact int", keyed_rows(0, 200)).repartition(3, "fact")
+    joined = join(facts, facts.groupBy("key").count(), ["key"])
+    placed = joined.withColumn("partition", F.spark_partition_id())
+    before = Counter(placed.collect())
+    environment = cramped._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(placed.collect()) == before
+
+
 def test_lookup_is_broadcast_only_when_small(cramped):
     facts = table(cramped, "key string, fact int", [("a", 1)])
     lookup = table(cramped, "key string, label int", [("a", 1), ("b", 2)])
