@@ -126,6 +126,7 @@ def pairs_per_pattern(profiles: DataFrame, fields: Sequence[str]) -> np.ndarray:
     pairs = [0] * (1 << len(fields))
     for pattern, ordered_pairs in at_least.collect():
         pairs[pattern] = int(ordered_pairs) // 2
+    # From "agree on at least these fields" to "on exactly these", one field at a time.
     for bit in (1 << i for i in range(len(fields))):
         for pattern in range(len(pairs)):
             if not pattern & bit:
@@ -153,6 +154,7 @@ def link_profiles(profiles: DataFrame, match_keys: Sequence[Sequence[str]]) -> D
     """The ``person_id`` of every profile that has all the fields of some match key."""
 
     def key(fields: Sequence[str]) -> Column:
+        # Two hashes make 128 bits, too many for different keys to meet by chance.
         halves = [F.xxhash64(F.lit(f"{half}{fields}"), *fields) for half in range(2)]
         return F.when(F.concat(*fields).isNotNull(), F.array(*halves))
 

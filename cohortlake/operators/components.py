@@ -5,7 +5,7 @@ a constant share of its nodes per pass whatever its shape, and finished componen
 once (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import as_rows
@@ -51,7 +51,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _with_leaders(edges: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
     offers = edges.select(

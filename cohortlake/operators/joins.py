@@ -9,10 +9,10 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import column
+from cohortlake.functions.columns import ColumnOrName, column
 from cohortlake.operators.relational import null_safe_join, stack
 from cohortlake.operators.skew import (
     PIECES,
@@ -150,7 +150,7 @@ def _axis_lengths(counts: Sequence[int], cells: float) -> list[int]:
 def _place_on_grid(table: DataFrame, axis: int, grids: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copy each row to its cells, numbered in mixed radix. A key without a grid has cell 0."""
 
-    def product(lengths):
+    def product(lengths: ColumnOrName) -> Column:
         one = F.lit(1).cast("bigint")
         return F.coalesce(F.aggregate(lengths, one, lambda total, n: total * n), one)
 

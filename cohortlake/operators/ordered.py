@@ -15,7 +15,6 @@ from cohortlake.functions.columns import ColumnOrName
 from cohortlake.operators.relational import null_safe_join, stack
 from cohortlake.operators.skew import PIECES, HeavyKeys, find_heavy_keys, max_pieces, row_scatter
 from cohortlake.scratch import materialize
-from cohortlake.session import shuffle_partitions
 
 _BLOCK = "_block"
 
@@ -57,9 +56,8 @@ def with_preceding(
     be found on a cheaper table. When a group is split ``df`` is read more than once; see
     :meth:`HeavyKeys.stage`.
     """
-    spark = df.sparkSession
     if not keys:
-        blocks = _cut_into_blocks(df, order, shuffle_partitions(spark))
+        blocks = _as_blocks(df.repartitionByRange(*order, row_scatter(df)))
         return _over_blocks(blocks, blocks, keys, order, aggregates)
     if heavy is None:
         heavy = find_heavy_keys(df, keys)
@@ -67,8 +65,9 @@ def with_preceding(
         return _over_earlier_rows(df, keys, order, aggregates)
 
     tagged, is_heavy = heavy.tag(df), F.col(PIECES) > 1
-    count = min(heavy.total_pieces, max_pieces(spark))
-    blocks = _cut_into_blocks(tagged.where(is_heavy), [*keys, *order], count)
+    count = min(heavy.total_pieces, max_pieces(df.sparkSession))
+    ranges = tagged.where(is_heavy).repartitionByRange(count, *keys, *order, row_scatter(df))
+    blocks = _as_blocks(ranges)
     rows = stack([blocks, tagged.where(~is_heavy)]).drop(PIECES)
     return _over_blocks(rows, blocks, keys, order, aggregates)
 
@@ -99,10 +98,9 @@ def _over_blocks(
     return joined.withColumns(combined).drop(_BLOCK, *carried)
 
 
-def _cut_into_blocks(df: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+def _as_blocks(ranges: DataFrame) -> DataFrame:
     # Range bounds come from a sample. Storing the result makes every reader see the same blocks.
-    ranged = df.repartitionByRange(count, *order, row_scatter(df))
-    return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+    return materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
 
 
 def _over_earlier_rows(

@@ -42,12 +42,11 @@ def describe(
         .withColumn("_weight", F.when(F.col("_value").isNull(), 0).otherwise(F.col("_weight")))
     )
     value, weight = F.col("_value"), F.col("_weight")
-    # Clamping removes rounding error, so that equal values have a deviation of exactly 0.
-    mean = F.try_divide(F.sum(value * weight), F.sum(weight))
-    totals = counts.groupBy(*keys).agg(
-        F.sum(weight).alias("value_count"),
-        F.least(F.greatest(mean, F.min(value)), F.max(value)).alias("mean"),
+    # The mean of equal values is taken without arithmetic, so that their deviation is exactly 0.
+    mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(
+        F.try_divide(F.sum(value * weight), F.sum(weight))
     )
+    totals = counts.groupBy(*keys).agg(F.sum(weight).alias("value_count"), mean.alias("mean"))
     heavy = find_heavy_keys(counts, keys)
     ranked = with_preceding(counts, keys, ["_value"], {"_below": running_sum("_weight")}, heavy)
     squares = F.sum(weight * (value - F.col("mean")) ** 2)

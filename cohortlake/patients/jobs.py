@@ -96,9 +96,10 @@ def patient_master_upsert(
     """
     sources, lake = Sources.of(spark, source), Lake.of(spark, lake)
     patients, csv_files, json_files = sources.tables("patients", *_DELIVERIES)
+    start = registry.starting_rows(patients)
     stored, *batches = run_together(
         spark,
-        lambda: registry.open_registry(lake.refined, patients),
+        lambda: registry.open_registry(lake.refined, start),
         lambda: materialize(csv_patients(csv_files).withColumn("source", F.lit("csv"))),
         lambda: materialize(json_patients(json_files).withColumn("source", F.lit("json"))),
     )
@@ -107,7 +108,7 @@ def patient_master_upsert(
     UpsertTable(lake.quarantine, "patients_without_id", without_id.schema, keys).write(without_id)
     for records in batches:
         registry.merge_records(stored, records)
-    return registry.changes_since_start(stored)
+    return registry.changes_since(start, stored)
 
 
 def patient_field_conflicts(spark: SparkSession, source: SourceSpec) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import column, distinct_names
@@ -96,7 +96,7 @@ def standard_columns(master: DataFrame) -> DataFrame:
 def quality_counts(cleaned: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Per file: records in and out, and the repeats, nulls and encoding that were fixed."""
 
-    def total(name: str):
+    def total(name: str) -> Column:
         return F.sum(F.when(F.col("record_no").isNotNull(), F.col(name)).otherwise(0))
 
     return cleaned.groupBy("source", "file_no", "dataset").agg(

@@ -13,10 +13,14 @@ _FIELDS = tuple(name for name in PATIENT_COLUMNS if name != "patient_id")
 _PERSONAL_FIELDS = tuple(name for name in _FIELDS if name not in ("admission_dt", "discharge_dt"))
 
 
-def open_registry(zone: Zone, patients: DataFrame) -> UpsertTable:
-    """The stored registry. A new one starts from each patient's last row in ``patients``."""
+def starting_rows(patients: DataFrame) -> DataFrame:
+    """Each patient's last row in the supplied extract."""
     identified = patients.where(F.col("patient_id").isNotNull())
-    start = latest_per_key(identified, ["patient_id"], ["row_seq"]).select(*PATIENT_COLUMNS)
+    return latest_per_key(identified, ["patient_id"], ["row_seq"]).select(*PATIENT_COLUMNS)
+
+
+def open_registry(zone: Zone, start: DataFrame) -> UpsertTable:
+    """The stored registry. A new one begins with the rows of ``start``."""
     registry = UpsertTable(zone, "patient_registry", start.schema, ["patient_id"])
     if not registry.batch_ids():
         registry.write(start)
@@ -37,10 +41,10 @@ def merge_records(registry: UpsertTable, records: DataFrame) -> None:
     registry.merge(identified.groupBy("patient_id").agg(*last_known), overwrite_known)
 
 
-def changes_since_start(registry: UpsertTable) -> DataFrame:
+def changes_since(start: DataFrame, registry: UpsertTable) -> DataFrame:
     """Every patient's personal fields, and whether they were inserted, updated or unchanged."""
     personal = F.struct(*_PERSONAL_FIELDS)
-    start = registry.read_batch(0).select("patient_id", personal.alias("start"))
+    start = start.select("patient_id", personal.alias("start"))
     change = (
         F.when(F.col("start").isNull(), "inserted")
         .when(F.col("start") == personal, "unchanged")

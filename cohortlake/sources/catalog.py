@@ -2,11 +2,13 @@
 
 import os
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake import filesystem
 from cohortlake.operators.relational import stack_strict
+from cohortlake.session import run_together
 from cohortlake.sources.csv_files import decode_text, read_csv
 from cohortlake.sources.discovery import in_file_order, read_files
 from cohortlake.sources.json_files import read_keyed_json
@@ -52,8 +54,9 @@ class Sources:
 
     def require(self, *names: str) -> None:
         """Fail unless these sources exist and have their required columns."""
-        for name in names:
-            if missing := [c for c in REQUIRED_COLUMNS[name] if c not in self[name].columns]:
+        opened = run_together(self.spark, *[partial(self.__getitem__, name) for name in names])
+        for name, table in zip(names, opened):
+            if missing := [c for c in REQUIRED_COLUMNS[name] if c not in table.columns]:
                 raise MissingColumnsError(f"Source {name} lacks the columns {missing}")
 
     def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:

@@ -19,6 +19,8 @@ from cohortlake.sources.splitting import split_into_records
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then swallow.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -60,9 +62,11 @@ def write_csv(df: DataFrame, path: str, header: Sequence[str] | None = None) ->
     ]
     header = header or df.columns
     clashing = len({name.lower() for name in header}) < len(header)
+    # A lone empty field would be a blank line, which readers skip.
+    empty = '""' if len(header) == 1 else ""
     with overridden(df.sparkSession, {"spark.sql.caseSensitive": "true"} if clashing else {}):
-        text = nans_to_nulls(df).select(*cells).toDF(*header)
-        text.write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
+        text = nans_to_nulls(df).select(*[F.coalesce(cell, F.lit("")) for cell in cells])
+        text.toDF(*header).write.options(**_DIALECT, emptyValue=empty).csv(path, mode="overwrite")
 
 
 def is_utf8(content: ColumnOrName) -> Column:

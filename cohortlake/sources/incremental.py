@@ -48,10 +48,6 @@ class AppendTable:
             rows.write.format("noop").save(mode="overwrite")
         else:
             overwrite_parquet(rows.select(*map(column, self.schema.names)), folder)
-        return self.read_batch(batch_id)
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote."""
         return self._scan(self.path, [batch_id])
 
     def read(self) -> DataFrame:

@@ -22,7 +22,9 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.artifact.isolation.enabled": "false",
         # Small tables never repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -37,6 +39,7 @@ def cramped(spark):
     session.conf.set(ROWS_PER_TASK, "5")
     session.conf.set(BROADCAST_ROWS, "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 

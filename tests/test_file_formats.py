@@ -16,7 +16,7 @@ from cohortlake.sources.json_files import extract_fields, read_keyed_json, recor
 from tests.compare import assert_rows, read_csv_parts
 from tests.tables import table
 
-PIECES = ["a", "é", "😀", ",", '"', '""', "\n", "\r\n", "\r", " ", "\\", "\t", "#", "'"]
+PIECES = ["a", "é", "😀", ",", '"', '""', "\n", "\r\n", "\r", " ", "\\", "\t", "#", "'", "\0"]
 
 
 def random_cell(chooser):
@@ -79,6 +79,11 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
     assert_rows(df.select("a", "z"), texts)
 
 
+def test_a_single_column_keeps_its_empty_rows(spark, tmp_path):
+    write_csv(table(spark, "a string", ["x", None, ""]), str(tmp_path / "out"))
+    assert_rows(read_csv(spark, str(tmp_path / "out")), [("x",), (None,), (None,)])
+
+
 def test_nested_values_are_written_as_json(spark, tmp_path):
     write_csv(table(spark, "a array<string>, n double", [(["x"], math.nan)]), str(tmp_path / "out"))
     assert read_csv_parts(tmp_path / "out") == [{"a": '["x"]', "n": ""}]

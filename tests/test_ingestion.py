@@ -10,6 +10,7 @@ from cohortlake.operators.relational import SchemaMismatchError
 from cohortlake.patients.jobs import patient_master_upsert
 from cohortlake.patients.sql import PATIENT_MASTER_UPSERT
 from cohortlake.sources import Lake, Sources
+from cohortlake.sources.incremental import UpsertTable
 from tests.compare import assert_matches_sql, assert_rows, read_csv_parts
 from tests.tables import write_sources
 
@@ -88,9 +89,23 @@ def test_corrections_can_be_merged_again_in_other_batches(spark, awkward_dir, la
     lab_corrections_upsert(spark, awkward_dir, lake, batches=1)
     again = lab_corrections_upsert(spark, awkward_dir, lake, batches=3)
     assert_matches_sql(again, awkward_dir, LAB_CORRECTIONS_UPSERT)
+    set_aside = UpsertTable(lake.quarantine, "labs_without_id", again.schema, ["row_seq"]).read()
+    assert_matches_sql(set_aside, awkward_dir, "FROM lab_results WHERE lab_id IS NULL")
 
 
 def test_deliveries_can_be_merged_again(spark, awkward_dir, lake):
     patient_master_upsert(spark, awkward_dir, lake)
     again = patient_master_upsert(spark, awkward_dir, lake)
     assert_matches_sql(again, awkward_dir, PATIENT_MASTER_UPSERT)
+
+
+def test_delivered_records_without_an_id_are_quarantined(spark, tmp_path, lake):
+    folder = write_sources(
+        tmp_path,
+        patient_csv_files=files(b"patient_id,sex\nN/A,F\nP1,M\n"),
+        patient_json_files=files('{"gender": "m"}'),
+    )
+    registry = patient_master_upsert(spark, folder, lake)
+    assert_rows(registry.select("patient_id", "change"), [("P1", "inserted")])
+    set_aside = spark.read.parquet(lake.quarantine.path("patients_without_id"))
+    assert_rows(set_aside.select("source", "sex"), [("csv", "F"), ("json", "m")])

@@ -40,8 +40,8 @@ def test_exact_copies_are_numbered_without_gaps(cramped):
     assert_rows(numbered, [(n,) for n in range(1, 101)])
 
 
-def test_a_whole_table_is_numbered_across_partitions(spark):
-    numbered = number_rows(table(spark, "at int", range(200, 0, -2)), [], ["at"], "no")
+def test_a_whole_table_is_numbered_across_partitions(cramped):
+    numbered = number_rows(table(cramped, "at int", range(200, 0, -2)), [], ["at"], "no")
     assert_rows(numbered, [(2 * n, n) for n in range(1, 101)])
 
 

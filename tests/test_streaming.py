@@ -1,12 +1,14 @@
 """Streams give the result of their SQL whatever the order, batches and stops."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortlake.genomics.sql import FILTERED_VARIANTS
 from cohortlake.sources.catalog import locations_in
 from cohortlake.sources.incremental import AppendTable
 from cohortlake.streaming import jobs, sql
@@ -61,6 +63,14 @@ def test_stream_survives_disorder_and_a_crash(spark, awkward_dir, tmp_path, monk
     assert_matches_sql(run(2), awkward_dir, getattr(sql, name.upper()))
 
 
+def test_a_call_that_is_sent_again_is_accepted_once(spark, awkward_dir, tmp_path):
+    for name in ("first", "again"):
+        shutil.copyfile(awkward_dir / "variants.parquet", tmp_path / f"{name}.parquet")
+        jobs.stream_variant_filter(spark, {"variants": tmp_path / "*.parquet"}, tmp_path / "lake")
+    accepted = spark.read.parquet(f"{tmp_path}/lake/refined/accepted_variants").drop("batch")
+    assert_matches_sql(accepted, awkward_dir, FILTERED_VARIANTS)
+
+
 def test_invalid_supplies_and_files_are_quarantined(spark, tmp_path):
     # A made-up log with a record that lacks its date, a file that is cut off and an empty one.
     contents = ['[{"medication_id": "1", "patient_id": "P", "medication_name": "x"}]', "[{", "[]"]
