@@ -37,7 +37,9 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument(flag, metavar="ROOT", required=True, help="root of the lake")
         elif isinstance(default, Pace):
             parser.add_argument("--interval", help="keep running, with a batch this often")
-            parser.add_argument("--max-bytes-per-batch", type=int)
+            parser.add_argument(
+                "--max-bytes-per-batch", type=int, default=default.max_bytes_per_batch
+            )
         elif isinstance(default, bool):
             parser.add_argument(flag, action="store_true")
         elif default is None:

@@ -10,9 +10,11 @@ from cohortlake.functions.dates import format_date, parse_timestamp
 from cohortlake.functions.measures import nan_to_null
 from cohortlake.functions.text import or_unknown
 from cohortlake.labs.results import FLAGS
-from cohortlake.operators.cleaning import collapse_repeats, nans_to_nulls
+from cohortlake.operators.cleaning import columns_of_type
 from cohortlake.operators.joins import lookup_join, salted_join
+from cohortlake.operators.ordered import number_rows
 from cohortlake.operators.relational import distinct_keys, latest_per_key, stack
+from cohortlake.operators.skew import find_heavy_keys
 from cohortlake.sources.incremental import UpsertTable
 
 _RECENCY = ("received_at", "row_seq")
@@ -27,23 +29,29 @@ def value_and_date_faults() -> dict[str, Column]:
     }
 
 
+def _with_copy_number(labs: DataFrame) -> DataFrame:
+    """Number the rows that are equal in all but ``row_seq``, taking NaN as null."""
+    measures = columns_of_type(labs, "double")
+    compared = {f"_{name}": nan_to_null(name) for name in measures}
+    keys = [*labs.drop("row_seq", *measures).columns, *compared]
+    return number_rows(labs.withColumns(compared), keys, ["row_seq"], "_copy").drop(*compared)
+
+
 def with_fault_reasons(labs: DataFrame, ranges: DataFrame, patients: DataFrame) -> DataFrame:
     """Add ``reasons``, the list of rules that a row breaks; it is empty for a sound row."""
     found = F.lit(True)
     known = distinct_keys(patients, "patient_id").toDF("patient_ref").withColumn("_known", found)
     listed = ranges.select("test_name", found.alias("_listed"))
-    # First copies are joined back by their unique position, so many copies of a row do no harm.
-    distinct = collapse_repeats(nans_to_nulls(labs), "row_seq")
-    firsts = distinct.select("row_seq", found.alias("_first"))
     faults = {
         "unknown_patient": F.col("_known").isNull(),
         "unknown_test": F.col("_listed").isNull(),
         **value_and_date_faults(),
-        "repeat": F.col("_first").isNull(),
+        "repeat": F.col("_copy") > 1,
     }
     reasons = F.array_compact(F.array(*[F.when(fault, name) for name, fault in faults.items()]))
-    checked = lookup_join(salted_join(labs, known, ["patient_ref"]), listed, ["test_name"])
-    return checked.join(firsts, "row_seq", "left").select(
+    heavy = find_heavy_keys(labs, ["patient_ref"])
+    checked = salted_join(_with_copy_number(labs), known, ["patient_ref"], heavy=heavy)
+    return lookup_join(checked, listed, ["test_name"]).select(
         *map(column, labs.columns), reasons.alias("reasons")
     )
 

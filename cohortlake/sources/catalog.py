@@ -59,7 +59,7 @@ class Sources:
             if missing := [c for c in REQUIRED_COLUMNS[name] if c not in table.columns]:
                 raise MissingColumnsError(f"Source {name} lacks the columns {missing}")
 
-    def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, max_bytes_per_batch: int) -> DataFrame:
         """A Parquet source as a stream of the files that land in it, with its declared schema."""
         location, *others = self._locate(name)
         if others:
@@ -69,9 +69,7 @@ class Sources:
             folder, separator, file_name = location.rpartition("/")
             location = f"{folder}{separator}{{{file_name}}}"
         reader = self.spark.readStream.schema(ddl(COLUMN_TYPES[name]))
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(location)
+        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(location)
 
     def _locate(self, name: str) -> list[str]:
         given = self._locations.get(name)

@@ -28,7 +28,8 @@ _DIALECT = {
 # All repetition is possessive, so matching takes linear time and no stack on cells of any length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_LINE = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+# A quote only opens a quoted stretch at the start of a cell; elsewhere it is plain text.
+_LINE = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 

@@ -27,11 +27,12 @@ class Pace:
     """How a stream takes in its files.
 
     By default it processes what has arrived and stops, and the next run resumes from there. With
-    an ``interval`` such as ``"1 minute"`` it keeps running.
+    an ``interval`` such as ``"1 minute"`` it keeps running. A large backlog is worked off in
+    several batches, so a stop never costs more than one of them.
     """
 
     interval: str | None = None
-    max_bytes_per_batch: int | None = None
+    max_bytes_per_batch: int = 256 << 30
 
     def read(self, sources: Sources, name: str) -> DataFrame:
         """Open a source as a stream at this pace."""
