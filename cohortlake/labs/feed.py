@@ -15,7 +15,7 @@ from cohortlake.operators.joins import lookup_join, salted_join
 from cohortlake.operators.ordered import number_rows
 from cohortlake.operators.relational import distinct_keys, latest_per_key, stack
 from cohortlake.operators.skew import find_heavy_keys
-from cohortlake.sources.incremental import UpsertTable
+from cohortlake.sources.incremental import UpsertTable, latest_wins
 
 _RECENCY = ("received_at", "row_seq")
 
@@ -68,16 +68,9 @@ def feed_slices(labs: DataFrame, count: int) -> Iterator[DataFrame]:
 
 def merge_corrections(current: UpsertTable, messages: DataFrame) -> None:
     """Merge messages into the table of current results; the latest received one wins."""
-
-    def keep_latest(stored: Column, incoming: Column) -> dict[str, Column]:
-        fields = [*_RECENCY, *[name for name in messages.columns if name not in _RECENCY]]
-        latest = F.greatest(
-            *[F.struct(*[row[name].alias(name) for name in fields]) for row in (stored, incoming)]
-        )
-        return {name: latest[name] for name in fields}
-
     identified = messages.where(F.col("lab_id").isNotNull())
-    current.merge(latest_per_key(identified, ["lab_id"], _RECENCY), keep_latest)
+    latest = latest_per_key(identified, ["lab_id"], _RECENCY)
+    current.merge(latest, latest_wins(_RECENCY, messages.columns))
 
 
 def flag_rollup(flagged: DataFrame) -> DataFrame:

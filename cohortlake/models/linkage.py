@@ -91,7 +91,8 @@ def with_comparable_fields(records: DataFrame) -> DataFrame:
 
 
 def _digest(fields: Sequence[str]) -> Column:
-    return F.md5(F.to_json(F.struct(*fields)))
+    """A hash of the fields' names and values. Chance collisions are far rarer than model errors."""
+    return F.xxhash64(*[part for name in fields for part in (F.lit(name), name)])
 
 
 def without_placeholders(profiles: DataFrame, max_holders: int = MAX_CONTACT_HOLDERS) -> DataFrame:
@@ -152,14 +153,10 @@ def fit_model(pairs: np.ndarray, fields: Sequence[str]) -> LinkageModel:
 
 def link_profiles(profiles: DataFrame, match_keys: Sequence[Sequence[str]]) -> DataFrame:
     """The ``person_id`` of every profile that has all the fields of some match key."""
-
-    def key(fields: Sequence[str]) -> Column:
-        # Two hashes make 128 bits, too many for different keys to meet by chance.
-        halves = [F.xxhash64(F.lit(f"{half}{fields}"), *fields) for half in range(2)]
-        return F.when(F.concat(*fields).isNotNull(), F.array(*halves))
-
-    keys = F.array_compact(F.array(*map(key, match_keys)).cast("array<array<bigint>>"))
-    identified = profiles.select("profile", keys.alias("keys")).where(F.size("keys") > 0)
+    keys = [F.when(F.concat(*key).isNotNull(), _digest(key)) for key in match_keys]
+    present = F.array_compact(F.array(*keys).cast("array<bigint>"))
+    hashed = materialize(profiles.select("profile", present.alias("keys")))
+    identified = hashed.where(F.size("keys") > 0)
     keyed = identified.select("profile", F.explode("keys").alias("key"))
     shared = (
         keyed.groupBy("key")

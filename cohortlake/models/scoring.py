@@ -20,6 +20,8 @@ FOLDS = 3
 MIN_EXAMPLES_PER_LABEL = 20
 
 _FEATURES = 1 << 14
+# The weight of the ridge penalty, counted in examples, so that it fades as the data grows.
+_PENALTY = 8.0
 
 
 def trait(name: str, *values: ColumnOrName) -> Column:
@@ -39,40 +41,40 @@ def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     return model.transform(_with_features(examples)).select(*examples.columns, chance)
 
 
-def cross_fit(
-    examples: DataFrame, keys: Sequence[str], zone: Zone, name: str, shrinkage: float = 8.0
-) -> DataFrame:
+def _train(labelled: DataFrame, path: str) -> LogisticRegressionModel:
+    regression = LogisticRegression(
+        regParam=_PENALTY / labelled.count(), standardization=False, family="binomial", maxIter=20
+    )
+    regression.fit(_with_features(labelled)).write().overwrite().save(path)
+    # The saved model has no training summary, which would tie it to this session.
+    return LogisticRegressionModel.load(path)
+
+
+def cross_fit(examples: DataFrame, keys: Sequence[str], zone: Zone, name: str) -> DataFrame:
     """Learn ``label`` (1, 0 or null) from ``traits``; return the keys, label and held-out score.
 
-    Labelled examples are dealt into folds, and each fold is scored by a logistic regression on the
-    others. Unlabelled examples are scored by one on all folds, which is saved as ``name`` beside a
-    report of the held-out quality. ``shrinkage`` is the weight of the ridge penalty, in examples,
-    so it fades as the data grows. With too few labels, every score is one half.
+    Examples are dealt into folds by their keys, and each fold is scored by a logistic regression
+    on the others. One on all folds is saved as ``name`` for new examples, beside a report of the
+    held-out quality. With too few labels to learn from, every score is one half.
     """
     spark = examples.sparkSession
-    fold = F.when(F.col("label").isNotNull(), F.pmod(F.xxhash64(*keys), FOLDS)).otherwise(FOLDS)
-    examples = materialize(examples.withColumn("fold", fold))
-    positives, negatives = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-
-    def learn_without(held_out: int) -> DataFrame:
-        regression = LogisticRegression(
-            regParam=shrinkage / (positives + negatives),
-            standardization=False,
-            family="binomial",
-            maxIter=20,
-        )
-        training = examples.where(F.col("label").isNotNull() & (F.col("fold") != held_out))
-        path = zone.path(name if held_out == FOLDS else f"{name}_folds/without_{held_out}")
-        regression.fit(_with_features(training)).write().overwrite().save(path)
-        # The saved model has no training summary, which would tie it to this session.
-        return score(LogisticRegressionModel.load(path), examples.where(F.col("fold") == held_out))
+    examples = materialize(examples.withColumn("fold", F.pmod(F.xxhash64(*keys), FOLDS)))
+    labelled, fold = examples.dropna(subset="label"), F.col("fold")
+    positives, negatives = labelled.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+
+    def score_fold(number: int) -> DataFrame:
+        model = _train(labelled.where(fold != number), zone.path(f"{name}_folds/without_{number}"))
+        return score(model, examples.where(fold == number)).select(*keys, "label", "score")
 
-    area = None
     if min(positives, negatives) < MIN_EXAMPLES_PER_LABEL:
-        scored = examples.select(*keys, "label", F.lit(0.5).alias("score"))
+        scored, area = examples.select(*keys, "label", F.lit(0.5).alias("score")), None
     else:
-        parts = run_together(spark, *[partial(learn_without, n) for n in range(FOLDS + 1)])
-        scored = zone.write(f"{name}_scores", stack(parts).select(*keys, "label", "score"))
+        _, *parts = run_together(
+            spark,
+            partial(_train, labelled, zone.path(name)),
+            *[partial(score_fold, number) for number in range(FOLDS)],
+        )
+        scored = zone.write(f"{name}_scores", stack(parts))
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
         area = evaluator.evaluate(scored.dropna(subset="label"))
     quality = {"positives": positives, "negatives": negatives, "held_out_auc": area}

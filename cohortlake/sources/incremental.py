@@ -22,6 +22,17 @@ Resolver = Callable[[Column, Column], dict[str, Column]]
 _PREFIX = "batch="
 
 
+def latest_wins(order: Sequence[str], columns: Sequence[str]) -> Resolver:
+    """A resolver that takes ``columns`` from whichever row is later by ``order``, null first."""
+    names = list(dict.fromkeys([*order, *columns]))
+
+    def resolve(*rows: Column) -> dict[str, Column]:
+        latest = F.greatest(*[F.struct(*[row[name].alias(name) for name in names]) for row in rows])
+        return {name: latest[name] for name in names}
+
+    return resolve
+
+
 def _folder(parent: str, batch_id: int) -> str:
     return f"{parent}/{_PREFIX}{batch_id:010d}"
 

@@ -1,27 +1,20 @@
 """Streaming jobs. Run again on the same lake, each resumes where it stopped."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.genomics.filtering import VariantFilter
 from cohortlake.labs.course import SERIES, series_trends
-from cohortlake.medications.log import with_supply_fields
 from cohortlake.operators.joins import lookup_join
 from cohortlake.operators.relational import keys_also_in
-from cohortlake.patients.deliveries import with_patient_columns
-from cohortlake.patients.master import fill_cells
 from cohortlake.scratch import cached
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
-from cohortlake.sources.csv_files import csv_records, named_cell
+from cohortlake.sources.csv_files import csv_records
 from cohortlake.sources.incremental import AppendTable, UpsertTable
-from cohortlake.sources.json_files import extract_fields, json_records
 from cohortlake.sources.schemas import PATIENT_COLUMNS
-from cohortlake.streaming import monitors
+from cohortlake.streaming import ingest, monitors
 from cohortlake.streaming.runner import CATCH_UP, Pace, first_arrivals, run_into
 
-_SUPPLY_KEYS = ("medication_id", "patient_id", "medication_name", "medication_date", "end_date")
-_SUPPLY_REQUIRED = ("medication_id", "patient_id", "drug", "start_date")
-
 
 def stream_critical_lab_alerts(
     spark: SparkSession, source: SourceSpec, lake: LakeSpec = None, pace: Pace = CATCH_UP
@@ -87,30 +80,13 @@ def stream_variant_filter(
 ) -> DataFrame:
     """Append each confident pathogenic call once, and keep every gene's totals current."""
     variants, lake = pace.read(Sources.of(spark, source), "variants"), Lake.of(spark, lake)
-
-    def gene_totals(calls: DataFrame) -> DataFrame:
-        return (
-            calls.where(F.col("gene").isNotNull())
-            .groupBy("gene")
-            .agg(
-                F.count("*").alias("variant_count"),
-                F.sum("allele_frequency").alias("frequency_sum"),
-                F.max("read_depth").alias("max_read_depth"),
-            )
-        )
-
-    def add_up(stored: Column, new: Column) -> dict[str, Column]:
-        return {
-            "variant_count": stored["variant_count"] + new["variant_count"],
-            "frequency_sum": stored["frequency_sum"] + new["frequency_sum"],
-            "max_read_depth": F.greatest(stored["max_read_depth"], new["max_read_depth"]),
-        }
-
     accepted = AppendTable(lake.refined, "accepted_variants", variants.schema)
-    totals = UpsertTable(lake.consumption, "gene_totals", gene_totals(variants).schema, ["gene"])
+    schema = ingest.gene_totals(variants).schema
+    totals = UpsertTable(lake.consumption, "gene_totals", schema, ["gene"])
 
     def accept(batch: DataFrame, batch_id: int) -> None:
-        totals.merge(gene_totals(accepted.write(batch, batch_id)), add_up, batch_id)
+        new_calls = accepted.write(batch, batch_id)
+        totals.merge(ingest.gene_totals(new_calls), ingest.merge_gene_totals, batch_id)
 
     confident = first_arrivals(variants.where(VariantFilter().passes(variants)))
     mean = (F.col("frequency_sum") / F.col("variant_count")).alias("mean_allele_frequency")
@@ -123,35 +99,17 @@ def stream_patient_upsert(
 ) -> DataFrame:
     """Keep each patient's latest cleaned CSV record current; those without an id are set aside."""
     records = csv_records(pace.read(Sources.of(spark, source), "patient_csv_files"))
-    lake, has_id = Lake.of(spark, lake), named_cell("patient_id").isNotNull()
-    fields = [name for name in PATIENT_COLUMNS if name != "patient_id"]
-
-    def latest_records(batch: DataFrame) -> DataFrame:
-        return (
-            with_patient_columns(fill_cells(batch.where(has_id)))
-            .groupBy("patient_id")
-            .agg(
-                F.max(F.struct("file_no", "record_no", *fields)).alias("latest"),
-                F.count_distinct("file_no").alias("file_count"),
-            )
-        )
-
-    def keep_latest(stored: Column, new: Column) -> dict[str, Column]:
-        return {
-            "latest": F.greatest(stored["latest"], new["latest"]),
-            "file_count": stored["file_count"] + new["file_count"],
-        }
-
-    schema = latest_records(records).schema
+    lake, schema = Lake.of(spark, lake), ingest.latest_patient_records(records).schema
     patients = UpsertTable(lake.refined, "current_patients", schema, ["patient_id"])
     rejects = AppendTable(lake.quarantine, "streamed_patients_without_id", records.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            rejects.write(batch.where(~has_id), batch_id)
-            patients.merge(latest_records(batch), keep_latest, batch_id)
+            rejects.write(batch.where(~ingest.has_patient_id()), batch_id)
+            latest = ingest.latest_patient_records(batch)
+            patients.merge(latest, ingest.merge_patient_records, batch_id)
 
-    current = run_into(patients, records, pace, upsert).select("*", "latest.*")
+    current = run_into(patients, records, pace, upsert)
     return current.select(*PATIENT_COLUMNS, "file_no", "file_count")
 
 
@@ -160,20 +118,7 @@ def stream_medication_ingest(
 ) -> DataFrame:
     """Append each valid supply of the medication log once; the rest goes to quarantine."""
     files, lake = pace.read(Sources.of(spark, source), "medication_files"), Lake.of(spark, lake)
-    records = json_records(files, keep_empty=True)
-    records = with_supply_fields(extract_fields(records, {key: key for key in _SUPPLY_KEYS}))
-    reason = F.coalesce(
-        F.when(~F.col("is_valid_json"), "invalid_json"),
-        *[F.when(F.col(name).isNull(), f"no_{name}") for name in _SUPPLY_REQUIRED],
-    )
-    # A supply is known by its values and a reject by where it came from, so that one stream can
-    # drop the repeats of both after parsing each file once.
-    supply = F.struct(*_SUPPLY_REQUIRED, "end_date")
-    reject = F.struct("file_no", "path", "record_no", "record", reason.alias("reason"))
-    routed = records.where(F.col("record").isNotNull() | ~F.col("is_valid_json")).select(
-        F.when(reason.isNull(), supply).alias("supply"),
-        F.when(reason.isNotNull(), reject).alias("reject"),
-    )
+    routed = ingest.supplies_and_rejects(files)
     tables = {
         kind: AppendTable(zone, "medication_supplies", routed.select(f"{kind}.*").schema)
         for kind, zone in (("supply", lake.refined), ("reject", lake.quarantine))

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -17,6 +18,8 @@ from cohortlake.models.examples import hba1c_examples, locus_examples
 from cohortlake.models.forecast import CUTOFF, forecast_next
 from cohortlake.models.scoring import cross_fit, score
 from cohortlake.patients.deliveries import pooled_records
+from cohortlake.plans.catalog import all_jobs
+from cohortlake.session import run_together
 from cohortlake.sources import Lake, Sources
 from tests.compare import assert_rows, read_json_parts, records_of, rows_of
 from tests.tables import table
@@ -54,6 +57,17 @@ def test_no_example_is_scored_by_a_model_that_saw_it(spark, lake):
     assert area_under_curve(cross_fit(examples, ["id"], lake.models, "noise")) < 0.56
 
 
+def test_a_score_does_not_depend_on_its_own_label(spark, lake):
+    others = [(n, int(n % 5 < n % 3), [f"group:{n % 3}"]) for n in range(1, 300)]
+
+    def own_score(label):
+        rows = [(0, label, ["group:1"]), *others]
+        examples = table(spark, "id int, label int, traits array<string>", rows)
+        return cross_fit(examples, ["id"], lake.models, "groups").where("id = 0").first().score
+
+    assert own_score(1) == pytest.approx(own_score(None), abs=1e-9)
+
+
 def test_traits_ignore_what_the_labels_come_from(spark, small_dir):
     def traits(examples):
         return examples.drop("label").withColumn("traits", F.sort_array("traits"))
@@ -145,15 +159,8 @@ def test_linkage_is_precise_on_known_persons(spark, lake):
 
 
 @pytest.mark.parametrize("folder", ["empty_dir", "awkward_dir"])
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.elevated_hba1c_model,
-        jobs.variant_significance_model,
-        jobs.next_hba1c_forecast,
-        jobs.patient_lab_clusters,
-        jobs.probabilistic_patient_linkage,
-    ],
-)
-def test_models_answer_for_every_row_with_too_little_to_learn(spark, request, job, folder):
-    assert all(row[-1] is not None for row in rows_of(job(spark, request.getfixturevalue(folder))))
+def test_models_answer_for_every_row_with_too_little_to_learn(spark, request, folder):
+    models = [job for job in all_jobs().values() if job.__module__ == jobs.__name__]
+    runs = [partial(job, spark, request.getfixturevalue(folder)) for job in models]
+    for job, result in zip(models, run_together(spark, *runs), strict=True):
+        assert all(row[-1] is not None for row in rows_of(result)), job.__name__

@@ -2,11 +2,13 @@
 
 import random
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from cohortlake.genomics.sql import FILTERED_VARIANTS
 from cohortlake.sources.catalog import locations_in
@@ -37,30 +39,47 @@ def deliver(source: Path, inbox: Path, part: int) -> None:
     pq.write_table(rows.take(order[part::PARTS]), inbox / f"part-{part}.parquet")
 
 
-@pytest.mark.parametrize("name", STREAMED_SOURCES)
-def test_stream_survives_disorder_and_a_crash(spark, awkward_dir, tmp_path, monkeypatch, name):
-    whole = locations_in(awkward_dir)
-    inboxes = {source: tmp_path / source for source in STREAMED_SOURCES[name]}
+def crash_and_resume(spark, name: str, sources: Path, folder: Path) -> DataFrame:
+    """Run a job on two parts of its sources until it crashes, then deliver the rest and rerun."""
+    whole = locations_in(sources)
+    inboxes = {source: folder / source for source in STREAMED_SOURCES[name]}
 
     def run(*parts):
         for source, inbox in inboxes.items():
             for part in parts:
                 deliver(whole[source], inbox, part)
         one_file_per_batch = Pace(max_bytes_per_batch=1)
-        return getattr(jobs, name)(spark, whole | inboxes, tmp_path / "lake", one_file_per_batch)
+        return getattr(jobs, name)(spark, whole | inboxes, folder / "lake", one_file_per_batch)
+
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        run(0, 1)
+    return run(2)
+
 
-    write = AppendTable.write
+@pytest.fixture(scope="module")
+def resumed(spark, awkward_dir, tmp_path_factory):
+    """Every stream's result after one crash between writing its second batch and recording it."""
+    write, crashed_lakes = AppendTable.write, set()
 
-    def write_then_crash(self, rows, batch_id):
-        stored = write(self, rows, batch_id)
-        if batch_id == 1:
-            raise RuntimeError("crashed before the stream could record the batch")
+    def write_then_crash_once(self, rows, batch_id):
+        stored, lake = write(self, rows, batch_id), Path(self.path).parents[1]
+        if batch_id == 1 and lake not in crashed_lakes:
+            crashed_lakes.add(lake)
+            raise RuntimeError("crashed")
         return stored
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(AppendTable, "write", write_then_crash)
-        run(0, 1)
-    assert_matches_sql(run(2), awkward_dir, getattr(sql, name.upper()))
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(AppendTable, "write", write_then_crash_once)
+        folders = {name: tmp_path_factory.mktemp(name) for name in STREAMED_SOURCES}
+        return {
+            name: pool.submit(crash_and_resume, spark.newSession(), name, awkward_dir, folder)
+            for name, folder in folders.items()
+        }
+
+
+@pytest.mark.parametrize("name", STREAMED_SOURCES)
+def test_stream_survives_disorder_and_a_crash(resumed, awkward_dir, name):
+    assert_matches_sql(resumed[name].result(), awkward_dir, getattr(sql, name.upper()))
 
 
 def test_a_call_that_is_sent_again_is_accepted_once(spark, awkward_dir, tmp_path):
