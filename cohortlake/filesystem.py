@@ -42,3 +42,10 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return folder
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of :func:`make_temporary_folder` early. Any other path is left alone."""
+    filesystem, location = _locate(spark, folder)
+    if filesystem.cancelDeleteOnExit(location):
+        filesystem.delete(location, True)

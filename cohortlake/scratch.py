@@ -1,16 +1,20 @@
 """Intermediate tables on shared storage, where they outlive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake import filesystem
-from cohortlake.session import broadcast_rows
+from cohortlake.session import broadcast_rows, overridden
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_folders_of_block: ContextVar[list[str] | None] = ContextVar("folders_of_block", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -30,10 +34,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a scan of the result, which cuts its lineage."""
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, _folders_of_block.get())
+
+
+def _store(df: DataFrame, folders: list[str] | None) -> DataFrame:
+    folder = scratch_folder(df.sparkSession, "stage")
+    if folders is not None:
+        folders.append(folder)
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block that gives back its disk space.
+
+    Shuffle files go as each action ends, and the tables materialized in the block go at its end.
+    The block is handed a function, ``keep``, that materializes a table which outlives it.
+    """
+    outer, own = _folders_of_block.get(), []
+    token = _folders_of_block.set(own)
+    try:
+        with overridden(spark, _DROP_FINISHED_SHUFFLES):
+            yield lambda df: _store(df, outer)
+    finally:
+        _folders_of_block.reset(token)
+        for folder in own:
+            filesystem.remove_temporary_folder(spark, folder)
 
 
 def settle(df: DataFrame) -> DataFrame:
