@@ -75,9 +75,9 @@ class Groups:
         return least
 
 
-def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The values cut into lists at the offsets."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 def in_slices(

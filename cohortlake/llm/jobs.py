@@ -1,12 +1,26 @@
 """Each corpus operator applied, with production parameters, to a folder of Parquet tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.llm import sentencepiece_codec
+from cohortlake.llm.classifier import SubwordClassifier
+from cohortlake.llm.embedding_dedup import embedding_classes
 from cohortlake.llm.exact_dedup import find_copies
+from cohortlake.llm.html.extraction import extract_main_text
 from cohortlake.llm.jaccard_join import similarity_classes
 from cohortlake.llm.language_model import score_documents
+from cohortlake.llm.packing import pack
+from cohortlake.llm.sharding import assign_shards
 from cohortlake.llm.substring_dedup import remove_repeated_passages
+from cohortlake.llm.tokenization import token_pieces
+from cohortlake.operators.skew import use_all_cores
+from cohortlake.scratch import materialize
+
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 
 # Runs of white space other than a single space.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -22,6 +36,24 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file in the folder of vocabularies, which defaults to ``$TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The chance that ``text`` is of good quality, learned from the documents that have a label."""
+    model = SubwordClassifier.fit(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return model.probabilities(docs.sparkSession, F.col("text"))[1]
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+    tokenizer = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
+    pieces = token_pieces(use_all_cores(docs), tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut passages of 13 or more words that an earlier document holds; digest what is left."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -46,3 +78,58 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document which of its copies stays, ignoring the case of A-Z."""
     copies = find_copies(read_table(spark, folder, "documents"))
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def varied_segmentations(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document with a tenth of the merges dropped, and check that it decodes."""
+    model = vocabulary_file("piece_bpe_32k.model", tokenizer_dir)
+    docs = use_all_cores(read_table(spark, folder, "documents").select("doc_id", "text"))
+    encoded = sentencepiece_codec.encode(docs, model, dropout=0.1)
+    return encoded.withColumn("n_tokens", F.size("ids"))
+
+
+def near_copy_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings that are linked by cosines of 0.9 or more."""
+    return embedding_classes(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def training_sequences(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into as few sequences of 4096 tokens as best fit finds."""
+    return packed_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
+
+
+def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal the documents into 16 equally long shards, clustered by language, source and size."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    described = read_table(spark, folder, "documents").select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.octet_length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+    )
+    assigned = assign_shards(
+        materialize(described), ["lang", "source", "size"], 16, ties=["text_crc32", "doc_id"]
+    )
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assigned.select(
+        "doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index"
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page."""
+    extracted = extract_main_text(read_table(spark, folder, "pages")).drop("blocks")
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality, with a third of the labels held out from training."""
+    docs, held_out = read_table(spark, folder, "documents"), fold(3).eqNullSafe(1)
+    score = quality_score(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = use_all_cores(docs).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
