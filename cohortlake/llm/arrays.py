@@ -1,5 +1,7 @@
 """Array helpers for the code that runs inside tasks."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -11,6 +13,21 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# Parameters of glibc's mallopt.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+
+
+def reuse_freed_memory() -> None:
+    """Let this worker keep freed arrays' memory for the next ones.
+
+    By default glibc returns it to the kernel at once, and faulting it in again can take as long
+    as the work itself. The worker's peak stays the same.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        mallopt = ctypes.CDLL(None).mallopt
+        mallopt(_M_MMAP_THRESHOLD, 32 << 20)
+        mallopt(_M_TRIM_THRESHOLD, 256 << 20)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
@@ -46,27 +63,54 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_bounds(ordered)[:-1]]
 
 
+def _sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorting order of 64-bit integers, and the sorted values.
+
+    Sorting numbers is several times faster than sorting positions, so each position rides in the
+    low bits of its value. The few values that those bits told apart are put right afterwards.
+    """
+    if len(values) < 2:
+        return np.arange(len(values)), values
+    least, mask = values.min(), np.uint64((1 << len(values).bit_length()) - 1)
+    packed = (values - least).view(np.uint64)
+    packed <<= 64 - max((int(values.max()) - int(least)).bit_length(), 1)
+    packed &= ~mask
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= mask
+    order = packed.view(np.int64)
+    ordered = values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = values[order]
+    return order, ordered
+
+
 class Groups:
-    """The elements of an array grouped by value.
+    """The elements of an array of 64-bit integers, grouped by value.
 
     ``keys`` are the distinct values in ascending order, ``of`` is each element's group and
     ``sample`` is one element of each group.
     """
 
     def __init__(self, values: np.ndarray):
-        order = np.argsort(values)
-        bounds = run_bounds(values[order])
-        self.sample = order[bounds[:-1]]
-        self.keys = values[self.sample]
-        self.of = np.empty(len(values), np.int32)
-        self.of[order] = np.repeat(np.arange(len(self.keys), dtype=np.int32), np.diff(bounds))
+        order, ordered = _sort(values)
+        is_first = np.ones(len(values), bool)
+        np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+        firsts = np.flatnonzero(is_first)
+        self.keys, self.sample = ordered[firsts], order[firsts]
+        is_first[:1] = False
+        self.of = np.empty(len(values), np.intp)
+        self.of[order] = np.cumsum(is_first, dtype=np.int32)
 
     def __len__(self) -> int:
         return len(self.keys)
 
-    def sum(self, values: np.ndarray | None = None) -> np.ndarray:
-        """The sum of each group's values; without values, its size."""
-        return np.bincount(self.of, values, len(self)).astype(np.int64)
+    def sum(self, values: np.ndarray) -> np.ndarray:
+        """The sum of each group's integers or booleans."""
+        sums = np.zeros(len(self), np.int64)
+        np.add.at(sums, self.of, values.astype(np.int64, copy=False))
+        return sums
 
     def min(self, values: np.ndarray) -> np.ndarray:
         """The least of each group's values."""

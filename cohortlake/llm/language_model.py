@@ -78,11 +78,15 @@ class _Occurrences:
     """The distinct n-grams of a stream: ``at[i]`` ends at token ``i``, and one ends at ``end``."""
 
     def __init__(self, tokens: _Tokens, n: int):
-        ends = np.flatnonzero(tokens.history >= n - 1)
-        groups = Groups(rolling_hashes(tokens.hashes, n)[ends - n + 1])
-        self.keys, self.end = groups.keys, ends[groups.sample]
-        self.at = np.full(len(tokens.hashes), -1, np.int32)
-        self.at[ends] = groups.of
+        if n <= 2:
+            groups = Groups(rolling_hashes(tokens.hashes, n) if n > 1 else tokens.hashes)
+            self.end, self.at = groups.sample + (n - 1), np.append(np.full(n - 1, -1), groups.of)
+        else:
+            ends = np.flatnonzero(tokens.history >= n - 1)
+            groups = Groups(rolling_hashes(tokens.hashes, n)[ends - (n - 1)])
+            self.end, self.at = ends[groups.sample], np.full(len(tokens.hashes), -1)
+            self.at[ends] = groups.of
+        self.keys = groups.keys
 
     def count(self, positions: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(self.at[positions], weights, len(self.keys)).astype(np.int64)
@@ -101,10 +105,11 @@ def _tally(shard: Shard, n: int, order: int) -> list[np.ndarray]:
         columns = [grams.count(tokens.is_training & (tokens.history >= n - 1))]
     else:
         is_owned, longer_counts, *_ = shard.answers(str(n + 1)) or np.empty((2, 0), np.int64)
-        ends = _Occurrences(tokens, n + 1).end[is_owned > 0]
+        owned = np.flatnonzero(is_owned > 0)
+        ends = _Occurrences(tokens, n + 1).end[owned]
         columns = [
             grams.count(ends) + grams.count(tokens.is_training & (tokens.history == n - 1)),
-            grams.count(ends - 1, longer_counts[is_owned > 0]),
+            grams.count(ends - 1, longer_counts[owned]),
             grams.count(ends - 1),
         ]
     return [grams.keys, *columns, *([grams.count(tokens.is_training)] if n == 1 else [])]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlake.llm.arrays import Groups, run_bounds
+from cohortlake.llm.arrays import Groups, reuse_freed_memory, run_bounds
 from cohortlake.operators.relational import stack
 from cohortlake.session import shuffle_partitions
 
@@ -37,6 +37,7 @@ class Shard:
     """
 
     def __init__(self, number: int, rows: pa.Table, mail: pa.Table | None = None):
+        reuse_freed_memory()
         self.number, self.mail = number, mail
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.ids = self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
