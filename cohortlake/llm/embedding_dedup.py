@@ -7,7 +7,8 @@ scheme based on p-stable distributions", 2004).
 
 Pairs never become rows. A bucket is compared as a matrix, a crowded one in tiles that go to
 different tasks, and only link counts and a spanning forest leave it. A pair is counted in the
-first table in which it meets.
+first table in which it meets. Nor is a huge family of near copies compared with itself: vectors
+within half the linking angle of one pivot all link, so such a clique only has to be counted.
 """
 
 import math
@@ -29,6 +30,8 @@ from cohortlake.scratch import materialize, releasing
 _WIDTH = 4.0
 _MIN_PROJECTIONS = 4
 _STRIP_ROWS = 128
+# Crowds beyond the largest ones are compared in tiles like any other bucket.
+_MAX_PIVOTS = 1024
 _POINTS = "point long, copies long, vector array<{}>, buckets array<long>"
 
 
@@ -66,12 +69,14 @@ def embedding_classes(
         points = usable.groupBy("vector").agg(F.min("vec_id"), F.count("*"))
         points = points.toDF("vector", "point", "copies")
         points = materialize(points.mapInArrow(tables.hash_batches, _POINTS.format(kind)))
+        points = _with_cliques(points, threshold, tile_rows)
         found = stack(
             [
                 materialize(_search(points, first, tables_per_pass, threshold, tile_rows))
                 for first in range(0, tables.count, tables_per_pass)
             ]
         )
+        found = stack([found, _links_in_cliques(points)])
         links = found.groupBy("point").agg(F.sum("links").alias("links"))
         labels = components(found.select("point", "root")).toDF("point", "component")
         verdicts = points.join(links, "point", "left").join(labels, "point", "left")
@@ -111,8 +116,8 @@ class HashTables:
         length, total = vectors.shape[1], self.count * self.projections
         random = np.random.default_rng([self.seed, length])
         directions, shifts = random.standard_normal((length, total)), random.random(total)
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        cells = np.floor(unit @ directions / self.width + shifts).astype(np.int64).view(np.uint64)
+        projected = _unit(vectors) @ directions / self.width + shifts
+        cells = np.floor(projected).astype(np.int64).view(np.uint64)
         keys = mix(np.arange(self.count, dtype=np.uint64) << 32 | np.uint64(length))
         for cell in np.split(cells, self.projections, axis=1):
             keys = mix(keys + cell * GOLDEN)
@@ -135,6 +140,10 @@ def _collision_chance(ratio: float) -> float:
     return math.erf(ratio / math.sqrt(2)) - tail
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _matrix(lists: pa.ListArray) -> np.ndarray:
     values = lists.flatten().to_numpy()
     return values.reshape(len(lists), len(values) // len(lists))
@@ -146,22 +155,70 @@ def _vectors(lists: pa.ListArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _with_cliques(points: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """Add ``clique``: a pivot, drawn from a crowded bucket, that is within half the angle."""
+    entries = points.select("point", F.explode("buckets").alias("bucket"))
+    drawn = F.min_by("point", F.xxhash64("point")).alias("point")
+    crowded = entries.groupBy("bucket").agg(F.count("*").alias("size"), drawn)
+    largest = crowded.where(F.col("size") > crowd).groupBy("point").agg(F.sum("size").alias("size"))
+    chosen = [row.point for row in largest.orderBy(F.desc("size"), "point").take(_MAX_PIVOTS)]
+    if not chosen:
+        return points.withColumn("clique", F.lit(None).cast("long"))
+    candidates = points.where(F.col("point").isin(chosen)).groupBy("point").agg(F.min("vector"))
+    pivots = sorted(map(tuple, candidates.collect()), key=lambda pivot: chosen.index(pivot[0]))
+    # The margin keeps rounding from admitting a pair just below the threshold.
+    limit = math.cos(math.acos(threshold) / 2) + 1e-9
+
+    @F.arrow_udf("long")
+    def first_pivot(lists: pa.Array) -> pa.Array:
+        lengths = lists.value_lengths().to_numpy()
+        clique, is_alone = np.zeros(len(lists), np.int64), np.ones(len(lists), bool)
+        for length in {len(vector) for _, vector in pivots} & set(lengths):
+            ids, own = zip(*[pivot for pivot in pivots if len(pivot[1]) == length])
+            rows = np.flatnonzero(lengths == length)
+            is_near = _unit(_vectors(lists.take(rows))) @ _unit(_vectors(pa.array(own))).T >= limit
+            clique[rows], is_alone[rows] = np.take(ids, is_near.argmax(1)), ~is_near.any(1)
+        return pa.array(clique, mask=is_alone)
+
+    return materialize(points.withColumn("clique", first_pivot("vector")))
+
+
+def _links_in_cliques(points: DataFrame) -> DataFrame:
+    members = points.select("point", "copies", "clique").dropna(subset="clique")
+    # One row per pivot.
+    sizes = F.broadcast(members.groupBy("clique").agg(F.sum("copies").alias("size")))
+    return members.join(sizes, "clique").selectExpr("point", "size - copies links", "clique root")
+
+
 def _search(
     points: DataFrame, first: int, count: int, threshold: float, tile_rows: int
 ) -> DataFrame:
     """The links that ``count`` tables from table ``first`` on add to those before them."""
     placed = F.posexplode(F.slice("buckets", first + 1, count)).alias("table", "bucket")
     entries = points.select("*", placed)
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("blocks"))
-    entries = lookup_join(entries, materialize(crowded.where("blocks > 1")), ["bucket"])
-    tiles = entries.fillna({"blocks": 1}).selectExpr(
+    # A bucket's largest clique gets the first blocks, and these never meet one another.
+    parts = entries.groupBy("bucket", "clique").count()
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
+    inside = F.coalesce(largest["count"], F.lit(0))
+    crowded = parts.groupBy("bucket").agg(
+        largest["clique"].alias("largest"),
+        F.ceil(inside / tile_rows).alias("inner_blocks"),
+        F.ceil((F.sum("count") - inside) / tile_rows).alias("outer_blocks"),
+    )
+    crowded = materialize(crowded.where("inner_blocks > 0 OR outer_blocks > 1"))
+    one_block = {"inner_blocks": 0, "outer_blocks": 1}
+    entries = lookup_join(entries, crowded, ["bucket"]).fillna(one_block)
+    tiles = entries.where("outer_blocks > 0").selectExpr(
         "bucket",
         "point",
         "copies",
+        "clique",
         "vector",
         f"slice(buckets, 1, {first} + table) AS earlier",
-        "pmod(xxhash64(point), blocks) AS block",
-        "explode(sequence(0, blocks - 1)) AS partner",
+        """if(clique = largest, pmod(xxhash64(point), inner_blocks),
+              inner_blocks + pmod(xxhash64(point), outer_blocks)) AS block""",
+        """explode(sequence(if(clique = largest, inner_blocks, 0),
+                            inner_blocks + outer_blocks - 1)) AS partner""",
     )
     tiles = tiles.withColumns(
         {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
@@ -180,6 +237,8 @@ def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     candidates = vectors[right]
+    clique = tile["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    clique = np.where(clique < 0, -1 - np.arange(len(ids)), clique)
 
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start in range(0, len(left), _STRIP_ROWS):
@@ -188,7 +247,7 @@ def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
         is_link = cosines >= threshold
         rows, columns = np.nonzero(np.triu(is_link, 1) if low == high else is_link)
         a, b = strip[rows], right[skip + columns]
-        for buckets in earlier.T:
+        for buckets in [clique, *earlier.T]:
             is_new = buckets[a] != buckets[b]
             a, b = a[is_new], b[is_new]
         np.add.at(links, np.append(a, b), copies[np.append(b, a)])

@@ -3,9 +3,12 @@
 import random
 import re
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
+
 # Names that the operators use for their own columns.
 CLASHING = ["shard", "size", "digest", "salt", "group", "target", "rank", "carried_0", "a.b"]
 
@@ -47,3 +50,12 @@ def classes_of(nodes, links):
         for a, b in changes:
             label[a] = label[b] = min(label[a], label[b])
     return label
+
+
+def assert_matches_sql(actual, folder, statement):
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings"):
+            connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        expected = connection.sql(statement).to_arrow_table()
+    assert actual.columns == expected.column_names
+    assert_rows(actual, expected)

@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pytest
 
+from cohortlake.llm import jobs, sql
 from cohortlake.llm.embedding_dedup import HashTables, embedding_classes
 from tests.compare import assert_rows
-from tests.llm.corpora import classes_of
+from tests.llm.corpora import assert_matches_sql, classes_of
 
 
 def table(spark, rows):
@@ -23,11 +24,11 @@ def at_cosine(random, vectors, cosine):
     return cosine * vectors + math.sqrt(1 - cosine**2) * across
 
 
-def test_links_equal_brute_force_with_a_crowd_cut_into_tiles(cramped):
+def test_links_equal_brute_force_with_a_clique_and_a_crowd_in_tiles(cramped):
     random = np.random.default_rng(0)
     base = unit(random.standard_normal((60, 32)))
     near = at_cosine(random, base, 0.94)
-    crowd = at_cosine(random, base[[0] * 100], 0.995)
+    crowd = np.vstack([at_cosine(random, base[[0] * 100], cosine) for cosine in (0.995, 0.98)])
     chained, just_below = at_cosine(random, near[1:20], 0.94), at_cosine(random, base[30:], 0.899)
     vectors = np.vstack([base, 7 * near, crowd, base[[1] * 30], chained, just_below])
     linked = (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
@@ -58,3 +59,8 @@ def test_odd_vectors(spark):
 
 def test_empty_table(spark):
     assert_rows(embedding_classes(table(spark, []), tables_per_pass=20), [])
+
+
+def test_job_matches_its_sql(spark, small_dir):
+    found = jobs.near_copy_embeddings(spark, small_dir)
+    assert_matches_sql(found, small_dir, sql.NEAR_COPY_EMBEDDINGS)

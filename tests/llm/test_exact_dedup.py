@@ -3,9 +3,11 @@ from collections import defaultdict
 
 import pytest
 
+from cohortlake.llm import sql
+from cohortlake.llm.cli import main
 from cohortlake.llm.exact_dedup import drop_copies, find_copies
 from tests.compare import assert_rows
-from tests.llm.corpora import CLASHING, documents, lower_ascii, odd_rows
+from tests.llm.corpora import CLASHING, assert_matches_sql, documents, lower_ascii, odd_rows
 
 ROWS = [(n, ["Hot copy", "hot COPY", f"text {n % 40}"][n % 3]) for n in range(300)] + odd_rows()
 
@@ -34,3 +36,8 @@ def test_one_whole_row_of_each_text_stays(spark):
     rows = [(1, "a"), (2, "A"), (2, "A"), (3, None), (4, ""), (5, "a "), (None, "b")]
     expected = [(2, "A", *CLASHING), (4, "", *CLASHING), (5, "a ", *CLASHING)]
     assert_rows(drop_copies(documents(spark, rows)), expected)
+
+
+def test_job_from_the_command_line_matches_its_sql(spark, medium_dir, tmp_path):
+    main(["exact_copies", f"--source={medium_dir}", f"--output={tmp_path}/copies"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/copies"), medium_dir, sql.EXACT_COPIES)
