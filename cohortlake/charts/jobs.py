@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.charts import tables
-from cohortlake.cohorts.high_risk import high_risk_ids
-from cohortlake.cohorts.jobs import COHORT_SOURCES
-from cohortlake.cohorts.unified import PatientTables
+from cohortlake.cohorts.unified import PatientTables, rows_per_id
 from cohortlake.diagnoses.jobs import CHAPTER_SOURCES
 from cohortlake.diagnoses.prevalence import top_chapters
+from cohortlake.genomics.filtering import is_pathogenic
+from cohortlake.labs.results import is_elevated_hba1c
 from cohortlake.patients import jobs as patient_jobs
 from cohortlake.patients.demographics import REPORTING_DATE, age_counts, sex_counts
 from cohortlake.sources import LakeSpec, Sources, SourceSpec
@@ -49,9 +49,9 @@ def chart_variant_sample(
 
 def chart_high_risk(spark: SparkSession, source: SourceSpec) -> DataFrame:
     """Give the sex bars, top site bars and total of the high-risk cohort chart."""
-    sources = Sources.of(spark, source)
-    cohort = high_risk_ids(*sources.tables(*COHORT_SOURCES))
-    return tables.high_risk_panels(cohort, PatientTables.read(sources))
+    sources = PatientTables.read(Sources.of(spark, source))
+    counts = rows_per_id(sources, variants=is_pathogenic(), labs=is_elevated_hba1c())
+    return tables.high_risk_panels(sources.patients, counts)
 
 
 def chart_data_quality(spark: SparkSession, source: SourceSpec, lake: LakeSpec = None) -> DataFrame:

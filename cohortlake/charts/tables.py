@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.cohorts.unified import PatientTables, combinations_per_row, fan_out
+from cohortlake.cohorts.unified import combinations_per_row
 from cohortlake.functions.columns import as_rows, literal_map
 from cohortlake.functions.dates import parse_timestamp
 from cohortlake.functions.measures import is_finite, nan_to_null
 from cohortlake.functions.text import normalize_label, or_unknown
 from cohortlake.labs.results import TREND_TESTS, select_tests
-from cohortlake.operators.relational import keys_also_in, stack, top_k
+from cohortlake.operators.relational import stack, top_k
 from cohortlake.operators.sampling import sample_per_group
 from cohortlake.scratch import materialize
 
@@ -66,16 +66,15 @@ def variant_sample(variants: DataFrame, per_series: int = 500, seed: int = 0) ->
     return drawn.select("series", F.col("group_size").alias("series_size"), *point)
 
 
-def high_risk_panels(cohort: DataFrame, tables: PatientTables, k: int = TOP_SITES) -> DataFrame:
+def high_risk_panels(patients: DataFrame, counts: DataFrame, k: int = TOP_SITES) -> DataFrame:
     """The cohort by sex as written, by its top ``k`` sites, and in total.
 
-    ``row_count`` is the number of rows in the unified table. It is worked out from each patient's
-    row counts, so that table is never built or read.
+    ``counts`` has the cohort's ids with their rows in each source. ``row_count``, the number of
+    rows in the unified table, is worked out from those, so that table is never built or read.
     """
-    counts = keys_also_in(fan_out(tables), cohort, "patient_id")
     unified_rows = math.prod(combinations_per_row(), start=F.col("count"))
     members = materialize(
-        tables.patients.groupBy("patient_id", "sex", "site")
+        patients.groupBy("patient_id", "sex", "site")
         .count()
         .join(counts, "patient_id")
         .select("patient_id", "sex", "site", unified_rows.alias("rows"))

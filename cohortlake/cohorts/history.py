@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.cohorts.unified import PatientTables, with_patient_id
 from cohortlake.functions.dates import DAY_FIRST, MONTH_FIRST, parse_date
+from cohortlake.functions.measures import nan_to_null
 from cohortlake.genomics.filtering import is_pathogenic
 from cohortlake.labs.course import latest_panel
 from cohortlake.labs.results import HBA1C
@@ -44,27 +45,36 @@ def profiles(tables: PatientTables, as_of: date = REPORTING_DATE) -> DataFrame:
     )
 
 
-def timelines(
+def all_events(
     patients: DataFrame, diagnoses: DataFrame, labs: DataFrame, medications: DataFrame
 ) -> DataFrame:
-    """Every dated event, numbered per patient, with the days since the event before it."""
+    """The rows of four sources as events, also those without a patient or a readable date."""
+    measures = {"lab": [nan_to_null("test_value").alias("test_value"), "test_unit"]}
+    if "test_unit" not in labs.columns:
+        labs = labs.withColumn("test_unit", F.lit(None).cast("string"))
     kinds = {
         "admission": (patients, "admission_dt", MONTH_FIRST, "site"),
         "diagnosis": (diagnoses, "diagnosis_date", DAY_FIRST, "icd10_code"),
         "lab": (with_patient_id(labs), "collection_date", MONTH_FIRST, "test_name"),
         "medication": (medications, "medication_date", DAY_FIRST, "medication_name"),
     }
-    events = stack(
+    return stack(
         [
             table.select(
                 "patient_id",
                 parse_date(day, layouts).alias("event_date"),
                 F.lit(kind).alias("event_type"),
                 F.col(detail).alias("detail"),
+                *measures.get(kind, []),
             )
             for kind, (table, day, layouts, detail) in kinds.items()
         ]
     )
+
+
+def timelines(events: DataFrame) -> DataFrame:
+    """Every dated event, numbered per patient, with the days since the event before it."""
+    events = events.drop("test_value", "test_unit")
     # A stored serial number lets any number of identical events be cut into blocks.
     events = materialize(events.withColumn("serial", F.monotonically_increasing_id()))
     ordered = with_preceding(

@@ -1,25 +1,39 @@
 """Jobs that combine the sources per patient."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.cohorts import high_risk, history, unified
+from cohortlake.cohorts import high_risk, history, release, unified
 from cohortlake.cohorts.unified import PatientTables
 from cohortlake.labs.results import HBA1C_LIMIT
 from cohortlake.medications.log import medication_records, medication_table
 from cohortlake.patients.demographics import REPORTING_DATE
+from cohortlake.scratch import materialize, releasing
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
 from cohortlake.sources.free_form import FreeFormRecords
 
+log = logging.getLogger(__name__)
+
 UNIFIED_TABLE = "final_unified_output"
+ROW_COUNTS_TABLE = "patient_row_counts"
 COHORT_SOURCES = ("patients", "lab_results", "variants")
+# Made up for trial runs. Anyone who knows the secret can trace pseudonyms back to patients.
+TRIAL_SECRET = "study-1"
+
+_EVENT_SOURCES = ("patients", "diagnoses", "lab_results")
+_EVENT_KEYS = ("patient_id", "medication_name", "medication_date")
+
 
+def write_unified(sources: Sources, medications: FreeFormRecords, lake: Lake) -> DataFrame:
+    """Write the unified table with every column of the sources; return the declared ones.
 
-def write_unified(sources: Sources, log: FreeFormRecords, lake: Lake) -> DataFrame:
-    """Write the unified table with every column of the sources; return the declared ones."""
-    tables = PatientTables.read(sources, medication_table(log))
-    stored = lake.refined.write(UNIFIED_TABLE, unified.unify(tables))
+    The rows of each id are counted once and stored beside it, for the join and for later reports.
+    """
+    tables = PatientTables.read(sources, medication_table(medications))
+    counts = lake.refined.write(ROW_COUNTS_TABLE, unified.rows_per_id(tables))
+    stored = lake.refined.write(UNIFIED_TABLE, unified.unify(tables, counts))
     return stored.select(*unified.declared_columns(tables))
 
 
@@ -28,12 +42,13 @@ def unified_patient_records(
 ) -> DataFrame:
     """Join every patient row to that patient's diagnoses, medications, variants and labs."""
     sources, lake = Sources.of(spark, source), Lake.of(spark, lake)
-    return write_unified(sources, FreeFormRecords(sources["medication_files"]), lake)
+    with releasing(spark, shuffles=False):
+        return write_unified(sources, FreeFormRecords(sources["medication_files"]), lake)
 
 
 def unified_fanout_audit(spark: SparkSession, source: SourceSpec) -> DataFrame:
     """Show how many unified rows each patient will produce, before the wide table is built."""
-    return unified.fan_out(PatientTables.read(Sources.of(spark, source)))
+    return unified.fan_out(unified.rows_per_id(PatientTables.read(Sources.of(spark, source))))
 
 
 def orphan_records(spark: SparkSession, source: SourceSpec) -> DataFrame:
@@ -58,9 +73,34 @@ def patient_profile(
 def patient_timeline(spark: SparkSession, source: SourceSpec) -> DataFrame:
     """Put each patient's admissions, diagnoses, labs and medications into one numbered history."""
     sources = Sources.of(spark, source)
-    keys = ("patient_id", "medication_name", "medication_date")
-    medications = medication_records(sources["medication_files"], *keys)
-    return history.timelines(*sources.tables("patients", "diagnoses", "lab_results"), medications)
+    medications = medication_records(sources["medication_files"], *_EVENT_KEYS)
+    return history.timelines(history.all_events(*sources.tables(*_EVENT_SOURCES), medications))
+
+
+def research_extract(
+    spark: SparkSession,
+    source: SourceSpec,
+    lake: LakeSpec = None,
+    secret: str = TRIAL_SECRET,
+    min_group: int = 5,
+    as_of: date = REPORTING_DATE,
+) -> DataFrame:
+    """Publish the patients' histories under pseudonyms, withholding those who would stand out.
+
+    Names, contacts, notes and calendar dates are left out. A report beside the extract counts the
+    patients who were released, lost their site or were withheld. Give each study its own secret.
+    """
+    if secret == TRIAL_SECRET and lake is not None:
+        log.warning("The trial secret is public; don't release this extract")
+    sources, zone = Sources.of(spark, source), Lake.of(spark, lake).consumption
+    medications = medication_records(sources["medication_files"], *_EVENT_KEYS)
+    with releasing(spark, shuffles=False):
+        events = materialize(history.all_events(*sources.tables(*_EVENT_SOURCES), medications))
+        events = events.dropna(subset=["patient_id", "event_date"])
+        subjects = materialize(release.subjects(sources["patients"], events, min_group, as_of))
+        extract = zone.write("research_extract", release.pseudonymize(events, subjects, secret))
+        zone.write_report("research_extract_report", release.outcome_counts(subjects))
+    return extract
 
 
 def high_risk_patients(

@@ -55,14 +55,35 @@ SELECT patient_id, site, {sql.age("born")} AS age, sex,
 FROM {sql.PATIENT_ATTRIBUTES} p
 """
 
-PATIENT_TIMELINE = f"""
-WITH events(patient_id, event_date, event_type, detail) AS (
-    SELECT patient_id, {sql.month_first("admission_dt")}::DATE, 'admission', site FROM patients
-    UNION ALL SELECT patient_id, {sql.day_first("diagnosis_date")}::DATE, 'diagnosis', icd10_code
-              FROM diagnoses
-    UNION ALL SELECT patient_ref, collected_at::DATE, 'lab', test_name FROM {sql.LABS}
+_EVENTS = f"""events(patient_id, event_date, event_type, detail, test_value, test_unit) AS (
+    SELECT patient_ref, collected_at::DATE, 'lab', test_name, test_value, test_unit FROM {sql.LABS}
+    UNION ALL SELECT patient_id, {sql.month_first("admission_dt")}::DATE, 'admission', site,
+                     NULL, NULL FROM patients
+    UNION ALL SELECT patient_id, {sql.day_first("diagnosis_date")}::DATE, 'diagnosis', icd10_code,
+                     NULL, NULL FROM diagnoses
     UNION ALL SELECT patient_id, {sql.day_first("medication_date")}::DATE, 'medication',
-                     medication_name FROM {sql.MEDICATIONS})
+                     medication_name, NULL, NULL FROM {sql.MEDICATIONS})"""
+
+RESEARCH_EXTRACT = f"""
+WITH {_EVENTS},
+dated AS (FROM events WHERE event_date IS NOT NULL),
+banded AS (
+    SELECT patient_id, sex, site, {sql.age("born")} AS age,
+           CASE WHEN age >= 0 THEN least(age // 10 * 10, 90) END AS age_band
+    FROM {sql.PATIENT_ATTRIBUTES} SEMI JOIN dated USING (patient_id)),
+coarsened AS (
+    SELECT patient_id, age_band, sex,
+           CASE WHEN count(*) OVER (PARTITION BY age_band, sex, site) >= 5 THEN site END AS site
+    FROM banded),
+released AS (FROM coarsened QUALIFY count(*) OVER (PARTITION BY age_band, sex, site) >= 5)
+SELECT sha256('study-1:' || patient_id) AS subject_id, age_band, sex, site,
+       (event_date - min(event_date) OVER (PARTITION BY patient_id))::INT AS study_day, event_type,
+       CASE WHEN event_type <> 'admission' THEN detail END AS detail, test_value, test_unit
+FROM released JOIN dated USING (patient_id)
+"""
+
+PATIENT_TIMELINE = f"""
+WITH {_EVENTS}
 SELECT patient_id, row_number() OVER history AS event_no, event_date, event_type, detail,
        (event_date - lag(event_date) OVER history)::INT AS days_since_previous
 FROM events WHERE patient_id IS NOT NULL AND event_date IS NOT NULL

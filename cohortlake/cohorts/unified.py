@@ -1,12 +1,13 @@
 """The wide table that joins all five sources, and audits of what that join multiplies and loses."""
 
+import operator
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import as_rows
+from cohortlake.functions.columns import as_rows, distinct_names
 from cohortlake.functions.text import strip
 from cohortlake.medications.log import medication_records
 from cohortlake.operators.cleaning import nans_to_nulls
@@ -23,8 +24,8 @@ _DECLARED = (
     COLUMN_TYPES["patients"],
     COLUMN_TYPES["diagnoses"],
     MEDICATION_KEYS,
-    COLUMN_TYPES["variants"],
-    COLUMN_TYPES["lab_results"],
+    ("patient_id", *COLUMN_TYPES["variants"]),
+    ("patient_id", *COLUMN_TYPES["lab_results"]),
 )
 _ROW_COUNTS = ("patient_rows", "diagnosis_rows", "medication_rows", "variant_rows", "lab_rows")
 
@@ -57,33 +58,64 @@ class PatientTables(NamedTuple):
         )
 
 
-def unify(tables: PatientTables) -> DataFrame:
+def unify(tables: PatientTables, counts: DataFrame | None = None) -> DataFrame:
     """Every patient row with every combination of that patient's rows in the other sources.
 
     A source without a match adds nulls, and a null id matches nothing. The rows multiply, so
-    reports are computed from the narrow sources and not from this table.
+    reports are computed from the narrow sources and not from this table. ``counts`` may be the
+    stored result of :func:`rows_per_id`.
     """
-    cleaned = [nans_to_nulls(table) for table in tables]
-    renamed = suffix_shared_columns(cleaned, ["patient_id"], JOIN_SUFFIXES)
-    return fan_out_join(renamed, ["patient_id"])
+    renamed = [nans_to_nulls(t).toDF(*names.values()) for t, names in zip(tables, _names(tables))]
+    sizes = None if counts is None else fan_out(counts).drop("unified_rows")
+    return fan_out_join(renamed, ["patient_id"], counts=sizes)
+
+
+def _names(tables: PatientTables) -> list[dict[str, str]]:
+    """For each source, the name of every column in the unified table.
+
+    The declared columns are named first, so no column that happens to be delivered can change
+    their names. Each of the others then gets its own name if that is free, or else a suffix.
+    """
+    declared = [t.select(*[c for c in t.columns if c in own]) for t, own in zip(tables, _DECLARED)]
+    suffixed = suffix_shared_columns(declared, ["patient_id"], JOIN_SUFFIXES)
+    taken = {name.lower() for table in suffixed for name in table.columns}
+    suffixes, names = [JOIN_SUFFIXES[0][0], *(right for _, right in JOIN_SUFFIXES)], []
+    for table, before, after, suffix in zip(tables, declared, suffixed, suffixes):
+        chosen = dict.fromkeys(table.columns) | dict(zip(before.columns, after.columns))
+        for name in [name for name, final in chosen.items() if final is None]:
+            is_free, other = name.lower() not in taken, name + suffix
+            chosen[name] = name if is_free else distinct_names([other], taken)[other]
+            taken.add(chosen[name].lower())
+        names.append(chosen)
+    return names
 
 
 def declared_columns(tables: PatientTables) -> list[str]:
     """The columns of the unified table that don't merely pass through from some source."""
-    renamed = suffix_shared_columns(tables, ["patient_id"], JOIN_SUFFIXES)
-    kept = [
-        new
-        for declared, before, after in zip(_DECLARED, tables, renamed)
-        for old, new in zip(before.columns, after.columns)
-        if old in declared
-    ]
+    named = zip(_DECLARED, _names(tables))
+    kept = [new for declared, names in named for old, new in names.items() if old in declared]
     return list(dict.fromkeys(kept))
 
 
-def _rows_per_id(tables: PatientTables) -> DataFrame:
-    ids = [t.select("patient_id", F.lit(n).alias("table")) for n, t in enumerate(tables)]
-    counts = [F.count_if(F.col("table") == n).alias(name) for n, name in enumerate(_ROW_COUNTS)]
-    return stack(ids).groupBy("patient_id").agg(*counts)
+def rows_per_id(tables: PatientTables, **required: Column) -> DataFrame:
+    """Every id, null included, with its number of rows in each source.
+
+    ``required`` names sources with a condition; only ids with such a row in each of them are kept.
+    """
+    ids = [
+        table.select("patient_id", F.lit(n), F.lit(required.get(name, False)))
+        for n, (name, table) in enumerate(zip(tables._fields, tables))
+    ]
+    source = F.col("source")
+    counts = [F.count_if(source == n).alias(name) for n, name in enumerate(_ROW_COUNTS)]
+    met = [F.bool_or((source == tables._fields.index(name)) & F.col("meets")) for name in required]
+    return (
+        stack([rows.toDF("patient_id", "source", "meets") for rows in ids])
+        .groupBy("patient_id")
+        .agg(*counts, reduce(operator.and_, met, F.lit(True)).alias("meets_all"))
+        .where("meets_all")
+        .drop("meets_all")
+    )
 
 
 def combinations_per_row() -> list[Column]:
@@ -91,15 +123,14 @@ def combinations_per_row() -> list[Column]:
     return [F.greatest(name, F.lit(1)) for name in _ROW_COUNTS[1:]]
 
 
-def fan_out(tables: PatientTables) -> DataFrame:
-    """Per registered id: its rows in each source, and how many unified rows they make.
+def fan_out(counts: DataFrame) -> DataFrame:
+    """From :func:`rows_per_id`, the registered ids and how many unified rows each one makes.
 
     ``unified_rows`` is null where the number is too large even for a 64-bit integer.
     """
     has_id = F.col("patient_id").isNotNull()
     return (
-        _rows_per_id(tables)
-        .where(F.col("patient_rows") > 0)
+        counts.where(F.col("patient_rows") > 0)
         .withColumns({name: F.when(has_id, F.col(name)).otherwise(0) for name in _ROW_COUNTS[1:]})
         .withColumn("unified_rows", reduce(F.try_multiply, combinations_per_row(), "patient_rows"))
     )
@@ -110,7 +141,7 @@ def source_overlap(tables: PatientTables) -> DataFrame:
     present = [
         (F.col(name) > 0).alias(f"in_{source}") for source, name in zip(tables._fields, _ROW_COUNTS)
     ]
-    ids = _rows_per_id(tables).where(F.col("patient_id").isNotNull())
+    ids = rows_per_id(tables).where(F.col("patient_id").isNotNull())
     return ids.groupBy(*present).agg(F.count("*").alias("patient_count"))
 
 
@@ -122,7 +153,7 @@ def orphans(tables: PatientTables) -> DataFrame:
     )
     registered = distinct_keys(tables.patients, "patient_id").toDF("suggested_id")
     return (
-        _rows_per_id(tables)
+        rows_per_id(tables)
         .where((F.col("patient_rows") == 0) | F.col("patient_id").isNull())
         .join(registered, F.upper(strip("patient_id")) == F.col("suggested_id"), "left")
         .select("patient_id", "suggested_id", per_source)

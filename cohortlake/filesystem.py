@@ -35,6 +35,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def largest_file(spark: SparkSession, folder: str) -> tuple[int, str]:
+    """The size in bytes and the path of the largest file directly inside a folder."""
+    filesystem, location = _locate(spark, folder)
+    largest = max(filesystem.listStatus(location), key=lambda status: status.getLen())
+    return largest.getLen(), largest.getPath().toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder that is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# Options with which ``to_json`` tells any two rows apart; by default it drops microseconds.
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def column(value: ColumnOrName) -> Column:
     """The column of exactly this name, dots and backticks included. Columns pass through."""

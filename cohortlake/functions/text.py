@@ -50,7 +50,8 @@ def null_if_missing(text: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS)
 
 def null_if_empty(text: ColumnOrName) -> Column:
     """Null for empty text, else the text unchanged."""
-    return F.nullif(column(text), F.lit(""))
+    text = column(text)
+    return F.when(text != "", text)
 
 
 def or_unknown(label: ColumnOrName) -> Column:

@@ -2,38 +2,53 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlake.operators.relational import stack
 from cohortlake.sources import Sources, Zone
 from cohortlake.sources.incremental import AppendTable
 
 _IDENTITY = ["source", "path", "checksum"]
+_SCHEMA = """
+    source string, file_no bigint, path string, byte_count bigint, checksum string, content binary
+"""
 
 
 def delivered_files(sources: Sources, *names: str) -> DataFrame:
     """The files of these sources in one table, each with its exact bytes and their MD5."""
+    return stack([as_delivered(sources[name], name) for name in names])
+
+
+def as_delivered(files: DataFrame, source: str) -> DataFrame:
+    """The files of one source in the columns of the archive."""
     content = F.col("content").cast("binary")
-    return stack(
-        [
-            sources[name].select(
-                F.lit(name).alias("source"),
-                "file_no",
-                "path",
-                F.octet_length(content).cast("bigint").alias("byte_count"),
-                F.md5(content).alias("checksum"),
-                content.alias("content"),
-            )
-            for name in names
-        ]
+    return files.select(
+        F.lit(source).alias("source"),
+        "file_no",
+        "path",
+        F.octet_length(content).cast("bigint").alias("byte_count"),
+        F.md5(content).alias("checksum"),
+        content.alias("content"),
     )
 
 
+def read_archive(zone: Zone) -> DataFrame:
+    """Every file that the zone has archived."""
+    return _archive(zone).read()
+
+
+def _archive(zone: Zone) -> AppendTable:
+    return AppendTable(zone, "deliveries", StructType.fromDDL(_SCHEMA))
+
+
 def archive_files(files: DataFrame, zone: Zone) -> DataFrame:
     """Add the files that the zone's archive lacks, and return the whole archive.
 
     A file is known by its source, path and checksum, so a path that is delivered again with
     other bytes is kept in both versions. Nothing in the archive is ever rewritten.
     """
-    archive = AppendTable(zone, "deliveries", files.schema)
-    archive.write(files.join(archive.read(), _IDENTITY, "left_anti"))
+    archive = _archive(zone)
+    if archive.batch_ids():
+        files = files.join(archive.read(), _IDENTITY, "left_anti")
+    archive.write(files)
     return archive.read()

@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import distinct_names
+from cohortlake.operators.joins import lookup_join
 from cohortlake.operators.ordered import number_rows
 from cohortlake.operators.relational import SchemaMismatchError
+from cohortlake.scratch import materialize
 from cohortlake.sources.csv_files import csv_header, csv_records, named_cell
 
 RECORD_KEY = ("file_no", "record_no")
 
 
-def first_header(files: DataFrame) -> list[str]:
-    """The column names of the file with the lowest ``file_no``; only that file is decoded."""
-    first = files.select(F.min("file_no")).scalar()
-    row = files.where(F.col("file_no") == first).select(csv_header("content")).first()
+def read_headers(files: DataFrame) -> DataFrame:
+    """Each file's ``file_no`` and ``header``, stored so that no check reads the files again."""
+    return materialize(files.select("file_no", csv_header("content").alias("header")))
+
+
+def first_header(headers: DataFrame) -> list[str]:
+    """The column names of the file with the lowest ``file_no``."""
+    row = headers.orderBy("file_no").select("header").first()
     return row[0] if row else []
 
 
@@ -24,7 +30,7 @@ def _names(names: Sequence[str]) -> Column:
     return F.lit(list(names)).cast("array<string>")
 
 
-def check_headers(files: DataFrame, expected: Sequence[str]) -> DataFrame:
+def check_headers(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Per file: its position, whether its header is the expected one, and how it differs."""
     header, expected = F.col("header"), _names(expected)
     status = (
@@ -32,7 +38,6 @@ def check_headers(files: DataFrame, expected: Sequence[str]) -> DataFrame:
         .when(F.sort_array(header) == F.sort_array(expected), "reordered")
         .otherwise("mismatch")
     )
-    headers = files.select("file_no", csv_header("content").alias("header"))
     return number_rows(headers, [], ["file_no"], "file_position").select(
         "file_no",
         "file_position",
@@ -48,9 +53,9 @@ def raise_on_mismatch(mismatches: DataFrame) -> None:
         raise SchemaMismatchError(first.file_position, first.missing_columns, first.extra_columns)
 
 
-def merge_matching(files: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """The records of the files with exactly the expected columns, in any order, as text."""
-    matching = files.where(F.sort_array(csv_header("content")) == F.sort_array(_names(expected)))
+def merge_matching(files: DataFrame, mismatches: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """The records of all files but the mismatching ones, as text in the expected columns."""
+    matching = lookup_join(files, mismatches.select("file_no"), ["file_no"], "left_anti")
     names = distinct_names(expected, taken=RECORD_KEY)
     cells = [named_cell(written).alias(name) for written, name in names.items()]
     return csv_records(matching).select(*RECORD_KEY, *cells)

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from cohortlake.functions.columns import literal_map
 from cohortlake.operators.ordered import number_rows
 from cohortlake.scratch import materialize
-from cohortlake.sources.json_files import json_records
+from cohortlake.sources.json_files import as_written, json_records
 
 # The kind of a JSON value by its first character; anything else starts a number.
 _KINDS = {"[": "array", "t": "boolean", "f": "boolean", "n": "null", "{": "object", '"': "string"}
 
 
 def _kind(value: Column) -> Column:
-    initial = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
+    initial = F.substring(F.coalesce(as_written(F.to_json(value)), F.lit("null")), 1, 1)
     return F.coalesce(literal_map(_KINDS)[initial], F.lit("number"))
 
 

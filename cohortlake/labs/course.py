@@ -1,5 +1,6 @@
 """Each patient's results over time."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import parse_timestamp
 from cohortlake.functions.measures import nan_to_null
+from cohortlake.labs.feed import current_results
 from cohortlake.labs.results import (
     PANEL_TESTS,
     TREND_TESTS,
@@ -14,6 +16,7 @@ from cohortlake.labs.results import (
     is_abnormal,
     is_critical,
     select_tests,
+    to_listed_units,
     with_limits,
 )
 from cohortlake.operators.ordered import (
@@ -24,9 +27,13 @@ from cohortlake.operators.ordered import (
     with_preceding,
 )
 from cohortlake.operators.skew import HeavyKeys, find_heavy_keys
+from cohortlake.scratch import materialize
 
 SERIES = ("patient_ref", "test_name")
 
+# Keeps rounding in a unit conversion from turning a move of exactly the limit into a jump.
+_ROUNDING = 1e-9
+
 
 def series_trends(labs: DataFrame, tests: Sequence[str] = TREND_TESTS) -> DataFrame:
     """Compare the first and last value of each patient's series; undated rows come last.
@@ -122,13 +129,19 @@ def critical_followups(labs: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def sudden_changes(labs: DataFrame, ranges: DataFrame, within_days: int = 30) -> DataFrame:
+def sudden_changes(labs: DataFrame, ranges: DataFrame, within_days: float = math.inf) -> DataFrame:
     """The results that moved by more than the width of the normal range since the one before.
 
-    Only a previous result from at most ``within_days`` earlier counts.
+    A result counts once, as last corrected. Values are compared in the test's listed unit: one
+    without a unit is taken to be in it, and one that can't be converted is passed over. The
+    previous result may be of any age, unless ``within_days`` limits that.
     """
-    width = (F.col("normal_high") - F.col("normal_low")).alias("width")
-    results, heavy = _listed_results(labs, ranges, width)
+    kept = ["test_value", "collection_date"]
+    value = F.when(F.col("status") == "no_unit", F.col("test_value")).otherwise(F.col("value"))
+    converted = to_listed_units(current_results(labs), ranges, kept).withColumn("test_value", value)
+    width = (F.col("normal_high") - F.col("normal_low") + _ROUNDING).alias("width")
+    comparable = materialize(converted.select("row_seq", *SERIES, *kept))
+    results, heavy = _listed_results(comparable, ranges, width)
     order = ["collected_at", "row_seq"]
     previous = {"previous": running_max(F.struct(*order, "test_value"))}
     return (

@@ -66,6 +66,12 @@ def feed_slices(labs: DataFrame, count: int) -> Iterator[DataFrame]:
         yield labs.where(F.col("row_seq").between(start, min(start + width - 1, last)))
 
 
+def current_results(messages: DataFrame) -> DataFrame:
+    """The latest received message of each result. One without a ``lab_id`` stands alone."""
+    alone = messages.withColumn("_alone", F.when(F.col("lab_id").isNull(), F.col("row_seq")))
+    return latest_per_key(alone, ["lab_id", "_alone"], _RECENCY).drop("_alone")
+
+
 def merge_corrections(current: UpsertTable, messages: DataFrame) -> None:
     """Merge messages into the table of current results; the latest received one wins."""
     identified = messages.where(F.col("lab_id").isNotNull())

@@ -1,14 +1,15 @@
 """Lab jobs."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.text import or_unknown
-from cohortlake.labs import course, distributions, feed, results
+from cohortlake.labs import course, distributions, feed, results, sites
 from cohortlake.patients.demographics import REPORTING_DATE, age, age_group, patient_attributes
-from cohortlake.scratch import materialize
+from cohortlake.scratch import materialize, releasing
 from cohortlake.session import run_together
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
 from cohortlake.sources.incremental import UpsertTable
@@ -59,13 +60,14 @@ def lab_flag_rollup(spark: SparkSession, source: SourceSpec) -> DataFrame:
 def lab_quarantine(spark: SparkSession, source: SourceSpec, lake: LakeSpec = None) -> DataFrame:
     """Split the feed into accepted and quarantined rows; returns the reasons for the latter."""
     tables = Sources.of(spark, source).tables("lab_results", "lab_ranges", "patients")
-    checked, lake = materialize(feed.with_fault_reasons(*tables)), Lake.of(spark, lake)
-    is_sound = F.size("reasons") == 0
-    quarantined, _ = run_together(
-        spark,
-        lambda: lake.quarantine.write("lab_results", checked.where(~is_sound)),
-        lambda: lake.refined.write("lab_results", checked.where(is_sound).drop("reasons")),
-    )
+    lake, is_sound = Lake.of(spark, lake), F.size("reasons") == 0
+    with releasing(spark, shuffles=False):
+        checked = materialize(feed.with_fault_reasons(*tables))
+        quarantined, _ = run_together(
+            spark,
+            lambda: lake.quarantine.write("lab_results", checked.where(~is_sound)),
+            lambda: lake.refined.write("lab_results", checked.where(is_sound).drop("reasons")),
+        )
     return quarantined.select("row_seq", "lab_id", "patient_ref", "reasons")
 
 
@@ -135,7 +137,9 @@ def abnormal_lab_episodes(spark: SparkSession, source: SourceSpec) -> DataFrame:
     return course.abnormal_episodes(*Sources.of(spark, source).tables("lab_results", "lab_ranges"))
 
 
-def lab_delta_checks(spark: SparkSession, source: SourceSpec, within_days: int = 30) -> DataFrame:
+def lab_delta_checks(
+    spark: SparkSession, source: SourceSpec, within_days: float = math.inf
+) -> DataFrame:
     """List results that jumped from the patient's previous one, a sign of a mixed-up sample."""
     labs, ranges = Sources.of(spark, source).tables("lab_results", "lab_ranges")
     return course.sudden_changes(labs, ranges, within_days)
@@ -144,3 +148,9 @@ def lab_delta_checks(spark: SparkSession, source: SourceSpec, within_days: int =
 def lab_range_coverage(spark: SparkSession, source: SourceSpec) -> DataFrame:
     """Show how many results each entry of the lab limits covers."""
     return results.range_coverage(*Sources.of(spark, source).tables("lab_results", "lab_ranges"))
+
+
+def site_lab_comparison(spark: SparkSession, source: SourceSpec) -> DataFrame:
+    """Compare each site's distribution of every test with all other sites', before pooling them."""
+    labs, ranges = Sources.of(spark, source).tables("lab_results", "lab_ranges")
+    return sites.compare_sites(results.to_listed_units(labs, ranges, keep=["site"]))

@@ -85,10 +85,10 @@ def flag_results(labs: DataFrame, ranges: DataFrame, missing_flag: str = "normal
     return with_limits(typed, ranges, "left").select(*map(column, labs.columns), flag.alias("flag"))
 
 
-def to_listed_units(labs: DataFrame, ranges: DataFrame) -> DataFrame:
+def to_listed_units(labs: DataFrame, ranges: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Standardize test names and express each value in its test's listed unit.
 
-    ``status`` says how the value was obtained, or why there is none.
+    ``status`` says how the value was obtained, or why there is none. ``keep`` adds input columns.
     """
     named = labs.withColumn("test_name", normalize_label("test_name"))
     units = ranges.select("test_name", "unit", F.lit(True).alias("is_listed"))
@@ -111,7 +111,7 @@ def to_listed_units(labs: DataFrame, ranges: DataFrame) -> DataFrame:
         .withColumn("given", normalize_label("test_unit"))
         .withColumn("status", status)
         .withColumn("value", in_listed_unit)
-        .select("row_seq", "patient_ref", "test_name", "unit", "value", "status")
+        .select("row_seq", "patient_ref", "test_name", "unit", "value", "status", *keep)
     )
 
 

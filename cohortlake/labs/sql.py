@@ -168,12 +168,33 @@ FROM numbered GROUP BY ALL
 """
 
 LAB_DELTA_CHECKS = f"""
+WITH comparable AS (
+    SELECT row_seq, n.patient_ref, n.test_name, collected_at,
+           if(status = 'no_unit', l.test_value, value) AS test_value
+    FROM ({LAB_UNIT_NORMALIZATION}) n JOIN {sql.DATED_LABS} l USING (row_seq)
+    WHERE lab_id IS NULL OR row_seq IN (SELECT row_seq FROM ({LAB_CORRECTIONS_UPSERT})))
 SELECT row_seq, patient_ref, test_name, test_value, collected_at,
        lag(collected_at) OVER series AS previous_at, lag(test_value) OVER series AS previous_value
-FROM {sql.DATED_LABS} JOIN lab_ranges USING (test_name)
+FROM comparable JOIN lab_ranges USING (test_name) WHERE isfinite(test_value)
 WINDOW series AS (PARTITION BY patient_ref, test_name ORDER BY collected_at, row_seq)
-QUALIFY collected_at::DATE - previous_at::DATE <= 30
-    AND abs(test_value - previous_value) > normal_high - normal_low
+QUALIFY abs(test_value - previous_value) > normal_high - normal_low + 1e-9
+"""
+
+SITE_LAB_COMPARISON = f"""
+WITH used AS MATERIALIZED (
+    SELECT n.test_name, coalesce(site, 'Unknown') AS origin, round(value, 6) AS value
+    FROM ({LAB_UNIT_NORMALIZATION}) n JOIN lab_results USING (row_seq) WHERE isfinite(value)),
+shares AS (
+    SELECT test_name, site, value, origin = site AS own,
+           count_if(own) OVER so_far / nullif(count_if(own) OVER whole, 0)
+           - count_if(NOT own) OVER so_far / nullif(count_if(NOT own) OVER whole, 0) AS lead
+    FROM used JOIN (SELECT DISTINCT test_name, origin AS site FROM used) USING (test_name)
+    WINDOW whole AS (PARTITION BY test_name, site),
+           so_far AS (PARTITION BY test_name, site ORDER BY value))
+SELECT test_name, site, count(*) FILTER (own) AS result_count,
+       count(*) FILTER (NOT own) AS other_count, median(value) FILTER (own) AS site_median,
+       median(value) FILTER (NOT own) AS other_median, max(abs(lead)) AS ks_distance
+FROM shares GROUP BY ALL
 """
 
 LAB_RANGE_COVERAGE = """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.medications.log import supplies
+from cohortlake.medications.signals import sequence_ratios
 from cohortlake.medications.treatment import lab_response, peak_drug_counts, treatment_episodes
 from cohortlake.sources import Sources, SourceSpec
 
@@ -23,3 +24,9 @@ def medication_lab_response(spark: SparkSession, source: SourceSpec) -> DataFram
     """Compare HbA1c and creatinine in the year before and the year after each drug is started."""
     files, labs = Sources.of(spark, source).tables("medication_files", "lab_results")
     return lab_response(supplies(files), labs)
+
+
+def drug_diagnosis_signals(spark: SparkSession, source: SourceSpec, days: int = 365) -> DataFrame:
+    """Screen drugs for side effects: diagnoses that appear after a start more often than before."""
+    files, diagnoses = Sources.of(spark, source).tables("medication_files", "diagnoses")
+    return sequence_ratios(supplies(files), diagnoses, days)

@@ -48,3 +48,20 @@ SELECT drug, test_name, count(*) AS patient_count, avg(before) AS mean_before,
        avg(after) AS mean_after, count(*) FILTER (after < before) AS improved_count
 FROM responses WHERE before IS NOT NULL AND after IS NOT NULL GROUP BY ALL
 """
+
+DRUG_DIAGNOSIS_SIGNALS = f"""
+WITH starts AS MATERIALIZED (
+    SELECT patient_id, drug, min(opens) AS day FROM {_SUPPLIES} GROUP BY ALL),
+onsets AS MATERIALIZED (
+    SELECT patient_id, left(upper({sql.stripped("icd10_code")}), 3) AS category,
+           min({sql.day_first("diagnosis_date")}::DATE) AS day
+    FROM diagnoses WHERE patient_id IS NOT NULL AND category <> '' GROUP BY ALL)
+SELECT drug, category, count(*) FILTER (own AND lag > 0) AS after_count,
+       count(*) FILTER (own AND lag < 0) AS before_count,
+       (after_count + 0.5) / (before_count + 0.5) AS crude_ratio,
+       (count(*) FILTER (lag > 0) + 0.5) / (count(*) FILTER (lag < 0) + 0.5) AS background_ratio,
+       crude_ratio / background_ratio AS adjusted_ratio
+FROM (SELECT drug, category, s.patient_id = o.patient_id AS own, o.day - s.day AS lag
+      FROM starts s, onsets o)
+WHERE abs(lag) BETWEEN 1 AND 365 GROUP BY drug, category HAVING bool_or(own)
+"""

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.functions.columns import as_rows
 from cohortlake.functions.measures import is_finite
 from cohortlake.labs.results import PANEL_TESTS, select_tests
 from cohortlake.scratch import materialize
@@ -27,7 +28,8 @@ def lab_clusters(
 ) -> DataFrame:
     """Each patient's geometric mean per test, and a k-means ``cluster`` of the standardized logs.
 
-    The scaling and the centres are saved as one pipeline that takes :func:`log_levels`.
+    The scaling and the centres are saved as one pipeline that takes :func:`log_levels`. With fewer
+    than two different patients it puts everyone in cluster 0, and the report beside it says so.
     """
     levels = materialize(log_levels(labs, tests))
     # There can't be more clusters than different points.
@@ -38,10 +40,11 @@ def lab_clusters(
             StandardScaler(inputCol="logs", outputCol="features", withMean=True),
             KMeans(k=k, predictionCol="cluster", seed=seed, maxIter=40, tol=0.01),
         ]
-        model = Pipeline(stages=stages).fit(levels)
-        model.write().overwrite().save(zone.path("lab_clusters"))
-        assigned = model.transform(levels)
     else:
-        assigned = levels.withColumn("cluster", F.lit(0))
+        stages = [SQLTransformer(statement="SELECT *, 0 AS cluster FROM __THIS__")]
+    model = Pipeline(stages=stages).fit(levels)
+    model.write().overwrite().save(zone.path("lab_clusters"))
+    quality = as_rows([{"clusters": k, "fallback": k < 2}])
+    zone.write_report("lab_clusters_quality", labs.sparkSession.range(1).select(quality))
     means = [F.exp(f"log_{test}").alias(test) for test in tests]
-    return assigned.select("patient_ref", *means, "cluster")
+    return model.transform(levels).select("patient_ref", *means, "cluster")

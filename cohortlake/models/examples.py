@@ -23,6 +23,7 @@ from cohortlake.patients.demographics import REPORTING_DATE, age, patient_attrib
 _LAB_BINS_PER_LOG_UNIT = (2, 5, 12)
 _FREQUENCY_BINS = (3, 10)
 _REGION_BP = (30_000, 8_000)
+_HISTORY_BUCKETS = 1 << 17
 
 # Test names that mean HbA1c, once everything but letters and digits is removed.
 _ANY_HBA1C = "a1c|glycated|glycosylated"
@@ -54,10 +55,12 @@ def hba1c_examples(
         (diagnoses, [trait("letter", F.substring(code, 1, 1)), trait("category", category(code))]),
         (medications, [trait("drug", drug())]),
     ]
+    # Hashing comes first, so a patient's set is bounded however many spellings the rows hold.
+    hashed = F.pmod(F.xxhash64("col"), _HISTORY_BUCKETS).cast("string")
     history = (
         stack([rows.select("patient_id", F.explode(F.array(*found))) for rows, found in evidence])
         .groupBy("patient_id")
-        .agg(F.collect_set("col").alias("history"))
+        .agg(F.collect_set(F.when(F.col("col").isNotNull(), hashed)).alias("history"))
     )
     personal = F.array(trait("sex", "sex"), trait("age", F.floor(age("born", as_of) / 15)))
     traits = F.concat(F.array_compact(personal), F.coalesce("history", F.array()))

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,26 +56,27 @@ def forecast_next(labs: DataFrame, zone: Zone, cutoff: date = CUTOFF) -> DataFra
     """Forecast each patient's first HbA1c from the cutoff on, beside what it turned out to be.
 
     The model is saved with a report of its error and that of repeating the latest value. With too
-    little history to learn from, the forecast is the latest value.
+    little history to learn from, the saved model is that repetition and the report says so.
     """
     is_example = ~F.col("is_real") & F.col("actual").isNotNull()
     rows = materialize(histories(labs, cutoff))
     targets = rows.where("is_real")
-    if rows.where(is_example).count() < MIN_TRAINING_EXAMPLES:
-        predicted = targets.withColumn("forecast", F.col("latest_value"))
+    fallback = rows.where(is_example).count() < MIN_TRAINING_EXAMPLES
+    if fallback:
+        stages = [SQLTransformer(statement="SELECT *, latest_value AS forecast FROM __THIS__")]
     else:
         stages = [
             VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
             LinearRegression(labelCol="actual", predictionCol="forecast", regParam=0.02),
         ]
-        model = Pipeline(stages=stages).fit(rows.where(is_example))
-        model.write().overwrite().save(zone.path(_MODEL))
-        predicted = model.transform(targets)
+    model = Pipeline(stages=stages).fit(rows.where(is_example))
+    model.write().overwrite().save(zone.path(_MODEL))
+    predicted = model.transform(targets)
 
     errors = [
         F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2)).alias(f"{name}_rmse")
         for name in ("forecast", "latest_value")
     ]
     quality = predicted.agg(F.count("actual").alias("checked"), *errors)
-    zone.write_report(f"{_MODEL}_quality", quality)
+    zone.write_report(f"{_MODEL}_quality", quality.withColumn("fallback", F.lit(fallback)))
     return predicted.select("patient_ref", "latest_value", "actual", "forecast")

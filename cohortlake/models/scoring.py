@@ -55,28 +55,35 @@ def cross_fit(examples: DataFrame, keys: Sequence[str], zone: Zone, name: str) -
 
     Examples are dealt into folds by their keys, and each fold is scored by a logistic regression
     on the others. One on all folds is saved as ``name`` for new examples, beside a report of the
-    held-out quality. With too few labels to learn from, every score is one half.
+    held-out quality. With too few labels to learn from, the saved models know nothing, every
+    score is one half, and the report says ``fallback``.
     """
     spark = examples.sparkSession
     examples = materialize(examples.withColumn("fold", F.pmod(F.xxhash64(*keys), FOLDS)))
     labelled, fold = examples.dropna(subset="label"), F.col("fold")
     positives, negatives = labelled.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
 
+    fallback = min(positives, negatives) < MIN_EXAMPLES_PER_LABEL
+    if fallback:
+        blank = F.array().cast("array<string>")
+        labelled = spark.range(2).select("id", blank, F.lit(FOLDS)).toDF("label", "traits", "fold")
+
     def score_fold(number: int) -> DataFrame:
         model = _train(labelled.where(fold != number), zone.path(f"{name}_folds/without_{number}"))
         return score(model, examples.where(fold == number)).select(*keys, "label", "score")
 
-    if min(positives, negatives) < MIN_EXAMPLES_PER_LABEL:
-        scored, area = examples.select(*keys, "label", F.lit(0.5).alias("score")), None
-    else:
-        _, *parts = run_together(
-            spark,
-            partial(_train, labelled, zone.path(name)),
-            *[partial(score_fold, number) for number in range(FOLDS)],
-        )
-        scored = zone.write(f"{name}_scores", stack(parts))
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-        area = evaluator.evaluate(scored.dropna(subset="label"))
-    quality = {"positives": positives, "negatives": negatives, "held_out_auc": area}
+    _, *parts = run_together(
+        spark,
+        partial(_train, labelled, zone.path(name)),
+        *[partial(score_fold, number) for number in range(FOLDS)],
+    )
+    scored = zone.write(f"{name}_scores", stack(parts))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+    quality = {
+        "positives": positives,
+        "negatives": negatives,
+        "held_out_auc": None if fallback else evaluator.evaluate(scored.dropna(subset="label")),
+        "fallback": fallback,
+    }
     zone.write_report(f"{name}_quality", spark.range(1).select(as_rows([quality])))
     return scored

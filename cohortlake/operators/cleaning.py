@@ -41,13 +41,14 @@ def collapse_repeats(df: DataFrame, order: str | None = None) -> DataFrame:
 def normalize_date_columns(
     df: DataFrame, columns: Sequence[str] | None = None, layouts: Sequence[str] = DAY_FIRST
 ) -> DataFrame:
-    """Rewrite date text as ``yyyy-MM-dd``; unreadable values become null.
+    """Rewrite dates, timestamps and date text as ``yyyy-MM-dd``; unreadable values become null.
 
     Without ``columns``, every column with "date" in its name is rewritten. Listed columns that
     the table lacks are skipped, so one list can serve several tables.
     """
     if columns is None:
         columns = [name for name in df.columns if "date" in name.lower()]
-    return df.withColumns(
-        {name: format_date(parse_date(name, layouts)) for name in columns if name in df.columns}
-    )
+    typed = columns_of_type(df, "date", "timestamp", "timestamp_ntz")
+    present = set(columns) & set(df.columns)
+    days = {name: name if name in typed else parse_date(name, layouts) for name in present}
+    return df.withColumns({name: format_date(day) for name, day in days.items()})

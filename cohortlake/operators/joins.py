@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import ColumnOrName, column
+from cohortlake.functions.columns import EXACT_JSON, ColumnOrName, column
 from cohortlake.operators.relational import null_safe_join, stack
 from cohortlake.operators.skew import (
     PIECES,
@@ -83,19 +83,32 @@ def _suffixed(names: Sequence[str], shared: set[str], suffix: str) -> list[str]:
     return [name + suffix if name.lower() in shared else name for name in names]
 
 
-def fan_out_join(tables: Sequence[DataFrame], keys: Sequence[str], how: str = "left") -> DataFrame:
+def fan_out_join(
+    tables: Sequence[DataFrame],
+    keys: Sequence[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Join tables that all repeat the key (inner or left), shuffling each of them once.
 
     A key's output is the product of its row counts. Where that is too much for one task, the
     key gets a grid with one axis per table. A row picks one position on its own axis and is
     copied along the others, so every combination of rows meets in exactly one cell (Afrati and
     Ullman, "Optimizing joins in a map-reduce environment", 2010).
+
+    ``counts``, with the keys and then each table's number of rows, saves counting them here.
     """
     partitions = shuffle_partitions(tables[0].sparkSession)
     output = tables[0].columns + [n for table in tables[1:] for n in table.columns if n not in keys]
+    # Names may come from the data, so they are set aside while helper columns are in use.
+    tables = [
+        table.toDF(*[c if c in keys else f"_{axis}_{n}" for n, c in enumerate(table.columns)])
+        for axis, table in enumerate(tables)
+    ]
+    inner_names = list(dict.fromkeys(name for table in tables for name in table.columns))
     on = list(keys)
     tables = [tables[0], *[table.dropna(subset=on) for table in tables[1:]]]
-    grids = _plan_grids(tables, keys)
+    grids = _plan_grids(_count_rows(tables, keys) if counts is None else counts, keys)
     if grids is not None:
         tables = [_place_on_grid(table, axis, grids, keys) for axis, table in enumerate(tables)]
         on.append(_CELL)
@@ -110,18 +123,22 @@ def fan_out_join(tables: Sequence[DataFrame], keys: Sequence[str], how: str = "l
             joined = joined.join(table.drop(_SHARES).withColumn("_matched", F.lit(True)), on, how)
             is_split = F.coalesce(F.col(_SHARES)[axis] > 1, F.lit(False))
             joined = joined.where(F.col("_matched") | ~is_split).drop("_matched")
-    return joined.select(*map(column, output))
+    return joined.select(*map(column, inner_names)).toDF(*output)
 
 
-def _plan_grids(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | None:
-    """A bounded table of the keys with the largest outputs and the axis lengths of their grids."""
-    spark = tables[0].sparkSession
-    task_rows, axes = rows_per_task(spark), range(len(tables))
+def _count_rows(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    axes = range(len(tables))
     tagged = stack([tables[axis].select(*keys, F.lit(axis).alias("_axis")) for axis in axes])
-    counts = F.array(*[F.greatest(F.count_if(F.col("_axis") == axis), F.lit(1)) for axis in axes])
+    return tagged.groupBy(*keys).agg(*[F.count_if(F.col("_axis") == axis) for axis in axes])
+
+
+def _plan_grids(counts: DataFrame, keys: Sequence[str]) -> pa.Table | None:
+    """A bounded table of the keys with the largest outputs and the axis lengths of their grids."""
+    spark = counts.sparkSession
+    task_rows = rows_per_task(spark)
+    factors = [F.greatest(column(name), F.lit(1)) for name in counts.columns if name not in keys]
     heavy = (
-        tagged.groupBy(*keys)
-        .agg(counts.alias("_counts"))
+        counts.select(*keys, F.array(*factors).alias("_counts"))
         .withColumn("_output", F.aggregate("_counts", F.lit(1.0), lambda total, n: total * n))
         .where(F.col("_output") > task_rows)
         .orderBy(F.desc("_output"))
@@ -132,10 +149,10 @@ def _plan_grids(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame |
         return None
     max_cells = max_pieces(spark)
     shares = [
-        _axis_lengths(counts, min(math.prod(counts) / task_rows, max_cells))
-        for counts in heavy["_counts"].to_pylist()
+        _axis_lengths(rows, min(math.prod(rows) / task_rows, max_cells))
+        for rows in heavy["_counts"].to_pylist()
     ]
-    return spark.createDataFrame(heavy.select(list(keys)).append_column(_SHARES, pa.array(shares)))
+    return heavy.select(list(keys)).append_column(_SHARES, pa.array(shares))
 
 
 def _axis_lengths(counts: Sequence[int], cells: float) -> list[int]:
@@ -147,14 +164,14 @@ def _axis_lengths(counts: Sequence[int], cells: float) -> list[int]:
     return lengths
 
 
-def _place_on_grid(table: DataFrame, axis: int, grids: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _place_on_grid(table: DataFrame, axis: int, grids: pa.Table, keys: Sequence[str]) -> DataFrame:
     """Copy each row to its cells, numbered in mixed radix. A key without a grid has cell 0."""
 
     def product(lengths: ColumnOrName) -> Column:
         one = F.lit(1).cast("bigint")
         return F.coalesce(F.aggregate(lengths, one, lambda total, n: total * n), one)
 
-    grids = grids.withColumns(
+    shapes = table.sparkSession.createDataFrame(grids).withColumns(
         {
             "_cells": product(_SHARES),
             "_stride": product(F.slice(_SHARES, 1, axis)),
@@ -163,9 +180,16 @@ def _place_on_grid(table: DataFrame, axis: int, grids: DataFrame, keys: Sequence
     )
     cells, stride, length = (F.coalesce(n, F.lit(1)) for n in ("_cells", "_stride", "_length"))
     copy, position = F.col("_copy"), F.col("_position")
+    rows, turn = null_safe_join(table, F.broadcast(shapes), keys, "left"), F.lit(0)
+    if any(lengths[axis] > 1 for lengths in grids[_SHARES].to_pylist()):
+        # Rows take the positions in turn, which also parts exact copies. They are sorted by their
+        # values first, so a task that is run again sends the same rows to each position.
+        values = F.md5(F.to_json(F.struct(*map(column, table.columns)), EXACT_JSON))
+        rows = rows.withColumn("_values", F.when(length > 1, values))
+        rows = rows.sortWithinPartitions("_values").drop("_values")
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
     return (
-        null_safe_join(table, F.broadcast(grids), keys, "left")
-        .withColumn("_position", F.pmod(row_scatter(table), length))
+        rows.withColumn("_position", turn % length)
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.floor(cells / length) - 1)))
         .withColumn(_CELL, (F.floor(copy / stride) * length + position) * stride + copy % stride)
         .drop("_cells", "_stride", "_length", "_position", "_copy")

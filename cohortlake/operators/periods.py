@@ -7,36 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import as_rows
 
-# Bucket widths in days; the widest covers any period in 64 buckets.
-_BUCKET_DAYS = (16, 1024, 65536)
-_MAX_BUCKETS = 64
-
-
-def period_join(
-    periods: DataFrame, events: DataFrame, keys: Sequence[str], start: str, end: str, day: str
-) -> DataFrame:
-    """Join each period to its key's events with ``start <= day <= end``.
-
-    Both sides are cut into calendar buckets, which makes this an equi-join that only compares a
-    period with the events near it. Very long periods use wider buckets, so that a placeholder end
-    date doesn't multiply its row.
-    """
-    length = F.datediff(end, start)
-    width = F.coalesce(*[F.when(length < days * _MAX_BUCKETS, days) for days in _BUCKET_DAYS])
-    periods = periods.withColumn("_width", width)
-    widths = [row[0] for row in periods.select("_width").distinct().collect()]
-
-    def bucket(date: str) -> Column:
-        return F.floor(F.unix_date(date) / F.col("_width"))
-
-    spans = periods.withColumn("_bucket", F.explode(F.sequence(bucket(start), bucket(end))))
-    points = events.withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
-    return (
-        spans.join(points.withColumn("_bucket", bucket(day)), [*keys, "_width", "_bucket"])
-        .where(F.col(day).between(F.col(start), F.col(end)))
-        .drop("_width", "_bucket")
-    )
-
 
 def open_periods(periods: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:
     """Per key and ``day`` with a change: periods ``opened``, ``closed`` and left ``open``.

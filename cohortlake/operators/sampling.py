@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlake.session import shuffle_partitions
+
 _HASH_RANGE = 1 << 52
+_TRIMS_UP_TO = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def sample_per_group(df: DataFrame, group: str, size: int, seed: int = 0) -> DataFrame:
@@ -19,12 +22,16 @@ def sample_per_group(df: DataFrame, group: str, size: int, seed: int = 0) -> Dat
     contenders = F.sequence(F.lit(1), F.least("_copies", F.lit(size)))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), *df.columns, "_copy"), _HASH_RANGE) + 1) / _HASH_RANGE
     gap = -F.log(uniform) / (F.col("_copies") - F.col("_copy") + 1)
-    by_time = Window.partitionBy(group).orderBy("_time", *df.columns)
-    return (
-        counted.withColumn("_copy", F.explode(contenders))
-        .withColumn("_time", F.sum(gap).over(Window.partitionBy(*df.columns).orderBy("_copy")))
-        .withColumn("_rank", F.row_number().over(by_time))
-        .where(F.col("_rank") <= size)
-        .join(sizes, group)
-        .select(*df.columns, "group_size")
+    timed = counted.withColumn("_copy", F.explode(contenders)).withColumn(
+        "_time", F.sum(gap).over(Window.partitionBy(*df.columns).orderBy("_copy"))
     )
+
+    def earliest(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_time", *df.columns))
+        return rows.withColumn("_rank", rank).where(F.col("_rank") <= size)
+
+    # Spark trims before the shuffle only for small sizes; larger ones are trimmed in salted parts.
+    if size > int(df.sparkSession.conf.get(_TRIMS_UP_TO)):
+        salt = F.pmod(F.xxhash64("_time"), shuffle_partitions(df.sparkSession))
+        timed = earliest(timed, salt, group)
+    return earliest(timed, group).join(sizes, group).select(*df.columns, "group_size")

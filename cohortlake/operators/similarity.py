@@ -2,17 +2,23 @@
 
 Cut a text into segments: two edits touch at most two of them, so a similar text contains all the
 others, slightly shifted. Each way of leaving two segments out gives a signature, and only texts
-that share one are compared. Where many texts share a signature, they are not compared but cut into
-twice as many segments, which makes their signatures longer and rarer. With three segments this is
-the scheme of Li, Deng, Wang and Feng, "Pass-Join", 2011.
+that share one are compared. With three segments this is the scheme of Li, Deng, Wang and Feng,
+"Pass-Join", 2011.
+
+Where many texts share a signature, that crowd becomes a problem of its own. The start and end that
+all of it has in common are cut off, which changes no distance, and what is left is cut into twice
+as many segments. A crowd that outlasts two such steps consists largely of matches, and is compared
+directly, in blocks that are spread over the tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import as_rows
+from cohortlake.functions.columns import as_rows, computed_once
+from cohortlake.operators.joins import fan_out_join, lookup_join
 from cohortlake.operators.relational import stack
 from cohortlake.operators.skew import use_all_cores
 from cohortlake.scratch import materialize
@@ -22,6 +28,10 @@ MAX_EDITS = 2
 # (how much longer the other text is, how far the part between the two edits has moved)
 _ALIGNMENTS = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
 _UNMOVED = ((0, 0),)
+_SEGMENTS = (3, 6, 12)
+# How many characters an edit takes from each of two texts.
+_EDITS = ((1, 1), (1, 0), (0, 1))
+_SHORT_TEXT = 64
 
 
 def similar_texts(texts: DataFrame, keys: Sequence[str], text: str, crowd: int = 32) -> DataFrame:
@@ -31,48 +41,101 @@ def similar_texts(texts: DataFrame, keys: Sequence[str], text: str, crowd: int =
     one), ``text_b`` and ``distance``. ``crowd`` is the number of texts per signature above which
     finer segments are used; it doesn't change the result.
     """
-    pending = texts.select(*keys, F.col(text).alias("_text"))
-    segments, candidates = MAX_EDITS + 1, []
-    while pending is not None:
+    pending = texts.select(*keys, F.lit(0), text, text).toDF(*keys, "_crowd", "_text", "_core")
+    candidates = []
+    for segments in _SEGMENTS:
         pending = use_all_cores(pending)
         own = _signatures(pending, keys, segments, _UNMOVED)
         sought = _signatures(pending, keys, segments, _ALIGNMENTS)
-        # Once segments are single characters, texts with one signature all match each other.
-        crowded = materialize(
-            own.where(F.length("_text") > segments)
-            .groupBy("_signature")
-            .count()
-            .where(F.col("count") > crowd)
-        )
-        pending = None
-        if not crowded.isEmpty():
-            in_crowd = sought.join(crowded, "_signature", "left_semi")
-            pending = materialize(in_crowd.drop("_signature").distinct())
-            own = own.join(crowded, "_signature", "left_anti")
-            sought = sought.join(crowded, "_signature", "left_anti")
-            segments *= 2
+        crowded = _crowded(own, segments, crowd) if segments != _SEGMENTS[-1] else None
+        if crowded is not None:
+            pending = _cores(lookup_join(sought, crowded, ["_signature"], "left_semi"), keys)
+            own = lookup_join(own, crowded, ["_signature"], "left_anti")
+            sought = lookup_join(sought, crowded, ["_signature"], "left_anti")
+        other = own.withColumnsRenamed({"_text": "_other", "_core": "_other_core"})
         # Size estimates don't see that a text has many signatures, so rule a broadcast out.
-        other = own.withColumnRenamed("_text", "_other").hint("merge")
-        candidates.append(sought.join(other, ["_signature", *keys]))
+        sides = [sought, other.hint("merge")]
+        candidates.append(fan_out_join(sides, ["_signature", *keys], "inner"))
+        if crowded is None:
+            break
 
-    pairs = stack(candidates).where(F.col("_text") != F.col("_other"))
+    pairs = stack(candidates).where(F.col("_core") != F.col("_other_core"))
     return (
         pairs.select(
             *keys,
             F.least("_text", "_other").alias("text_a"),
             F.greatest("_text", "_other").alias("text_b"),
-            F.levenshtein("_text", "_other", MAX_EDITS).alias("distance"),
+            _distance(F.col("_core"), F.col("_other_core")).alias("distance"),
         )
         .where(F.col("distance") > 0)
         .distinct()
     )
 
 
+def _shared_start(one: Column, other: Column) -> Column:
+    """The length of the common start, by bisection; beyond their length if they are equal."""
+
+    def extend(length: Column, step: Column) -> Column:
+        agrees = F.left(one, length + step) == F.left(other, length + step)
+        return F.when(agrees, length + step).otherwise(length)
+
+    return F.aggregate(F.expr("transform(sequence(29, 0), n -> shiftleft(1, n))"), F.lit(0), extend)
+
+
+def _distance(one: Column, other: Column) -> Column:
+    """The edit distance, or -1 above two. Spark's own takes quadratic time on long texts."""
+
+    def past_shared_start(pair: Column, use: Callable[[Column], Column]) -> Column:
+        def cut(length: Column) -> Column:
+            return F.transform(pair, lambda text: F.reverse(F.substr(text, length + 1)))
+
+        return computed_once(computed_once(_shared_start(pair[0], pair[1]), cut), use)
+
+    def of_cores(cores: Column) -> Column:
+        def middle(side: int, start: int, end: int) -> Column:
+            return F.substring(cores[side], start + 1, F.length(cores[side]) - start - end)
+
+        # The cores differ at both ends, so long ones need an edit at each and none in between.
+        agree = [middle(0, a, c) == middle(1, b, d) for (a, b), (c, d) in product(_EDITS, _EDITS)]
+        return if_short(cores).when(F.array_max(F.array(*agree)), MAX_EDITS).otherwise(-1)
+
+    def if_short(pair: Column) -> Column:
+        return F.when(F.length(pair[0]) <= _SHORT_TEXT, F.levenshtein(pair[0], pair[1], MAX_EDITS))
+
+    pair = F.array(one, other)
+    trimmed = past_shared_start(pair, lambda turned: past_shared_start(turned, of_cores))
+    return if_short(pair).otherwise(trimmed)
+
+
+def _crowded(own: DataFrame, segments: int, crowd: int) -> DataFrame | None:
+    # Once segments are single characters, texts with one signature all match each other.
+    counts = own.where(F.length("_core") > segments).groupBy("_signature").count()
+    crowded = materialize(counts.where(F.col("count") > crowd).drop("count"))
+    return None if crowded.isEmpty() else crowded
+
+
+def _cores(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The members of each crowd without the start and the end that all of them share."""
+    members, core = materialize(members.distinct()), F.col("_core")
+    shared = members.groupBy("_signature").agg(
+        # What the least and the greatest text share, all of them do.
+        _shared_start(F.min(core), F.max(core)).alias("_start"),
+        _shared_start(F.min(F.reverse(core)), F.max(F.reverse(core))).alias("_end"),
+        F.min(F.length(core)).alias("_shortest"),
+    )
+    start = F.least("_start", "_shortest")
+    cut = F.least(start + F.col("_end"), F.col("_shortest"))
+    trimmed = lookup_join(members, materialize(shared), ["_signature"], "inner").select(
+        *keys, "_signature", "_text", F.substring(core, start + 1, F.length(core) - cut)
+    )
+    return materialize(trimmed.toDF(*keys, "_crowd", "_text", "_core"))
+
+
 def _signatures(
     texts: DataFrame, keys: Sequence[str], segments: int, alignments: Sequence[tuple[int, int]]
 ) -> DataFrame:
     """Per text, alignment and pair of segments: a hash of what remains without the pair."""
-    text, first, second = F.col("_text"), F.col("_first"), F.col("_second")
+    text, first, second = F.col("_core"), F.col("_first"), F.col("_second")
     growth, shift = F.col("_growth"), F.col("_shift")
     length = F.length(text) - growth
 
@@ -87,6 +150,7 @@ def _signatures(
         part(boundary(first + 1), boundary(second), shift),
         part(boundary(second + 1), length, growth),
     ]
+    signature = F.xxhash64(*keys, "_crowd", length, first, second, *remains)
     return (
         texts.withColumn("_first", F.explode(F.sequence(F.lit(0), F.lit(segments - 2))))
         .withColumn("_second", F.explode(F.sequence(first + 1, F.lit(segments - 1))))
@@ -94,5 +158,5 @@ def _signatures(
         # Nothing lies between neighbouring segments, so one shift per growth is enough.
         .where((second > first + 1) | (shift == F.floor(growth / 2)))
         .where(length >= 0)
-        .select(*keys, text, F.xxhash64(*keys, length, first, second, *remains).alias("_signature"))
+        .select(*keys, "_text", "_core", signature.alias("_signature"))
     )

@@ -39,10 +39,11 @@ def max_pieces(spark: SparkSession) -> int:
 
 
 def row_scatter(df: DataFrame) -> Column:
-    """A number that scatters the rows of one key, exact copies included.
+    """A number that scatters the rows of one key.
 
     It depends on a row's values and input partition but not on its position, so a task that is
-    run again sends every row to the same place.
+    run again sends every row to the same place. Exact copies within one input partition thus stay
+    together, which is at most one task's worth of rows.
     """
     hashable = [column(name) for name, kind in df.dtypes if "map<" not in kind]
     return F.xxhash64(F.spark_partition_id(), *hashable)

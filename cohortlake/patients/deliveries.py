@@ -11,12 +11,15 @@ from cohortlake.sources.json_files import extract_fields, json_records
 from cohortlake.sources.schemas import PATIENT_COLUMNS, PATIENT_JSON_PATHS
 
 
-def json_as_csv_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Nested JSON patients in the shape of CSV records, headed by the standard columns."""
-    carried = [name for name in files.columns if name != "content"]
-    return extract_fields(json_records(files, keep_empty), PATIENT_JSON_PATHS).select(
-        *carried,
-        "record_no",
+def flatten_json_patients(files: DataFrame) -> DataFrame:
+    """The standard columns of nested JSON patients, as written; an empty file leaves one row."""
+    return extract_fields(json_records(files, keep_empty=True), PATIENT_JSON_PATHS).drop("record")
+
+
+def as_csv_records(flat: DataFrame) -> DataFrame:
+    """Flattened JSON patients in the shape of CSV records, headed by the standard columns."""
+    return flat.select(
+        *flat.drop("is_valid_json", *PATIENT_COLUMNS).columns,
         F.lit(list(PATIENT_COLUMNS)).alias("header"),
         F.transform(F.array(*PATIENT_COLUMNS), lambda cell: null_if_missing(cell)).alias("cells"),
     )
@@ -34,7 +37,8 @@ def csv_patients(files: DataFrame) -> DataFrame:
 
 def json_patients(files: DataFrame) -> DataFrame:
     """The records of JSON deliveries in the standard columns, with missing tokens as null."""
-    return with_patient_columns(json_as_csv_records(files)).drop("header", "cells")
+    records = as_csv_records(flatten_json_patients(files).dropna(subset="record_no"))
+    return with_patient_columns(records).drop("header", "cells")
 
 
 def pooled_records(patients: DataFrame, csv_files: DataFrame, json_files: DataFrame) -> DataFrame:

@@ -18,12 +18,15 @@ from cohortlake.sources.incremental import UpsertTable
 _DELIVERIES = ("patient_csv_files", "patient_json_files")
 
 
-def write_master(sources: Sources, lake: Lake) -> DataFrame:
+def _cleaned(sources: Sources) -> DataFrame:
+    return master.clean_deliveries(*sources.tables(*_DELIVERIES))
+
+
+def write_master(cleaned: DataFrame, lake: Lake) -> DataFrame:
     """Write the cleaned datasets, the stacked master and the quality report from one parse."""
-    cleaned = master.clean_deliveries(*sources.tables(*_DELIVERIES))
     cleaned = master.store_cleaned(cleaned, lake.refined)
     stacked, _ = run_together(
-        sources.spark,
+        cleaned.sparkSession,
         lambda: lake.refined.write("patients", master.stack_master(cleaned)),
         lambda: master.save_quality_report(master.quality_counts(cleaned), lake.refined),
     )
@@ -43,7 +46,7 @@ def patient_master(spark: SparkSession, source: SourceSpec, lake: LakeSpec = Non
     columns that sites deliver; the standard ones are returned.
     """
     lake = Lake.of(spark, lake)
-    stacked = write_master(Sources.of(spark, source), lake)
+    stacked = write_master(_cleaned(Sources.of(spark, source)), lake)
     append_manifests(lake.refined, "patients")
     return master.standard_columns(stacked)
 
@@ -53,8 +56,7 @@ def data_quality_report(
 ) -> DataFrame:
     """Report per patient file how many records came in and went out, and what was fixed."""
     zone = Lake.of(spark, lake).refined
-    cleaned = master.clean_deliveries(*Sources.of(spark, source).tables(*_DELIVERIES))
-    master.save_quality_report(master.quality_counts(cleaned), zone)
+    master.save_quality_report(master.quality_counts(_cleaned(Sources.of(spark, source))), zone)
     return master.read_quality_report(zone)
 
 
@@ -77,7 +79,7 @@ def site_files_to_summary(
 ) -> DataFrame:
     """Go from the raw site deliveries through the cleaned master to the demographic summary."""
     lake = Lake.of(spark, lake)
-    write_master(Sources.of(spark, source), lake)
+    write_master(_cleaned(Sources.of(spark, source)), lake)
     return write_master_summary(lake, as_of)
 
 
@@ -132,9 +134,11 @@ def site_stays_and_readmissions(spark: SparkSession, source: SourceSpec) -> Data
     return stays.site_outcomes(stays.closed_stays(Sources.of(spark, source)["patients"]))
 
 
-def site_daily_census(spark: SparkSession, source: SourceSpec) -> DataFrame:
+def site_daily_census(
+    spark: SparkSession, source: SourceSpec, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """Follow each site's admissions, discharges and occupied beds from day to day."""
-    return stays.midnight_census(stays.closed_stays(Sources.of(spark, source)["patients"]))
+    return stays.midnight_census(stays.all_stays(Sources.of(spark, source)["patients"]), as_of)
 
 
 def encounter_labs(spark: SparkSession, source: SourceSpec) -> DataFrame:

@@ -9,7 +9,7 @@ from cohortlake.functions.columns import column, distinct_names
 from cohortlake.functions.dates import audit_stamp
 from cohortlake.functions.text import dataset_name
 from cohortlake.operators.cleaning import collapse_repeats, tokens_to_nulls
-from cohortlake.patients.deliveries import json_as_csv_records
+from cohortlake.patients.deliveries import as_csv_records, flatten_json_patients
 from cohortlake.sources import Zone
 from cohortlake.sources.csv_files import csv_records, is_utf8, named_cell
 from cohortlake.sources.discovery import discover_columns
@@ -42,20 +42,24 @@ def clean_deliveries(csv_files: DataFrame, json_files: DataFrame) -> DataFrame:
     Each record keeps its ``copies`` and ``null_cells``, and a file without records leaves a row
     with a null ``record_no``, so the master and the quality report come from this one pass.
     """
+    return clean_records(csv_files, flatten_json_patients(json_files))
 
-    def described(files: DataFrame, source: str) -> DataFrame:
-        fixed = ~is_utf8("content") if source == "csv" else F.lit(False)
-        return files.select(
+
+def clean_records(csv_files: DataFrame, flat_json: DataFrame) -> DataFrame:
+    """Like :func:`clean_deliveries`, for JSON deliveries that are flattened already."""
+
+    def described(rows: DataFrame, source: str, fixed: Column, *payload: str) -> DataFrame:
+        return rows.select(
             F.lit(source).alias("source"),
             "file_no",
             dataset_name("path").alias("dataset"),
             fixed.cast("bigint").alias("encoding_fixed"),
-            "content",
+            *payload,
         )
 
-    records = csv_records(described(csv_files, "csv"), keep_empty=True).unionByName(
-        json_as_csv_records(described(json_files, "json"), keep_empty=True)
-    )
+    from_csv = described(csv_files, "csv", ~is_utf8("content"), "content")
+    from_json = described(flat_json, "json", F.lit(False), "record_no", *PATIENT_COLUMNS)
+    records = csv_records(from_csv, keep_empty=True).unionByName(as_csv_records(from_json))
     null_cells = F.size(F.filter("cells", lambda cell: cell.isNull()))
     return fill_cells(collapse_repeats(records, "record_no").withColumn("null_cells", null_cells))
 
@@ -67,11 +71,11 @@ def clean_table(table: DataFrame, order: str | None = None) -> DataFrame:
 
 
 def store_cleaned(cleaned: DataFrame, zone: Zone) -> DataFrame:
-    """Store cleaned records sorted by dataset, so one dataset can be read without the others.
+    """Store cleaned records with each part sorted by dataset, so a reader can skip the others.
 
     A folder per dataset would do the same, but leave a tiny file for every delivery.
     """
-    return zone.write(_CLEANED_TABLE, cleaned.orderBy("dataset", *MASTER_ORDER))
+    return zone.write(_CLEANED_TABLE, cleaned.sortWithinPartitions("dataset", *MASTER_ORDER))
 
 
 def read_cleaned_dataset(zone: Zone, dataset: str) -> DataFrame:

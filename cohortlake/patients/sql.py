@@ -164,12 +164,22 @@ FROM outcomes GROUP BY site
 """
 
 SITE_DAILY_CENSUS = f"""
-WITH stays AS {_STAYS}
-SELECT site, day, count(*) FILTER (admitted = day) AS admissions,
+WITH closed AS {_STAYS},
+unfinished AS (
+    SELECT patient_id, {sql.month_first("admission_dt")}::DATE AS admitted,
+           NULL::DATE AS discharged, arg_min(coalesce(site, 'Unknown'), row_seq) AS site
+    FROM patients WHERE patient_id IS NOT NULL AND {sql.month_first("discharge_dt")} IS NULL
+    GROUP BY ALL),
+stays AS (FROM closed UNION ALL FROM unfinished ANTI JOIN closed USING (patient_id, admitted)),
+days AS (
+    SELECT site, opened + unnest(range(DATE '2026-04-28' - opened + 1))::INT AS day
+    FROM (SELECT site, min(admitted) AS opened FROM stays GROUP BY site))
+SELECT d.site, day, count(*) FILTER (admitted = day) AS admissions,
        count(*) FILTER (discharged = day) AS discharges,
-       count(*) FILTER (discharged > day) AS occupied_beds
-FROM (SELECT DISTINCT site, unnest([admitted, discharged]) AS day FROM stays)
-JOIN stays USING (site) WHERE day BETWEEN admitted AND discharged GROUP BY ALL
+       count(admitted) FILTER (discharged IS DISTINCT FROM day) AS occupied_beds
+FROM days d
+LEFT JOIN stays s ON s.site = d.site AND day BETWEEN admitted AND coalesce(discharged, 'infinity')
+GROUP BY ALL
 """
 
 ENCOUNTER_LABS = f"""

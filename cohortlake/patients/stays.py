@@ -1,30 +1,46 @@
 """Hospital stays: their length, readmissions, and the lab results taken during them."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlake.functions.columns import as_rows
 from cohortlake.functions.dates import parse_date
 from cohortlake.functions.text import or_unknown
 from cohortlake.labs.results import is_critical, with_limits
+from cohortlake.operators.joins import fan_out_join
 from cohortlake.operators.ordered import asof_join
-from cohortlake.operators.periods import open_periods, period_join
+from cohortlake.operators.periods import open_periods
 from cohortlake.operators.quantiles import MEDIAN, describe
 from cohortlake.scratch import materialize
 
 STAY = ("patient_id", "admitted", "discharged")
 
 
-def closed_stays(patients: DataFrame) -> DataFrame:
-    """The distinct stays with two readable dates in order, each at the site of its first row."""
+def _recorded_stays(patients: DataFrame) -> DataFrame:
     dates = {"admitted": parse_date("admission_dt"), "discharged": parse_date("discharge_dt")}
+    is_in_order = F.col("admitted") <= F.coalesce("discharged", "admitted")
     return (
         patients.withColumns(dates)
-        .where(F.col("patient_id").isNotNull() & (F.col("admitted") <= F.col("discharged")))
+        .where(F.col("patient_id").isNotNull() & is_in_order)
         .groupBy(*STAY)
         .agg(or_unknown(F.min_by("site", "row_seq")).alias("site"))
     )
 
 
+def closed_stays(patients: DataFrame) -> DataFrame:
+    """The distinct stays with two readable dates in order, each at the site of its first row."""
+    return _recorded_stays(patients).dropna(subset="discharged")
+
+
+def all_stays(patients: DataFrame) -> DataFrame:
+    """The closed stays, and the admissions for which no row gives a readable discharge."""
+    ended = F.max("discharged").over(Window.partitionBy("patient_id", "admitted"))
+    stays = _recorded_stays(patients).withColumn("ended", ended)
+    return stays.where("discharged IS NOT NULL OR ended IS NULL").drop("ended")
+
+
 def site_outcomes(stays: DataFrame, within_days: int = 30) -> DataFrame:
     """Per site: length of stay, and how often a discharge is followed by an admission anywhere."""
     stays = materialize(stays)
@@ -45,34 +61,67 @@ def site_outcomes(stays: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
-def midnight_census(stays: DataFrame) -> DataFrame:
-    """Per site and day with a change: admissions, discharges and the stays open at its end."""
-    census = open_periods(stays, ["site"], F.col("admitted"), F.col("discharged"))
-    return census.toDF("site", "day", "admissions", "discharges", "occupied_beds")
+def midnight_census(stays: DataFrame, as_of: date) -> DataFrame:
+    """Per site and day, from its first admission to ``as_of``: arrivals, departures and beds.
+
+    A bed counts if it is occupied at the end of the day. A stay without a discharge stays open.
+    """
+    last_day = F.lit(as_of.isoformat()).cast("date")
+    end = F.coalesce("discharged", last_day + 1)
+    changes = open_periods(stays, ["site"], F.col("admitted"), end)
+    unchanged_until = F.lead("day").over(Window.partitionBy("site").orderBy("day")) - 1
+
+    def on_first_day(name: str) -> Column:
+        return F.when(F.col("pos") == 0, F.col(name)).otherwise(0)
+
+    return (
+        changes.where(F.col("day") <= last_day)
+        .withColumn("until", F.coalesce(unchanged_until, last_day))
+        .select("*", F.posexplode(F.array_repeat(F.lit(0), F.datediff("until", "day") + 1)))
+        .select(
+            "site",
+            F.date_add("day", F.col("pos")).alias("day"),
+            on_first_day("opened").alias("admissions"),
+            on_first_day("closed").alias("discharges"),
+            F.col("open").alias("occupied_beds"),
+        )
+    )
 
 
 def labs_per_stay(stays: DataFrame, labs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Count the results, distinct tests and critical results collected during each stay.
 
-    Results are counted per patient, day and test before they meet the stays, so the size of the
-    join depends on the calendar and not on how many results a patient has.
+    Each patient's results are totalled from day to day per test, and a stay reads those totals at
+    its two ends. Its cost thus depends on neither its length nor the number of its results.
     """
-    daily = (
+    series = ["patient_id", "test"]
+    # The prefix leaves the empty text to stand for results without a test name.
+    test = F.coalesce(F.concat(F.lit("="), "test_name"), F.lit(""))
+    so_far = Window.partitionBy(*series).orderBy(F.asc_nulls_last("day"))
+    totals = materialize(
         with_limits(labs, ranges, "left")
-        .groupBy(
-            F.col("patient_ref").alias("patient_id"),
-            parse_date("collection_date").alias("day"),
-            "test_name",
-        )
-        .agg(F.count("*").alias("results"), F.count_if(is_critical()).alias("critical"))
-    )
+        .groupBy("patient_ref", test, parse_date("collection_date"))
+        .agg(F.count("*"), F.count_if(is_critical()))
+        .toDF(*series, "day", "results", "critical")
+        .withColumns({name: F.sum(name).over(so_far) for name in ("results", "critical")})
+    ).dropna()
+
     periods = materialize(stays.select(*STAY))
+    spans = totals.groupBy(*series).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    ends = [{"at": F.col("admitted") - 1, "sign": -1}, {"at": F.col("discharged"), "sign": 1}]
+    probes = materialize(
+        fan_out_join([periods, spans], ["patient_id"], "inner")
+        .where("first <= discharged AND admitted <= last")
+        .select(*STAY, "test", as_rows(ends))
+    )
     counts = (
-        period_join(periods, daily, ["patient_id"], "admitted", "discharged", "day")
+        asof_join(probes, totals, series, "at", "day")
+        .groupBy(*STAY, "test")
+        .agg(*[F.expr(f"sum(sign * match.{name}) AS {name}") for name in ("results", "critical")])
         .groupBy(*STAY)
         .agg(
             F.sum("results").alias("lab_count"),
-            F.count_distinct("test_name").alias("test_count"),
+            F.count_if((F.col("results") > 0) & (F.col("test") != "")).alias("test_count"),
             F.sum("critical").alias("critical_count"),
         )
     )

@@ -13,20 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.charts import tables as charts
-from cohortlake.cohorts.jobs import UNIFIED_TABLE, high_risk_patients, write_unified
-from cohortlake.cohorts.unified import PatientTables
+from cohortlake.cohorts.jobs import (
+    ROW_COUNTS_TABLE,
+    UNIFIED_TABLE,
+    high_risk_patients,
+    write_unified,
+)
 from cohortlake.diagnoses.jobs import diagnosis_frequency
 from cohortlake.genomics.filtering import VariantFilter
 from cohortlake.genomics.genes import hotspots
 from cohortlake.genomics.jobs import FILTERED_TABLE
-from cohortlake.ingestion.jobs import parquet_csv_export, patient_json_to_csv
+from cohortlake.ingestion.archive import archive_files, delivered_files
+from cohortlake.ingestion.jobs import export_json_patients, parquet_csv_export
 from cohortlake.labs.jobs import lab_report
 from cohortlake.medications.log import export_log
 from cohortlake.operators.relational import stack
+from cohortlake.patients.deliveries import flatten_json_patients
 from cohortlake.patients.demographics import REPORTING_DATE
 from cohortlake.patients.jobs import write_master, write_master_summary
-from cohortlake.patients.master import read_quality_report
+from cohortlake.patients.master import clean_records, read_quality_report
+from cohortlake.plans.reconciliation import FUNNEL_REPORT, reconcile
 from cohortlake.quality.lineage import append_manifests
+from cohortlake.scratch import materialize, releasing
 from cohortlake.session import run_together
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
 from cohortlake.sources.free_form import FreeFormRecords
@@ -53,7 +61,7 @@ def _row_counts(lake: Lake, zone: str, names: Sequence[str]) -> DataFrame:
 
 
 def lake_preprocessing(spark: SparkSession, source: SourceSpec, lake: LakeSpec = None) -> DataFrame:
-    """Stage 1: write the CSV exports, the refined tables, the quality report and the manifests."""
+    """Stage 1: archive the deliveries and write the exports, refined tables and their reports."""
     sources, lake = Sources.of(spark, source), Lake.of(spark, lake)
     sources.require(*DELIVERY_SOURCES, *TABULAR_SOURCES)
 
@@ -63,15 +71,31 @@ def lake_preprocessing(spark: SparkSession, source: SourceSpec, lake: LakeSpec =
             spark, lambda: write_unified(sources, log, lake), lambda: export_log(log, lake)
         )
 
-    run_together(
-        spark,
-        from_medication_log,
-        lambda: write_master(sources, lake),
-        lambda: lake.refined.write(FILTERED_TABLE, VariantFilter().apply(sources["variants"])),
-        lambda: patient_json_to_csv(spark, sources, lake),
-        lambda: parquet_csv_export(spark, sources, lake),
-    )
-    append_manifests(lake.refined, "patients", FILTERED_TABLE)
+    def from_patient_deliveries() -> None:
+        flat = materialize(flatten_json_patients(sources["patient_json_files"]))
+        cleaned = clean_records(sources["patient_csv_files"], flat)
+        run_together(
+            spark, lambda: write_master(cleaned, lake), lambda: export_json_patients(flat, lake)
+        )
+
+    def described_tables() -> None:
+        variants, confident = sources["variants"], VariantFilter()
+        run_together(
+            spark,
+            from_patient_deliveries,
+            lambda: lake.refined.write(FILTERED_TABLE, confident.apply(variants)),
+            lambda: lake.refined.write_report(FUNNEL_REPORT, confident.funnel(variants)),
+        )
+        append_manifests(lake.refined, "patients", FILTERED_TABLE)
+
+    with releasing(spark, shuffles=False):
+        run_together(
+            spark,
+            from_medication_log,
+            described_tables,
+            lambda: archive_files(delivered_files(sources, *DELIVERY_SOURCES), lake.raw),
+            lambda: parquet_csv_export(spark, sources, lake),
+        )
     return _row_counts(lake, "refined", REFINED_TABLES)
 
 
@@ -103,7 +127,8 @@ def lake_charts(spark: SparkSession, source: SourceSpec, lake: LakeSpec) -> Data
         "lab_series": lambda: charts.lab_series(report("lab_flagged_data")),
         "variant_points": lambda: charts.variant_points(lake.refined.read(FILTERED_TABLE)),
         "high_risk_summary": lambda: charts.high_risk_panels(
-            report("high_risk_patients"), PatientTables.read(sources)
+            sources["patients"],
+            report("high_risk_patients").join(lake.refined.read(ROW_COUNTS_TABLE), "patient_id"),
         ),
         "data_quality": lambda: charts.quality_bars(read_quality_report(lake.refined)),
     }
@@ -125,3 +150,12 @@ def lake_build(
     consumption = lake_analytics(spark, sources, lake, as_of)
     lake_charts(spark, sources, lake)
     return refined.unionByName(consumption)
+
+
+def lake_reconciliation(
+    spark: SparkSession, source: SourceSpec, lake: LakeSpec = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Build the lake and account for every source record: kept, repeated, filtered or orphaned."""
+    lake = Lake.of(spark, lake)
+    lake_build(spark, source, lake, as_of)
+    return lake.refined.write_report("reconciliation", reconcile(lake))

@@ -56,7 +56,7 @@ def describe_dataset(spark: SparkSession, path: str, run_time: datetime | None =
 
 def read_manifests(zone: Zone) -> DataFrame:
     """The zone's manifest history; ``entry_no`` gives the order of appending."""
-    return zone.read_report(_HISTORY, _HISTORY_SCHEMA)
+    return zone.read_history(_HISTORY, _HISTORY_SCHEMA)
 
 
 def append_manifests(zone: Zone, *tables: str) -> None:

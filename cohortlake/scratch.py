@@ -46,16 +46,19 @@ def _store(df: DataFrame, folders: list[str] | None) -> DataFrame:
 
 
 @contextmanager
-def releasing(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def releasing(
+    spark: SparkSession, shuffles: bool = True
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A block that gives back its disk space.
 
-    Shuffle files go as each action ends, and the tables materialized in the block go at its end.
-    The block is handed a function, ``keep``, that materializes a table which outlives it.
+    The tables materialized in the block are removed at its end. The block is handed a function,
+    ``keep``, that materializes a table which outlives it. With ``shuffles``, the session also drops
+    the shuffle files of each action as it ends.
     """
     outer, own = _folders_of_block.get(), []
     token = _folders_of_block.set(own)
     try:
-        with overridden(spark, _DROP_FINISHED_SHUFFLES):
+        with overridden(spark, _DROP_FINISHED_SHUFFLES if shuffles else {}):
             yield lambda df: _store(df, outer)
     finally:
         _folders_of_block.reset(token)

@@ -5,7 +5,7 @@ Deliveries differ from file to file in encoding and header, so they are split by
 expressions, and every record carries the header of its own file.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.columns import ColumnOrName, column, computed_once
 from cohortlake.functions.text import MISSING_TOKENS, null_if_missing
 from cohortlake.operators.cleaning import nans_to_nulls, tokens_to_nulls
-from cohortlake.session import overridden
+from cohortlake.sources.discovery import position_in_partition
 from cohortlake.sources.splitting import split_into_records
 
 _DIALECT = {
@@ -50,24 +50,43 @@ def read_csv(
     return text.withColumns({name: column(name).cast(kind) for name, kind in typed.items()})
 
 
-def write_csv(df: DataFrame, path: str, header: Sequence[str] | None = None) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with headed UTF-8 CSV that :func:`read_csv` reads back unchanged.
 
-    Null, NaN and empty text become empty fields, and nested values become JSON. ``header``
-    replaces the column names and may hold names that differ only in case.
+    Null, NaN and empty text become empty fields, and nested values become JSON.
     """
     nested = ("array", "map", "struct")
     cells = [
         F.to_json(column(name)) if kind.startswith(nested) else column(name).cast("string")
         for name, kind in df.dtypes
     ]
-    header = header or df.columns
-    clashing = len({name.lower() for name in header}) < len(header)
     # A lone empty field would be a blank line, which readers skip.
-    empty = '""' if len(header) == 1 else ""
-    with overridden(df.sparkSession, {"spark.sql.caseSensitive": "true"} if clashing else {}):
-        text = nans_to_nulls(df).select(*[F.coalesce(cell, F.lit("")) for cell in cells])
-        text.toDF(*header).write.options(**_DIALECT, emptyValue=empty).csv(path, mode="overwrite")
+    empty = '""' if len(cells) == 1 else ""
+    filled = [F.coalesce(cell, F.lit("")).alias(name) for name, cell in zip(df.columns, cells)]
+    text = nans_to_nulls(df).select(*filled)
+    text.write.options(**_DIALECT, emptyValue=empty).csv(path, mode="overwrite")
+
+
+def write_fields_as_csv(df: DataFrame, fields: str, header: Sequence[str], path: str) -> None:
+    """Like :func:`write_csv`, for rows that hold their cells in a map from header name to text.
+
+    The names never become Spark columns, so there may be any number of them, and they may differ
+    only in case.
+    """
+
+    def line(cell_of: Callable[[Column], Column]) -> Column:
+        cells = F.transform(names, lambda name: F.coalesce(cell_of(name), F.lit("")))
+        return F.array_join(F.transform(cells, quoted), ",")
+
+    def quoted(cell: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike('[",\r\n]') | F.lit(len(header) == 1), in_quotes).otherwise(cell)
+
+    names = F.lit(list(header))
+    heading = F.when(position_in_partition() == 0, line(lambda name: name))
+    lines = df.select(F.concat_ws("\n", heading, line(lambda name: column(fields)[name])))
+    # Each task starts with the header, so it must write a single file.
+    lines.write.option("maxRecordsPerFile", 0).mode("overwrite").text(path)
 
 
 def is_utf8(content: ColumnOrName) -> Column:

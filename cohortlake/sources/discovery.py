@@ -10,12 +10,15 @@ from cohortlake.operators.ordered import number_rows
 from cohortlake.operators.relational import stack_strict
 from cohortlake.scratch import settle
 
-MAX_COLUMNS = 10_000
-
 # monotonically_increasing_id() keeps a row's position in its partition in the low 33 bits.
 _POSITIONS_PER_SPLIT = 1 << 33
 
 
+def position_in_partition() -> Column:
+    """A row's position among the rows of its task, from 0."""
+    return F.monotonically_increasing_id() % _POSITIONS_PER_SPLIT
+
+
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The files under some paths as ``file_no`` (in path order), ``path`` and ``content``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
@@ -29,8 +32,7 @@ def in_file_order(scans: Sequence[DataFrame], name: str) -> DataFrame:
     Only the list of file splits is sorted; the rows stay where they were read.
     """
     split = ["_scan", "_file", "_offset"]
-    position = F.monotonically_increasing_id() % _POSITIONS_PER_SPLIT
-    origin = [F.input_file_name(), F.input_file_block_start(), position]
+    origin = [F.input_file_name(), F.input_file_block_start(), position_in_partition()]
     rows = stack_strict(
         [
             scan.withColumns(dict(zip([*split, name], [F.lit(number), *origin])))
@@ -44,7 +46,4 @@ def in_file_order(scans: Sequence[DataFrame], name: str) -> DataFrame:
 
 def discover_columns(df: DataFrame, names: Column) -> list[str]:
     """The sorted union of an array column of names, to be used as the columns of a table."""
-    found = df.select(F.explode(names)).distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The records have over {MAX_COLUMNS} different field names")
-    return sorted(row[0] for row in found)
+    return sorted(row[0] for row in df.select(F.explode(names)).distinct().collect())

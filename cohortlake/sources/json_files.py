@@ -13,11 +13,27 @@ from cohortlake.sources.splitting import split_into_records
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The parser passes every number but a plain integer through a double, which loses digits. Such
+# numbers are disguised as strings with this mark beforehand, and get their own text back after it.
+NUMBER_MARK = "number-7c1e5a90d34b:"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+
+
+def as_written(text: ColumnOrName) -> Column:
+    """A record or one of its values with every marked number restored to its own text."""
+    text = column(text)
+    restored = F.regexp_replace(text, rf'"{NUMBER_MARK}([^"]*)"|\A{NUMBER_MARK}', "$1")
+    return F.when(text.contains(NUMBER_MARK), restored).otherwise(text)
+
 
 def record_texts(content: ColumnOrName) -> Column:
     """A file's records as an array of JSON texts; null if the file is not valid JSON.
 
-    Records are the objects of a top-level array, or a lone top-level object.
+    Records are the objects of a top-level array, or a lone top-level object. Their decimals are
+    marked; see :func:`as_written`.
     """
     content = column(content)
     is_array = content.rlike(r"\A[ \t\r\n]*\[")
@@ -26,7 +42,8 @@ def record_texts(content: ColumnOrName) -> Column:
     # The parser stops after one value. An empty array placed behind the content is only reached
     # if nothing else follows that value.
     framed = F.concat(F.lit("["), elements, F.lit(",[]]"))
-    parsed = F.from_json(framed, "array<array<string>>", _STRICT)
+    marked = F.regexp_replace(framed, _UP_TO_NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    parsed = F.from_json(marked, "array<array<string>>", _STRICT)
 
     # String elements come back unquoted. In the rare file with a string that starts with a brace,
     # a typed parse tells those from objects.
@@ -78,15 +95,13 @@ def extract_fields(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Add one text column per entry of ``paths``, from that dotted path of each ``record``.
 
     An absent key, JSON null, empty text or a parent that is no object gives null. Anything but a
-    string becomes compact JSON.
+    string becomes compact JSON, in which numbers are spelled as they were delivered.
     """
     parsed = F.from_json("record", _text_schema(path.split(".") for path in paths.values()))
+    fields = {name: null_if_empty(as_written(F.col(f"_parsed.{at}"))) for name, at in paths.items()}
     # Behind a generator, filters on the fields can't make the optimizer repeat the parse.
-    return (
-        records.withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumns({name: null_if_empty(F.col(f"_parsed.{at}")) for name, at in paths.items()})
-        .drop("_parsed")
-    )
+    once = records.withColumn("_parsed", F.explode(F.array(parsed)))
+    return once.withColumns(fields).drop("_parsed")
 
 
 def _text_schema(paths: Iterable[Sequence[str]]) -> StructType:
@@ -102,8 +117,9 @@ def _text_schema(paths: Iterable[Sequence[str]]) -> StructType:
 
 
 def all_fields(record: ColumnOrName) -> Column:
-    """Every top-level key of a record with its value as text."""
-    return F.from_json(column(record), "map<string,string>")
+    """Every top-level key of a record with its value as text; empty text is null."""
+    fields = F.from_json(column(record), "map<string,string>")
+    return F.transform_values(fields, lambda _, value: null_if_empty(as_written(value)))
 
 
 def read_keyed_json(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:

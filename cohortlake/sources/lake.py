@@ -10,17 +10,28 @@ from cohortlake.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-_TABLE_OPTIONS = {
-    # Keeps files small enough to be read whole for their checksums.
-    "maxRecordsPerFile": 5_000_000,
-    # Readers go by the marker of a finished write, so it is written whatever the cluster's default.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-}
+MAX_PART_BYTES = "spark.cohortlake.maxPartBytes"
+
+_MAX_PART_ROWS = 5_000_000
+# Readers go by the marker of a finished write, so it is written whatever the cluster's default.
+_MARK_WHEN_DONE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path``, and mark it complete once all of it is written."""
-    df.write.options(**_TABLE_OPTIONS).parquet(path, mode="overwrite")
+    """Replace the Parquet table at ``path``, and mark it complete once all of it is written.
+
+    A part must be small enough to be read whole for its checksum, but Spark limits only its rows.
+    If wide rows make a part too large, the table is written again with fewer rows per part.
+    """
+    spark, part_rows = df.sparkSession, _MAX_PART_ROWS
+    max_bytes = int(spark.conf.get(MAX_PART_BYTES, str(1 << 30)))
+    while True:
+        writer = df.write.options(**_MARK_WHEN_DONE, maxRecordsPerFile=part_rows)
+        writer.parquet(path, mode="overwrite")
+        size, part = filesystem.largest_file(spark, path)
+        if size <= max_bytes or part_rows == 1:
+            break
+        part_rows = max(spark.read.parquet(part).count() * max_bytes // (2 * size), 1)
     log.info("Wrote %s", path)
 
 
@@ -47,20 +58,28 @@ class Zone:
 
     def read(self, name: str) -> DataFrame:
         """Read a Parquet table, refusing one whose write never finished."""
-        path = self.table_path(name)
+        return self.spark.read.parquet(self._finished(self.table_path(name)))
+
+    def _finished(self, path: str) -> str:
         if not filesystem.is_committed(self.spark, path):
             raise FileNotFoundError(f"{path} is absent or incomplete; run the job that writes it")
-        return self.spark.read.parquet(path)
+        return path
 
     def write_report(self, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Write a report as JSON Lines and return it as stored."""
         path = self.path(f"{name}.json")
-        df.write.json(path, mode=mode)
+        df.write.options(**_MARK_WHEN_DONE).json(path, mode=mode)
         log.info("Wrote %s", path)
         return self.spark.read.schema(df.schema).json(path)
 
     def read_report(self, name: str, schema: str) -> DataFrame:
-        """Read a JSON report; one that was never written has no rows."""
+        """Read a JSON report. One never written has no rows; an unfinished one is refused."""
+        path = self.path(f"{name}.json")
+        paths = [self._finished(path)] if filesystem.exists(self.spark, path) else []
+        return self.spark.read.schema(schema).json(paths)
+
+    def read_history(self, name: str, schema: str) -> DataFrame:
+        """Read a report that is only ever appended to, and so stays whole if a write stops."""
         path = self.path(f"{name}.json")
         paths = [path] if filesystem.exists(self.spark, path) else []
         return self.spark.read.schema(schema).json(paths)

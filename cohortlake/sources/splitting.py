@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from cohortlake.operators.skew import use_all_cores
 from cohortlake.session import rows_per_task, shuffle_partitions
 
-_BYTES_PER_RECORD = 100
+# A scan with more tasks than this for each core has other work while a large file is parsed.
+_BUSY_TASKS_PER_CORE = 2
+_BLOCKS_PER_TASK = 100
 
 
 def split_into_records(files: DataFrame, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``split``, which cuts files into unparsed records numbered by ``record_no``.
 
-    A file is cut by one task. The records of an outsize file are then dealt out over all tasks,
-    so parsing them and everything after it is shared; those of other files stay where they are.
+    The files are read once, and each is cut by one task. In a short scan one outsize file would
+    leave the other cores idle, so there the records are dealt out in blocks before they are
+    parsed. A long scan saves that shuffle, and its next one spreads the records.
     """
     spark = files.sparkSession
-    is_outsize = F.octet_length("content") > rows_per_task(spark) * _BYTES_PER_RECORD
-    dealt = split(files.where(is_outsize)).repartition(shuffle_partitions(spark), "record_no")
-    return split(use_all_cores(files.where(~is_outsize))).unionByName(dealt)
+    busy = _BUSY_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    if not files.isStreaming and files.rdd.getNumPartitions() > busy:
+        return split(files)
+    block = F.floor(F.col("record_no") / max(rows_per_task(spark) // _BLOCKS_PER_TASK, 1))
+    file = [name for name in files.columns if name == "file_no"]
+    return split(use_all_cores(files)).repartition(shuffle_partitions(spark), *file, block)

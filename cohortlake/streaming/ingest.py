@@ -8,7 +8,7 @@ from cohortlake.patients.deliveries import with_patient_columns
 from cohortlake.patients.master import fill_cells
 from cohortlake.sources.csv_files import named_cell
 from cohortlake.sources.incremental import latest_wins
-from cohortlake.sources.json_files import extract_fields, json_records
+from cohortlake.sources.json_files import as_written, extract_fields, json_records
 from cohortlake.sources.schemas import PATIENT_COLUMNS
 
 _POSITION = ("file_no", "record_no")
@@ -76,7 +76,8 @@ def supplies_and_rejects(files: DataFrame) -> DataFrame:
         *[F.when(F.col(name).isNull(), f"no_{name}") for name in _SUPPLY_REQUIRED],
     )
     supply = F.struct(*_SUPPLY_REQUIRED, "end_date")
-    reject = F.struct("file_no", "path", "record_no", "record", reason.alias("reason"))
+    record = as_written("record").alias("record")
+    reject = F.struct("file_no", "path", "record_no", record, reason.alias("reason"))
     return records.where(F.col("record").isNotNull() | ~F.col("is_valid_json")).select(
         F.when(reason.isNull(), supply).alias("supply"),
         F.when(reason.isNotNull(), reject).alias("reject"),

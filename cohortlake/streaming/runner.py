@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.session import overridden
+from cohortlake.functions.columns import EXACT_JSON, column
+from cohortlake.operators.cleaning import columns_of_type
+from cohortlake.session import overridden, shuffle_partitions
 from cohortlake.sources import Sources
 from cohortlake.sources.incremental import AppendTable
 
@@ -76,10 +78,17 @@ def run_into(
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch in which it first arrives.
 
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a row that is
-    resent endlessly doesn't swamp one task. A row is new if only one batch has seen it.
+    The state holds only SHA-256 digests, however wide the rows are. Copies are dropped within
+    salted groups first, so a row that is resent endlessly doesn't swamp one task.
     """
-    # In a stream this is the batch's own timestamp, which a replay of the batch repeats.
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    return seen.where("_new").drop("_new")
+    # Adding zero makes -0.0 and 0.0 one value, as they are to a comparison.
+    measures = columns_of_type(stream, "double", "float")
+    values = [(column(c) + 0 if c in measures else column(c)).alias(c) for c in stream.columns]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values), EXACT_JSON), 256))
+    salt = F.spark_partition_id() % shuffle_partitions(stream.sparkSession)
+    return (
+        stream.withColumns({"_digest": digest, "_salt": salt})
+        .dropDuplicates(["_digest", "_salt"])
+        .dropDuplicates(["_digest"])
+        .drop("_digest", "_salt")
+    )

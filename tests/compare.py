@@ -75,7 +75,7 @@ def plan_of(df: DataFrame) -> str:
 def read_csv_parts(folder: Path | str) -> list[dict]:
     """The records of a CSV output as the standard library reads them."""
     records = []
-    for part in sorted(Path(folder).glob("*.csv")):
+    for part in sorted(Path(folder).glob("part-*")):
         with part.open(newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
     return records

@@ -128,6 +128,13 @@ def test_free_form_csv_has_every_key_in_code_point_order(spark, tmp_path):
     assert [list(row.values()) for row in written] == [["x", "", "1", ""], ["", "[1]", "", ""]]
 
 
+def test_free_form_csv_takes_any_number_of_keys(spark, tmp_path):
+    record = {f"key {n:05}": str(n) for n in range(10_001)}
+    files = table(spark, "file_no bigint, content string", [(1, json.dumps(record))])
+    FreeFormRecords(files).write_csv(str(tmp_path / "out"))
+    assert read_csv_parts(tmp_path / "out") == [record]
+
+
 def test_keyed_json_takes_any_key(spark, tmp_path):
     path = tmp_path / "lookup.json"
     path.write_text(json.dumps({'a."é"': {"n": 1, "tags": ["x"]}, "": {"n": 2.5}}, indent=2))

@@ -1,8 +1,14 @@
 """What the ingestion and upsert jobs store besides their results. All files are made up."""
 
+import json
+
 import pytest
 
+from cohortlake.cli import main
+from cohortlake.cohorts.jobs import unified_patient_records
+from cohortlake.cohorts.sql import UNIFIED_PATIENT_RECORDS
 from cohortlake.ingestion import jobs
+from cohortlake.ingestion.archive import read_archive
 from cohortlake.ingestion.sql import RAW_ZONE_ARCHIVE
 from cohortlake.labs.jobs import lab_corrections_upsert, lab_quarantine
 from cohortlake.labs.sql import LAB_CORRECTIONS_UPSERT
@@ -109,3 +115,49 @@ def test_delivered_records_without_an_id_are_quarantined(spark, tmp_path, lake):
     assert_rows(registry.select("patient_id", "change"), [("P1", "inserted")])
     set_aside = spark.read.parquet(lake.quarantine.path("patients_without_id"))
     assert_rows(set_aside.select("source", "sex"), [("csv", "F"), ("json", "m")])
+
+
+def test_numbers_keep_their_spelling(spark, tmp_path, lake):
+    numbers = ["0.0005", "0.12345678901234567890123", "1e400", "-0", "1.50", "1" * 40]
+    records = [f'{{"dose": {n}, "warnings": [{n}, {{"\\"1.5": "2.50"}}]}}' for n in numbers]
+    broken = ['{"dose": 01.5}', '{"dose": 1.}', "{1.5: 2}"]
+    folder = write_sources(tmp_path, medication_files=files(*records, *broken))
+    found = jobs.medications_json_to_csv(spark, folder, lake).select("dose", "warnings")
+    assert_rows(found, [(n, f'[{n},{{"\\"1.5":"2.50"}}]') for n in numbers])
+    kinds = jobs.json_key_inventory(spark, folder).select("key_name", "value_kinds")
+    assert_rows(kinds, [("dose", ["number"]), ("warnings", ["array"])])
+
+
+def test_unknown_keys_never_take_a_declared_name(spark, tmp_path, lake):
+    keys = ["gene", "received_at", "test_name", "notes_med", "GENE", "_cell"]
+    folder = write_sources(
+        tmp_path,
+        patients=[{"patient_id": "P"}],
+        variants=[{"patient_ref": "P", "gene": "G"}],
+        medication_files=files(json.dumps({"patient_id": "P"} | {key: key for key in keys})),
+    )
+    declared = unified_patient_records(spark, folder, lake)
+    assert_matches_sql(declared, folder, UNIFIED_PATIENT_RECORDS)
+    names = ["gene_2", "received_at_med", "test_name_med", "notes_med_med", "GENE_med", "_cell"]
+    assert_rows(lake.refined.read("final_unified_output").select(*names), [keys])
+
+
+def test_any_dataset_is_archived_refined_and_exported(spark, tmp_path, lake):
+    contents = {
+        "visits.csv": "Seen_Date,note,due\n03/04/2024,NULL,05/06/2024\n",
+        "calls.json": '[{"Seen_Date": "03-04-2024", "note": "NULL", "due": "05/06/2024"}]',
+    }
+    for name, text in contents.items():
+        (tmp_path / name).write_text(text)
+    tables = [f"--table={name.partition('.')[0]}={tmp_path / name}" for name in contents]
+    main(["onboard_datasets", *tables, f"--lake={lake.root}", f"--output={tmp_path / 'counts'}"])
+    refined = {"Seen_Date": "2024-04-03", "note": "NULL", "due": "05/06/2024"}
+    for name in ("visits", "calls"):
+        assert read_csv_parts(lake.exports.path(f"{name}.csv")) == [refined]
+
+    jobs.onboard_datasets(spark, {"visits": tmp_path / "visits.csv"}, lake, date_columns=["due"])
+    assert_rows(lake.refined.read("visits"), [("03/04/2024", "NULL", "2024-06-05")])
+    archived = read_archive(lake.raw).select("content")
+    assert_rows(archived, [(text.encode(),) for text in contents.values()])
+    with pytest.raises(FileNotFoundError, match="absent"):
+        jobs.onboard_datasets(spark, {"absent": tmp_path / "absent.csv"}, lake)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlake.operators.joins import fan_out_join, lookup_join, salted_join, suffix_shared_columns
-from cohortlake.operators.periods import period_join
+from cohortlake.patients.stays import labs_per_stay
 from tests.compare import assert_rows, plan_of
-from tests.tables import table
+from tests.tables import source_table, table
 
 KEYS = ["hot"] * 6 + [None, None, "a", "b", "c", "d"]
 
@@ -73,6 +73,15 @@ def test_fan_out_join_spreads_a_key_that_is_heavy_on_the_nullable_side(cramped):
     assert largest_partition_share(fan_out_join([one, many], ["key"])) < 0.5
 
 
+def test_fan_out_join_spreads_exact_copies(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    copies = session.range(0, 2000, numPartitions=1)
+    sides = [copies.selectExpr("string(id div 2000) key", f"1 {name}") for name in ("a", "_cell")]
+    joined = fan_out_join(sides, ["key"])
+    assert joined.count() == 4_000_000 and largest_partition_share(joined) <= 0.25
+
+
 def test_only_clashing_columns_get_a_suffix(spark):
     tables = [table(spark, f"key int, {name} int", []) for name in ("site", "Site", "site", "own")]
     renamed = suffix_shared_columns(tables, ["key"], [("_x", "_y"), ("", "_z"), ("", "_w")])
@@ -81,18 +90,16 @@ def test_only_clashing_columns_get_a_suffix(spark):
         suffix_shared_columns(tables[:2], ["key"], [("", "")])
 
 
-def test_period_join_finds_each_event_once_for_periods_of_any_length(spark):
-    chooser, origin = random.Random(0), date(1969, 12, 1)
-    starts = [origin + timedelta(chooser.randrange(90)) for _ in range(30)]
-    lengths = [0, 1, 15, 16, 40, 2000, 70_000, 2_900_000]
-    periods = [(n % 3, at, at + timedelta(chooser.choice(lengths))) for n, at in enumerate(starts)]
-    events = [(n % 2, origin + timedelta(n * n // 20)) for n in range(250)]
-    expected = [
-        (key, first, last, day)
-        for key, first, last in periods
-        for event_key, day in events
-        if event_key == key and first <= day <= last
-    ]
-    periods = table(spark, "key int, first date, last date", periods)
-    events = table(spark, "key int, day date", events)
-    assert_rows(period_join(periods, events, ["key"], "first", "last", "day"), expected)
+def test_one_patients_many_long_stays_equal_a_plain_loop(cramped):
+    chooser, origin = random.Random(0), date(2020, 1, 1)
+    days = [origin + timedelta(n) for n in range(1000)]
+    stays = [("P", first, last) for first, last in product(days[:500:10], days[500::10])]
+    labs = [(chooser.choice(days), f"test {int(chooser.paretovariate(1))}") for _ in range(300)]
+    expected = []
+    for stay in stays:
+        tests = [test for day, test in labs if stay[1] <= day <= stay[2]]
+        expected.append((*stay, len(tests), len(set(tests)), 0))
+    rows = [{"patient_ref": "P", "collection_date": str(d), "test_name": t} for d, t in labs]
+    sources = [source_table("lab_results", rows), source_table("lab_ranges", [])]
+    stays = table(cramped, "patient_id string, admitted date, discharged date", stays)
+    assert_rows(labs_per_stay(stays, *map(cramped.createDataFrame, sources)), expected)

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortlake.cli import main
+from cohortlake.ingestion.archive import read_archive
 from cohortlake.patients.master import read_cleaned_dataset
 from cohortlake.plans.build import lake_build, lake_charts
+from cohortlake.plans.reconciliation import ReconciliationError, reconcile
 from cohortlake.quality.lineage import read_manifests
 from cohortlake.sources import Lake
 from cohortlake.sources.catalog import MissingColumnsError
@@ -122,6 +125,33 @@ def test_unknown_columns_pass_through_to_the_unified_table(lake):
     assert_rows(unified.groupBy("lot").count(), [("1", 2), (None, 3)])
 
 
+def test_deliveries_are_archived_once_and_the_funnel_is_saved(lake):
+    archived = read_archive(lake.raw).select("source", "content")
+    delivered = [(name, text.encode("latin-1")) for name, (_, text) in FILES.items()]
+    assert_rows(archived, delivered[:3])
+    [funnel] = read_json_parts(lake.refined.path("variant_filter_funnel.json"))
+    assert (funnel["rows_in"], funnel["low_confidence_removed"], funnel["rows_out"]) == (2, 1, 1)
+
+
+def test_every_record_is_accounted_for_and_a_lost_one_is_noticed(spark, lake, tmp_path):
+    unified = "final_unified_output"
+    expected = [
+        ("patient_csv_files", "patients", 1, 3, 1, 0, 0, 2),
+        ("patient_json_files", "patients", 1, 1, 0, 0, 0, 1),
+        ("variants", "genomics_filtered", None, 2, 0, 1, 0, 1),
+        ("patients", unified, None, 2, 0, 0, 0, 2),
+        ("diagnoses", unified, None, 2, 0, 0, 1, 1),
+        ("medication_files", unified, 1, 2, 0, 0, 0, 2),
+        ("variants", unified, None, 2, 0, 0, 0, 2),
+        ("lab_results", unified, None, 3, 0, 0, 0, 3),
+    ]
+    assert_rows(reconcile(lake), expected)
+    damaged = Lake(spark, shutil.copytree(lake.root, tmp_path / "lake"))
+    damaged.refined.write("patients", lake.refined.read("patients").limit(2))
+    with pytest.raises(ReconciliationError, match="patients has 2 rows, but 3"):
+        reconcile(damaged)
+
+
 def test_chart_tables(lake):
     def chart(name):
         return rows_of(lake.charts.read(name))

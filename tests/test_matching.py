@@ -28,7 +28,7 @@ def misspell(text, chooser):
 @pytest.mark.parametrize("crowd", [1, 1000])
 def test_similar_texts_equal_all_pairs(spark, crowd):
     chooser = random.Random(crowd)
-    stems = ["", "ab", "aaaaaa", "ana bell", "abababababab", "the same long start 1"]
+    stems = ["", "ab", "aaaaaa", "ana bell", "abababababab", "the same long start 1", "ab" * 35]
     texts = sorted({(n % 2, misspell(stem, chooser)) for stem in stems for n in range(60)})
     expected = [
         (key, one, other, distance)
@@ -39,6 +39,13 @@ def test_similar_texts_equal_all_pairs(spark, crowd):
     assert_rows(similar_texts(df, ["key"], "text", crowd), expected)
 
 
+@pytest.mark.parametrize("shape", ["{stem}{letter}", "{letter}{stem}{letter}"])
+def test_a_crowd_of_long_matching_names_gives_every_pair(spark, shape):
+    names = [shape.format(stem="ab" * 1500, letter=chr(0x100 + n)) for n in range(40)]
+    found = similar_texts(table(spark, "text string", names), [], "text")
+    assert_rows(found, [(*pair, shape.count("letter")) for pair in combinations(names, 2)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(any_session):
     chain = random.Random(0).sample(range(100), 100)
     edges = list(zip(chain, chain[1:]))

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
@@ -95,6 +96,17 @@ def test_forecast_is_accurate_and_blind_to_the_future(spark, medium_dir, lake):
     assert_rows(forecast_next(past, lake.models).drop("actual"), forecasts.drop("actual"))
 
 
+def test_a_fallback_replaces_the_saved_models(spark, medium_dir, empty_dir, lake):
+    names = ("next_hba1c", "lab_clusters", "variant_significance")
+    trained = (jobs.next_hba1c_forecast, jobs.patient_lab_clusters, jobs.variant_significance_model)
+    for folder, fallback in ((medium_dir, False), (empty_dir, True)):
+        run_together(spark, *[partial(job, spark, folder, lake) for job in trained])
+        reports = [read_json_parts(lake.models.path(f"{name}_quality.json")) for name in names]
+        assert [report["fallback"] for [report] in reports] == [fallback] * 3
+    assert [len(PipelineModel.load(lake.models.path(name)).stages) for name in names[:2]] == [1, 1]
+    assert not LogisticRegressionModel.load(lake.models.path(names[2])).coefficients.numNonzeros()
+
+
 def test_clusters_are_tight(spark, medium_dir, lake):
     rows = rows_of(jobs.patient_lab_clusters(spark, medium_dir, lake))
     logs, clusters = np.log([row[1:5] for row in rows]), np.array([row[5] for row in rows])

@@ -12,6 +12,7 @@ from cohortlake.labs.jobs import abnormal_lab_episodes, lab_flagged_data, lab_tr
 from cohortlake.medications.log import supplies
 from cohortlake.operators.joins import fan_out_join
 from cohortlake.operators.sampling import sample_per_group
+from cohortlake.patients.master import clean_deliveries
 from cohortlake.sources import Sources
 from tests.compare import plan_of
 
@@ -70,3 +71,14 @@ def test_filters_do_not_repeat_the_parse_of_a_record(sources):
 def test_each_task_trims_its_share_of_a_sample(sources):
     sample = sample_per_group(sources["variants"].select("variant_id", "gene"), "gene", 10)
     assert steps_feeding_shuffles(sample, "gene") == ["WindowGroupLimit", "HashAggregate"]
+
+
+def test_each_delivery_table_is_scanned_once(sources):
+    cleaned = clean_deliveries(*sources.tables("patient_csv_files", "patient_json_files"))
+    assert plan_of(cleaned).count("FileScan") == 2
+
+
+def test_a_large_sample_is_trimmed_in_salted_parts(sources):
+    rows = sources.spark.range(5000).selectExpr("id", "'a' AS gene")
+    small, large = (set(sample_per_group(rows, "gene", n).collect()) for n in (1000, 1001))
+    assert small < large and len(large) == 1001
