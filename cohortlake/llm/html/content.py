@@ -23,6 +23,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply responses".split())
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
+_FRAME_WORDS = frozenset("container layout page wrap wrapper".split())
 _STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
@@ -52,20 +53,23 @@ class ArticleLocator:
         self._term_of = {element: term for term in wrapper.walk() for _, element in term.matches}
         self._evidence: dict[Term, _Evidence] = {}
         self._furniture: set[Term] = set()
+        self._mastheads: set[Term] = set()
         self._scores: dict[Term, float] = {}
-        self._weigh(wrapper, in_article=False, is_declared=False)
+        self._weigh(wrapper, is_declared=False)
 
-    def _weigh(self, term: Term, in_article: bool, is_declared: bool) -> _Evidence:
+    def _weigh(self, term: Term, is_declared: bool) -> _Evidence:
         if term.tag == TEXT:
             return self._evidence.setdefault(term, _slot_evidence(term))
         total = self._evidence[term] = _Evidence()
-        if _is_declared_furniture(term, in_article):
-            self._furniture.add(term)
-            return total
-        in_article |= term.tag in ("article", "main")
-        is_declared |= in_article or bool(_words(term) & _ARTICLE_WORDS)
+        if _is_declared_furniture(term):
+            # Of an article's own header, the headings belong to the text.
+            if not (is_declared and any(inner.tag == "h1" for inner in term.walk())):
+                self._furniture.add(term)
+                return total
+            self._mastheads.add(term)
+        is_declared |= term.tag in ("article", "main") or bool(_words(term) & _ARTICLE_WORDS)
         for child in term.children:
-            found = self._weigh(child, in_article, is_declared)
+            found = self._weigh(child, is_declared)
             total.chars += found.chars
             total.linked += found.linked
             total.recurring += found.recurring
@@ -81,7 +85,9 @@ class ArticleLocator:
         paths = self._container_paths([page])
         if not paths:
             return []
-        path = max(paths, key=lambda found: self._scores[self._term_of[found[-1]]])
+        best = max(self._scores[self._term_of[found[-1]]] for found in paths)
+        paths = [found for found in paths if self._scores[self._term_of[found[-1]]] == best]
+        path = max(paths, key=lambda found: sum(len(block.text) for block in found[-1].texts()))
         spine = {self._term_of[element] for element in path}
         body = self._widen(path)
         blocks = self._blocks(path[body], spine)
@@ -91,7 +97,7 @@ class ArticleLocator:
 
     def _container_paths(self, path: list[Element]) -> list[list[Element]]:
         term = self._term_of[path[-1]]
-        if term.tag == TEXT or term in self._furniture:
+        if term.tag == TEXT or term in self._furniture or term in self._mastheads:
             return []
         inner = [found for c in path[-1].children for found in self._container_paths([*path, c])]
         return [path, *inner] if term in self._scores else inner
@@ -132,6 +138,8 @@ class ArticleLocator:
             return [element]
         if term not in spine and (term in self._furniture or self._is_template(term)):
             return []
+        if term in self._mastheads:
+            return [block for title in _titles(element) for block in title.texts()]
         return [block for child in element.children for block in self._blocks(child, spine)]
 
     def _recurs(self, term: Term) -> bool:
@@ -179,13 +187,14 @@ def _words(term: Term) -> set[str]:
     return set(re.findall("[a-z]+", " ".join(names)))
 
 
-def _is_declared_furniture(term: Term, in_article: bool) -> bool:
+def _is_declared_furniture(term: Term) -> bool:
     """Whether the markup says so. A frame around the article only mentions its furniture."""
     words = _words(term)
     if term.tag not in _FURNITURE_TAGS and not words & (_FURNITURE_WORDS | _COMMENT_WORDS):
         return False
     inside = {inner.tag for inner in term.walk()}
-    if "main" in inside or (in_article and "h1" in inside):
+    is_frame = term.tag == "form" or (words & _FRAME_WORDS and words & {"nav", "side", "sidebar"})
+    if "main" in inside or (is_frame and "article" in inside):
         return False
     has_body = any(inner.tag == "p" and inner.repeated for inner in term.walk())
     return term.tag == "header" or "h1" not in inside or not (has_body or "article" in inside)

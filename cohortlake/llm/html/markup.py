@@ -131,7 +131,8 @@ class _TreeBuilder:
             if is_node := len(self.blocks) < _MAX_DEPTH:
                 self.blocks.append(Element(tag, names, self._texts))
                 self.blocks[-2].children.append(self.blocks[-1])
-        elif attributes.endswith("/") and tag != "a":
+        elif "href" not in attributes.lower() if tag == "a" else attributes.endswith("/"):
+            # A bare anchor is no link, and a self-closed element holds nothing.
             return
         else:
             is_muted |= tag in _UNSEEN or any(map(_INLINE_ADVERT.search, names))

@@ -16,7 +16,7 @@ from tests.llm.corpora import prose
 # Made-up sites. The later ones give no hint in their tags or class names.
 TEMPLATES = {
     "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header>
-        <h1>{title}</h1></header>{first}<aside>{blurb}</aside>{second}<form><label>Mail</label>
+        <h1>{title}</h1><p>By {number}</header>{first}<aside>{blurb}</aside>{second}<form>Mail
         </form></article><section id=comments>{comments}</section></main><footer>{ad}</footer>""",
     "classes": """<div class="page has-sidebar"><div id=menu>{menu}</div>{notice}<div class=post>
         <h1>{title}</h1><div class="post-body post-{number}">{first}<div class=ad-box>{blurb}</div>
@@ -86,6 +86,7 @@ def test_the_wrapper_matches_its_pages_and_finds_their_articles(names):
         ("<script>var t='</p><p>';</script><p title='a > b'>x<!-- <p>y --> < z", "x < z"),
         ("<article><p>a<p hidden>b<p>c<button>d</button></article></div><p", "a c"),
         ("<nav><p>menu</p></nav><footer>end</footer>", ""),
+        ("<a name=top><form><article><p>framed</p></article></form>", "framed"),
         ("no markup at all", "no markup at all"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>x" * 20_000, " ".join("x" * 20_000)),
@@ -93,7 +94,7 @@ def test_the_wrapper_matches_its_pages_and_finds_their_articles(names):
         page(TEMPLATES["semantic"], 1),
         page(TEMPLATES["classes"], 2),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_a_lone_page(markup, article):
     assert articles_of([markup]) == (article,)
