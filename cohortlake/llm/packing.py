@@ -6,17 +6,20 @@ brackets, a piece is matched with the nearest unmatched gap before it: the small
 that no piece of higher rank took. Then the gaps are updated. Text corpora need six to ten steps,
 and end within a fraction of a percent of the fewest sequences possible.
 
-Only the number of pieces and gaps of each size is collected, which the capacity bounds.
+Only the number of pieces and gaps of each size is collected, which the capacity bounds. These counts
+give the bounds of the ranges and the balance with which each range's sweep starts.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.llm.tokenization import token_pieces
 from cohortlake.operators.ordered import running_sum, with_preceding
 from cohortlake.operators.relational import stack
+from cohortlake.operators.skew import find_heavy_keys
 from cohortlake.scratch import materialize, releasing
+from cohortlake.session import rows_per_task, shuffle_partitions
 
 
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
@@ -47,9 +50,9 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
                 piece_counts[: capacity // 2 + 1] = 0
             first, opened = opened, opened + _sequences_needed(piece_counts, gap_counts)
             fresh = spark.range(first, opened).selectExpr(f"{capacity}L size", "id sequence_id")
-            smallest, largest = np.flatnonzero(piece_counts)[[0, -1]].tolist()
+            gap_counts[capacity] += opened - first
             with releasing(spark) as keep_step:
-                states.append(keep_step(_step(stack([unsettled, fresh]), smallest, largest)))
+                states.append(keep_step(_step(stack([unsettled, fresh]), piece_counts, gap_counts)))
 
         in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "piece")
         filled = F.sum("size").over(in_sequence.rowsBetween(Window.unboundedPreceding, 0))
@@ -104,23 +107,59 @@ def _sequences_needed(pieces: np.ndarray, gaps: np.ndarray) -> int:
     return int(max(0, -(-excess_volume // capacity), by_count.max()))
 
 
-def _step(rows: DataFrame, smallest: int, largest: int) -> DataFrame:
-    """Match the pieces of these sizes with gaps, and shrink the gaps by what they took."""
-    takes_part, is_gap = F.col("size") >= smallest, F.col("piece").isNull()
-    gaps = rows.where(takes_part & is_gap)
+def _step(rows: DataFrame, piece_counts: np.ndarray, gap_counts: np.ndarray) -> DataFrame:
+    """Match the counted pieces with gaps, and shrink the gaps by what they took."""
+    smallest, largest = np.flatnonzero(piece_counts)[[0, -1]].tolist()
+    size, is_gap = F.col("size"), F.col("piece").isNull()
+
     # A wide gap is offered again with what the largest piece would leave of it, and so on. Any
     # choice of takers fits, and a sequence can fill with many small pieces in a single step.
-    sizes = F.sequence("size", F.least("size", F.lit(largest)), F.lit(-largest))
-    offers = gaps.withColumn("size", F.explode(sizes))
+    sizes = F.sequence(size, F.least(size, F.lit(largest)), F.lit(-largest))
+    events = rows.where(size >= smallest).select(
+        "piece", "sequence_id", F.posexplode(sizes).alias("turn", "size")
+    )
+    offer_counts = np.where(np.arange(len(gap_counts)) < smallest, 0, gap_counts)
+    for offered in range(len(offer_counts) - 1 - largest, largest - 1, -1):
+        offer_counts[offered] += offer_counts[offered + largest]
 
-    order = [F.desc("size"), F.col("piece"), F.col("sequence_id")]
-    balance = {"balance": running_sum(F.when(is_gap, 1).otherwise(-1))}
-    swept = with_preceding(stack([rows.where(takes_part & ~is_gap), offers]), [], order, balance)
     # Gaps and pieces of one depth alternate, so a depth holds at most two rows for each size.
-    depth = F.coalesce("balance", F.lit(0)) + is_gap.cast("int")
-    successor = F.lag("sequence_id").over(Window.partitionBy(depth).orderBy(*order))
-    matched = materialize(swept.withColumn("sequence_id", successor).where(~is_gap).drop("balance"))
+    swept = _with_depth(events, piece_counts, offer_counts)
+    successor = F.lag("sequence_id").over(Window.partitionBy("depth").orderBy(*_sweep_order()))
+    matched = swept.withColumn("sequence_id", F.coalesce("sequence_id", successor))
+
+    # No two unmatched pieces have the same depth, which keeps them from forming one group.
+    unmatched = F.when(F.col("sequence_id").isNull(), F.col("depth"))
+    taken = F.sum(F.when(is_gap, 0).otherwise(size))
+    left = size - taken.over(Window.partitionBy("sequence_id", unmatched))
+    updated = matched.where("turn = 0").withColumn("size", F.when(is_gap, left).otherwise(size))
+    return stack([updated.where(size > 0).select(*rows.columns), rows.where(size < smallest)])
+
+
+def _sweep_order() -> list[Column]:
+    """From large to small; gaps come before pieces of their size, which are ranked by value."""
+    return [F.desc("size"), F.col("piece"), F.col("sequence_id")]
 
-    taken = matched.dropna(subset="sequence_id").selectExpr("sequence_id", "-size AS size")
-    left = stack([gaps, taken]).groupBy("sequence_id").agg(F.sum("size").alias("size"))
-    return stack([matched, left.where("size > 0"), rows.where(~takes_part)])
+
+def _with_depth(events: DataFrame, piece_counts: np.ndarray, offer_counts: np.ndarray) -> DataFrame:
+    """Add ``depth``: the offers up to an event, less the pieces before it."""
+
+    def before(counts: np.ndarray) -> np.ndarray:
+        return counts.sum() - np.cumsum(counts)
+
+    def by_size(values: np.ndarray) -> Column:
+        table = F.split(F.lit(" ".join(map(str, values))), " ").cast("array<long>")
+        return table[F.col("size").cast("int")]
+
+    spark, counts = events.sparkSession, piece_counts + offer_counts
+    range_rows = max(min(rows_per_task(spark) // 2, counts.sum() // shuffle_partitions(spark)), 1)
+    number = -(before(counts) // range_rows)
+    # A range is named by its largest size. One that a single size crowds is cut further.
+    top = np.searchsorted(number, number, side="right") - 1
+    ranged = events.withColumn("range", by_size(top))
+    heavy = find_heavy_keys(ranged, ["range"], np.bincount(top, counts).max())
+
+    is_gap = F.col("piece").isNull()
+    balance = {"balance": running_sum(F.when(is_gap, 1).otherwise(-1))}
+    swept = with_preceding(ranged, ["range"], _sweep_order(), balance, heavy)
+    start = by_size(before(offer_counts - piece_counts)[top])
+    return swept.withColumn("depth", start + F.coalesce("balance", F.lit(0)) + is_gap.cast("int"))
