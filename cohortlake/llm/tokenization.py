@@ -17,6 +17,8 @@ from cohortlake.llm.words import Words
 
 _SLICE_BYTES = 1 << 20
 _WORDS_PER_CALL = 256
+# A word that texts hardly ever hold.
+_SEPARATOR = "\x01"
 _CACHED_WORDS = 2_000_000
 _CACHED_IDS = 12_000_000
 
@@ -84,7 +86,8 @@ class _Encoder:
         return whole == list(chain(*words))
 
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        encode = self._tokenizer.encode_batch_fast
+        return [encode([text], add_special_tokens=False)[0].ids for text in texts]
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
@@ -112,15 +115,25 @@ class _Encoder:
         return places[kind]
 
     def _learn(self, words: list[str]) -> np.ndarray:
-        ids, lengths = [], np.empty(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            owners = np.array(encoded.word_ids, np.int64)
-            lengths[first : first + len(some)] = np.bincount(owners, minlength=len(some))
+        calls = range(0, len(words) + 1, _WORDS_PER_CALL)
+        encoded = [self._encode_words(words[first : first + _WORDS_PER_CALL]) for first in calls]
+        ids, lengths = map(np.concatenate, zip(*encoded))
         first, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
             self._ids = np.resize(self._ids, self._used * 3 // 2)
         self._ids[first : self._used] = ids
         return (first + offsets_of(lengths)[:-1]) << 32 | lengths
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in a row, and how many each has.
+
+        One text with separators is fastest. If these are ambiguous, the tokenizer tracks the words.
+        """
+        separator, joined = self._encode_each([_SEPARATOR, f" {_SEPARATOR} ".join([*words, ""])])
+        ids = np.array(joined, np.uint32)
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) == 1 and len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoded.word_ids, np.int64)
+        return np.array(encoded.ids, np.uint32), np.bincount(owners, minlength=len(words))

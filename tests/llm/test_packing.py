@@ -47,7 +47,7 @@ def library_pieces(rows, name, size):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_librarys_ids_also_for_odd_rows(spark, name):
-    rows = odd_rows() + [(1, "It's ΟΔΟΣ e ́ x<|endoftext|>y   12 a\x85b")]
+    rows = odd_rows() + [(1, "It's ΟΔΟΣ e ́ x<|endoftext|>y   12 a\x85b"), (2, "a\x01 \x01")]
     pieces = token_pieces(documents(spark, rows), jobs.vocabulary_file(name), 1, 1000)
     assert_rows(pieces, library_pieces(rows, name, 1000))
 
