@@ -103,7 +103,7 @@ class HashTables:
     def for_corpus(
         cls, rows: int, threshold: float, recall: float, bucket_rows: int, seed: int
     ) -> "HashTables":
-        """Enough projections for buckets of ``bucket_rows`` unrelated vectors; then enough tables."""
+        """The tables that reach the recall with about ``bucket_rows`` vectors in a bucket."""
         radius = math.sqrt(2 - 2 * threshold)
         unrelated = _collision_chance(_WIDTH * radius / math.sqrt(2))
         needed = math.log(max(bucket_rows, 1) / max(rows, 1)) / math.log(unrelated)

@@ -135,9 +135,9 @@ class _GroupedPrefixJoin:
 
     def likely_pairs(self) -> DataFrame:
         """Members with their group's head, and heads with the head that has a shingle earliest."""
-        earliness = F.struct(F.expr("size - rest"), "head", "size", "rest")
+        earliness = F.struct(F.expr("size - rest AS position"), "head", "size", "rest")
         leaders = self.postings.groupBy("shingle").agg(F.min(earliness).alias("leader"))
-        leaders = materialize(leaders.select("shingle", "leader.head", "leader.size", "leader.rest"))
+        leaders = materialize(leaders.select("shingle", "leader.*"))
         led = salted_join(_side(self.postings, "a"), _side(leaders, "b"), ["shingle"], "inner")
         heads = self.members.groupBy("group").agg(F.min("member").alias("head"))
         in_groups = salted_join(self.members, heads, ["group"], "inner").select("member", "head")

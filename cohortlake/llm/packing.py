@@ -6,8 +6,8 @@ brackets, a piece is matched with the nearest unmatched gap before it: the small
 that no piece of higher rank took. Then the gaps are updated. Text corpora need six to ten steps,
 and end within a fraction of a percent of the fewest sequences possible.
 
-Only the number of pieces and gaps of each size is collected, which the capacity bounds. These counts
-give the bounds of the ranges and the balance with which each range's sweep starts.
+Only the number of pieces and gaps of each size is collected, which the capacity bounds. These
+counts give the bounds of the ranges and the balance with which each range's sweep starts.
 """
 
 import numpy as np
@@ -76,7 +76,8 @@ def pack_documents(
         places = pack(pieces.select("doc_id", "piece", "length", "row"), capacity)
         part = F.struct("offset", "length", "doc_id", "piece", "ids")
         parts = F.array_sort(F.collect_list(part)).alias("parts")
-        sequences = places.join(pieces.select("row", "ids"), "row").groupBy("sequence_id").agg(parts)
+        filled = places.join(pieces.select("row", "ids"), "row")
+        sequences = filled.groupBy("sequence_id").agg(parts)
         ids = F.aggregate("parts.ids", F.lit(b""), lambda done, more: F.concat(done, more))
         layout = F.transform("parts", lambda one: one.dropFields("ids"))
         return keep(sequences.select("sequence_id", ids.alias("ids"), layout.alias("pieces")))

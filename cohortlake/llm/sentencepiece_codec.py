@@ -114,8 +114,8 @@ class PieceModel:
             for piece, n in pieces.items()
             for cut in range(1, len(piece))
         }
-        known = [(pieces[a], pieces[b], n) for (a, b), n in rules.items() if {a, b} <= pieces.keys()]
-        left, right, merged = np.array(known).T
+        known = [(a, b) for a, b in rules if a in pieces and b in pieces]
+        left, right, merged = np.array([(pieces[a], pieces[b], rules[a, b]) for a, b in known]).T
         ranks = np.append(np.unique(np.negative(scores), return_inverse=True)[1], _NO_MERGE)
         self._rules = pd.Index(self._pair_keys(left, right))
         # The last entry is what a failed lookup, -1, finds.
