@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.arrays import GOLDEN, in_slices, list_array, mix, offsets_of, ranges
+from cohortlake.llm.shipping import broadcast_with_code
 
 _SPACE_MARK = "▁"
 _SLICE_BYTES = 1 << 17
@@ -42,7 +43,7 @@ def encode(
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout rate must lie in [0, 1]")
-    shared = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file))
+    shared = broadcast_with_code(docs.sparkSession, PieceModel(model_file))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -67,7 +68,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     Null ids give a null text. Control pieces give nothing; an id that is null or not in the
     vocabulary, and bytes that are no UTF-8, give U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(PieceModel(model_file))
+    shared = broadcast_with_code(encoded.sparkSession, PieceModel(model_file))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:

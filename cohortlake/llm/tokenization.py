@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlake.llm.arrays import in_slices, offsets_of, ranges
+from cohortlake.llm.shipping import broadcast_with_code
 from cohortlake.llm.words import Words
 
 _SLICE_BYTES = 1 << 20
@@ -30,7 +31,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     little-endian unsigned 32-bit numbers. A null or empty text is just the end id. Invalid UTF-8
     is read as U+FFFD. Every input row has pieces of its own, whatever its id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(tokenizer_file))
+    shared = broadcast_with_code(docs.sparkSession, _Encoder(tokenizer_file))
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches, "text", _SLICE_BYTES):
