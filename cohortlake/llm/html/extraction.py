@@ -16,8 +16,12 @@ from cohortlake.llm.html.markup import Element, parse
 from cohortlake.llm.html.wrapper import Term
 from cohortlake.operators.joins import lookup_join
 from cohortlake.scratch import materialize
+from cohortlake.session import shuffle_partitions
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 512 << 10
+# Large pages make a larger batch, so that it still shows what varies between pages.
+_BATCH_PAGES = 32
+_BATCHES_PER_TASK = 16
 _ROW_BYTES = 200
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 
@@ -53,11 +57,16 @@ def _per_batch(
         F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html"),
         F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1).alias("host"),
     )
-    batches = F.ceil(F.sum(F.octet_length("html") + _ROW_BYTES) / batch_bytes)
-    large = hosted.groupBy("host").agg(batches.alias("batches")).where("batches > 1")
+    by_size = F.sum(F.octet_length("html") + _ROW_BYTES) / batch_bytes
+    batches = F.ceil(F.least(by_size, F.count("*") / _BATCH_PAGES))
+    hosts = materialize(hosted.groupBy("host").agg(batches.alias("batches")))
+    tasks = (hosts.agg(F.sum("batches")).first()[0] or 0) // _BATCHES_PER_TASK
     batch = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("batches", F.lit(1)))
-    dealt = lookup_join(hosted, materialize(large), ["host"]).withColumn("batch", batch)
-    return dealt.drop("batches").groupBy("host", "batch").applyInArrow(work, schema)
+    dealt = lookup_join(hosted, hosts.where("batches > 1"), ["host"]).withColumn("batch", batch)
+    partitions = shuffle_partitions(pages.sparkSession)
+    # Parsing costs far more per byte than most work, so it gets up to four times the usual tasks.
+    spread = dealt.repartition(min(max(tasks, partitions), 4 * partitions), "host", "batch")
+    return spread.drop("batches").groupBy("host", "batch").applyInArrow(work, schema)
 
 
 def _infer(markup: list[str]) -> tuple[Term, dict[str, Element]]:
