@@ -65,9 +65,11 @@ def test_empty_table(spark):
     assert outcome(documents(spark, []), 13) == []
 
 
-def test_job_digests_the_kept_words(spark, small_dir, small_corpus):
+def test_job_digests_the_kept_words(spark, tmp_path, small_corpus):
+    rows = small_corpus + odd_rows()
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     expected = [
         (*counts, hashlib.sha256(kept.encode()).hexdigest())
-        for *counts, kept in brute_force(small_corpus, 13)
+        for *counts, kept in brute_force(rows, 13)
     ]
-    assert_rows(jobs.repeated_passages(spark, small_dir).drop("spans"), expected)
+    assert_rows(jobs.repeated_passages(spark, tmp_path).drop("spans"), expected)
