@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm.arrays import GOLDEN, in_slices, list_array, run_bounds
+from cohortlake.llm.arrays import GOLDEN, in_slices, list_array, ranges, run_bounds
 from cohortlake.llm.words import Words, rolling_hashes
 from cohortlake.scratch import materialize, releasing
 
@@ -26,8 +26,10 @@ _EXAMPLES_PER_TASK = 2000
 _MIN_STEPS = 4000
 _BLOCKS = 64
 _WEIGHT_BLOCKS = "block long, weights binary"
-# A word that repeats the one before it makes the same pair whichever word it is.
+# A word that repeats the one before it is read as this mark, whichever word it is.
 _DITTO = np.uint64(0)
+# Zero vectors that join every mean, so that a text of a word or two stays near the class priors.
+_BLANK_FEATURES = 100
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class Training:
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """The vectors of the hash buckets, and the softmax weights with the biases as last row."""
+    """The vectors of the hash buckets, and the softmax weights with the log priors as last row."""
 
     embeddings: np.ndarray
     output: np.ndarray
@@ -154,14 +156,16 @@ def _features(texts: Sequence[bytes], buckets: int) -> Iterator[tuple[np.ndarray
     """For each kind of feature, the text and the bucket of all its occurrences."""
     shift = 65 - buckets.bit_length()
     words = Words(texts)
-    yield words.text_of, (words.hashes >> shift).view(np.int64)
     starts = words.window_starts(2)
-    is_repeat = words.hashes[starts] == words.hashes[starts + 1]
-    pairs = np.where(is_repeat, _DITTO, rolling_hashes(words.hashes, 2)[starts])
-    yield words.text_of[starts], (pairs >> shift).view(np.int64)
+    repeats = starts[words.hashes[starts] == words.hashes[starts + 1]] + 1
+    hashes, data = words.hashes.copy(), np.frombuffer(words.data, np.uint8).copy()
+    hashes[repeats] = _DITTO
+    data[ranges(words.begin[repeats], (words.end - words.begin)[repeats])] = ord(" ")
+    yield words.text_of, (hashes >> shift).view(np.int64)
+    yield words.text_of[starts], (rolling_hashes(hashes, 2)[starts] >> shift).view(np.int64)
 
     # White space marks the ends of a word: it may begin or end an n-gram, but not lie inside one.
-    padded = [f" {text.decode(errors='replace')} " for text in texts]
+    padded = [str(data[a - 1 : b], "utf-8", "replace") for a, b in pairwise(words.text_begin)]
     chars = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     text_of = np.repeat(np.arange(len(texts)), [len(text) for text in padded])
     in_word = chars > 32
@@ -181,7 +185,7 @@ def _mean_logits(logits: np.ndarray, texts: Sequence[bytes]) -> np.ndarray:
         counts[present] += np.diff(bounds)
         for label, of_label in enumerate(logits):
             sums[present, label] += np.add.reduceat(of_label[bucket], bounds[:-1], dtype=np.float64)
-    return sums / np.maximum(counts, 1)[:, None]
+    return sums / (counts + _BLANK_FEATURES)[:, None]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -197,7 +201,8 @@ def _bags(examples: pa.Table, buckets: int) -> Iterator[tuple[np.ndarray, np.nda
         bounds = run_bounds(keys)
         keys, counts = keys[bounds[:-1]], np.diff(bounds).astype(np.float32)
         for a, b in pairwise(np.searchsorted(keys, np.arange(len(rows) + 1) * buckets)):
-            yield (keys[a:b] % buckets).astype(np.int32), counts[a:b] / counts[a:b].sum()
+            shares = counts[a:b] / (counts[a:b].sum() + _BLANK_FEATURES)
+            yield (keys[a:b] % buckets).astype(np.int32), shares
 
 
 def _descend(
@@ -205,6 +210,8 @@ def _descend(
 ) -> None:
     """Update both layers from one task's examples. The rate falls to zero over all averagings."""
     bags, labels = list(_bags(examples, len(embeddings))), examples["label"].to_pylist()
+    weights, priors = output[:-1], output[-1]
+    priors[:] = np.log((np.bincount(labels, minlength=len(priors)) + 1) / len(labels))
     random = np.random.default_rng([training.seed, done])
     epochs = max(training.epochs, round(_MIN_STEPS / len(bags)))
     visits = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
@@ -212,10 +219,10 @@ def _descend(
         rate = training.learning_rate * (1 - (done + step / len(visits)) / training.averagings)
         buckets, shares = bags[example]
         vectors = embeddings.take(buckets, axis=0)
-        hidden = np.append(shares @ vectors, np.float32(1))
-        error = _softmax(hidden @ output)
+        hidden = shares @ vectors
+        error = _softmax(hidden @ weights + priors)
         error[labels[example]] -= 1
         # Scaled so that the mean moves equally far for a short text and a long one.
-        pull = output[:-1] @ error * (rate / (shares @ shares or 1))
+        pull = weights @ error * (rate / (shares @ shares or 1))
         embeddings[buckets] = vectors - np.outer(shares, pull)
-        output -= np.outer(hidden, error * (rate / (hidden @ hidden)))
+        weights -= np.outer(hidden, error * (rate / (1 + hidden @ hidden)))
