@@ -5,11 +5,14 @@ hashed into *shards* of bounded size. A shard reduces its n-grams to distinct ke
 as arrays, one *parcel* row per range of keys. Each range is aggregated, and the answers go back in
 the order of the questions, so they need no keys. However common an n-gram is, it is asked about
 only once per shard, which leaves no hot keys.
+
+With very many shards a parcel would hold only a few keys. They then travel in two hops: a relay
+takes one band of ranges from a group of shards and regroups it by range.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -22,11 +25,14 @@ from pyspark.sql.types import StructType
 
 from cohortlake.llm.arrays import Groups, reuse_freed_memory, run_bounds
 from cohortlake.operators.relational import stack
+from cohortlake.scratch import materialize
 from cohortlake.session import shuffle_partitions
 
 SHARD_BYTES = "spark.cohortlake.shardBytes"
 
 _DEFAULT_SHARD_BYTES = 5 << 20
+# Parcels are relayed if less text than this would go into each of them.
+_MIN_PARCEL_BYTES = 256
 _PARCELS = "topic string, target int, sender int, size int, columns array<binary>"
 
 
@@ -58,6 +64,7 @@ class Shards:
 
     rows: DataFrame
     count: int
+    relayed: bool
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Shards":
@@ -70,11 +77,11 @@ class Shards:
         shard_bytes = int(spark.conf.get(SHARD_BYTES, str(_DEFAULT_SHARD_BYTES)))
         count = max(math.ceil((size or 0) / shard_bytes), shuffle_partitions(spark))
         number = F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")
-        return cls(rows.withColumn("shard", number), count)
+        return cls(rows.withColumn("shard", number), count, shard_bytes < count * _MIN_PARCEL_BYTES)
 
     def only(self, *columns: str) -> "Shards":
         """The same shards with just the id, the text and these columns."""
-        return Shards(self.rows.select("shard", "doc_id", "text", *columns), self.count)
+        return replace(self, rows=self.rows.select("shard", "doc_id", "text", *columns))
 
     def apply(
         self,
@@ -106,19 +113,46 @@ class Shards:
         ten thousand then shares its group with another: use it where that only adds work.
         """
         count, key_mask = self.count, (1 << 32) - 1 if short_keys else -1
+        relayed, band = self.relayed, math.isqrt(count - 1) + 1
 
         def send(shard: Shard) -> pa.Table:
             keys, *columns = ask(shard)
-            targets = ((keys >> 32) * np.uint64(count)) >> 32
-            return _pack(topic, shard.number, targets, [keys.view(np.int64) & key_mask, *columns])
+            targets = (((keys >> 32) * np.uint64(count)) >> 32).view(np.int64)
+            columns = [keys.view(np.int64) & key_mask, *columns]
+            if relayed:
+                columns.insert(0, targets)
+                targets = shard.number // band * band + targets // band
+            return _pack(topic, shard.number, targets, columns)
 
         def reply(key: tuple, parcels: pa.Table) -> pa.Table:
-            parcels = parcels.sort_by("sender")
             keys, *columns = unpack(parcels)
-            senders = np.repeat(parcels["sender"].to_numpy(), parcels["size"].to_numpy())
-            return _pack(topic, key[0].as_py(), senders, answer(Groups(keys), *columns))
+            return _pack(topic, key[0].as_py(), _senders(parcels), answer(Groups(keys), *columns))
+
+        sent = self.apply(send, _PARCELS, mail)
+        if not relayed:
+            return sent.groupBy("target").applyInArrow(reply, _PARCELS)
+        sent = materialize(sent)
+        forwarded = sent.groupBy("target").applyInArrow(_forward, _PARCELS)
+        answers = forwarded.groupBy("target").applyInArrow(reply, _PARCELS)
+        routes = sent.withColumn("columns", F.slice("columns", 1, 1)).groupBy("target")
+        return routes.cogroup(answers.groupBy("target")).applyInArrow(_hand_back, _PARCELS)
+
+
+def _forward(key: tuple, parcels: pa.Table) -> pa.Table:
+    targets, *columns = unpack(parcels)
+    order, topic = np.argsort(targets, kind="stable"), parcels["topic"][0].as_py()
+    return _pack(topic, key[0].as_py(), targets[order], [values[order] for values in columns])
+
+
+def _hand_back(key: tuple, routes: pa.Table, answers: pa.Table) -> pa.Table:
+    as_asked = np.argsort(np.argsort(unpack(routes)[0], kind="stable"))
+    columns = [values[as_asked] for values in unpack(answers)]
+    return _pack(routes["topic"][0].as_py(), key[0].as_py(), _senders(routes), columns)
+
 
-        return self.apply(send, _PARCELS, mail).groupBy("target").applyInArrow(reply, _PARCELS)
+def _senders(parcels: pa.Table) -> np.ndarray:
+    parcels = parcels.select(["sender", "size"]).sort_by("sender")
+    return np.repeat(parcels["sender"].to_numpy(), parcels["size"].to_numpy())
 
 
 def _pack(topic: str, sender: int, targets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm import jobs
 from cohortlake.llm.language_model import score_documents
+from cohortlake.llm.shards import SHARD_BYTES, Shards
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, lower_ascii, odd_rows, prose, words_of
 
@@ -67,6 +68,15 @@ def test_traversal_equals_the_recursion_also_on_odd_rows(cramped, order):
     assert_rows(scores, brute_force(rows, lambda doc_id: bool(doc_id and doc_id % 3), order))
 
 
+def test_many_shards_get_the_same_counts_through_relays(spark):
+    session, rows = spark.newSession(), random_rows() + [(50, None)]
+    session.conf.set(SHARD_BYTES, "1000")
+    docs = documents(session, rows)
+    assert Shards.of(docs).relayed
+    scores = score_documents(docs, F.col("doc_id") % 3 != 0)
+    assert_rows(scores, brute_force(rows, lambda doc_id: doc_id % 3 != 0, 3))
+
+
 @pytest.mark.parametrize("history", [(START,), (START, "w1"), ("w1", "w2"), ("new", "w3")])
 def test_the_recursion_is_a_distribution(history):
     model = KneserNey([text for _, text in random_rows()], 3)
