@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlake.llm.arrays import Groups, reuse_freed_memory, run_bounds
+from cohortlake.llm.arrays import Groups, offsets_of, reuse_freed_memory, run_bounds
 from cohortlake.operators.relational import stack
 from cohortlake.scratch import materialize
 from cohortlake.session import shuffle_partitions
@@ -158,8 +158,8 @@ def _senders(parcels: pa.Table) -> np.ndarray:
 def _pack(topic: str, sender: int, targets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
     """One parcel for each run of equal targets."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    bounds, narrowed = run_bounds(targets), [_narrow(values) for values in columns]
-    payloads = [[compress(values[a:b]) for values in narrowed] for a, b in pairwise(bounds)]
+    bounds, planes = run_bounds(targets), [_byte_planes(values) for values in columns]
+    payloads = [[compress(own[:, a:b].tobytes()) for own in planes] for a, b in pairwise(bounds)]
     return pa.table(
         {
             "topic": pa.repeat(topic, len(payloads)),
@@ -171,18 +171,23 @@ def _pack(topic: str, sender: int, targets: np.ndarray, columns: Sequence[np.nda
     )
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
+def _byte_planes(values: np.ndarray) -> np.ndarray:
+    """Every value's lowest byte, then its next, and so on as far as needed; this packs well."""
     fits = values.min(initial=0) >= 0
-    return values.astype(np.min_scalar_type(int(values.max(initial=0))) if fits else np.int64)
+    narrow = values.astype(np.min_scalar_type(int(values.max(initial=0))) if fits else np.int64)
+    return np.ascontiguousarray(narrow.view(np.uint8).reshape(-1, narrow.itemsize).T)
 
 
 def unpack(parcels: pa.Table) -> list[np.ndarray]:
     """The columns of the parcels as 64-bit integers in order of sender; none without parcels."""
     decompress = zstandard.ZstdDecompressor().decompress
     parcels = parcels.sort_by("sender")
-    sizes, columns = parcels["size"].to_pylist(), []
+    bounds, columns = offsets_of(parcels["size"].to_numpy()).tolist(), []
     for payloads in zip(*parcels["columns"].to_pylist()):
-        stored = zip(map(decompress, payloads), sizes)
-        parts = [np.frombuffer(data, f"u{len(data) // size}") for data, size in stored]
-        columns.append(np.concatenate(parts, dtype=np.uint64).view(np.int64))
+        octets = np.zeros((bounds[-1], 8), np.uint8)
+        for payload, (a, b) in zip(payloads, pairwise(bounds)):
+            planes = np.frombuffer(decompress(payload), np.uint8).reshape(-1, b - a)
+            for number, plane in enumerate(planes):
+                octets[a:b, number] = plane
+        columns.append(octets.view(np.int64).ravel())
     return columns
