@@ -58,9 +58,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut passages of 13 or more words that an earlier document holds; digest what is left."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _IRREGULAR_SPACE, " "))
-    return remove_repeated_passages(docs, window=13).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "spans"
-    )
+    cut = remove_repeated_passages(docs, window=13)
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

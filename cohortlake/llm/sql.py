@@ -24,3 +24,23 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.one = vec_id) AS n_links,
        min(one) AS component_id, vec_id = min(one) AS kept
 FROM reached GROUP BY vec_id
 """
+
+REPEATED_PASSAGES = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
+windows AS (
+    SELECT *, count(*) OVER ahead = 13 AS is_whole, string_agg(word, ' ') OVER ahead AS passage
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
+judged AS (
+    SELECT *, is_whole AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats
+    FROM windows),
+covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes
+    FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""

@@ -28,17 +28,21 @@ from cohortlake.scratch import materialize, releasing
 # A word's address is its shard number in the high half and its position there in the low half.
 _POSITION_BITS = 32
 _QUOTE_WORDS = 32
-_REPEATS = "target int, start long, length long, source long"
-_RESULT = "doc_id long, text binary, n_words long, n_removed long, spans array<array<long>>"
+_REPEATS = "target int, start long, length long, source long, source_id long"
+_RESULT = """
+    doc_id long, text binary, n_words long, n_removed long, spans array<array<long>>,
+    source_ids array<long>
+"""
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut every word covered by ``window`` words that also occur under a smaller ``doc_id``.
 
-    Returns each input row with the remaining ``text``, ``n_words`` (before cutting), ``n_removed``
-    and ``spans``, the maximal removed stretches as ``[first word, word after the last]``. Other
-    columns pass through unless they have one of these names. Words are compared unchanged, always
-    on the input. White space between kept words stays as it was.
+    Returns each input row with the remaining ``text``, ``n_words`` (before cutting), ``n_removed``,
+    ``spans``, the maximal removed stretches as ``[first word, word after the last]``, and
+    ``source_ids``, the documents in which they first occur. Other columns pass through unless they
+    have one of these names. Words are compared unchanged, always on the input. White space between
+    kept words stays as it was.
 
     A null text stays null and has no words. A text shorter than the window is left alone, and one
     of any length is processed whole. Repeats within a document, or between rows that share an id,
@@ -116,7 +120,8 @@ class _Search:
         starts, grown = self._grown_hits(shard, words)
         source_ids, sources = shard.answers("sources") or (starts, starts)
         is_later = source_ids[grown.of] < shard.ids[words.text_of[starts]]
-        starts, sources = starts[is_later], sources[grown.of][is_later]
+        starts, found = starts[is_later], grown.of[is_later]
+        source_ids, sources = source_ids[found], sources[found]
         breaks = (np.diff(starts, prepend=0) != 1) | (np.diff(sources, prepend=0) != 1)
         bounds = run_bounds(np.cumsum(breaks))
         return pa.table(
@@ -125,6 +130,7 @@ class _Search:
                 "start": starts[bounds[:-1]],
                 "length": np.diff(bounds) + self.window - 1,
                 "source": sources[bounds[:-1]],
+                "source_id": source_ids[bounds[:-1]],
             }
         )
 
@@ -156,23 +162,25 @@ def _quote(shard: Shard) -> pa.Table:
     return pa.table({"stretch": stretches, "words": pa.array(passages, pa.binary())})
 
 
-def _confirmed(shard: Shard, words: Words) -> np.ndarray:
-    """Which words lie in a repeat that equals its source."""
-    quotes, repeats = shard.mail_on("quotes").to_pydict(), shard.mail_on("repeats").to_pydict()
-    quoted = dict(zip(quotes["stretch"], quotes["words"]))
-    is_removed = np.zeros(len(words), bool)
-    for start, length, source in zip(repeats["start"], repeats["length"], repeats["source"]):
+def _confirmed(shard: Shard, words: Words) -> tuple[np.ndarray, list[set[int]]]:
+    """The words that lie in a repeat which equals its source, and each text's sources."""
+    quotes = shard.mail_on("quotes").select(["stretch", "words"])
+    repeats = shard.mail_on("repeats").select(["start", "length", "source", "source_id"])
+    quoted = dict(zip(*quotes.to_pydict().values()))
+    is_removed, source_ids = np.zeros(len(words), bool), [set() for _ in shard.texts]
+    for start, length, source, source_id in zip(*repeats.to_pydict().values()):
         first, skipped = divmod(source, _QUOTE_WORDS)
         stretches = range(first, (source + length - 1) // _QUOTE_WORDS + 1)
         original = b" ".join([quoted[stretch] for stretch in stretches]).split()
         if words.passage(start, length).split() == original[skipped : skipped + length]:
             is_removed[start : start + length] = True
-    return is_removed
+            source_ids[words.text_of[start]].add(source_id)
+    return np.flatnonzero(is_removed), source_ids
 
 
 def _cut(shard: Shard) -> pa.Table:
     words = Words(shard.texts)
-    removed = np.flatnonzero(_confirmed(shard, words))
+    removed, source_ids = _confirmed(shard, words)
     text_of, position = words.text_of[removed], ranges(0, words.counts)[removed]
     bounds = run_bounds(removed - np.arange(len(removed)) + text_of)
     spans = [[] for _ in shard.texts]
@@ -189,6 +197,7 @@ def _cut(shard: Shard) -> pa.Table:
             "n_words": words.counts,
             "n_removed": np.bincount(text_of, minlength=len(texts)),
             "spans": pa.array(spans, pa.list_(pa.list_(pa.int64()))),
+            "source_ids": pa.array(map(sorted, source_ids), pa.list_(pa.int64())),
             **{n: shard.rows[n] for n in shard.rows.column_names if n.startswith("carried")},
         }
     )

@@ -5,10 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from cohortlake.llm import jobs, substring_dedup
+from cohortlake.llm import jobs, sql, substring_dedup
 from cohortlake.llm.substring_dedup import remove_repeated_passages
 from tests.compare import assert_rows, in_order, records_of
-from tests.llm.corpora import CLASHING, documents, odd_rows, prose, words_of
+from tests.llm.corpora import CLASHING, assert_matches_sql, documents, odd_rows, prose, words_of
 
 
 def brute_force(rows, window):
@@ -49,9 +49,9 @@ def test_repeats_at_every_alignment_and_odd_rows(cramped, window):
 def test_layout_spans_and_other_columns_are_kept(spark):
     rows = [(1, "a b c d"), (2, " x\n\na  b\tc y\nb c d\n"), (3, "q r s q r s "), (4, None)]
     cut = remove_repeated_passages(documents(spark, rows).selectExpr("*", "0 AS spans"), 3)
-    expected = [(1, "a b c d", 4, 0, []), (2, " x\n\ny", 8, 6, [[1, 4], [5, 8]])]
-    expected += [(3, "q r s q r s ", 6, 0, []), (4, None, 0, 0, [])]
-    assert cut.columns == ["doc_id", "text", "n_words", "n_removed", "spans", *CLASHING]
+    expected = [(1, "a b c d", 4, 0, [], []), (2, " x\n\ny", 8, 6, [[1, 4], [5, 8]], [1])]
+    expected += [(3, "q r s q r s ", 6, 0, [], []), (4, None, 0, 0, [], [])]
+    assert cut.columns[2:] == ["n_words", "n_removed", "spans", "source_ids", *CLASHING]
     assert_rows(cut, [(*row, *CLASHING) for row in expected])
 
 
@@ -72,4 +72,8 @@ def test_job_digests_the_kept_words(spark, tmp_path, small_corpus):
         (*counts, hashlib.sha256(kept.encode()).hexdigest())
         for *counts, kept in brute_force(rows, 13)
     ]
-    assert_rows(jobs.repeated_passages(spark, tmp_path).drop("spans"), expected)
+    assert_rows(jobs.repeated_passages(spark, tmp_path), expected)
+
+
+def test_job_matches_its_sql(spark, small_dir):
+    assert_matches_sql(jobs.repeated_passages(spark, small_dir), small_dir, sql.REPEATED_PASSAGES)
