@@ -6,7 +6,7 @@
 2. *Extend.* Each hit grows to the left and right, in every way that makes up a window, and is
    paired with the earliest block that grows alike. Pairing it with every block it hit would be
    quadratic for a common passage. Hits that continue one another in the same source are then
-   joined into maximal repeats.
+   joined into maximal repeats, and repeats that their neighbours cover are left out.
 3. *Compare.* The sources quote the repeated passages, and a repeat is cut only if it equals its
    source word for word. Hashes alone never remove anything.
 """
@@ -40,7 +40,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
     Returns each input row with the remaining ``text``, ``n_words`` (before cutting), ``n_removed``,
     ``spans``, the maximal removed stretches as ``[first word, word after the last]``, and
-    ``source_ids``, the documents in which they first occur. Other columns pass through unless they
+    ``source_ids``, the earlier documents that hold them. Other columns pass through unless they
     have one of these names. Words are compared unchanged, always on the input. White space between
     kept words stays as it was.
 
@@ -124,17 +124,32 @@ class _Search:
         source_ids, sources = source_ids[found], sources[found]
         breaks = (np.diff(starts, prepend=0) != 1) | (np.diff(sources, prepend=0) != 1)
         bounds = run_bounds(np.cumsum(breaks))
+        firsts, lengths = bounds[:-1], np.diff(bounds) + self.window - 1
+        needed = _cover(starts[firsts], starts[firsts] + lengths)
         return pa.table(
             {
-                "target": np.full(len(bounds) - 1, shard.number, np.int32),
-                "start": starts[bounds[:-1]],
-                "length": np.diff(bounds) + self.window - 1,
-                "source": sources[bounds[:-1]],
-                "source_id": source_ids[bounds[:-1]],
+                "target": np.full(len(needed), shard.number, np.int32),
+                "start": starts[firsts[needed]],
+                "length": lengths[needed],
+                "source": sources[firsts[needed]],
+                "source_id": source_ids[firsts[needed]],
             }
         )
 
 
+def _cover(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The fewest of these ascending stretches that cover the same words as all of them.
+
+    In periodic text a new repeat begins with every period, and most of them add nothing.
+    """
+    furthest = (np.searchsorted(starts, ends, side="right") - 1).tolist()
+    chosen, at = [], 0
+    while at < len(furthest):
+        chosen.append(at)
+        at = max(furthest[at], at + 1)
+    return np.array(chosen, np.int64)
+
+
 def _is_hit(probes: Groups, is_block: np.ndarray, in_several: np.ndarray) -> list[np.ndarray]:
     return [((probes.sum(is_block) > 0) & (probes.sum(1 + in_several) > 1))[probes.of]]
 
