@@ -11,16 +11,19 @@ counts give the bounds of the ranges and the balance with which each range's swe
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.llm.tokenization import token_pieces
 from cohortlake.operators.ordered import running_sum, with_preceding
 from cohortlake.operators.relational import stack
-from cohortlake.operators.skew import find_heavy_keys
+from cohortlake.operators.skew import PIECES, HeavyKeys
 from cohortlake.scratch import materialize, releasing
 from cohortlake.session import rows_per_task, shuffle_partitions
 
+_MIN_RANGE_ROWS = 100
+
 
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Give every row a ``sequence_id`` (from 0) and a gapless ``offset`` by its ``length``.
@@ -152,12 +155,16 @@ def _with_depth(events: DataFrame, piece_counts: np.ndarray, offer_counts: np.nd
         return table[F.col("size").cast("int")]
 
     spark, counts = events.sparkSession, piece_counts + offer_counts
-    range_rows = max(min(rows_per_task(spark) // 2, counts.sum() // shuffle_partitions(spark)), 1)
+    even_share = max(counts.sum() // shuffle_partitions(spark), _MIN_RANGE_ROWS)
+    range_rows = min(even_share, rows_per_task(spark))
     number = -(before(counts) // range_rows)
     # A range is named by its largest size. One that a single size crowds is cut further.
     top = np.searchsorted(number, number, side="right") - 1
     ranged = events.withColumn("range", by_size(top))
-    heavy = find_heavy_keys(ranged, ["range"], np.bincount(top, counts).max())
+    parts = np.bincount(top, counts).astype(np.int64) // range_rows
+    crowded = pa.table({"range": np.flatnonzero(parts > 1), PIECES: parts[parts > 1]})
+    table = spark.createDataFrame(crowded) if len(crowded) else None
+    heavy = HeavyKeys(["range"], table, int(parts[parts > 1].sum()))
 
     is_gap = F.col("piece").isNull()
     balance = {"balance": running_sum(F.when(is_gap, 1).otherwise(-1))}
