@@ -79,13 +79,13 @@ def embedding_classes(
         found = stack([found, _links_in_cliques(points)])
         links = found.groupBy("point").agg(F.sum("links").alias("links"))
         labels = components(found.select("point", "root")).toDF("point", "component")
-        verdicts = points.join(links, "point", "left").join(labels, "point", "left")
-        verdicts = verdicts.selectExpr(
+        decisions = points.join(links, "point", "left").join(labels, "point", "left")
+        decisions = decisions.selectExpr(
             "vector",
             "coalesce(links, 0) + copies - 1 AS n_links",
             "coalesce(component, point) AS component_id",
         )
-        linked = salted_join(usable, verdicts, ["vector"], "inner").drop("vector")
+        linked = salted_join(usable, decisions, ["vector"], "inner").drop("vector")
         alone = unusable.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
         return keep(stack([linked, alone]).withColumn("kept", F.expr("vec_id <=> component_id")))
 

@@ -37,7 +37,7 @@ def find_copies(
     ``kept`` and the ``digest`` of the normalized text.
 
     A null text equals the empty one, and long texts are compared whole. Repeated rows each count
-    and get the same verdict. A row without an id is kept only if no row of its group has one. An
+    and get the same decision. A row without an id is kept only if no row of its group has one. An
     empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -49,13 +49,13 @@ def find_copies(
     with releasing(spark) as keep:
         salted = materialize(_combine_salts(local))
         everywhere = Window.partitionBy("digest", "content")
-        verdicts = salted.where(F.col("content").isNotNull()).select(
+        decisions = salted.where(F.col("content").isNotNull()).select(
             "salt_group",
             F.max("winner").over(everywhere).alias("keep_id"),
             F.sum("size").over(everywhere).alias("group_size"),
         )
         members = salted.select("salt_group", "digest", "members")
-        judged = keep(salted_join(members, materialize(verdicts), ["salt_group"], "inner"))
+        judged = keep(salted_join(members, materialize(decisions), ["salt_group"], "inner"))
     rows = judged.select(F.explode("members").alias("doc_id"), "keep_id", "group_size", "digest")
     return rows.select(
         "doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "digest"
