@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# This many values stay in the processor's cache through several operations.
+_BLOCK_VALUES = 1 << 15
 
 # Parameters of glibc's mallopt.
 _M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
@@ -31,11 +33,14 @@ def reuse_freed_memory() -> None:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
-    mixed = values ^ (values >> 30)
-    mixed *= _MULTIPLIERS[0]
-    mixed ^= mixed >> 27
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> 31
+    mixed = np.empty_like(values)
+    for start in range(0, len(values), _BLOCK_VALUES):
+        given, block = values[start : start + _BLOCK_VALUES], mixed[start : start + _BLOCK_VALUES]
+        np.bitwise_xor(given, given >> 30, out=block)
+        block *= _MULTIPLIERS[0]
+        block ^= block >> 27
+        block *= _MULTIPLIERS[1]
+        block ^= block >> 31
     return mixed
 
 

@@ -88,8 +88,8 @@ class _Occurrences:
             self.at[ends] = groups.of
         self.keys = groups.keys
 
-    def count(self, positions: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(self.at[positions], weights, len(self.keys)).astype(np.int64)
+    def count(self, positions: np.ndarray) -> np.ndarray:
+        return np.bincount(self.at[positions], minlength=len(self.keys))
 
 
 def _tally(shard: Shard, n: int, order: int) -> list[np.ndarray]:
@@ -107,10 +107,11 @@ def _tally(shard: Shard, n: int, order: int) -> list[np.ndarray]:
         is_owned, longer_counts, *_ = shard.answers(str(n + 1)) or np.empty((2, 0), np.int64)
         owned = np.flatnonzero(is_owned > 0)
         ends = _Occurrences(tokens, n + 1).end[owned]
+        prefixes, openers = grams.at[ends - 1], tokens.is_training & (tokens.history == n - 1)
         columns = [
-            grams.count(ends) + grams.count(tokens.is_training & (tokens.history == n - 1)),
-            grams.count(ends - 1, longer_counts[owned]),
-            grams.count(ends - 1),
+            grams.count(np.append(ends, np.flatnonzero(openers))),
+            np.bincount(prefixes, longer_counts[owned], len(grams.keys)).astype(np.int64),
+            np.bincount(prefixes, minlength=len(grams.keys)),
         ]
     return [grams.keys, *columns, *([grams.count(tokens.is_training)] if n == 1 else [])]
 
@@ -133,7 +134,9 @@ class _Totals:
     @classmethod
     def of(cls, counts: DataFrame, order: int) -> "_Totals":
         schema = "n int, once long, twice long, distinct long, mass long, tokens long"
-        sums = counts.mapInArrow(_summarize, schema).groupBy("n").sum().drop("sum(n)")
+        needed = F.expr("if(topic = '1', columns, slice(columns, 1, 2))")
+        sums = counts.withColumn("columns", needed).mapInArrow(_summarize, schema)
+        sums = sums.groupBy("n").sum().drop("sum(n)")
         found = {n: [0] * 5 for n in range(1, order + 1)} | {r[0]: r[1:] for r in sums.collect()}
         # The estimate of Ney, Essen and Kneser (1994) from the n-grams seen once and twice.
         estimates = [once / max(once + 2 * twice, 1) for once, twice, *_ in found.values()]
@@ -146,9 +149,10 @@ def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for topic in parcels["topic"].unique().to_pylist():
             of_topic = parcels.filter(parcels["topic"].to_numpy(False) == topic)
             is_owned, *columns = unpack(pa.table(of_topic))
-            count, frequency = columns[0][is_owned > 0], columns[-1][is_owned > 0]
-            parts = [count == 1, count == 2, count > 0, count, frequency]
-            sums[topic] = sums.get(topic, 0) + np.array([part.sum() for part in parts])
+            count = columns[0] * is_owned
+            rare = [np.count_nonzero(count == times) for times in (1, 2)]
+            parts = [*rare, is_owned.sum(), count.sum(), columns[-1] @ is_owned]
+            sums[topic] = sums.get(topic, 0) + np.array(parts)
     for topic, values in sums.items():
         columns = [np.array([int(topic)], np.int32), *values.reshape(-1, 1)]
         yield pa.record_batch(columns, ["n", "once", "twice", "distinct", "mass", "tokens"])

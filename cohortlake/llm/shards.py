@@ -159,7 +159,7 @@ def _pack(topic: str, sender: int, targets: np.ndarray, columns: Sequence[np.nda
     """One parcel for each run of equal targets."""
     compress = zstandard.ZstdCompressor(level=1).compress
     bounds, planes = run_bounds(targets), [_byte_planes(values) for values in columns]
-    payloads = [[compress(own[:, a:b].tobytes()) for own in planes] for a, b in pairwise(bounds)]
+    payloads = [[compress(own[:, a:b].copy()) for own in planes] for a, b in pairwise(bounds)]
     return pa.table(
         {
             "topic": pa.repeat(topic, len(payloads)),
