@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlake.llm.html.content import ArticleLocator
 from cohortlake.llm.html.markup import Element, parse
 from cohortlake.llm.html.wrapper import Term
+from cohortlake.llm.lots import redraw_lots, weigh_lots
 from cohortlake.operators.joins import lookup_join
 from cohortlake.scratch import materialize
 from cohortlake.session import shuffle_partitions
@@ -56,17 +57,21 @@ def _per_batch(
         F.col("url").cast("string"),
         F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html"),
         F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1).alias("host"),
-    )
-    by_size = F.sum(F.octet_length("html") + _ROW_BYTES) / batch_bytes
-    batches = F.ceil(F.least(by_size, F.count("*") / _BATCH_PAGES))
-    hosts = materialize(hosted.groupBy("host").agg(batches.alias("batches")))
-    tasks = (hosts.agg(F.sum("batches")).first()[0] or 0) // _BATCHES_PER_TASK
-    batch = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("batches", F.lit(1)))
-    dealt = lookup_join(hosted, hosts.where("batches > 1"), ["host"]).withColumn("batch", batch)
+    ).withColumn("lot", F.xxhash64("page_id", "url"))
+    hosts = weigh_lots(hosted, F.octet_length("html") + _ROW_BYTES, ["host"])
+    batches = F.ceil(F.least(F.col("bytes") / batch_bytes, F.col("rows") / _BATCH_PAGES))
+    hosts = materialize(hosts.select("host", "crowding", batches.alias("batches")))
+    batch_count, crowding = hosts.agg(F.sum("batches"), F.max("crowding")).first()
+    if (crowding or 0) > _BATCHES_PER_TASK * batch_bytes:
+        hosted = redraw_lots(hosted)
+    large = hosts.where("batches > 1").drop("crowding")
+    batch = F.pmod("lot", F.coalesce("batches", F.lit(1)))
+    dealt = lookup_join(hosted, large, ["host"]).withColumn("batch", batch).drop("batches", "lot")
+    tasks = (batch_count or 0) // _BATCHES_PER_TASK
     partitions = shuffle_partitions(pages.sparkSession)
     # Parsing costs far more per byte than most work, so it gets up to four times the usual tasks.
     spread = dealt.repartition(min(max(tasks, partitions), 4 * partitions), "host", "batch")
-    return spread.drop("batches").groupBy("host", "batch").applyInArrow(work, schema)
+    return spread.groupBy("host", "batch").applyInArrow(work, schema)
 
 
 def _infer(markup: list[str]) -> tuple[Term, dict[str, Element]]:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake.llm.arrays import Groups, offsets_of, reuse_freed_memory, run_bounds
+from cohortlake.llm.lots import redraw_lots, weigh_lots
 from cohortlake.operators.relational import stack
 from cohortlake.scratch import materialize
 from cohortlake.session import shuffle_partitions
@@ -31,6 +32,7 @@ from cohortlake.session import shuffle_partitions
 SHARD_BYTES = "spark.cohortlake.shardBytes"
 
 _DEFAULT_SHARD_BYTES = 5 << 20
+_ROW_BYTES = 16
 # Parcels are relayed if less text than this would go into each of them.
 _MIN_PARCEL_BYTES = 256
 _PARCELS = "topic string, target int, sender int, size int, columns array<binary>"
@@ -60,7 +62,7 @@ class Shard:
 
 @dataclass(frozen=True)
 class Shards:
-    """Documents grouped by a hash of their id and text, alike in every pass and every retry."""
+    """Documents dealt into groups of even size, alike in every pass and every retry."""
 
     rows: DataFrame
     count: int
@@ -73,11 +75,14 @@ class Shards:
         rows = docs.withColumns(
             {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("binary")}
         )
-        size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
+        rows = rows.withColumn("lot", F.xxhash64("doc_id", "text"))
+        load = weigh_lots(rows, F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES).first()
         shard_bytes = int(spark.conf.get(SHARD_BYTES, str(_DEFAULT_SHARD_BYTES)))
-        count = max(math.ceil((size or 0) / shard_bytes), shuffle_partitions(spark))
-        number = F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")
-        return cls(rows.withColumn("shard", number), count, shard_bytes < count * _MIN_PARCEL_BYTES)
+        if (load.crowding or 0) > shard_bytes:
+            rows = redraw_lots(rows)
+        count = max(math.ceil((load.bytes or 0) / shard_bytes), shuffle_partitions(spark))
+        rows = rows.withColumn("shard", F.pmod("lot", F.lit(count)).cast("int")).drop("lot")
+        return cls(rows, count, shard_bytes < count * _MIN_PARCEL_BYTES)
 
     def only(self, *columns: str) -> "Shards":
         """The same shards with just the id, the text and these columns."""
