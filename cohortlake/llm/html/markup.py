@@ -45,6 +45,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _INLINE_ADVERT = re.compile(r"(?<![a-z])(?:ads?|advert\w*|sponsored)(?![a-z])")
+# Python refuses numbers of thousands of digits. Eight already lie beyond all of Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # "post-123" names one page rather than a part of the template.
 _SERIAL_NUMBER = re.compile(r"[-_]\d++(?![a-z])")
 # Deeper blocks still separate texts, but add no structure.
@@ -106,7 +108,8 @@ class _TreeBuilder:
 
     def add_text(self, raw: str) -> None:
         if not self._muted:
-            self._parts.append(text := unescape(raw))
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw)
+            self._parts.append(text)
             if self._open_tags["a"]:
                 self._link_chars += len(text)
 

@@ -87,6 +87,7 @@ def test_the_wrapper_matches_its_pages_and_finds_their_articles(names):
         ("<article><p>a<p hidden>b<p>c<button>d</button></article></div><p", "a c"),
         ("<nav><p>menu</p></nav><footer>end</footer>", ""),
         ("<a name=top><form><article><p>framed</p></article></form>", "framed"),
+        (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
         ("no markup at all", "no markup at all"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>x" * 20_000, " ".join("x" * 20_000)),
@@ -94,7 +95,7 @@ def test_the_wrapper_matches_its_pages_and_finds_their_articles(names):
         page(TEMPLATES["semantic"], 1),
         page(TEMPLATES["classes"], 2),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_a_lone_page(markup, article):
     assert articles_of([markup]) == (article,)
