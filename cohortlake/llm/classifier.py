@@ -64,8 +64,9 @@ class SubwordClassifier:
         """Learn the ``label`` (0 to ``classes`` - 1) of each ``doc_id`` from its text alone.
 
         Rows without an id or with a null or another label are ignored, a null text is empty, and
-        a repeated example counts once. Without examples all classes are equally likely. The result
-        depends only on the examples, not on their order or partitioning.
+        a repeated example counts once. Of several texts under one id, the least is taken. Without
+        examples all classes are equally likely. The result depends only on the examples, not on
+        their order or partitioning.
         """
         spark, random = docs.sparkSession, np.random.default_rng(training.seed)
         weights = random.standard_normal((training.dimensions, classes)) / training.dimensions**0.5
@@ -140,11 +141,12 @@ def _sample(docs: DataFrame, labels: DataFrame, classes: int, training: Training
     """The texts and labels of the labelled documents whose ids have the least hashes."""
     labels = labels.select("doc_id", F.col("label").cast("int"))
     labels = labels.where(F.col("label").between(0, classes - 1))
-    present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    present = labels.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
     by_hash = F.xxhash64(F.lit(training.seed), "doc_id")
     chosen = materialize(present.orderBy(by_hash, "label").limit(training.max_examples))
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
-    examples = docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    found = docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id")
+    examples = found.groupBy("doc_id", "label").agg(F.min("text").alias("text")).drop("doc_id")
     return examples.distinct().withColumn("draw", F.xxhash64("text", "label"))
 
 

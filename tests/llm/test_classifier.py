@@ -54,3 +54,12 @@ def test_job_is_accurate_on_held_out_labels(spark, medium_dir):
     rows = records_of(scores.join(jobs.read_table(spark, medium_dir, "labels"), "doc_id"))
     for label in (0, 1):
         assert np.mean([r["predicted"] == label for r in rows if r["quality"] == label]) >= 0.95
+
+
+def test_one_crowded_id_neither_fills_nor_overfills_the_sample(spark):
+    rows, labels = [(1, "aung"), (2, "btion")], [(1, 0), (2, 1)]
+    training = Training(max_examples=2, bucket_bits=12, averagings=1)
+    plain = SubwordClassifier.fit(documents(spark, rows), labelled(spark, labels), 2, training)
+    crowd = documents(spark, rows + [(1, f"z{n}") for n in range(50)])
+    crowded = SubwordClassifier.fit(crowd, labelled(spark, labels * 20), 2, training)
+    assert np.array_equal(plain.embeddings, crowded.embeddings)
