@@ -11,14 +11,16 @@ from functools import partial
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlake.functions.columns import distinct_names
 from cohortlake.operators.joins import salted_join
 from cohortlake.scratch import materialize, releasing
 from cohortlake.session import shuffle_partitions
 
-_LOCAL_GROUPS = "digest binary, content binary, members array<long>"
+_LOCAL_GROUPS = "digest binary, content binary, members array<struct<doc_id long, spelling long>>"
+_MEMBERS = pa.list_(pa.struct({"doc_id": pa.int64(), "spelling": pa.int64()}))
 
 
 def sha256(content: bytes) -> bytes:
@@ -40,21 +42,15 @@ def find_copies(
     and get the same decision. A row without an id is kept only if no row of its group has one. An
     empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    local = texts.mapInArrow(partial(_combine_batches, normalize, digest), _LOCAL_GROUPS)
-    # A task that is run again may cut its batches differently, but it keeps its salt.
-    local = local.withColumn("salt", F.spark_partition_id() % shuffle_partitions(spark))
-
-    with releasing(spark) as keep:
-        salted = materialize(_combine_salts(local))
+    with releasing(docs.sparkSession) as keep:
+        salted = materialize(_combine_salts(_combine_locally(docs, normalize, digest)))
         everywhere = Window.partitionBy("digest", "content")
         decisions = salted.where(F.col("content").isNotNull()).select(
             "salt_group",
-            F.max("winner").over(everywhere).alias("keep_id"),
+            F.max("winner.doc_id").over(everywhere).alias("keep_id"),
             F.sum("size").over(everywhere).alias("group_size"),
         )
-        members = salted.select("salt_group", "digest", "members")
+        members = salted.select("salt_group", "digest", F.col("members.doc_id").alias("members"))
         judged = keep(salted_join(members, materialize(decisions), ["salt_group"], "inner"))
     rows = judged.select(F.explode("members").alias("doc_id"), "keep_id", "group_size", "digest")
     return rows.select(
@@ -63,19 +59,33 @@ def find_copies(
 
 
 def drop_copies(docs: DataFrame, normalize: Callable[[bytes], bytes] = bytes.lower) -> DataFrame:
-    """The rows, with all their columns, whose id :func:`find_copies` keeps.
+    """Exactly one row of each group of :func:`find_copies`, with all its columns.
 
-    Of rows repeated with the same id and text, one stays. Rows without an id go.
+    It has the group's largest id, or none if no row of the group has one. Different texts that
+    share an id are judged each on its own.
     """
-    kept = find_copies(docs, normalize).where("kept").select("doc_id")
-    return keep_ids(docs, kept)
+    with releasing(docs.sparkSession) as keep:
+        salted = materialize(_combine_salts(_combine_locally(docs, normalize, sha256)))
+        groups = salted.where(F.col("content").isNotNull()).groupBy("digest", "content")
+        winners = keep(groups.agg(F.max("winner").alias("winner")).select("winner"))
+    key = distinct_names(["identity"], taken=docs.columns)["identity"]
+    kept = docs.withColumn(key, _identity()).join(winners.toDF(key), key, "left_semi")
+    return kept.dropDuplicates([key, "text"]).drop(key)
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is listed, once for each id and text."""
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_semi").dropDuplicates(
-        ["doc_id", "text"]
-    )
+def _identity() -> Column:
+    """A row's id, with a hash that tells it from other texts under the same id or under none."""
+    spelling = F.xxhash64(F.col("text").cast("binary")).alias("spelling")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), spelling)
+
+
+def _combine_locally(
+    docs: DataFrame, normalize: Callable[[bytes], bytes], digest: Callable[[bytes], bytes]
+) -> DataFrame:
+    texts = docs.select(_identity().alias("identity"), F.col("text").cast("binary"))
+    local = texts.mapInArrow(partial(_combine_batches, normalize, digest), _LOCAL_GROUPS)
+    # A task that is run again may cut its batches differently, but it keeps its salt.
+    return local.withColumn("salt", F.spark_partition_id() % shuffle_partitions(docs.sparkSession))
 
 
 def _combine_batches(
@@ -86,14 +96,14 @@ def _combine_batches(
     # Compression is lossless and repeatable, so compressed contents are equal when the texts are.
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
-        members: dict[bytes, list[int | None]] = {}
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            members.setdefault(normalize(text.as_py() or b""), []).append(doc_id)
+        members: dict[bytes, list[dict]] = {}
+        for identity, text in zip(batch["identity"].to_pylist(), batch["text"]):
+            members.setdefault(normalize(text.as_py() or b""), []).append(identity)
         yield pa.record_batch(
             {
                 "digest": pa.array(map(digest, members), pa.binary()),
                 "content": pa.array(map(compress, members), pa.binary()),
-                "members": pa.array(members.values(), pa.list_(pa.int64())),
+                "members": pa.array(members.values(), _MEMBERS),
             }
         )
 

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.arrays import Groups, list_array, offsets_of, ranges, sorted_distinct
 from cohortlake.llm.components import components
-from cohortlake.llm.exact_dedup import keep_ids
 from cohortlake.llm.shards import Shard, Shards
 from cohortlake.llm.words import Words, rolling_hashes
 from cohortlake.operators.joins import fan_out_join, salted_join
@@ -77,10 +76,13 @@ def similar_pairs(
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The row with the least id of each similarity class, with all its columns.
 
-    Of rows repeated with the same id and text, one stays. Rows without an id go.
+    Of rows repeated with the same id and text, one stays. A row without an id has no links and
+    stays.
     """
     classes = similarity_classes(docs, shingle_words, threshold)
-    return keep_ids(docs, classes.where("doc_id = component_id").select("doc_id"))
+    surplus = classes.where("doc_id != component_id").select("doc_id")
+    kept = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 @dataclass(frozen=True)

@@ -34,10 +34,20 @@ def test_equal_digests_do_not_merge_different_texts(cramped):
 
 def test_one_whole_row_of_each_text_stays(spark):
     rows = [(1, "a"), (2, "A"), (2, "A"), (3, None), (4, ""), (5, "a "), (None, "b")]
-    expected = [(2, "A", *CLASHING), (4, "", *CLASHING), (5, "a ", *CLASHING)]
+    expected = [(*row, *CLASHING) for row in [(2, "A"), (4, ""), (5, "a "), (None, "b")]]
     assert_rows(drop_copies(documents(spark, rows)), expected)
 
 
 def test_job_from_the_command_line_matches_its_sql(spark, medium_dir, tmp_path):
     main(["exact_copies", f"--source={medium_dir}", f"--output={tmp_path}/copies"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/copies"), medium_dir, sql.EXACT_COPIES)
+
+
+def test_every_text_stays_once_although_ids_are_shared_or_missing(any_session):
+    rows = [(1, "a"), (1, "b"), (2, "B"), (None, "b"), (None, "c"), (None, "C"), (None, "d")]
+    rows += [(3, "e"), (3, "E"), (4, None), (4, "")]
+    docs = documents(any_session, rows).selectExpr("*", "1 AS Identity")
+    kept = drop_copies(docs)
+    assert kept.dtypes == docs.dtypes
+    found = kept.selectExpr("doc_id", "lower(coalesce(text, '')) AS text")
+    assert_rows(found, [(1, "a"), (2, "b"), (None, "c"), (None, "d"), (3, "e"), (4, "")])

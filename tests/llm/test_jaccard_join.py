@@ -5,7 +5,7 @@ import pytest
 
 from cohortlake.llm import jobs
 from cohortlake.llm.components import components
-from cohortlake.llm.jaccard_join import similar_pairs, similarity_classes
+from cohortlake.llm.jaccard_join import drop_near_copies, similar_pairs, similarity_classes
 from tests.compare import assert_rows
 from tests.llm.corpora import classes_of, documents, lower_ascii, odd_rows, prose, words_of
 
@@ -63,6 +63,13 @@ def test_pairs_are_all_links_between_representatives(spark):
     assert_rows(membership, copies.items())
 
 
+def test_dropping_spares_what_links_with_nothing(spark):
+    text = " ".join(prose(random.Random(0), 60))
+    spared = [(1, text), (None, "no id"), (3, None), (4, "")]
+    docs = documents(spark, [*spared, (1, text), (2, text + " more")])
+    assert_rows(drop_near_copies(docs).select("doc_id", "text"), spared)
+
+
 def test_empty_table(spark):
     assert_rows(similarity_classes(documents(spark, [])), [])
 
