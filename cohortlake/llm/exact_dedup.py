@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import distinct_names
+from cohortlake.llm.selection import select_documents
 from cohortlake.operators.joins import salted_join
 from cohortlake.scratch import materialize, releasing
 from cohortlake.session import shuffle_partitions
@@ -68,9 +68,8 @@ def drop_copies(docs: DataFrame, normalize: Callable[[bytes], bytes] = bytes.low
         salted = materialize(_combine_salts(_combine_locally(docs, normalize, sha256)))
         groups = salted.where(F.col("content").isNotNull()).groupBy("digest", "content")
         winners = keep(groups.agg(F.max("winner").alias("winner")).select("winner"))
-    key = distinct_names(["identity"], taken=docs.columns)["identity"]
-    kept = docs.withColumn(key, _identity()).join(winners.toDF(key), key, "left_semi")
-    return kept.dropDuplicates([key, "text"]).drop(key)
+    listed = winners.select("winner.doc_id", F.col("winner").alias("key"))
+    return select_documents(docs, _identity(), listed, "left_semi")
 
 
 def _identity() -> Column:

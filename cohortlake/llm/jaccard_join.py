@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.arrays import Groups, list_array, offsets_of, ranges, sorted_distinct
 from cohortlake.llm.components import components
+from cohortlake.llm.selection import select_documents
 from cohortlake.llm.shards import Shard, Shards
 from cohortlake.llm.words import Words, rolling_hashes
 from cohortlake.operators.joins import fan_out_join, salted_join
@@ -51,7 +52,8 @@ def similarity_classes(
         likely = materialize(join.verify(join.likely_pairs()).select("a", "b"))
         remaining = join.verify(join.pairs_between(components(likely))).select("a", "b")
         labels = components(likely.union(remaining).union(join.copies()))
-        labelled = join.sets.join(labels.toDF("doc_id", "component"), "doc_id", "left")
+        sizes = join.sets.select("doc_id", "size")
+        labelled = salted_join(sizes, labels.toDF("doc_id", "component"), ["doc_id"])
         component = F.coalesce("component", "doc_id").alias("component_id")
         return keep(labelled.select("doc_id", F.col("size").alias("n_shingles"), component))
 
@@ -80,9 +82,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
     stays.
     """
     classes = similarity_classes(docs, shingle_words, threshold)
-    surplus = classes.where("doc_id != component_id").select("doc_id")
-    kept = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    surplus = classes.where("doc_id != component_id").select("doc_id").distinct()
+    key = F.col("doc_id").cast("long")
+    return select_documents(docs, key, surplus.withColumn("key", key), "left_anti")
 
 
 @dataclass(frozen=True)
@@ -91,12 +93,14 @@ class _GroupedPrefixJoin:
 
     ``sets`` has a row per document, ``members`` one per distinct set that may link, and
     ``postings`` one per group and prefix shingle; ``rest`` counts the shingles from that one on.
+    ``contents`` has the shared shingles of each id's distinct sets.
     """
 
     threshold: Fraction
     sets: DataFrame
     members: DataFrame
     postings: DataFrame
+    contents: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, shingle_words: int, threshold: float) -> "_GroupedPrefixJoin":
@@ -119,7 +123,7 @@ class _GroupedPrefixJoin:
         postings = groups.select("*", F.posexplode("prefix").alias("position", "shingle")).select(
             "shingle", "group", "head", "size", F.expr("n_shared - position").alias("rest")
         )
-        return cls(ratio, sets, materialize(members), materialize(postings))
+        return cls(ratio, sets, materialize(members), materialize(postings), _contents(live))
 
     def _reaches_threshold(self, overlap: Column) -> Column:
         union = F.col("size_a") + F.col("size_b") - overlap
@@ -175,9 +179,8 @@ class _GroupedPrefixJoin:
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs of ids ``a`` and ``b`` that link, with their ``similarity``."""
         pairs = joined = materialize(pairs)
-        live = self.sets.where(F.col("digest").isNotNull()).select("doc_id", "size", "shared")
         for side in "ab":
-            sets = live.toDF(side, f"size_{side}", f"shared_{side}")
+            sets = self.contents.toDF(side, f"size_{side}", f"shared_{side}")
             joined = salted_join(joined, sets, [side], "inner", find_heavy_keys(pairs, [side]))
         overlap = F.size(F.array_intersect("shared_a", "shared_b"))
         similarity = overlap / (F.col("size_a") + F.col("size_b") - overlap)
@@ -185,6 +188,15 @@ class _GroupedPrefixJoin:
         return links.select("a", "b", similarity.alias("similarity"))
 
 
+def _contents(sets: DataFrame) -> DataFrame:
+    """Without repeated rows, which would multiply in verification. Most corpora have none."""
+    identity = ["doc_id", "digest"]
+    contents = sets.select(*identity, "size", "shared")
+    if not contents.groupBy(*identity).count().where("count > 1").isEmpty():
+        contents = materialize(contents.dropDuplicates(identity))
+    return contents.drop("digest")
+
+
 def _side(table: DataFrame, side: str) -> DataFrame:
     return table.toDF(*[name if name == "shingle" else f"{name}_{side}" for name in table.columns])
 

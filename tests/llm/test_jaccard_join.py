@@ -63,6 +63,13 @@ def test_pairs_are_all_links_between_representatives(spark):
     assert_rows(membership, copies.items())
 
 
+def test_rows_repeated_whole_are_verified_once(spark):
+    rows = [(1, "a b c d e f g h i"), (2, "a b c d e f g h i j")] * 60
+    pairs, _ = similar_pairs(documents(spark, rows), 1, 0.9)
+    assert pairs.count() == 1
+    assert_rows(pairs, [(1, 2, 0.9)])
+
+
 def test_dropping_spares_what_links_with_nothing(spark):
     text = " ".join(prose(random.Random(0), 60))
     spared = [(1, text), (None, "no id"), (3, None), (4, "")]
