@@ -7,7 +7,9 @@ comment is one of many small records. Tags and class names add what they declare
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import chain
 
 from cohortlake.llm.html.markup import HEADINGS, TEXT, Element
 from cohortlake.llm.html.wrapper import PROSE, Term
@@ -25,6 +27,9 @@ _COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply res
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 _FRAME_WORDS = frozenset("container layout page wrap wrapper".split())
 _STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
+_TELLING_WORDS = _FURNITURE_WORDS | _COMMENT_WORDS | _ARTICLE_WORDS | _FRAME_WORDS
+# The word of "comment123", but not the letters that a hexadecimal number happens to hold.
+_ID_WORD = re.compile(r"(?<![a-z0-9])(?![0-9a-f]{6,}(?![a-z0-9]))([a-z]+)[0-9]*(?![a-z0-9])")
 
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 _MIN_PAGES = 3
@@ -46,6 +51,22 @@ class _Evidence:
     own: float = 0.0
 
 
+def forget_page_ids(pages: Collection[Element]) -> None:
+    """Reduce each id that too few pages share to the words in it that tell what the element is.
+
+    Such an id names something on one page, not a part of the template, and would keep its element
+    from matching those of the other pages.
+    """
+    named = [[element for element in page.walk() if element.ids] for page in pages]
+    pages_with = Counter(name for found in named for name in {n for e in found for n in e.ids})
+    enough = min(_MIN_PAGES, len(pages))
+    for element in chain.from_iterable(named):
+        if own := {name for name in element.ids if pages_with[name] < enough}:
+            words = _ID_WORD.findall(" ".join(n for n in own if not n.startswith(_STATE_PREFIXES)))
+            telling = _TELLING_WORDS.intersection(words)
+            element.names = tuple(sorted((set(element.names) - own) | telling))
+
+
 class ArticleLocator:
     """Reads the article off any page that a wrapper was inferred from."""
 

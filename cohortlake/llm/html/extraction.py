@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.llm.html.content import ArticleLocator
+from cohortlake.llm.html.content import ArticleLocator, forget_page_ids
 from cohortlake.llm.html.markup import Element, parse
 from cohortlake.llm.html.wrapper import Term
 from cohortlake.llm.lots import redraw_lots, weigh_lots
@@ -77,6 +77,7 @@ def _per_batch(
 def _infer(markup: list[str]) -> tuple[Term, dict[str, Element]]:
     """The wrapper of the distinct pages, taken in an order that partitioning can't change."""
     wrapper, trees = Term("body"), {html: parse(html) for html in sorted(set(markup))}
+    forget_page_ids(trees.values())
     for number, tree in enumerate(trees.values()):
         wrapper.absorb(Term.of(tree, number))
     return wrapper, trees

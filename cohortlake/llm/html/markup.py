@@ -6,6 +6,7 @@ reader would not see as text (scripts, styles, controls, hidden elements) is lef
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -57,7 +58,8 @@ _MAX_DEPTH = 64
 class Element:
     """A block element, or with the tag ``TEXT`` a block of text; ``index`` counts the texts before.
 
-    ``names`` are its classes, id and role without their numbers.
+    ``names`` are its classes, id and role without their numbers; ``ids`` are those among them that
+    only the id gives.
     """
 
     tag: str
@@ -66,6 +68,14 @@ class Element:
     children: list["Element"] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
+    ids: tuple[str, ...] = ()
+
+    def walk(self) -> Iterator["Element"]:
+        """This element and all elements inside it, in page order."""
+        waiting = [self]
+        while waiting:
+            yield (element := waiting.pop())
+            waiting += element.children[::-1]
 
     def texts(self) -> list["Element"]:
         """The text blocks inside, in page order."""
@@ -88,14 +98,16 @@ def parse(html: str) -> Element:
     return builder.blocks[0]
 
 
-def _describe(attributes: str) -> tuple[tuple[str, ...], bool]:
-    """An element's names, and whether it is hidden."""
+def _describe(attributes: str) -> tuple[tuple[str, ...], tuple[str, ...], bool]:
+    """An element's names, those that only its id gives, and whether it is hidden."""
     if not attributes:
-        return (), False
+        return (), (), False
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    kinds = " ".join(values.get(name, "") for name in ("class", "role", "itemprop"))
+    names = set(_SERIAL_NUMBER.sub("", kinds).split())
+    ids = set(_SERIAL_NUMBER.sub("", values["id"]).split()) - names if "id" in values else ()
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return tuple(sorted(set(_SERIAL_NUMBER.sub("", names).split()))), is_hidden
+    return tuple(sorted(names.union(ids))), tuple(ids), is_hidden
 
 
 class _TreeBuilder:
@@ -125,14 +137,14 @@ class _TreeBuilder:
             if tag in ("br", "hr"):
                 self.add_text(" ")
             return
-        names, is_muted = _describe(attributes)
+        names, ids, is_muted = _describe(attributes)
         is_node = False
         if tag in _BLOCKS:
             self.end_block()
             while (innermost := self.blocks[-1].tag) == "p" or innermost in _ENDS.get(tag, ()):
                 self.close(innermost)
             if is_node := len(self.blocks) < _MAX_DEPTH:
-                self.blocks.append(Element(tag, names, self._texts))
+                self.blocks.append(Element(tag, names, self._texts, ids=ids))
                 self.blocks[-2].children.append(self.blocks[-1])
         elif "href" not in attributes.lower() if tag == "a" else attributes.endswith("/"):
             # A bare anchor is no link, and a self-closed element holds nothing.

@@ -7,6 +7,7 @@ wrapper only ever becomes more general, so it matches every page it has seen, an
 tell which slot each text fills.
 """
 
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -18,8 +19,8 @@ PROSE = HEADINGS | {TEXT, *"blockquote dd dl dt figcaption figure li ol p pre ul
 
 _MIN_RESEMBLANCE = 0.5
 _MIN_PLAIN_RUN = 4
-# Longer lists of siblings are matched by their tags alone, in linear time.
-_MAX_ALIGNED_TERMS = 64
+# If two lists both have more siblings of one key, those with equal outlines are paired in order.
+_MANY_NAMESAKES = 64
 
 
 @dataclass(eq=False)
@@ -121,19 +122,46 @@ def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
     return _fold(merged)
 
 
+def _candidates(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[int, int]]:
+    """The pairs of positions that may match, ours ascending and then theirs descending."""
+    counts, by_key, by_outline = Counter(t.key for t in ours), defaultdict(list), {}
+    for j, other in enumerate(theirs):
+        by_key[other.key].append(j)
+    for key, places in by_key.items():
+        if min(counts[key], len(places)) > _MANY_NAMESAKES:
+            by_outline[key] = defaultdict(deque)
+            for j in places:
+                by_outline[key][frozenset(theirs[j].outline())].append(j)
+    for i, one in enumerate(ours):
+        if one.key not in by_outline:
+            yield from ((i, j) for j in reversed(by_key.get(one.key, ())))
+        elif alike := by_outline[one.key][frozenset(one.outline())]:
+            yield i, alike.popleft()
+
+
 def _best_pairs(ours: list[Term], theirs: list[Term]) -> list[tuple[int, int]]:
     """The order-keeping pairs of positions with the greatest total resemblance."""
-    if max(len(ours), len(theirs)) > _MAX_ALIGNED_TERMS:
-        return []
-    best: list[tuple[float, tuple]] = [(0.0, ())] * (len(theirs) + 1)
-    for i, one in enumerate(ours):
-        above, best = best, best[:1]
-        for j, other in enumerate(theirs):
-            options = [above[j + 1], best[j]]
-            if gain := _resemblance(one, other):
-                options.append((above[j][0] + gain, (*above[j][1], (i, j))))
-            best.append(max(options, key=lambda option: option[0]))
-    return list(best[-1][1])
+    # A Fenwick tree of the best chains of pairs by where they end in ``theirs``. A chain is its
+    # total, its last pair (negated, so that the earliest wins a tie) and the chain before that.
+    chains = [(0.0, 0, 0, None)] * (len(theirs) + 1)
+
+    def best_before(end: int) -> tuple:
+        best = chains[0]
+        while end:
+            best, end = max(best, chains[end]), end & (end - 1)
+        return best
+
+    for i, j in _candidates(ours, theirs):
+        before, node = best_before(j), j + 1
+        chain = (before[0] + _resemblance(ours[i], theirs[j]), -i, -j, before)
+        while node < len(chains):
+            chains[node] = max(chains[node], chain)
+            node += node & -node
+    pairs, chain = [], best_before(len(theirs))
+    while chain is not chains[0]:
+        _, i, j, chain = chain
+        pairs.append((-i, -j))
+    return pairs[::-1]
 
 
 def _fold(terms: list[Term]) -> list[Term]:
@@ -142,15 +170,11 @@ def _fold(terms: list[Term]) -> list[Term]:
         return terms
     runs = (list(run) for _, run in groupby(terms, lambda term: term.key))
     in_long_run = {term for run in runs if len(run) >= _MIN_PLAIN_RUN for term in run}
-    is_crowded = len({term.key for term in terms}) > _MAX_ALIGNED_TERMS
     folded: list[Term] = []
-    latest: dict[object, Term] = {}
+    latest: dict[tuple, Term] = {}
     for term in terms:
-        earlier = latest.get(key := term.tag if is_crowded else term.key)
-        if earlier and (
-            len(folded) >= _MAX_ALIGNED_TERMS
-            or _repeats(term, earlier, earlier is folded[-1], term in in_long_run)
-        ):
+        earlier = latest.get(key := term.key)
+        if earlier and _repeats(term, earlier, earlier is folded[-1], term in in_long_run):
             is_optional = earlier.optional and term.optional
             earlier.absorb(term)
             earlier.optional, earlier.repeated = is_optional, True

@@ -101,6 +101,45 @@ def test_a_lone_page(markup, article):
     assert articles_of([markup]) == (article,)
 
 
+def marked_page(advert, post, number):
+    """A made-up page whose advert and post have these attributes, and its article."""
+    rng = random.Random(number)
+    blocks = [" ".join(prose(rng, words)) for words in (5, 30, 30)]
+    template = f"<div {advert}>Buy now</div><div {post}><h2>{{}}</h2><p>{{}}<p>{{}}</div>"
+    return template.format(*blocks, n=number, hex=f"{rng.getrandbits(64):x}"), " ".join(blocks)
+
+
+@pytest.mark.parametrize("count", [30, 200])
+@pytest.mark.parametrize(
+    ("advert", "post"),
+    [
+        ("class=ad id=slot{n}", "class=post"),
+        ("id=advert{n}", "class=post id={hex}"),
+        ("class='ad slot{n}'", "class=post"),
+    ],
+)
+def test_names_of_single_pages_change_no_text_on_a_host_of_any_size(spark, advert, post, count):
+    rows = [(n, f"https://a.test/{n}", *marked_page(advert, post, n)) for n in range(count)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, article string")
+    found = extract_main_text(pages).drop("blocks")
+    assert_rows(found, [(n, url, article) for n, url, _, article in rows])
+
+
+def test_ids_of_single_pages_stay_out_of_the_wrapper(spark):
+    marks = "class=ad id=slot{n}", "class=post id={hex}"
+    rows = [(n, "https://a.test/", marked_page(*marks, n)[0]) for n in range(30)]
+    wrappers = infer_wrappers(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    expression = "<body><div>#text</div><div><h2>#text</h2>(<p>#text</p>)+</div></body>"
+    assert_rows(wrappers, [("a.test", expression, 30)])
+
+
+@pytest.mark.parametrize("sibling", ["<div class='ad c{}'>Buy</div>", "<div></div><nav>{}</nav>"])
+def test_a_post_after_hundreds_of_siblings_stays_apart(sibling):
+    pages, articles = zip(*[marked_page("class=ad", "class=post", n) for n in range(4)])
+    pages = ["".join(map(sibling.format, range(300 + n))) + own for n, own in enumerate(pages)]
+    assert articles_of(pages) == articles
+
+
 def test_a_large_host_in_batches_and_odd_rows(cramped):
     rows = [(n, f"https://big.test/{n}", *page(TEMPLATES["opaque"], n)) for n in range(120)]
     rows += [rows[0], (None, None, "<p>a", "a"), (200, "::", None, ""), (201, "//x.test", "", "")]
