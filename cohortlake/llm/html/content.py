@@ -7,9 +7,9 @@ comment is one of many small records. Tags and class names add what they declare
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 from cohortlake.llm.html.markup import HEADINGS, TEXT, Element
 from cohortlake.llm.html.wrapper import PROSE, Term
@@ -76,21 +76,29 @@ class ArticleLocator:
         self._furniture: set[Term] = set()
         self._mastheads: set[Term] = set()
         self._scores: dict[Term, float] = {}
-        self._weigh(wrapper, is_declared=False)
-
-    def _weigh(self, term: Term, is_declared: bool) -> _Evidence:
-        if term.tag == TEXT:
-            return self._evidence.setdefault(term, _slot_evidence(term))
-        total = self._evidence[term] = _Evidence()
-        if _is_declared_furniture(term):
-            # Of an article's own header, the headings belong to the text.
-            if not (is_declared and any(inner.tag == "h1" for inner in term.walk())):
-                self._furniture.add(term)
-                return total
-            self._mastheads.add(term)
-        is_declared |= term.tag in ("article", "main") or bool(_words(term) & _ARTICLE_WORDS)
+        for term, is_declared in reversed(list(self._set_furniture_aside(wrapper))):
+            self._weigh(term, is_declared)
+
+    def _set_furniture_aside(self, wrapper: Term) -> Iterator[tuple[Term, bool]]:
+        """The other terms, parents first, and whether the markup declares them to be article."""
+        landmarks, waiting = _landmarks(wrapper), [(wrapper, False)]
+        while waiting:
+            term, is_declared = waiting.pop()
+            if _is_declared_furniture(term, landmarks[term]):
+                # Of an article's own header, the headings belong to the text.
+                if not (is_declared and "h1" in landmarks[term]):
+                    self._furniture.add(term)
+                    self._evidence[term] = _Evidence()
+                    continue
+                self._mastheads.add(term)
+            is_declared |= term.tag in ("article", "main") or bool(_words(term) & _ARTICLE_WORDS)
+            yield term, is_declared
+            waiting += [(child, is_declared) for child in term.children]
+
+    def _weigh(self, term: Term, is_declared: bool) -> None:
+        total = self._evidence[term] = _slot_evidence(term) if term.tag == TEXT else _Evidence()
         for child in term.children:
-            found = self._weigh(child, is_declared)
+            found = self._evidence[child]
             total.chars += found.chars
             total.linked += found.linked
             total.recurring += found.recurring
@@ -99,16 +107,12 @@ class ArticleLocator:
             has_title = any(child.tag == "h1" for child in term.children)
             bonus = (_DECLARED_BONUS if is_declared else 1) * (_TITLE_BONUS if has_title else 1)
             self._scores[term] = bonus * total.own * _pages(term) / len(term.matches)
-        return total
 
     def article(self, page: Element) -> list[str]:
         """The article's text blocks in page order."""
-        paths = self._container_paths([page])
-        if not paths:
+        path = self._container_path(page)
+        if not path:
             return []
-        best = max(self._scores[self._term_of[found[-1]]] for found in paths)
-        paths = [found for found in paths if self._scores[self._term_of[found[-1]]] == best]
-        path = max(paths, key=lambda found: sum(len(block.text) for block in found[-1].texts()))
         spine = {self._term_of[element] for element in path}
         body = self._widen(path)
         blocks = self._blocks(path[body], spine)
@@ -116,12 +120,26 @@ class ArticleLocator:
             blocks = self._lead(path[: body + 1], spine) + blocks
         return [block.text for block in blocks]
 
-    def _container_paths(self, path: list[Element]) -> list[list[Element]]:
-        term = self._term_of[path[-1]]
-        if term.tag == TEXT or term in self._furniture or term in self._mastheads:
+    def _container_path(self, page: Element) -> list[Element]:
+        """The way down to the element with the best score, and among equals the most text."""
+        parents, scores, waiting = {}, {}, [(page, None)]
+        while waiting:
+            element, parent = waiting.pop()
+            term = self._term_of[element]
+            if not (term.tag == TEXT or term in self._furniture or term in self._mastheads):
+                parents[element] = parent
+                if term in self._scores:
+                    scores[element] = self._scores[term]
+                waiting += [(child, element) for child in reversed(element.children)]
+        if not scores:
             return []
-        inner = [found for c in path[-1].children for found in self._container_paths([*path, c])]
-        return [path, *inner] if term in self._scores else inner
+        best = max(scores.values())
+        path = [element for element, score in scores.items() if score == best]
+        if len(path) > 1:
+            path = [max(path, key=_text_sizes(page).get)]
+        while path[-1] is not page:
+            path.append(parents[path[-1]])
+        return path[::-1]
 
     def _widen(self, path: list[Element]) -> int:
         """The depth of the element that holds the whole body, of which the path ends in a part."""
@@ -145,23 +163,28 @@ class ArticleLocator:
         """The title and the paragraphs that stand between it and the body, if it is outside."""
         if _titles(path[-1]):
             return []
-        for ancestor in reversed(path[:-1]):
-            before = [b for b in self._blocks(ancestor, spine) if b.index < path[-1].index]
-            visible = {block.index for block in before}
-            titles = [title for title in _titles(ancestor) if title.index in visible]
-            if titles := [title for title in titles if not self._recurs(self._term_of[title])]:
-                return [block for block in before if block.index >= titles[-1].index]
+        before = [block for block in self._blocks(path[0], spine) if block.index < path[-1].index]
+        visible = {block.index for block in before}
+        for searched, ancestor in pairwise(reversed(path)):
+            for title in reversed(_titles(ancestor, skipped=searched)):
+                term = self._term_of[title]
+                if title.index in visible and term in self._evidence and not self._recurs(term):
+                    return [block for block in before if block.index >= title.index]
         return []
 
     def _blocks(self, element: Element, spine: set[Term]) -> list[Element]:
-        term = self._term_of[element]
-        if term.tag == TEXT:
-            return [element]
-        if term not in spine and (term in self._furniture or self._is_template(term)):
-            return []
-        if term in self._mastheads:
-            return [block for title in _titles(element) for block in title.texts()]
-        return [block for child in element.children for block in self._blocks(child, spine)]
+        blocks, waiting = [], [element]
+        while waiting:
+            term = self._term_of[inner := waiting.pop()]
+            if term.tag == TEXT:
+                blocks.append(inner)
+            elif term not in spine and (term in self._furniture or self._is_template(term)):
+                continue
+            elif term in self._mastheads:
+                blocks += [block for title in _titles(inner) for block in title.texts()]
+            else:
+                waiting += inner.children[::-1]
+        return blocks
 
     def _recurs(self, term: Term) -> bool:
         found = self._evidence[term]
@@ -194,8 +217,31 @@ def _pages(term: Term) -> int:
     return len({page for page, _ in term.matches})
 
 
-def _titles(element: Element) -> list[Element]:
-    return [element] if element.tag == "h1" else [t for c in element.children for t in _titles(c)]
+def _titles(element: Element, skipped: Element | None = None) -> list[Element]:
+    titles, waiting = [], [element]
+    while waiting:
+        if (inner := waiting.pop()).tag == "h1":
+            titles.append(inner)
+        else:
+            waiting += [child for child in reversed(inner.children) if child is not skipped]
+    return titles
+
+
+def _text_sizes(page: Element) -> dict[Element, int]:
+    sizes: dict[Element, int] = {}
+    for element in reversed(list(page.walk())):
+        sizes[element] = len(element.text) + sum(sizes[child] for child in element.children)
+    return sizes
+
+
+def _landmarks(wrapper: Term) -> dict[Term, set[str]]:
+    """Which of ``article``, ``h1``, ``main`` and a repeated ``p`` each term is or holds."""
+    found: dict[Term, set[str]] = {}
+    for term in reversed(list(wrapper.walk())):
+        found[term] = {tag for child in term.children for tag in found[child]}
+        if term.tag in ("article", "h1", "main") or (term.tag == "p" and term.repeated):
+            found[term].add(term.tag)
+    return found
 
 
 def _is_paragraph(term: Term) -> bool:
@@ -208,14 +254,13 @@ def _words(term: Term) -> set[str]:
     return set(re.findall("[a-z]+", " ".join(names)))
 
 
-def _is_declared_furniture(term: Term) -> bool:
+def _is_declared_furniture(term: Term, inside: set[str]) -> bool:
     """Whether the markup says so. A frame around the article only mentions its furniture."""
     words = _words(term)
     if term.tag not in _FURNITURE_TAGS and not words & (_FURNITURE_WORDS | _COMMENT_WORDS):
         return False
-    inside = {inner.tag for inner in term.walk()}
     is_frame = term.tag == "form" or (words & _FRAME_WORDS and words & {"nav", "side", "sidebar"})
     if "main" in inside or (is_frame and "article" in inside):
         return False
-    has_body = any(inner.tag == "p" and inner.repeated for inner in term.walk())
+    has_body = "p" in inside
     return term.tag == "header" or "h1" not in inside or not (has_body or "article" in inside)

@@ -50,8 +50,6 @@ _INLINE_ADVERT = re.compile(r"(?<![a-z])(?:ads?|advert\w*|sponsored)(?![a-z])")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # "post-123" names one page rather than a part of the template.
 _SERIAL_NUMBER = re.compile(r"[-_]\d++(?![a-z])")
-# Deeper blocks still separate texts, but add no structure.
-_MAX_DEPTH = 64
 
 
 @dataclass(eq=False)
@@ -79,7 +77,7 @@ class Element:
 
     def texts(self) -> list["Element"]:
         """The text blocks inside, in page order."""
-        return [self] if self.tag == TEXT else [t for c in self.children for t in c.texts()]
+        return [element for element in self.walk() if element.tag == TEXT]
 
 
 def parse(html: str) -> Element:
@@ -138,14 +136,12 @@ class _TreeBuilder:
                 self.add_text(" ")
             return
         names, ids, is_muted = _describe(attributes)
-        is_node = False
-        if tag in _BLOCKS:
+        if is_node := tag in _BLOCKS:
             self.end_block()
             while (innermost := self.blocks[-1].tag) == "p" or innermost in _ENDS.get(tag, ()):
                 self.close(innermost)
-            if is_node := len(self.blocks) < _MAX_DEPTH:
-                self.blocks.append(Element(tag, names, self._texts, ids=ids))
-                self.blocks[-2].children.append(self.blocks[-1])
+            self.blocks.append(Element(tag, names, self._texts, ids=ids))
+            self.blocks[-2].children.append(self.blocks[-1])
         elif "href" not in attributes.lower() if tag == "a" else attributes.endswith("/"):
             # A bare anchor is no link, and a self-closed element holds nothing.
             return

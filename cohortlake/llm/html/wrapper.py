@@ -5,6 +5,9 @@ tags don't match, the mismatch is a further turn of a repeated group if it resem
 beside it, and otherwise an optional part (Crescenzi, Mecca and Merialdo, "RoadRunner", 2001). The
 wrapper only ever becomes more general, so it matches every page it has seen, and the alignments
 tell which slot each text fills.
+
+Pages nest to any depth, so nothing here recurses: a merge yields the pairs of inner terms that
+must be merged before it goes on.
 """
 
 from collections import Counter, defaultdict, deque
@@ -42,10 +45,13 @@ class Term:
     @classmethod
     def of(cls, element: Element, page: int) -> "Term":
         """The expression for one element, with its evident repetitions folded."""
-        term = cls(element.tag, element.names, [], [(page, element)])
-        if element.children:
-            term.children = _fold([cls.of(child, page) for child in element.children])
-        return term
+        terms: dict[Element, Term] = {}
+        for inner in reversed(list(element.walk())):
+            term = terms[inner] = cls(inner.tag, inner.names, [], [(page, inner)])
+            term.children = [terms.pop(child) for child in inner.children]
+            for earlier, repeat in _fold(term):
+                earlier.absorb(repeat)
+        return terms[element]
 
     @property
     def key(self) -> tuple:
@@ -54,17 +60,19 @@ class Term:
 
     def absorb(self, other: "Term") -> None:
         """Generalise this expression so that it also matches whatever ``other`` does."""
-        self.children = _align(self.children, other.children) if self.matches else other.children
-        self.matches += other.matches
-        self.optional |= other.optional
-        self.repeated |= other.repeated
-        self.loops_to |= other.loops_to
+        merges = [_merge(self, other)]
+        while merges:
+            if pair := next(merges[-1], None):
+                merges.append(_merge(*pair))
+            else:
+                merges.pop()
 
     def walk(self) -> Iterator["Term"]:
         """This term and all terms inside it."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        waiting = [self]
+        while waiting:
+            yield (term := waiting.pop())
+            waiting += term.children[::-1]
 
     def outline(self) -> set[tuple]:
         """The keys of the two levels inside."""
@@ -73,18 +81,21 @@ class Term:
 
     def expression(self) -> str:
         """The term as a regular expression over ``<tag>``, ``</tag>`` and ``#text``."""
-        if self.tag == TEXT:
-            return TEXT
-        parts = []
-        for group in _groups(self.children):
-            inner = "".join(_quantified(term, term.optional or len(group) > 1) for term in group)
-            parts.append(f"({inner})+" if len(group) > 1 else inner)
-        return f"<{self.tag}>{''.join(parts)}</{self.tag}>"
-
-
-def _quantified(term: Term, optional: bool) -> str:
+        written: dict[Term, str] = {}
+        for term in reversed(list(self.walk())):
+            parts = []
+            for group in _groups(term.children):
+                inner = "".join(_quantified(t, written.pop(t), len(group) > 1) for t in group)
+                parts.append(f"({inner})+" if len(group) > 1 else inner)
+            tagged = f"<{term.tag}>{''.join(parts)}</{term.tag}>"
+            written[term] = TEXT if term.tag == TEXT else tagged
+        return written[self]
+
+
+def _quantified(term: Term, expression: str, in_group: bool) -> str:
+    optional = term.optional or in_group
     mark = ("*" if optional else "+") if term.repeated else ("?" if optional else "")
-    return f"({term.expression()}){mark}" if mark else term.expression()
+    return f"({expression}){mark}" if mark else expression
 
 
 def _groups(terms: list[Term]) -> list[list[Term]]:
@@ -104,22 +115,34 @@ def _resemblance(one: Term, other: Term) -> float:
     return max(shared, _MIN_RESEMBLANCE) if one.tag in PROSE else shared
 
 
-def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
-    """Merge two sequences along their best alignment, and resolve the mismatches."""
+def _merge(term: Term, other: Term) -> Iterator[tuple[Term, Term]]:
+    if not term.matches:
+        term.children = other.children
+    elif term.children or other.children:
+        yield from _align(term, other.children)
+    term.matches += other.matches
+    term.optional |= other.optional
+    term.repeated |= other.repeated
+    term.loops_to |= other.loops_to
+
+
+def _align(parent: Term, theirs: list[Term]) -> Iterator[tuple[Term, Term]]:
+    """Merge a sequence into the children along their best alignment, and resolve the mismatches."""
+    ours = parent.children
     if len(ours) == len(theirs) and all(one.key == other.key for one, other in zip(ours, theirs)):
-        for one, other in zip(ours, theirs):
-            one.absorb(other)
-        return ours
+        yield from zip(ours, theirs)
+        return
     merged, i, j = [], 0, 0
     for next_i, next_j in [*_best_pairs(ours, theirs), (len(ours), len(theirs))]:
         for mismatch in ours[i:next_i] + theirs[j:next_j]:
             mismatch.optional = True
             merged.append(mismatch)
         if next_i < len(ours):
-            ours[next_i].absorb(theirs[next_j])
+            yield ours[next_i], theirs[next_j]
             merged.append(ours[next_i])
         i, j = next_i + 1, next_j + 1
-    return _fold(merged)
+    parent.children = merged
+    yield from _fold(parent)
 
 
 def _candidates(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[int, int]]:
@@ -164,10 +187,10 @@ def _best_pairs(ours: list[Term], theirs: list[Term]) -> list[tuple[int, int]]:
     return pairs[::-1]
 
 
-def _fold(terms: list[Term]) -> list[Term]:
-    """Turn each term that repeats an earlier sibling into a further turn of a group."""
-    if len(terms) < 2:
-        return terms
+def _fold(parent: Term) -> Iterator[tuple[Term, Term]]:
+    """Turn each child that repeats an earlier sibling into a further turn of a group."""
+    if len(terms := parent.children) < 2:
+        return
     runs = (list(run) for _, run in groupby(terms, lambda term: term.key))
     in_long_run = {term for run in runs if len(run) >= _MIN_PLAIN_RUN for term in run}
     folded: list[Term] = []
@@ -176,14 +199,14 @@ def _fold(terms: list[Term]) -> list[Term]:
         earlier = latest.get(key := term.key)
         if earlier and _repeats(term, earlier, earlier is folded[-1], term in in_long_run):
             is_optional = earlier.optional and term.optional
-            earlier.absorb(term)
+            yield earlier, term
             earlier.optional, earlier.repeated = is_optional, True
             if earlier is not folded[-1]:
                 folded[-1].loops_to |= {earlier.key}
         else:
             folded.append(term)
             latest[key] = term
-    return folded
+    parent.children = folded
 
 
 def _repeats(term: Term, earlier: Term, is_adjacent: bool, in_long_run: bool) -> bool:

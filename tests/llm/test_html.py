@@ -60,8 +60,11 @@ def page(template, number):
 
 
 def tokens_of(element):
-    inner = "".join(map(tokens_of, element.children))
-    return TEXT if element.tag == TEXT else f"<{element.tag}>{inner}</{element.tag}>"
+    tokens = {}
+    for part in reversed(list(element.walk())):
+        inner = "".join(map(tokens.pop, part.children))
+        tokens[part] = TEXT if part.tag == TEXT else f"<{part.tag}>{inner}</{part.tag}>"
+    return tokens[element]
 
 
 def articles_of(pages):
@@ -101,6 +104,13 @@ def test_a_lone_page(markup, article):
     assert articles_of([markup]) == (article,)
 
 
+@pytest.mark.parametrize("depth", [63, 2000])
+@pytest.mark.parametrize("name", ["semantic", "classes", "opaque"])
+def test_furniture_is_left_out_at_any_depth(name, depth):
+    pages, articles = zip(*[page("<div>" * depth + TEMPLATES[name], n) for n in range(24)])
+    assert articles_of(pages) == articles
+
+
 def marked_page(advert, post, number):
     """A made-up page whose advert and post have these attributes, and its article."""
     rng = random.Random(number)
