@@ -47,11 +47,16 @@ def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     return model.probabilities(docs.sparkSession, F.col("text"))[1]
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document in pieces that fit a training sequence, with their ids and a checksum."""
     tokenizer = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
     pieces = token_pieces(use_all_cores(docs), tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+    return pack(document_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

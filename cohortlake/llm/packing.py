@@ -64,6 +64,13 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         return keep(placed.select("piece.*", "sequence_id", "offset"))
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+    """Like :func:`pack`, but the bulky ``ids`` wait on disk and rejoin their rows at the end."""
+    pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
+    places = pack(pieces.drop("ids"), capacity)
+    return places.join(pieces.select("row", "ids"), "row").drop("row")
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096
 ) -> DataFrame:
@@ -75,11 +82,9 @@ def pack_documents(
     """
     with releasing(docs.sparkSession) as keep:
         pieces = token_pieces(docs, tokenizer_file, end_id, capacity)
-        pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
-        places = pack(pieces.select("doc_id", "piece", "length", "row"), capacity)
+        filled = pack_with_ids(pieces.drop("start"), capacity)
         part = F.struct("offset", "length", "doc_id", "piece", "ids")
         parts = F.array_sort(F.collect_list(part)).alias("parts")
-        filled = places.join(pieces.select("row", "ids"), "row")
         sequences = filled.groupBy("sequence_id").agg(parts)
         ids = F.aggregate("parts.ids", F.lit(b""), lambda done, more: F.concat(done, more))
         layout = F.transform("parts", lambda one: one.dropFields("ids"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cohortlake.functions.columns import column
 from cohortlake.llm.exact_dedup import drop_copies
 from cohortlake.llm.jaccard_join import drop_near_copies
-from cohortlake.llm.jobs import packed_pieces, quality_score, read_table
+from cohortlake.llm.jobs import SEQUENCE_TOKENS, document_pieces, quality_score, read_table
+from cohortlake.llm.packing import pack_with_ids
 from cohortlake.llm.substring_dedup import remove_repeated_passages
 from cohortlake.operators.skew import use_all_cores
 from cohortlake.scratch import releasing
@@ -45,8 +46,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the texts and place their pieces in sequences of 4096 tokens."""
-    return packed_pieces(docs)
+    """Tokenize the texts and place their pieces in sequences of 4096 tokens.
+
+    A sequence is the ``ids`` (little-endian unsigned 32-bit) of its pieces in order of ``offset``.
+    """
+    return pack_with_ids(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

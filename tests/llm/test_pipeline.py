@@ -4,8 +4,9 @@ import pytest
 
 import corpus_pipeline
 from cohortlake.scratch import materialize
-from tests.compare import records_of
+from tests.compare import assert_rows, records_of
 from tests.llm.corpora import documents, prose
+from tests.llm.test_packing import assert_tight, library_pieces
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,15 @@ def test_each_stage_removes_its_own_kind_of_waste(spark, folder, texts):
     assert sorted(row["doc_id"] for row in packed) == sorted(left)
 
 
+def test_the_result_holds_the_token_ids_of_the_cut_texts(spark, folder, texts):
+    kept = {n: texts[n] for n in [*range(1, 30), 40]}
+    kept |= {42: " ".join(texts[42].split()[:100]), 45: ""}
+    packed = corpus_pipeline.run(spark, folder)
+    expected = library_pieces(list(kept.items()), "word_bpe_49k.json", 4096)
+    assert_rows(packed.select("doc_id", "piece", "start", "length", "ids"), expected)
+    assert_tight(records_of(packed), 4096)
+
+
 def test_an_empty_corpus_runs_through(spark, folder, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{folder}/{name}").limit(0).write.parquet(str(tmp_path / name))
