@@ -1,58 +1,19 @@
-"""Classes of linked ids.
-
-The graph is contracted by Spark until what is left of it fits one task. In each pass every node
-joins the neighbour, itself included, with the least hash, which removes a constant share of the
-nodes whatever the graph's shape.
-"""
+"""Classes of linked ids."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from cohortlake.llm.arrays import Groups
-from cohortlake.operators.joins import salted_join
-from cohortlake.scratch import materialize, releasing
-from cohortlake.session import rows_per_task
 
-# An edge is two numbers, so a task takes more of them than of ordinary rows.
-_EDGES_PER_ROW = 10
+from cohortlake.operators.components import connected_components
+from cohortlake.scratch import releasing
 
 
-def components(edges: DataFrame, seed: int = 0) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least id it reaches, for the ids in a table of id pairs.
 
     An id that is linked to no other one, or only to null, has no row.
     """
-    spark, ends = edges.sparkSession, edges.columns
-    with releasing(spark) as keep:
-        ordered = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        edges = materialize(ordered.where("a != b").distinct())
-        if edges.count() <= _EDGES_PER_ROW * rows_per_task(spark):
-            remainder = edges.withColumn("task", F.lit(0)).groupBy("task")
-            return keep(remainder.applyInArrow(_label_nodes, "node long, component long"))
-
-        heads = _contract(edges, seed)
-        for end in ("a", "b"):
-            edges = salted_join(edges, heads.toDF(end, f"head_{end}"), [end])
-        onward = components(edges.select("head_a", "head_b"), seed + 1).toDF("head", "component")
-        labelled = salted_join(heads, onward, ["head"])
-        return keep(labelled.select("node", F.coalesce("component", "head").alias("component")))
-
-
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Merge neighbouring nodes; gives each ``node`` the least id merged with it as ``head``."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")), F.least(*ranked)).toDF("node", "offer")
-    leaders = materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("leader")))
-    heads = leaders.groupBy("leader").agg(F.min("node").alias("head"))
-    return materialize(salted_join(leaders, heads, ["leader"]).select("node", "head"))
-
-
-def _label_nodes(edges: pa.Table) -> pa.Table:
-    nodes = Groups(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]))
-    roots = unite(np.arange(len(nodes)), *nodes.of.reshape(2, -1))
-    return pa.table({"node": nodes.keys, "component": nodes.keys[roots]})
+    with releasing(edges.sparkSession) as keep:
+        return keep(connected_components(edges).select("node", "component"))
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import GroupedData
 
 from cohortlake.llm import jobs
 from cohortlake.llm.components import components
@@ -90,3 +91,9 @@ def test_components_of_a_chain_and_a_star(any_session):
     links = list(zip(chain, chain[1:])) + [(700, n) for n in range(500, 600)]
     edges = any_session.createDataFrame([*links, (900, 900), (901, None)], "a long, b long")
     assert_rows(components(edges), classes_of({n for link in links for n in link}, links).items())
+
+
+def test_even_a_small_graph_is_not_handed_to_one_python_task(spark, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda *_: pytest.fail("Gathered in a task"))
+    edges = spark.createDataFrame([(3, 2), (2, 1), (8, 7)], "a long, b long")
+    assert_rows(components(edges), [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)])
