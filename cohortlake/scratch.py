@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlake import filesystem
 from cohortlake.session import broadcast_rows, overridden
@@ -37,6 +38,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, _folders_of_block.get())
 
 
+def materialize_counting(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and count the rows that meet an SQL condition as they are written."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
+    return stored, seen.get["rows"]
+
+
 def _store(df: DataFrame, folders: list[str] | None) -> DataFrame:
     folder = scratch_folder(df.sparkSession, "stage")
     if folders is not None:
