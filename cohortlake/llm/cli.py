@@ -14,6 +14,9 @@ JOBS = (
     jobs.near_copy_classes,
     jobs.near_copy_embeddings,
     jobs.repeated_passages,
+    jobs.benchmark_leaks,
+    jobs.filter_interactions,
+    jobs.top_collocations,
     jobs.varied_segmentations,
     jobs.training_sequences,
     jobs.curve_shards,

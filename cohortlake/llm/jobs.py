@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm import sentencepiece_codec
 from cohortlake.llm.classifier import SubwordClassifier
+from cohortlake.llm.collocations import mine_collocations
+from cohortlake.llm.decontamination import contamination
 from cohortlake.llm.embedding_dedup import embedding_classes
 from cohortlake.llm.exact_dedup import find_copies
+from cohortlake.llm.filter_audit import TEXT_FILTERS, audit_filters, judge_texts
 from cohortlake.llm.html.extraction import extract_main_text
+from cohortlake.llm.inverted_index import PositionalIndex
 from cohortlake.llm.jaccard_join import similarity_classes
 from cohortlake.llm.language_model import score_documents
 from cohortlake.llm.packing import pack
 from cohortlake.llm.sharding import assign_shards
 from cohortlake.llm.substring_dedup import remove_repeated_passages
 from cohortlake.llm.tokenization import token_pieces
+from cohortlake.operators.joins import salted_join
 from cohortlake.operators.skew import use_all_cores
-from cohortlake.scratch import materialize
+from cohortlake.scratch import materialize, releasing
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -138,3 +143,39 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     score = quality_score(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = use_all_cores(docs).select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find in every document the words that repeat ten consecutive words of a benchmark item."""
+    docs = use_all_cores(read_table(spark, folder, "documents"))
+    with releasing(spark) as keep:
+        index = PositionalIndex.build(docs)
+        report = keep(contamination(index, read_table(spark, folder, "benchmark"), window=10))
+    listed = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """List each language's 2000 tightest phrases of two to four words that occur 30 times or more."""
+    ranked = mine_collocations(read_table(spark, folder, "documents"), min_count=30, max_words=4)
+    letters = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    return ranked.where(F.col("rank") <= 2000).withColumnsRenamed(letters)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Show per source what five text filters remove, and of which labels, in all 120 orders."""
+    marks = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    labels = read_table(spark, folder, "labels").groupBy("doc_id")
+    marked = labels.agg(*[F.bool_or(is_marked).alias(name) for name, is_marked in marks.items()])
+    with releasing(spark) as keep:
+        judged = judge_texts(read_table(spark, folder, "documents"), carry=["source"])
+        rows = salted_join(judged, marked, ["doc_id"])
+        part = F.coalesce(F.col("source").cast("string"), F.lit(""))
+        return keep(audit_filters(rows, TEXT_FILTERS, part, {name: name for name in marks}))

@@ -44,3 +44,99 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+_LOWERED = """translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                        'abcdefghijklmnopqrstuvwxyz')"""
+_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_LEAKS = f"""
+WITH windows AS (
+    SELECT DISTINCT item_id::VARCHAR AS item, least(len(words), 10) AS size,
+           unnest(list_transform(range(greatest(len(words) - 9, 1)),
+                                 lambda skip: words[skip + 1 : skip + 10])) AS passage
+    FROM (SELECT item_id, {_TERMS} AS words FROM benchmark) WHERE len(words) > 0),
+split AS MATERIALIZED (SELECT doc_id, {_TERMS} AS words FROM documents),
+ahead AS (
+    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place
+                                           ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split)),
+hits AS (
+    SELECT doc_id, item, unnest(range(place, place + size)) AS hit
+    FROM (SELECT doc_id, place, size, words[:size] AS passage
+          FROM ahead, (SELECT DISTINCT size FROM windows))
+    JOIN windows USING (size, passage))
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM split) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS MATERIALIZED (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')),
+                              '[^\x20\x09]+') AS words
+    FROM documents),
+frequent AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest(list_transform(range(len(words) - size + 1),
+                                             lambda skip: words[skip + 1 : skip + size])) AS words
+          FROM pieces, range(1, 5) sizes(size))
+    GROUP BY ALL HAVING f >= 30),
+inside AS (
+    SELECT lang, words[skip + 1 : skip + size] AS part, f
+    FROM frequent, range(3) skips(skip), range(2, 4) sizes(size)
+    WHERE size < len(words) AND skip + size <= len(words)),
+scored AS (
+    SELECT p.lang, array_to_string(p.words, ' ') AS phrase, p.f AS a, head.f AS l, rest.f AS r,
+           (2000000::HUGEINT * p.f // (head.f + rest.f))::BIGINT AS score
+    FROM (FROM frequent, range(1, 4) cuts(k) WHERE k < len(words)) p
+    JOIN frequent head ON head.lang = p.lang AND head.words = p.words[:k]
+    JOIN frequent rest ON rest.lang = p.lang AND rest.words = p.words[k + 1:]
+    WHERE NOT EXISTS (FROM inside i
+                      WHERE i.lang = p.lang AND i.part = p.words AND 100 * i.f >= 80 * p.f)
+    QUALIFY row_number() OVER (PARTITION BY p.lang, p.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL SELECT filter_order || letter FROM orders, unnest(split('ABCDE', '')) letters(letter)
+              WHERE NOT contains(filter_order, letter)),
+steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS letter,
+           split(filter_order, '')[:step - 1] AS earlier
+    FROM orders, range(1, 6) numbers(step) WHERE length(filter_order) = 5),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS content,
+           regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS MATERIALIZED (
+    SELECT part,
+           [if(len(words) < 50, 'A', '-'),
+            if(100 * len(list_distinct(words)) < 65 * len(words), 'B', '-'),
+            if(100 * len(regexp_extract_all(content, '[A-Z]')) > 5 * length(content), 'C', '-'),
+            if(regexp_matches(content, '[#$%&*|]'), 'D', '-'),
+            if(min(doc_id) OVER (PARTITION BY content) < doc_id, 'E', '-')] AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic
+    FROM texts),
+fates AS (
+    SELECT *, list_contains(failed, letter) AS fails, list_has_any(failed, earlier) AS is_gone
+    FROM judged, steps)
+SELECT part, filter_order, step,
+       count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+       count(*) FILTER (fails AND NOT is_gone) AS removed,
+       count(*) FILTER (fails AND is_gone) AS redundant,
+       count(*) FILTER (replace(array_to_string(failed, ''), '-', '') = letter) AS unique_fails,
+       count(*) FILTER (fails AND NOT is_gone AND is_good) AS good_lost,
+       count(*) FILTER (fails AND NOT is_gone AND is_toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+       letter AS filter
+FROM fates GROUP BY part, filter_order, step, letter
+"""

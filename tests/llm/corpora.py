@@ -54,7 +54,7 @@ def classes_of(nodes, links):
 
 def assert_matches_sql(actual, folder, statement):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark", "labels"):
             connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected = connection.sql(statement).to_arrow_table()
     assert actual.columns == expected.column_names
