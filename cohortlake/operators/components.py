@@ -1,8 +1,10 @@
 """Connected components by randomised contraction.
 
-In each pass every node joins the neighbour, itself included, with the least hash. The graph loses
-a constant share of its nodes per pass whatever its shape, and finished components drop out at
-once (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+In each pass every node joins the neighbour, itself included, that comes first in some order. In a
+random order the graph loses a constant share of its nodes whatever its shape, and finished
+components drop out at once (Bögeholz, Brand and Todor, "In-database connected component analysis",
+2020). An order is kept for two passes, which finishes any star. The first is that of the nodes
+themselves, since links are commonly made to a group's least member.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 from cohortlake.functions.columns import as_rows
 from cohortlake.operators.joins import salted_join
 from cohortlake.operators.skew import find_heavy_keys
-from cohortlake.scratch import materialize
+from cohortlake.scratch import materialize, materialize_counting
+
+_PASSES_PER_ORDER = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node``, ``component`` (its least node) and ``component_size`` for every node that is
     linked to another one.
     """
-    edges = materialize(_simple_edges(edges))
-    edge_count, passes = edges.count(), []
+    edges, edge_count = materialize_counting(_simple_edges(edges))
+    passes, is_left = [], "leader_a != leader_b"
     while edge_count or not passes:
-        led = materialize(_with_leaders(edges, edge_count, seed=len(passes)))
+        led = _with_leaders(edges, edge_count, seed=len(passes) // _PASSES_PER_ORDER)
+        led, left_count = materialize_counting(led, is_left)
         passes.append((_leader_of_each_node(led), 2 * edge_count))
-        between_leaders = led.select("leader_a", "leader_b").where("leader_a != leader_b")
-        edges, edge_count = _simple_edges(between_leaders), between_leaders.count()
+        edges = _simple_edges(led.where(is_left).select("leader_a", "leader_b"))
+        edge_count = left_count
 
     # Walking back from the last pass joins the small tables first and the largest only once.
     labels, max_nodes = passes.pop()
@@ -40,8 +45,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _join(labels, components, "label", max_nodes).drop("label")
 
 
-def _join(rows: DataFrame, lookup: DataFrame, key: str, max_rows: int) -> DataFrame:
-    return salted_join(rows, lookup, [key], "left", find_heavy_keys(rows, [key], max_rows))
+def _join(
+    rows: DataFrame, lookup: DataFrame, key: str, max_rows: int, keys_in: DataFrame | None = None
+) -> DataFrame:
+    heavy = find_heavy_keys(rows if keys_in is None else keys_in, [key], max_rows)
+    # Left to itself, Spark would broadcast every small table of the late passes.
+    return salted_join(rows, lookup.hint("merge"), [key], "left", heavy)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -52,7 +61,8 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 def _with_leaders(edges: DataFrame, max_rows: int, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+        draw = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
@@ -60,8 +70,7 @@ def _with_leaders(edges: DataFrame, max_rows: int, seed: int) -> DataFrame:
     )
     leaders = offers.groupBy("node").agg(F.min("offer")["node"])
     with_a = _join(edges, leaders.toDF("a", "leader_a"), "a", max_rows)
-    heavy_b = find_heavy_keys(edges, ["b"], max_rows)
-    return salted_join(with_a, leaders.toDF("b", "leader_b"), ["b"], "left", heavy_b)
+    return _join(with_a, leaders.toDF("b", "leader_b"), "b", max_rows, keys_in=edges)
 
 
 def _leader_of_each_node(led: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@ from itertools import combinations
 
 import pytest
 
+from cohortlake.operators import components
 from cohortlake.operators.components import connected_components
 from cohortlake.operators.similarity import similar_texts
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.tables import table
 
 
@@ -54,3 +55,16 @@ def test_components_of_a_long_chain_a_star_and_a_ring(any_session):
     groups = [range(100), range(100, 151), range(200, 203)]
     expected = [(node, group[0], len(group)) for group in groups for node in group]
     assert_rows(connected_components(table(any_session, "a int, b int", edges)), expected)
+
+
+def test_stars_take_two_passes_and_no_broadcast(spark, monkeypatch):
+    passes, contract = [], components._with_leaders
+
+    def recorded(*arguments, **options):
+        passes.append(contract(*arguments, **options))
+        return passes[-1]
+
+    monkeypatch.setattr(components, "_with_leaders", recorded)
+    labels = connected_components(spark.range(3000).selectExpr("id", "1500 + id % 3"))
+    assert_rows(labels, [(node, node % 3, 1000) for node in range(3000)])
+    assert len(passes) == 2 and "Broadcast" not in "".join(map(plan_of, [*passes, labels]))
