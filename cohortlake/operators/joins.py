@@ -61,19 +61,21 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sieve(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
     """Ahead of a join, shed most rows whose keys aren't wanted, without shuffling any of them.
 
     No wanted row is lost. The keys, which must have the same types on both sides, are hashed into
     a bitmap of fixed size. It can thus always be broadcast; with many millions of keys it merely
-    lets more rows through.
+    lets more rows through. ``left_anti`` gives the rows that would be shed.
     """
     code = F.xxhash64(*map(column, keys))
     block = F.pmod(F.shiftright(code, 6), F.lit(_SIEVE_BLOCKS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (block == bitmap["_block"]) & (bitmap["_bits"].bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def suffix_shared_columns(

@@ -6,7 +6,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlake.operators.joins import fan_out_join, lookup_join, salted_join, suffix_shared_columns
+from cohortlake.operators.joins import (
+    fan_out_join,
+    lookup_join,
+    salted_join,
+    sieve,
+    suffix_shared_columns,
+)
 from cohortlake.patients.stays import labs_per_stay
 from tests.compare import assert_rows, plan_of
 from tests.tables import source_table, table
@@ -103,3 +109,12 @@ def test_one_patients_many_long_stays_equal_a_plain_loop(cramped):
     sources = [source_table("lab_results", rows), source_table("lab_ranges", [])]
     stays = table(cramped, "patient_id string, admitted date, discharged date", stays)
     assert_rows(labs_per_stay(stays, *map(cramped.createDataFrame, sources)), expected)
+
+
+def test_a_sieve_keeps_every_wanted_row_and_shuffles_none(cramped):
+    rows = cramped.range(20_000).selectExpr("nullif(string(id), '7') AS key", "id AS _bits")
+    wanted = rows.where("_bits % 100 = 7").select("key")
+    kept, shed = (sieve(rows, wanted, ["key"], how) for how in ("left_semi", "left_anti"))
+    assert wanted.exceptAll(kept.select("key")).isEmpty() and kept.count() < 210
+    assert_rows(kept.union(shed), rows)
+    assert "hashpartitioning(key" not in plan_of(kept)
