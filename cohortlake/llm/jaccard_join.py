@@ -29,7 +29,7 @@ from cohortlake.llm.shards import Shard, Shards
 from cohortlake.llm.words import Words, rolling_hashes
 from cohortlake.operators.joins import fan_out_join, salted_join
 from cohortlake.operators.skew import find_heavy_keys
-from cohortlake.scratch import materialize, releasing
+from cohortlake.scratch import materialize, materialize_counting, releasing
 
 _SETS = "doc_id long, size long, digest binary, prefix array<long>, shared array<long>"
 
@@ -49,9 +49,11 @@ def similarity_classes(
     """
     with releasing(docs.sparkSession) as keep:
         join = _GroupedPrefixJoin.of(docs, shingle_words, threshold)
-        likely = materialize(join.verify(join.likely_pairs()).select("a", "b"))
-        remaining = join.verify(join.pairs_between(components(likely))).select("a", "b")
-        labels = components(likely.union(remaining).union(join.copies()))
+        labels = components(join.verify(join.likely_pairs()).select("a", "b").union(join.copies()))
+        bridges = join.verify(join.pairs_between(labels)).select("label_a", "label_b")
+        bridges, bridge_count = materialize_counting(bridges)
+        if bridge_count:
+            labels = _relabel(labels, components(bridges))
         sizes = join.sets.select("doc_id", "size")
         labelled = salted_join(sizes, labels.toDF("doc_id", "component"), ["doc_id"])
         component = F.coalesce("component", "doc_id").alias("component_id")
@@ -71,7 +73,7 @@ def similar_pairs(
     with releasing(spark) as keep:
         join = _GroupedPrefixJoin.of(docs, shingle_words, threshold)
         links = join.verify(join.pairs_between(spark.createDataFrame([], "node long, label long")))
-        ordered = links.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+        ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
         return keep(ordered), keep(join.copies().toDF("doc_id", "representative"))
 
 
@@ -151,7 +153,10 @@ class _GroupedPrefixJoin:
         return pairs.toDF("a", "b").where("a != b").distinct()
 
     def pairs_between(self, classes: DataFrame) -> DataFrame:
-        """All candidate pairs of members that ``classes`` (id, label) doesn't already connect."""
+        """All candidate pairs of members that ``classes`` (id, label) doesn't already connect.
+
+        Returns ``a`` and ``b`` with ``label_a`` and ``label_b``.
+        """
         members = self.members.join(classes.toDF("member", "label"), "member", "left")
         members = materialize(
             members.select("group", F.coalesce("label", "member").alias("label"), "member")
@@ -174,18 +179,27 @@ class _GroupedPrefixJoin:
         for side in "ab":
             keys = [f"group_{side}", f"label_{side}"]
             pairs = fan_out_join([materialize(pairs), _side(members, side)], keys, "inner")
-        return pairs.select("member_a", "member_b").toDF("a", "b")
+        return pairs.selectExpr("member_a AS a", "member_b AS b", "label_a", "label_b")
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of ids ``a`` and ``b`` that link, with their ``similarity``."""
-        pairs = joined = materialize(pairs)
+        """The rows whose ids ``a`` and ``b`` link, with their ``similarity``."""
+        pairs, count = materialize_counting(pairs)
+        joined = pairs
         for side in "ab":
             sets = self.contents.toDF(side, f"size_{side}", f"shared_{side}")
-            joined = salted_join(joined, sets, [side], "inner", find_heavy_keys(pairs, [side]))
+            heavy = find_heavy_keys(pairs, [side], count)
+            joined = salted_join(joined, sets, [side], "inner", heavy)
         overlap = F.size(F.array_intersect("shared_a", "shared_b"))
         similarity = overlap / (F.col("size_a") + F.col("size_b") - overlap)
         links = joined.where(self._reaches_threshold(overlap))
-        return links.select("a", "b", similarity.alias("similarity"))
+        return links.select(*pairs.columns, similarity.alias("similarity"))
+
+
+def _relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """Carry the components of a graph of labels over to the nodes that have those labels."""
+    followers = labels.where("node != component")
+    moved = salted_join(followers, merged.toDF("component", "least"), ["component"])
+    return moved.select("node", F.coalesce("least", "component")).union(merged)
 
 
 def _contents(sets: DataFrame) -> DataFrame:
