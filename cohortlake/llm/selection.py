@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 
-from cohortlake.operators.joins import salted_join
+from cohortlake.operators.joins import salted_join, sieve
 from cohortlake.operators.skew import find_heavy_keys
+from cohortlake.scratch import materialize_counting
 
 
 def select_documents(docs: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
@@ -18,5 +19,12 @@ def select_documents(docs: DataFrame, key: Column, listed: DataFrame, how: str)
         for n, name in enumerate(docs.columns)
     ]
     rows = docs.toDF(*names).withColumn("key", key)
-    kept = salted_join(rows, listed, ["key"], how, find_heavy_keys(rows, ["doc_id"]))
-    return kept.dropDuplicates(["key", "text"]).select(*names).toDF(*docs.columns)
+    # Texts are shuffled once. Only those whose id may repeat are compared with one another.
+    repeated, count = materialize_counting(rows.groupBy("doc_id").count().where("count > 1"))
+    single = sieve(rows, repeated, ["doc_id"], "left_anti") if count else rows
+    kept = single.join(listed, "key", how)
+    if count:
+        heavy = find_heavy_keys(rows, ["doc_id"])
+        others = salted_join(sieve(rows, repeated, ["doc_id"]), listed, ["key"], how, heavy)
+        kept = kept.unionByName(others.dropDuplicates(["key", "text"]))
+    return kept.select(*names).toDF(*docs.columns)

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.exact_dedup import drop_copies
 from cohortlake.llm.selection import select_documents
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 SCHEMA = "key string, doc_id long, text string, _salt int, `a.b` int"
 DISTINCT = [("k", n, text, 7, 8) for n, text in [(1, "a"), (2, "b"), (2, None), (None, "c")]]
@@ -22,3 +22,10 @@ def test_a_crowded_id_is_salted_when_copies_are_dropped(cramped):
     kept = drop_copies(cramped.createDataFrame(DISTINCT * 40, SCHEMA).drop("_salt"))
     assert "_salt" in kept._jdf.queryExecution().executedPlan().toString()
     assert_rows(kept.select("doc_id", "text"), [row[1:3] for row in DISTINCT])
+
+
+def test_texts_under_unique_ids_are_not_compared_or_shuffled_again(cramped):
+    docs = cramped.range(50).selectExpr("id AS doc_id", "string(id % 20) AS text")
+    kept = drop_copies(docs)
+    assert plan_of(kept).count("Exchange") == 2 and "Aggregate" not in plan_of(kept)
+    assert_rows(kept, docs.where("doc_id >= 30"))
