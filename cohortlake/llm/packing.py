@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlake.functions.columns import distinct_names
 from cohortlake.llm.tokenization import token_pieces
 from cohortlake.operators.ordered import running_sum, with_preceding
 from cohortlake.operators.relational import stack
@@ -66,9 +67,10 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 def pack_with_ids(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Like :func:`pack`, but the bulky ``ids`` wait on disk and rejoin their rows at the end."""
-    pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
+    row = distinct_names(["row"], taken=pieces.columns)["row"]
+    pieces = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
     places = pack(pieces.drop("ids"), capacity)
-    return places.join(pieces.select("row", "ids"), "row").drop("row")
+    return places.join(pieces.select(row, "ids"), row).drop(row)
 
 
 def pack_documents(

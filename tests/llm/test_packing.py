@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cohortlake.llm import jobs
-from cohortlake.llm.packing import pack, pack_documents
+from cohortlake.llm.packing import pack, pack_documents, pack_with_ids
 from cohortlake.llm.tokenization import token_pieces
 from tests.compare import assert_rows, in_order, records_of
 from tests.llm.corpora import documents, odd_rows
@@ -67,6 +67,12 @@ def test_a_piece_takes_the_tightest_gap_and_the_larger_rival_wins(spark):
     assert (placed[30], placed[29]) == (placed[70], placed[60])
 
 
+def test_a_column_named_row_stays_with_its_ids(spark):
+    rows = [(6, "a", b"x"), (4, "b", b"y")]
+    placed = pack_with_ids(spark.createDataFrame(rows, "length int, Row string, ids binary"), 10)
+    assert_rows(placed, [(6, "a", 0, 0, b"x"), (4, "b", 0, 6, b"y")])
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="not between 1 and 10"):
