@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of
 tables. All but the last return the columns of the documents.
+
+In every stage a text of any length is read whole, further columns may have any name, and an empty
+table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,23 +21,42 @@ from cohortlake.scratch import releasing
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on ``labels`` rejects. Without labels every document stays."""
+    """Drop what a classifier trained on ``labels`` rejects. Without labels every document stays.
+
+    A score of exactly one half stays. A null or empty text has nothing to judge, so it stays if at
+    least half of the training examples are good. Long texts are scored whole, and repeated rows
+    stay or go together, with or without an id. Other columns pass through, as does an empty table.
+    """
     score = quality_score(docs, read_table(spark, sf_dir, "labels"))
     return use_all_cores(docs).where(score >= 0.5)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A-Z, keep the one with the largest id."""
+    """Of texts that differ only in the case of A-Z, keep the one with the largest id.
+
+    A null text equals the empty one, and long texts are compared whole. Of repeated rows one stays,
+    and a row without an id stays only if no copy has one. Other columns pass through, as does an
+    empty table.
+    """
     return drop_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by five-word shingles that are 80% alike, keep the one with the least id."""
+    """Of texts linked by five-word shingles that are 80% alike, keep the one with the least id.
+
+    Exactly 80% links. Null and blank texts and rows without an id link with nothing, and long texts
+    count whole. Of repeated rows one stays. Other columns pass through, as does an empty table.
+    """
     return drop_near_copies(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 13 words that an earlier text holds, and drop texts cut down to nothing."""
+    """Cut passages of 13 words that an earlier text holds, and drop texts cut down to nothing.
+
+    Null and empty texts stay as they are, and long texts are searched whole. Rows that share an id
+    don't cut one another, and a row without an id comes last. ``n_chars`` follows the cut text.
+    Other columns pass through, as does an empty table.
+    """
     others = [name for name in docs.columns if name != "text"]
     wrapped = docs.select("doc_id", "text", F.struct(*map(column, others)).alias("others"))
     cut = remove_repeated_passages(wrapped, window=13).where("n_removed = 0 OR n_removed < n_words")
@@ -49,6 +71,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Tokenize the texts and place their pieces in sequences of 4096 tokens.
 
     A sequence is the ``ids`` (little-endian unsigned 32-bit) of its pieces in order of ``offset``.
+
+    A null or empty text is one end id, and only a text longer than a sequence is cut. Repeated rows
+    and rows without an id are packed like any other. Other columns are left behind, and an empty
+    table gives no pieces.
     """
     return pack_with_ids(document_pieces(docs), SEQUENCE_TOKENS)
 
