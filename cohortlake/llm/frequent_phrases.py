@@ -15,7 +15,6 @@ just one more proposed phrase. Phrases are counted by their text, so no hash can
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +24,28 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.llm.arrays import GOLDEN, Groups, in_slices, mix, offsets_of, sorted_distinct
+from cohortlake.llm.arrays import (
+    GOLDEN,
+    Groups,
+    in_slices,
+    list_array,
+    mix,
+    offsets_of,
+    run_bounds,
+    sorted_distinct,
+)
 from cohortlake.operators.relational import stack
 from cohortlake.operators.skew import use_all_cores
 from cohortlake.scratch import materialize, materialize_counting, releasing
+from cohortlake.session import shuffle_partitions
 
 _SPACES = b" \t"
 _BREAKS = b".,;:!?\n\v\f\r"
 _LETTER, _SPACE, _BREAK = range(3)
 _KINDS = bytes(_BREAK if n in _BREAKS else _SPACE if n in _SPACES else _LETTER for n in range(256))
 
-_SLICE_BYTES = 6 << 20
-_COUNTS = "lang string, phrase binary, on_border boolean, count long"
+_SLICE_BYTES = 3 << 20
+_BUNDLES = "bucket int, lang string, on_border boolean, phrases string, counts array<int>"
 # A filter is made of 64-bit blocks, and a phrase sets a few bits in one of them.
 _BITS_SET = 4
 _PHRASES_PER_BLOCK = 3
@@ -85,14 +94,15 @@ def frequent_phrases(
     if min_count < 1 or max_words < 1 or not 0 <= sampling.share <= 1:
         raise ValueError("Expected a positive count and length, and a share between 0 and 1")
     lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit("und")))
-    texts = use_all_cores(docs.select(lang.alias("lang"), F.col("text").cast("binary")))
+    text = F.make_valid_utf8("text").cast("binary")
+    texts = use_all_cores(docs.select(lang.alias("lang"), text.alias("text")))
     with releasing(docs.sparkSession) as keep:
         filters = _propose(texts, min_count, max_words, sampling)
         found, failures, since = [], [], 0
         while True:
             counted = _count(texts, filters, since, max_words, max_words - 1)
             frequent, failed = materialize_counting(_at_least(counted, min_count), "on_border")
-            found.append(frequent.select("lang", F.col("phrase").cast("string"), "count"))
+            found.append(frequent.drop("on_border"))
             failures.append(failed)
             if not failed:
                 break
@@ -132,9 +142,18 @@ def _count(
 
     A phrase is marked ``on_border`` only up to ``longest_part`` words, as no longer one can grow.
     """
-    count = partial(_count_batches, filters, since, longest, longest_part)
-    counted = texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase", "on_border")
-    return counted.agg(F.sum("count").alias("count"))
+    buckets = shuffle_partitions(texts.sparkSession)
+    work = _Pass(filters, since, longest, longest_part, buckets)
+    # Most of the border occurs once, so a row for each phrase would cost more than counting it.
+    listed = F.inline(F.arrays_zip(F.split("phrases", "\n").alias("phrase"), "counts"))
+    return (
+        texts.mapInArrow(work.count, _BUNDLES)
+        .repartitionById(buckets, "bucket")
+        .select("bucket", "lang", "on_border", listed)
+        .groupBy("bucket", "lang", "phrase", "on_border")
+        .agg(F.sum("counts").alias("count"))
+        .drop("bucket")
+    )
 
 
 def _filter_of(frequent: DataFrame, size: int, max_words: int, sampling: Sampling) -> Broadcast:
@@ -151,7 +170,7 @@ def _filter_of(frequent: DataFrame, size: int, max_words: int, sampling: Samplin
                 bits = _bits(whole).view(np.int64)
                 yield pa.record_batch({"block": _block(whole, blocks), "bits": bits})
 
-    phrases = frequent.where("on_border").select("lang", F.col("phrase").alias("text"))
+    phrases = frequent.where("on_border").selectExpr("lang", "binary(phrase) AS text")
     placed = phrases.mapInArrow(places, "block long, bits long")
     # At most one row for each block.
     merged = placed.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
@@ -166,14 +185,14 @@ def _pieces_with(texts: DataFrame, failures: Broadcast, longest: int) -> DataFra
     def pick(batches: Batches) -> Batches:
         for rows in in_slices(batches, "text", _SLICE_BYTES):
             pieces = _Pieces(rows)
-            is_in = (_first_filter(hashes, [failures.value]) == 1 for hashes in pieces.hashes(longest))
-            yield pieces.around(np.concatenate([np.flatnonzero(flags) for flags in is_in]))
+            found = [_first_filter(hashes, [failures.value]) for hashes in pieces.hashes(longest)]
+            yield pieces.around(np.concatenate([np.flatnonzero(first == 1) for first in found]))
 
     return texts.mapInArrow(pick, "lang string, text binary")
 
 
 class _Pieces:
-    """The words of many texts as codes into a ``vocabulary``, and the ``bounds`` of their pieces."""
+    """The words of many texts as codes into a ``vocabulary``, and the pieces' ``bounds``."""
 
     def __init__(self, rows: pa.RecordBatch):
         texts = rows["text"].fill_null(b"").to_numpy(zero_copy_only=False)
@@ -185,7 +204,7 @@ class _Pieces:
 
         offsets = offsets_of(self._end - self._begin).astype(np.int32)
         buffers = map(pa.py_buffer, [offsets, self._data.translate(None, _SPACES + _BREAKS)])
-        words = pa.Array.from_buffers(pa.binary(), len(self._begin), [None, *buffers])
+        words = pa.Array.from_buffers(pa.string(), len(self._begin), [None, *buffers])
         words, languages = words.dictionary_encode(), rows["lang"].dictionary_encode()
         self.vocabulary, self.words = words.dictionary, words.indices.to_numpy()
         text_bounds = np.searchsorted(self._begin, offsets_of([len(text) + 1 for text in texts]))
@@ -195,7 +214,7 @@ class _Pieces:
     def hashes(self, longest: int) -> Iterator[np.ndarray]:
         """For each length, a hash of the language and that many words from every position on."""
         words = _hash_each(self.vocabulary)[self.words]
-        hashes = _hash_each(self.languages.cast(pa.binary()))[self.language_of]
+        hashes = _hash_each(self.languages)[self.language_of]
         for done in range(longest):
             further = words[done:]
             hashes = mix(hashes[: len(further)] * GOLDEN + further)
@@ -210,9 +229,9 @@ class _Pieces:
         return pa.record_batch({"lang": lang, "text": pa.array(texts, pa.binary())})
 
 
-def _hash_each(values: pa.BinaryArray) -> np.ndarray:
-    digests = map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False))
-    return np.fromiter(digests, np.uint64, len(values))
+def _hash_each(values: pa.StringArray) -> np.ndarray:
+    encoded = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(values))
 
 
 def _block(hashes: np.ndarray, blocks: int) -> np.ndarray:
@@ -234,47 +253,70 @@ def _first_filter(hashes: np.ndarray, filters: Sequence[np.ndarray]) -> np.ndarr
     return first
 
 
-def _count_batches(
-    shared: Sequence[Broadcast], since: int, longest: int, longest_part: int, batches: Batches
-) -> Batches:
-    filters = [bloom.value for bloom in shared]
-    for rows in in_slices(batches, "text", _SLICE_BYTES):
-        pieces = _Pieces(rows)
-        if not since:
-            totals = np.bincount(pieces.language_of, minlength=len(pieces.languages))
-            yield _counts(pieces.languages, pa.repeat(b"", len(totals)), totals < 0, totals)
-        yield from _count_phrases(pieces, filters, since, longest, longest_part)
-
+@dataclass(frozen=True)
+class _Pass:
+    """A task's part of :func:`_count`: counting slices of text and bundling the counts by hash."""
 
-def _count_phrases(
-    pieces: _Pieces, filters: Sequence[np.ndarray], since: int, longest: int, longest_part: int
-) -> Batches:
-    """Grow the phrases word by word, wherever the two that overlap to make them are proposed.
+    filters: Sequence[Broadcast]
+    since: int
+    longest: int
+    longest_part: int
+    buckets: int
 
-    For each occurrence, ``heads`` tells its phrase without the last word, and ``needs`` how many
-    filters it takes for all of its parts to be proposed.
-    """
-    goes_on = np.ones(len(pieces.words) + 1, bool)
-    goes_on[pieces.bounds] = False
-    starts, heads = np.arange(len(pieces.words)), pieces.language_of.astype(np.int64)
-    needs, phrases = np.zeros(len(starts), np.int16), None
-    for length, hashes in enumerate(pieces.hashes(longest), start=1):
-        groups = Groups(heads << 32 | pieces.words[starts + length - 1])
-        lasts = pieces.vocabulary.take(groups.keys & 0xFFFFFFFF)
-        parts = [] if phrases is None else [phrases.take(groups.keys >> 32)]
-        phrases = pc.binary_join_element_wise(*parts, lasts, b" ")
-        examples, counted_from = starts[groups.sample], needs[groups.sample]
-        proposed_from = np.maximum(counted_from, _first_filter(hashes[examples], filters))
-        on_border = (proposed_from > len(filters)) & (length <= longest_part)
-        lang = pieces.languages.take(pieces.language_of[examples])
-        counts = _counts(lang, phrases, on_border, np.bincount(groups.of))
-        yield counts.filter(counted_from >= since)
-
-        needs = proposed_from[groups.of]
-        needs = np.maximum(needs[:-1], needs[1:])
-        grown = np.flatnonzero((needs <= len(filters)) & (np.diff(starts) == 1) & goes_on[starts[1:]])
-        starts, heads, needs = starts[grown], groups.of[grown], needs[grown]
-
-
-def _counts(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), names=["lang", "phrase", "on_border", "count"])
+    def count(self, batches: Batches) -> Batches:
+        for rows in in_slices(batches, "text", _SLICE_BYTES):
+            pieces = _Pieces(rows)
+            if not self.since:
+                totals = np.bincount(pieces.language_of)
+                languages, nothing = np.arange(len(totals)), pa.repeat("", len(totals))
+                yield self._bundles(pieces, languages * self.buckets * 2, nothing, totals)
+            yield from self._count_phrases(pieces)
+
+    def _count_phrases(self, pieces: _Pieces) -> Batches:
+        """Grow the phrases word by word, wherever the two that overlap to make one are proposed.
+
+        For each occurrence, ``heads`` tells its phrase without the last word, and ``needs`` how
+        many filters it takes for all of its parts to be proposed.
+        """
+        filters = [shared.value for shared in self.filters]
+        goes_on = np.ones(len(pieces.words) + 1, bool)
+        goes_on[pieces.bounds] = False
+        starts, heads = np.arange(len(pieces.words)), pieces.language_of.astype(np.int64)
+        needs, phrases = np.zeros(len(starts), np.int16), None
+        for length, by_position in enumerate(pieces.hashes(self.longest), start=1):
+            groups = Groups(heads << 32 | pieces.words[starts + length - 1])
+            lasts = pieces.vocabulary.take(groups.keys & 0xFFFFFFFF)
+            parts = [] if phrases is None else [phrases.take(groups.keys >> 32)]
+            phrases = pc.binary_join_element_wise(*parts, lasts, " ")
+            examples, counted_from = starts[groups.sample], needs[groups.sample]
+            hashes = by_position[examples]
+            proposed_from = np.maximum(counted_from, _first_filter(hashes, filters))
+
+            due = np.flatnonzero(counted_from >= self.since)
+            on_border = (proposed_from[due] > len(filters)) & (length <= self.longest_part)
+            languages = pieces.language_of[examples[due]].astype(np.int64)
+            labels = (languages * self.buckets + _block(hashes[due], self.buckets)) * 2 + on_border
+            yield self._bundles(pieces, labels, phrases.take(due), np.bincount(groups.of)[due])
+
+            needs = proposed_from[groups.of]
+            needs = np.maximum(needs[:-1], needs[1:])
+            touches = (np.diff(starts) == 1) & goes_on[starts[1:]]
+            grown = np.flatnonzero(touches & (needs <= len(filters)))
+            starts, heads, needs = starts[grown], groups.of[grown], needs[grown]
+
+    def _bundles(
+        self, pieces: _Pieces, labels: np.ndarray, phrases: pa.StringArray, counts: np.ndarray
+    ) -> pa.RecordBatch:
+        """One row for each label, which numbers a language, a bucket and a side of the border."""
+        order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
+        bounds = run_bounds(labels[order])
+        place, on_border = np.divmod(labels[order[bounds[:-1]]], 2)
+        return pa.record_batch(
+            {
+                "bucket": (place % self.buckets).astype(np.int32),
+                "lang": pieces.languages.take(place // self.buckets),
+                "on_border": on_border > 0,
+                "phrases": pc.binary_join(list_array(phrases.take(order), bounds), "\n"),
+                "counts": list_array(counts[order].astype(np.int32), bounds),
+            }
+        )

@@ -50,11 +50,11 @@ def brute_force(counts):
 def chatter(seed, count=60):
     """Texts with stock phrases, every separator and some characters that only look like one."""
     rng = random.Random(seed)
-    stock = ["New York", "new york city hall", "É é", "a\xa0b c", "😀 ￿", "😀 😀", "x\x00y z"]
+    stock = ["New York", "new york city hall", "É é", "a\xa0b c", "😀 \uffff", "😀 😀", "x\x00y z"]
     marks = [*"      \t.,;:!?\n\v\f\r", "  ", "-"]
     rows = []
     for _ in range(count):
-        parts = [rng.choice(stock + prose(rng, 20, vocabulary=12)) for _ in range(rng.randrange(80))]
+        parts = rng.choices(stock + prose(rng, 20, vocabulary=12), k=rng.randrange(80))
         text = "".join(part + (rng.choice(marks) if rng.random() < 0.4 else " ") for part in parts)
         rows.append((rng.choice(["en", "en", "fr", None, "und", ""]), text))
     return rows
@@ -79,8 +79,8 @@ def test_one_pass_counts_the_proposal_and_its_border_and_nothing_else(spark):
     texts = corpus(spark, [("en", "a b c d. a b")]).selectExpr("lang", "binary(text) text")
     filters = mining._propose(sample, 2, 3, Sampling(share=1, lowering=1))
     counted = mining._count(texts, filters, 0, 3, 2).drop("lang")
-    proposed = {b"": 6, b"a": 2, b"b": 2, b"c": 1, b"a b": 2}
-    border = {b"d": 1, b"b c": 1}
+    proposed = {"": 6, "a": 2, "b": 2, "c": 1, "a b": 2}
+    border = {"d": 1, "b c": 1}
     assert_rows(counted, [(key, key in border, n) for key, n in (proposed | border).items()])
 
 
