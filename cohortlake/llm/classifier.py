@@ -110,7 +110,11 @@ class SubwordClassifier:
         )
 
     def probabilities(self, spark: SparkSession, text: Column) -> Column:
-        """The probability of each class, from the whole text. Null counts as empty."""
+        """The probability of each class, from the whole text however long.
+
+        A null or empty text gets the shares of the classes among the examples. No other column is
+        read, so repeated rows score alike, and an empty table stays empty.
+        """
         # Averaging and the output layer are both linear, so each bucket's logits can come first.
         shared = spark.sparkContext.broadcast((self.embeddings @ self.output[:-1]).T.copy())
         biases = self.output[-1]
@@ -122,7 +126,8 @@ class SubwordClassifier:
             chances = _softmax(np.vstack([np.empty((0, len(biases))), *means]) + biases)
             return list_array(chances.ravel(), np.arange(len(texts) + 1) * len(biases))
 
-        return predict(text.cast("binary"))
+        # The mark keeps Spark from moving this costly call below the exchange that spreads it.
+        return predict.asNondeterministic()(text.cast("binary"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a new Parquet table."""

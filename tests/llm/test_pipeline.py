@@ -4,8 +4,8 @@ import pytest
 
 import corpus_pipeline
 from cohortlake.scratch import materialize
-from tests.compare import assert_rows, records_of
-from tests.llm.corpora import documents, prose
+from tests.compare import assert_rows, plan_of, records_of
+from tests.llm.corpora import CLASHING, documents, prose
 from tests.llm.test_packing import assert_tight, library_pieces
 
 
@@ -60,6 +60,46 @@ def test_the_result_holds_the_token_ids_of_the_cut_texts(spark, folder, texts):
     assert_tight(records_of(packed), 4096)
 
 
+# Texts that differ only far beyond any prefix, made up for the test.
+LONG = " ".join(prose(random.Random(1), 30_000))
+ODD = [(1, None), (2, ""), (3, LONG), (4, LONG + " end"), (5, "w1 w2"), (5, "w1 w2"), (None, "w3")]
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_one_copy, [*ODD[1:5], ODD[6]]),
+        (corpus_pipeline.keep_one_near_copy, [*ODD[:3], *ODD[5:]]),
+        (corpus_pipeline.cut_repeated_passages, [*ODD[:3], (4, "end"), *ODD[4:]]),
+    ],
+)
+def test_a_deduplicating_stage_on_odd_rows(spark, folder, stage, kept):
+    assert_rows(stage(spark, documents(spark, ODD), folder), [(*row, *CLASHING) for row in kept])
+
+
+@pytest.mark.parametrize(("good", "keeps_empty"), [(range(10, 30), True), (range(10, 13), False)])
+def test_the_quality_stage_on_odd_rows(spark, folder, texts, good, keeps_empty):
+    spoilt = f"{texts[10]} {' '.join([texts[30]] * 300)}"
+    kept = [(n, texts[n]) for n in good] + [(None, " ".join([texts[11]] * 200))] * 2
+    empty = [(100, None), (101, "")]
+    docs = documents(spark, [*kept, *empty, *((n, texts[n]) for n in range(30, 36)), (102, spoilt)])
+    found = corpus_pipeline.keep_good_quality(spark, docs, folder)
+    assert_rows(found, [(*row, *CLASHING) for row in kept + empty * keeps_empty])
+
+
+def test_the_packing_stage_on_odd_rows(spark, folder):
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, ODD), folder)
+    expected = library_pieces(ODD, "word_bpe_49k.json", 4096)
+    assert_rows(packed.select("doc_id", "piece", "start", "length", "ids"), expected)
+    assert_tight(records_of(packed), 4096)
+
+
+def test_a_short_scan_is_spread_before_it_is_scored(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").coalesce(1)
+    plan = plan_of(corpus_pipeline.keep_good_quality(spark, docs, folder))
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange")
+
+
 def test_an_empty_corpus_runs_through(spark, folder, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{folder}/{name}").limit(0).write.parquet(str(tmp_path / name))
