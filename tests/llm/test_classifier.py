@@ -1,11 +1,15 @@
+import re
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlake.llm import jobs
+from cohortlake.llm import classifier, jobs
 from cohortlake.llm.classifier import SubwordClassifier, Training
 from tests.compare import records_of
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, words_of
 
 SMALL = Training(bucket_bits=12)
 ENDINGS = ["ung", "tion", "mente"]
@@ -20,6 +24,72 @@ def chances(model, docs):
     return scored.collect()
 
 
+TEXTS = ["the cat sat on the mat", "that cat\tcat  cat chatters", "", "é 漢字😀漢字", "the cat"]
+
+
+def plain_features(text):
+    """Words, word pairs, and the trigrams and four-grams of words with the space around them."""
+    written = words_of(text)
+    words = [None if word == before else word for before, word in zip([None, *written], written)]
+    spaced = re.findall(r"(?=(\s\S+\s))", f" {text} ")
+    padded = [around for around, word in zip(spaced, words, strict=True) if word]
+    grams = [[w[at : at + n] for w in padded for at in range(len(w) - n + 1)] for n in (3, 4)]
+    return [words, list(zip(words, words[1:])), *grams]
+
+
+def buckets_of(text, buckets):
+    return [n for _, found in classifier._features([text.encode()], buckets) for n in found]
+
+
+def plain_chances(embeddings, output, text):
+    vectors = [embeddings[bucket] for bucket in buckets_of(text, len(embeddings))]
+    hidden = sum(vectors, np.zeros(embeddings.shape[1])) / (len(vectors) + 100)
+    powers = [np.exp(hidden @ output[:-1, n] + output[-1, n]) for n in range(output.shape[1])]
+    return hidden, np.array(powers) / sum(powers)
+
+
+def random_layers():
+    random = np.random.default_rng(0)
+    return [(3 * random.standard_normal(shape)).astype(np.float32) for shape in ((64, 4), (5, 3))]
+
+
+def test_each_feature_of_a_plain_loop_has_one_bucket_of_its_own():
+    hashed = classifier._features([text.encode() for text in TEXTS], 2**40)
+    for kind, (owners, buckets) in enumerate(hashed):
+        plain = [(n, it) for n, text in enumerate(TEXTS) for it in plain_features(text)[kind]]
+        features = [feature for _, feature in plain]
+        assert owners.tolist() == [n for n, _ in plain]
+        assert len(set(zip(features, buckets))) == len(set(features)) == len(set(buckets))
+
+
+def test_scores_are_the_softmax_of_the_mean_vector(spark):
+    layers = random_layers()
+    for n, found in chances(SubwordClassifier(*layers), documents(spark, list(enumerate(TEXTS)))):
+        assert found == pytest.approx(plain_chances(*layers, TEXTS[n])[1], abs=1e-5)
+
+
+def test_one_step_follows_the_gradient_of_the_log_loss(monkeypatch):
+    monkeypatch.setattr(classifier, "_MIN_STEPS", 1)
+    before, after = [layer.astype(np.float64) for layer in random_layers()], random_layers()
+    example = pa.table({"text": [TEXTS[0].encode()], "label": [2]})
+    classifier._descend(*after, example, Training(epochs=1, learning_rate=0.5), done=0)
+    before[1][-1] = np.log([1, 1, 2])
+
+    def loss_at(layer, place, change):
+        moved = [values.copy() for values in before]
+        moved[layer][place] += change
+        return -np.log(plain_chances(*moved, TEXTS[0])[1][2])
+
+    counts = np.array(list(Counter(buckets_of(TEXTS[0], 64)).values()))
+    hidden = plain_chances(*before, TEXTS[0])[0]
+    rates = [0.5 / ((counts / (counts.sum() + 100)) ** 2).sum(), 0.5 / (1 + hidden @ hidden)]
+    for layer, shape in enumerate([(64, 4), (4, 3)]):
+        for place in np.ndindex(shape):
+            slope = (loss_at(layer, place, 1e-5) - loss_at(layer, place, -1e-5)) / 2e-5
+            expected = before[layer][place] - rates[layer] * slope
+            assert after[layer][place] == pytest.approx(expected, abs=1e-3)
+
+
 def test_unseen_words_are_classified_by_their_subwords(spark, tmp_path):
     rows = [(n, f"k{n}{ENDINGS[n % 3]} m{n}{ENDINGS[n % 3]}") for n in range(120)]
     labels = labelled(spark, [(n, n % 3) for n in range(90)])

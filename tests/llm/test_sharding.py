@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import defaultdict
 from itertools import pairwise, product
@@ -22,6 +23,44 @@ def by_shard(assigned):
     return list(shards.values())
 
 
+def curve(bits):
+    """The cells of the two-dimensional Hilbert curve in order, built from four smaller curves."""
+    if not bits:
+        return [(0, 0)]
+    half, inner = 2 ** (bits - 1), curve(bits - 1)
+    return (
+        [(y, x) for x, y in inner]
+        + [(x, half + y) for x, y in inner]
+        + [(half + x, half + y) for x, y in inner]
+        + [(2 * half - 1 - y, half - 1 - x) for x, y in inner]
+    )
+
+
+def quantised(values, bits):
+    """Each value's mid-rank, null first, as one of ``2 ** bits`` cells."""
+    ordered = sorted(values, key=lambda value: (value is not None, value))
+    return [(ordered.index(v) + ordered.count(v) // 2) * 2**bits // len(values) for v in values]
+
+
+@pytest.mark.parametrize("bits", [3, 6])
+def test_shards_equal_a_plain_quantise_sort_and_cut(any_session, bits):
+    rng = random.Random(bits)
+    tags = rng.choices([None, "a", "b", "b", "b", "é", "zz"], k=300)
+    sizes = [int(rng.paretovariate(0.7)) for _ in tags]
+    position = {cell: index for index, cell in enumerate(curve(bits))}
+    indexes = [position[cell] for cell in zip(quantised(tags, bits), quantised(sizes, bits))]
+    ordered = sorted(range(300), key=lambda doc_id: (indexes[doc_id], doc_id))
+    runs = [ordered[-(-300 * shard // 7) : -(-300 * (shard + 1) // 7)] for shard in range(7)]
+    expected = [
+        (doc_id, indexes[doc_id], shard, slot)
+        for shard, run in enumerate(runs)
+        for slot, doc_id in enumerate(run)
+    ]
+    rows = list(zip(range(300), tags, sizes))
+    table = any_session.createDataFrame(rows, "doc_id long, tag string, size long")
+    assert_rows(assign_shards(table, ["tag", "size"], 7, bits=bits).drop("tag", "size"), expected)
+
+
 @pytest.mark.parametrize(("axes", "bits"), [(1, 4), (2, 4), (3, 3), (4, 1)])
 def test_the_curve_visits_every_cell_by_unit_steps(spark, axes, bits):
     cells = spark.createDataFrame(list(product(range(2**bits), repeat=axes)))
@@ -66,3 +105,11 @@ def test_job_places_every_document(spark, small_dir, small_corpus):
     assert len(sizes) == 16 and max(sizes) - min(sizes) <= 1
     expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in small_corpus]
     assert_rows(assigned.select("doc_id", "size", "text_crc32"), expected)
+
+
+def test_job_sizes_null_and_other_odd_texts(spark, tmp_path):
+    docs = documents(spark, odd_rows()).selectExpr("*", "string(NULL) AS lang", "'s' AS source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    contents = [(n, (text or "").encode()) for n, text in odd_rows()]
+    expected = [(n, len(content) + 1, zlib.crc32(content)) for n, content in contents]
+    assert_rows(jobs.curve_shards(spark, tmp_path).select("doc_id", "size", "text_crc32"), expected)
