@@ -35,11 +35,35 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def largest_file(spark: SparkSession, folder: str) -> tuple[int, str]:
-    """The size in bytes and the path of the largest file directly inside a folder."""
-    filesystem, location = _locate(spark, folder)
-    largest = max(filesystem.listStatus(location), key=lambda status: status.getLen())
-    return largest.getLen(), largest.getPath().toString()
+def child_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Like :func:`child_names`, without the files."""
+    names = child_names(spark, folder)
+    return [name for name in names if not is_file(spark, f"{folder.rstrip('/')}/{name}")]
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as Spark does at the end of a write."""
+    filesystem, location = _locate(spark, f"{folder}/_SUCCESS")
+    filesystem.create(location, True).close()
+
+
+class WrittenParts:
+    """The files in a folder that this run has just overwritten, and that are thus all its own."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._filesystem, self._folder = _locate(spark, folder)
+        self._listed = {}
+
+    def larger_than(self, size: int) -> dict[str, int]:
+        """The names and sizes in bytes of the larger files."""
+        larger = [it for it in self._filesystem.listStatus(self._folder) if it.getLen() > size]
+        self._listed = {status.getPath().getName(): status for status in larger}
+        return {name: status.getLen() for name, status in self._listed.items()}
+
+    def remove(self, name: str) -> None:
+        """Remove a file that :meth:`larger_than` has just listed."""
+        if not self._filesystem.delete(self._listed[name].getPath(), False):
+            raise OSError(f"Could not remove {name}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -2,11 +2,15 @@
 
 import logging
 import os
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cohortlake import filesystem
 from cohortlake.scratch import scratch_folder
+from cohortlake.session import run_together
 
 log = logging.getLogger(__name__)
 
@@ -14,27 +18,53 @@ MAX_PART_BYTES = "spark.cohortlake.maxPartBytes"
 
 _MAX_PART_ROWS = 5_000_000
 # Readers go by the marker of a finished write, so it is written whatever the cluster's default.
-_MARK_WHEN_DONE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+_MARK_WHEN_DONE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path``, and mark it complete once all of it is written.
 
     A part must be small enough to be read whole for its checksum, but Spark limits only its rows.
-    If wide rows make a part too large, the table is written again with fewer rows per part.
+    Where wide rows make a part too large, that part alone is read back and cut into smaller ones,
+    so ``df`` is computed once.
     """
-    spark, part_rows = df.sparkSession, _MAX_PART_ROWS
-    max_bytes = int(spark.conf.get(MAX_PART_BYTES, str(1 << 30)))
-    while True:
-        writer = df.write.options(**_MARK_WHEN_DONE, maxRecordsPerFile=part_rows)
-        writer.parquet(path, mode="overwrite")
-        size, part = filesystem.largest_file(spark, path)
-        if size <= max_bytes or part_rows == 1:
-            break
-        part_rows = max(spark.read.parquet(part).count() * max_bytes // (2 * size), 1)
+    _write_parts(df, path, _MAX_PART_ROWS, "overwrite")
+    while _recut_outsize_parts(df.sparkSession, path, df.schema):
+        log.info("Cut outsize parts of %s", path)
+    filesystem.mark_committed(df.sparkSession, path)
     log.info("Wrote %s", path)
 
 
+def overwrite_together(tables: Mapping[str, DataFrame]) -> None:
+    """Replace the Parquet table at each path, all at once."""
+    writes = [partial(overwrite_parquet, df, path) for path, df in tables.items()]
+    run_together(next(iter(tables.values())).sparkSession, *writes)
+
+
+def _write_parts(df: DataFrame, path: str, part_rows: int, mode: str) -> None:
+    writer = df.write.option(_MARK_WHEN_DONE, False).option("maxRecordsPerFile", part_rows)
+    writer.parquet(path, mode=mode)
+
+
+def _recut_outsize_parts(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Replace the outsize parts by ones of about half the limit; false if none can be cut."""
+    max_bytes = int(spark.conf.get(MAX_PART_BYTES, str(1 << 30)))
+    parts = filesystem.WrittenParts(spark, path)
+    if not (sizes := parts.larger_than(max_bytes)):
+        return False
+
+    def read(names: Iterable[str]) -> DataFrame:
+        return spark.read.schema(schema).parquet(*[f"{path}/{name}" for name in names])
+
+    rows = dict(read(sizes).groupBy("_metadata.file_name").count().where("count > 1").collect())
+    if rows:
+        part_rows = min(count * max_bytes // (2 * sizes[name]) for name, count in rows.items())
+        _write_parts(read(rows), path, max(part_rows, 1), "append")
+    for name in rows:
+        parts.remove(name)
+    return bool(rows)
+
+
 class Zone:
     """A folder of tables. Writes replace a table, so a job can always be run again."""
 
@@ -68,7 +98,7 @@ class Zone:
     def write_report(self, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Write a report as JSON Lines and return it as stored."""
         path = self.path(f"{name}.json")
-        df.write.options(**_MARK_WHEN_DONE).json(path, mode=mode)
+        df.write.option(_MARK_WHEN_DONE, True).json(path, mode=mode)
         log.info("Wrote %s", path)
         return self.spark.read.schema(df.schema).json(path)
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cohortlake import filesystem
 from cohortlake.scratch import materialize, releasing
@@ -12,7 +13,7 @@ from cohortlake.session import run_together
 from cohortlake.sources import Lake
 from cohortlake.sources.free_form import FreeFormRecords
 from cohortlake.sources.lake import MAX_PART_BYTES
-from tests.compare import read_csv_parts
+from tests.compare import assert_rows, read_csv_parts
 from tests.tables import table
 
 
@@ -35,6 +36,38 @@ def test_parts_are_limited_in_bytes(spark, tmp_path):
     assert stored.count() == 2000 and len(sizes) > 1 and max(sizes) <= 30000
 
 
+@pytest.fixture
+def uneven(spark):
+    """Four partitions, of which the last two are far too large for one part each."""
+    session = spark.newSession()
+    session.conf.set(MAX_PART_BYTES, "30000")
+    digests = "transform(sequence(1, if(id = 999, 900, 4)), n -> sha2(concat(id, '-', n), 256))"
+    allele = f"CASE WHEN id >= 500 THEN array_join({digests}, '') END"
+    return session.range(0, 1000, numPartitions=4).selectExpr("id", f"{allele} AS allele")
+
+
+def test_only_outsize_parts_are_cut_and_the_input_is_computed_once(uneven, tmp_path):
+    computed = uneven.sparkSession.sparkContext.accumulator(0)
+    counting = F.udf(lambda value: computed.add(1) or value, "long")
+    zone = Lake(uneven.sparkSession, tmp_path).refined
+    zone.write("wide", uneven.withColumn("id", counting("id")))
+    assert computed.value == 1000
+    assert_rows(zone.read("wide"), uneven)
+    files = zone.read("wide").groupBy("_metadata.file_name", "_metadata.file_size")
+    parts = files.count().collect()
+    assert [count for _, size, count in parts if size > 30000] == [1]
+    assert [count for _, _, count in parts].count(250) == 2
+
+
+def test_a_table_stopped_while_its_parts_are_cut_is_refused(uneven, tmp_path, monkeypatch):
+    zone = Lake(uneven.sparkSession, tmp_path).refined
+    monkeypatch.setattr(filesystem.WrittenParts, "remove", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        zone.write("wide", uneven)
+    with pytest.raises(FileNotFoundError, match="incomplete"):
+        zone.read("wide")
+
+
 def test_keys_that_differ_in_case_leave_the_session_alone(spark, tmp_path, monkeypatch):
     records = [{"a": f'{n},"\r\n', "A": " é "} for n in range(3)]
     files = table(spark, "file_no int, content string", enumerate(map(json.dumps, records)))
