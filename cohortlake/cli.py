@@ -42,6 +42,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             )
         elif isinstance(default, bool):
             parser.add_argument(flag, action="store_true")
+        elif name == "types":
+            parser.add_argument(flag, type=_pair, nargs="+", default=[], metavar="COLUMN=TYPE")
         elif default is None:
             parser.add_argument(flag, nargs="+")
         else:
@@ -64,6 +66,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, path in options.pop("table"):
         named.setdefault(name, []).append(path)
     locations = (locations_in(folder) if folder else {}) | named
+    if "types" in options:
+        options["types"] = dict(options["types"])
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("max_bytes_per_batch"))
 

@@ -25,7 +25,8 @@ def key_inventory(files: DataFrame) -> DataFrame:
     counts = materialize(
         json_records(files)
         .select(marked.alias("entry"))
-        .groupBy(F.col("entry.key").alias("key_name"), _kind(F.col("entry.value")).alias("kind"))
+        .select(as_written(F.col("entry.key")).alias("key_name"), "entry.value")
+        .groupBy("key_name", _kind(F.col("value")).alias("kind"))
         .count()
         .groupBy("key_name")
         .agg(

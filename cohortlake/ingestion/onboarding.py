@@ -1,61 +1,55 @@
 """Taking a dataset into the lake without knowing its name or columns beforehand."""
 
-import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from cohortlake import filesystem
+from cohortlake.ingestion import loading
 from cohortlake.ingestion.archive import archive_files, as_delivered
 from cohortlake.operators.cleaning import normalize_date_columns
-from cohortlake.operators.relational import stack_strict
 from cohortlake.scratch import releasing
 from cohortlake.sources import Lake
-from cohortlake.sources.catalog import Location
-from cohortlake.sources.csv_files import decode_text, read_csv, write_csv
+from cohortlake.sources.csv_files import write_csv
 from cohortlake.sources.discovery import read_files
-from cohortlake.sources.free_form import FreeFormRecords
+from cohortlake.sources.lines import Locations
 
-FORMATS = ("csv", "json", "parquet")
+FORMATS = {
+    "csv": loading.csv_delivery,
+    "json": loading.json_delivery,
+    "jsonl": loading.json_lines_delivery,
+    "ndjson": loading.json_lines_delivery,
+    "parquet": loading.parquet_delivery,
+}
 
 
 def onboard(
     lake: Lake,
     name: str,
-    location: Location | Sequence[Location],
+    location: Locations,
     file_format: str = "auto",
     date_columns: Sequence[str] | None = None,
+    types: Mapping[str, str] | None = None,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Archive a dataset's files, store it refined under ``name`` and export it as CSV.
 
     The format ``auto`` goes by the location's extension. The ``date_columns``, by default those
-    with "date" in their name, become ``yyyy-MM-dd`` text and are read day first. Nothing else
-    changes: CSV and JSON values stay text, so numbers keep every digit. Returns the refined table.
+    with "date" in their name, become ``yyyy-MM-dd`` text and are read day first. Other CSV and JSON
+    columns get their ``types``, or with ``infer_types`` those that all their values fit, or else
+    stay text, so that numbers keep every digit. Returns the refined table.
     """
     spark = lake.raw.spark
-    several = [location] if isinstance(location, str | os.PathLike) else location
-    paths = [str(path).rstrip("/") for path in several]
-    if not name or name.startswith((".", "_")) or "/" in name:
-        raise ValueError(f"{name!r} can't be the name of a table")
-    if absent := [path for path in paths if not filesystem.exists(spark, path)]:
-        raise FileNotFoundError(f"Dataset {name} not found at {absent[0]}")
+    paths = loading.locate(spark, name, location)
     if file_format == "auto":
         file_format = paths[0].rpartition(".")[2].lower()
     if file_format not in FORMATS:
         raise ValueError(f"Name the format of {name}: one of {', '.join(FORMATS)}")
 
     with releasing(spark, shuffles=False):
-        files = read_files(spark, paths)
-        archive_files(as_delivered(files, name), lake.raw)
-        if file_format == "json":
-            records = FreeFormRecords(files.withColumn("content", decode_text("content")))
-            lake.quarantine.write(name, records.rejected_files())
-            # A table needs a column, even if no record has a key.
-            rows = records.table(records.keys, keep=[] if records.keys else ["record_no"])
-        elif file_format == "csv":
-            rows = stack_strict([read_csv(spark, path, missing_tokens=()) for path in paths])
-        else:
-            rows = stack_strict([spark.read.parquet(path) for path in paths])
-        refined = lake.refined.write(name, normalize_date_columns(rows, date_columns))
+        archive_files(as_delivered(read_files(spark, paths), name), lake.raw)
+        delivery = FORMATS[file_format](spark, paths, types, infer_types)
+        dated = normalize_date_columns(delivery.rows, date_columns)
+        refined = replace(delivery, rows=dated).store(lake, name)
     write_csv(refined, lake.exports.path(f"{name}.csv"))
     return refined

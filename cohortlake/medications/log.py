@@ -27,7 +27,7 @@ def export_log(log: FreeFormRecords, lake: Lake) -> None:
     run_together(
         lake.exports.spark,
         lambda: log.write_csv(lake.exports.path("medications.csv")),
-        lambda: lake.quarantine.write("medication_files", log.rejected_files()),
+        lambda: lake.quarantine.write("medication_files", log.rejected()),
     )
 
 

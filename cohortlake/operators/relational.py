@@ -12,9 +12,9 @@ from cohortlake.functions.columns import column
 class SchemaMismatchError(ValueError):
     """An input's column names differ from those of the first input."""
 
-    def __init__(self, position: int, missing: Sequence[str], extra: Sequence[str]):
+    def __init__(self, position: int, missing: Sequence[str], extra: Sequence[str], path: str = ""):
         super().__init__(
-            f"Input {position} differs from the first: "
+            f"Input {position}{path and f' ({path})'} differs from the first: "
             f"it lacks {list(missing)} and adds {list(extra)}"
         )
         self.position = position

@@ -84,7 +84,7 @@ class HeavyKeys:
 def find_heavy_keys(df: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> HeavyKeys:
     """Estimate which keys of ``df`` hold more rows than one task should take.
 
-    ``max_rows`` is a known bound on the size of ``df``; a table that fits one task isn't read.
+    ``max_rows`` is a known bound on the rows of any key; if those fit one task, nothing is read.
     """
     spark = df.sparkSession
     task_rows = rows_per_task(spark)

@@ -39,7 +39,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_counting(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows that meet an SQL condition as they are written."""
+    """Like :func:`materialize`, counting the rows that meet an SQL condition on the way."""
     seen = Observation()
     stored = materialize(df.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
     return stored, seen.get["rows"]
@@ -74,6 +74,16 @@ def releasing(
             filesystem.remove_temporary_folder(spark, folder)
 
 
+@contextmanager
+def lasting() -> Iterator[None]:
+    """A block whose tables last as long as the application, even inside a releasing block."""
+    token = _folders_of_block.set(None)
+    try:
+        yield
+    finally:
+        _folders_of_block.reset(token)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but a result of lookup size is kept in memory and not stored."""
     max_rows = broadcast_rows(df.sparkSession)

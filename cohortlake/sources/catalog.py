@@ -1,6 +1,5 @@
 """Where the sources are and how each is read."""
 
-import os
 from collections.abc import Mapping
 from functools import partial
 
@@ -8,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake import filesystem
 from cohortlake.operators.relational import stack_strict
+from cohortlake.scratch import lasting
 from cohortlake.session import run_together
-from cohortlake.sources.csv_files import decode_text, read_csv
-from cohortlake.sources.discovery import in_file_order, read_files
+from cohortlake.sources.column_types import with_types
+from cohortlake.sources.csv_datasets import CsvDataset
+from cohortlake.sources.csv_files import decode_text
+from cohortlake.sources.discovery import in_file_order, read_files, with_origin
 from cohortlake.sources.json_files import read_keyed_json
+from cohortlake.sources.lines import Location, as_paths
 from cohortlake.sources.schemas import COLUMN_TYPES, ORDER_COLUMNS, REQUIRED_COLUMNS, ddl
 
-Location = str | os.PathLike
-
 
 class MissingColumnsError(ValueError):
     """A source lacks columns that the lake needs."""
@@ -45,9 +46,14 @@ class Sources:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._read(name)
+            with lasting():
+                self._opened[name] = self._read(name)
         return self._opened[name]
 
+    def __contains__(self, name: str) -> bool:
+        """Whether a location was given for the source, even one that doesn't exist."""
+        return bool(self._locations.get(name))
+
     def tables(self, *names: str) -> list[DataFrame]:
         """Several sources, in the order named."""
         return [self[name] for name in names]
@@ -75,7 +81,7 @@ class Sources:
         given = self._locations.get(name)
         if not given:
             raise FileNotFoundError(f"No location was given for source {name}")
-        paths = [str(path).rstrip("/") for path in (given if isinstance(given, list) else [given])]
+        paths = as_paths(given)
         if absent := [path for path in paths if not filesystem.exists(self.spark, path)]:
             raise FileNotFoundError(f"Source {name} not found at {absent[0]}")
         return paths
@@ -86,18 +92,24 @@ class Sources:
             files = read_files(self.spark, paths)
             is_text = types["content"] == "string"
             return files.withColumn("content", decode_text("content")) if is_text else files
-        parts = [self._read_table(path, types) for path in paths]
         order = ORDER_COLUMNS.get(name)
-        if order and order not in parts[0].columns:
-            return in_file_order(parts, order)
-        return stack_strict(parts)
+        parts = [self._read_table(path, types, order) for path in paths]
+        return in_file_order(parts, order) if _lacks(parts[0], order) else stack_strict(parts)
 
-    def _read_table(self, path: str, types: Mapping[str, str]) -> DataFrame:
+    def _read_table(self, path: str, types: Mapping[str, str], order: str | None) -> DataFrame:
+        """A table that lacks its order column comes with the origin of each row."""
         if path.endswith(".parquet"):
-            return self.spark.read.parquet(path)
-        if path.endswith(".json"):
-            return read_keyed_json(self.spark, path, types)
-        return read_csv(self.spark, path, types)
+            table = self.spark.read.parquet(path)
+        elif path.endswith(".json"):
+            table = read_keyed_json(self.spark, path, types)
+        else:
+            dataset = CsvDataset(self.spark, path)
+            return with_types(dataset.cells(origin=_lacks(dataset, order)), types)
+        return with_origin(table) if _lacks(table, order) else table
+
+
+def _lacks(table: DataFrame | CsvDataset, order: str | None) -> bool:
+    return order is not None and order not in table.columns
 
 
 SourceSpec = Location | Mapping[str, Location | list[Location]] | Sources

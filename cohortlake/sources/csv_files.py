@@ -1,8 +1,8 @@
-"""CSV in two forms: tables on storage, and delivered files that are held one per row.
+"""The CSV dialect: writing it, and splitting delivered files that are held one per row.
 
-Spark's reader binds cells by position and takes one encoding per scan, which suits a table.
 Deliveries differ from file to file in encoding and header, so they are split by column
-expressions, and every record carries the header of its own file.
+expressions, and every record carries the header of its own file. Files on storage that make up one
+table are read by :mod:`cohortlake.sources.csv_datasets`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import ColumnOrName, column, computed_once
-from cohortlake.functions.text import MISSING_TOKENS, null_if_missing
-from cohortlake.operators.cleaning import nans_to_nulls, tokens_to_nulls
+from cohortlake.functions.text import null_if_missing
+from cohortlake.operators.cleaning import nans_to_nulls
+from cohortlake.sources.column_types import with_types
 from cohortlake.sources.discovery import position_in_partition
 from cohortlake.sources.splitting import split_into_records
 
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     # Left unset, this is the NUL character, which the reader would then swallow.
@@ -33,25 +34,14 @@ _LINE = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] | None = None,
-    missing_tokens: Sequence[str] = MISSING_TOKENS,
-) -> DataFrame:
-    """Read headed UTF-8 CSV. Columns named in ``types`` are cast and the rest stay text.
-
-    A missing path, a file with another header and a cell that doesn't fit its type are errors.
-    """
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    if missing_tokens:
-        text = tokens_to_nulls(text, missing_tokens)
-    typed = {name: kind for name, kind in (types or {}).items() if name in text.columns}
-    return text.withColumns({name: column(name).cast(kind) for name, kind in typed.items()})
+def read_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Read back what :func:`write_csv` wrote. Its parts are alike, so they need no survey."""
+    text = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    return with_types(text, types)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headed UTF-8 CSV that :func:`read_csv` reads back unchanged.
+    """Overwrite ``path`` with headed UTF-8 CSV that :func:`read_export` reads back unchanged.
 
     Null, NaN and empty text become empty fields, and nested values become JSON.
     """
@@ -64,7 +54,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     empty = '""' if len(cells) == 1 else ""
     filled = [F.coalesce(cell, F.lit("")).alias(name) for name, cell in zip(df.columns, cells)]
     text = nans_to_nulls(df).select(*filled)
-    text.write.options(**_DIALECT, emptyValue=empty).csv(path, mode="overwrite")
+    text.write.options(**DIALECT, emptyValue=empty).csv(path, mode="overwrite")
 
 
 def write_fields_as_csv(df: DataFrame, fields: str, header: Sequence[str], path: str) -> None:
@@ -107,14 +97,15 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def _split_cells(line: Column) -> Column:
+def split_cells(line: Column) -> Column:
+    """The cells of one record, unquoted."""
     written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
 
 
 def csv_header(content: ColumnOrName) -> Column:
     """The names in a delivered file's first non-empty line."""
-    return computed_once(F.regexp_extract(decode_text(content), _LINE, 0), _split_cells)
+    return computed_once(F.regexp_extract(decode_text(content), _LINE, 0), split_cells)
 
 
 def csv_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -126,7 +117,7 @@ def csv_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     carried = [name for name in files.columns if name != "content"]
     lines = F.regexp_extract_all(decode_text("content"), F.lit(_LINE), 0)
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    header = _split_cells(F.get("_lines", 0))
+    header = split_cells(F.get("_lines", 0))
     body = explode(F.slice("_lines", 2, F.size("_lines"))).alias("_index", "_line")
     record_no = (F.col("_index").cast("bigint") + 1).alias("record_no")
 
@@ -138,7 +129,7 @@ def csv_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
             .select(*carried, record_no, "header", "_line")
         )
 
-    written = F.slice(_split_cells(F.col("_line")), 1, F.size("header"))
+    written = F.slice(split_cells(F.col("_line")), 1, F.size("header"))
     cells = F.zip_with("header", written, lambda _, cell: null_if_missing(cell))
     return split_into_records(files, split).withColumn("cells", cells).drop("_line")
 

@@ -10,6 +10,8 @@ from cohortlake.operators.ordered import number_rows
 from cohortlake.operators.relational import stack_strict
 from cohortlake.scratch import settle
 
+ORIGIN = ("_file", "_offset", "_position")
+
 # monotonically_increasing_id() keeps a row's position in its partition in the low 33 bits.
 _POSITIONS_PER_SPLIT = 1 << 33
 
@@ -26,22 +28,23 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lookup_join(files, numbers, ["path"], "inner").select("file_no", "path", "content")
 
 
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add each row's ``_file``, the ``_offset`` of its split and a ``_position`` rising in that."""
+    origin = [F.input_file_name(), F.input_file_block_start(), position_in_partition()]
+    return scan.withColumns(dict(zip(ORIGIN, origin)))
+
+
 def in_file_order(scans: Sequence[DataFrame], name: str) -> DataFrame:
-    """Stack file scans and add a column that rises, with gaps, by scan, path and position.
+    """Stack tables with their origins, which become one column that rises, with gaps, in order.
 
     Only the list of file splits is sorted; the rows stay where they were read.
     """
     split = ["_scan", "_file", "_offset"]
-    origin = [F.input_file_name(), F.input_file_block_start(), position_in_partition()]
-    rows = stack_strict(
-        [
-            scan.withColumns(dict(zip([*split, name], [F.lit(number), *origin])))
-            for number, scan in enumerate(scans)
-        ]
-    )
+    rows = stack_strict([scan.withColumn("_scan", F.lit(n)) for n, scan in enumerate(scans)])
     numbers = settle(number_rows(rows.select(*split).distinct(), [], split, "_split_no"))
-    order = F.col("_split_no") * _POSITIONS_PER_SPLIT + F.col(name)
-    return lookup_join(rows, numbers, split).withColumn(name, order).drop("_split_no", *split)
+    order = F.col("_split_no") * _POSITIONS_PER_SPLIT + F.col("_position")
+    numbered = lookup_join(rows, numbers, split).withColumn(name, order)
+    return numbered.drop("_scan", "_split_no", *ORIGIN)
 
 
 def discover_columns(df: DataFrame, names: Column) -> list[str]:

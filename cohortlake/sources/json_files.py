@@ -16,6 +16,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The parser passes every number but a plain integer through a double, which loses digits. Such
 # numbers are disguised as strings with this mark beforehand, and get their own text back after it.
 NUMBER_MARK = "number-7c1e5a90d34b:"
+# Where the data holds the mark itself, it is written like this in between.
+_ESCAPED_MARK = f"{NUMBER_MARK}!"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -25,8 +27,9 @@ _UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER}
 def as_written(text: ColumnOrName) -> Column:
     """A record or one of its values with every marked number restored to its own text."""
     text = column(text)
-    restored = F.regexp_replace(text, rf'"{NUMBER_MARK}([^"]*)"|\A{NUMBER_MARK}', "$1")
-    return F.when(text.contains(NUMBER_MARK), restored).otherwise(text)
+    restored = F.regexp_replace(text, rf'(?:"|\A){NUMBER_MARK}({_NUMBER})(?:"|\z)', "$1")
+    unescaped = F.replace(restored, F.lit(_ESCAPED_MARK), F.lit(NUMBER_MARK))
+    return F.when(text.contains(NUMBER_MARK), unescaped).otherwise(text)
 
 
 def record_texts(content: ColumnOrName) -> Column:
@@ -39,9 +42,10 @@ def record_texts(content: ColumnOrName) -> Column:
     is_array = content.rlike(r"\A[ \t\r\n]*\[")
     elements = F.when(is_array, content).otherwise(F.concat(F.lit("["), content, F.lit("]")))
 
-    # The parser stops after one value. An empty array placed behind the content is only reached
-    # if nothing else follows that value.
-    framed = F.concat(F.lit("["), elements, F.lit(",[]]"))
+    # The parser stops after one value. A bare mark, which escaped content can't hold, is placed
+    # behind the content and is only reached if nothing else follows that value.
+    escaped = F.replace(elements, F.lit(NUMBER_MARK), F.lit(_ESCAPED_MARK))
+    framed = F.concat(F.lit("["), escaped, F.lit(f',["{NUMBER_MARK}"]]'))
     marked = F.regexp_replace(framed, _UP_TO_NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
     parsed = F.from_json(marked, "array<array<string>>", _STRICT)
 
@@ -52,7 +56,8 @@ def record_texts(content: ColumnOrName) -> Column:
     requoted = F.when(is_ambiguous, F.transform(typed, lambda element: F.to_json(element)))
 
     def objects(frame: Column) -> Column:
-        is_valid = (F.size(frame) == 2) & (is_array | (F.size(F.get(frame, 0)) == 1))
+        is_whole = F.get(F.get(frame, 1), 0) == NUMBER_MARK
+        is_valid = is_whole & (is_array | (F.size(F.get(frame, 0)) == 1))
         kept = F.zip_with(
             F.get(frame, 0),
             F.coalesce(requoted, F.array()),
@@ -85,10 +90,15 @@ def json_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     return records if keep_empty else records.dropna(subset="record_no").drop("is_valid_json")
 
 
+def rejection() -> Column:
+    """Over records read with ``keep_empty``, why a file gave none; null for a record."""
+    reason = F.when(F.col("is_valid_json"), "no_records").otherwise("invalid_json")
+    return F.when(F.col("record_no").isNull(), reason)
+
+
 def files_without_records(records: DataFrame) -> DataFrame:
     """From records read with ``keep_empty``, the files that gave none and the reason why."""
-    reason = F.when(F.col("is_valid_json"), "no_records").otherwise("invalid_json")
-    return records.where("record_no IS NULL").select("file_no", "path", reason.alias("reason"))
+    return records.where("record_no IS NULL").select("file_no", "path", rejection().alias("reason"))
 
 
 def extract_fields(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
@@ -118,10 +128,20 @@ def _text_schema(paths: Iterable[Sequence[str]]) -> StructType:
 
 def all_fields(record: ColumnOrName) -> Column:
     """Every top-level key of a record with its value as text; empty text is null."""
-    fields = F.from_json(column(record), "map<string,string>")
+    record = column(record)
+    fields = F.from_json(record, "map<string,string>")
+    rekeyed = F.transform_keys(fields, lambda key, _: as_written(key))
+    fields = F.when(record.contains(_ESCAPED_MARK), rekeyed).otherwise(fields)
     return F.transform_values(fields, lambda _, value: null_if_empty(as_written(value)))
 
 
+def keys_of_strings(record: ColumnOrName) -> Column:
+    """The top-level keys of a record whose values are JSON strings other than the empty one."""
+    values = F.from_json(column(record), "map<string,variant>")
+    strings = F.map_filter(values, lambda _, value: as_written(F.to_json(value)).rlike(r'\A"[^"]'))
+    return F.transform(F.map_keys(strings), lambda key: as_written(key))
+
+
 def read_keyed_json(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Load a ``{key: {field: value}}`` document as a table. A malformed document is an error.
 

@@ -10,9 +10,10 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from cohortlake.sources.csv_files import csv_records, decode_text, read_csv, write_csv
+from cohortlake.sources.csv_datasets import read_csv
+from cohortlake.sources.csv_files import csv_records, decode_text, read_export, write_csv
 from cohortlake.sources.free_form import FreeFormRecords
-from cohortlake.sources.json_files import extract_fields, read_keyed_json, record_texts
+from cohortlake.sources.json_files import NUMBER_MARK, extract_fields, read_keyed_json, record_texts
 from tests.compare import assert_rows, read_csv_parts
 from tests.tables import table
 
@@ -75,6 +76,7 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
     df = table(spark, "a string, n double, at timestamp_ntz, z string", rows)
     write_csv(df, path)
     assert_rows(read_csv(spark, path, dict(df.dtypes), missing_tokens=()), rows)
+    assert_rows(read_export(spark, path, dict(df.dtypes)), rows)
     texts = [(row["a"] or None, row["z"] or None) for row in read_csv_parts(path)]
     assert_rows(df.select("a", "z"), texts)
 
@@ -101,7 +103,7 @@ def test_records_are_the_objects_of_valid_json(spark):
         ' \n{"a": [1, 2]} ': ['{"a":[1,2]}'],
         "[]": [],
         '"{}"': [],
-        **dict.fromkeys(invalid),
+        **dict.fromkeys([*invalid, "[{}],[]] x", f'[{{}}],["{NUMBER_MARK}"]] x']),
     }
     files = table(spark, "content string", cases)
     assert_rows(files.select("content", record_texts("content")), cases.items())
@@ -119,6 +121,14 @@ def test_fields_are_case_sensitive_and_need_an_object_parent(spark):
     assert_rows(fields, [(record, *values) for record, values in cases.items()])
 
 
+def test_text_that_looks_like_a_marked_number_stays_as_it_is(spark):
+    texts = [NUMBER_MARK + rest for rest in ("", "1.5", "!", "!2", f'x "{NUMBER_MARK}2.5"')]
+    records = [{"a": text, "b": [text, 1.5], NUMBER_MARK + "7": 2.5} for text in texts]
+    log = FreeFormRecords(table(spark, "file_no int, content string", [(1, json.dumps(records))]))
+    assert log.keys == ["a", "b", NUMBER_MARK + "7"]
+    assert_rows(log.table(log.keys), [(it, f"[{json.dumps(it)},1.5]", "2.5") for it in texts])
+
+
 def test_free_form_csv_has_every_key_in_code_point_order(spark, tmp_path):
     content = json.dumps([{"b": 1, "B": "x"}, 7, {"a.`c`": [1], "file_no": ""}])
     files = table(spark, "file_no bigint, path string, content string", [(1, "p", content)])

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlake.operators.relational import SchemaMismatchError
-from cohortlake.scratch import materialize, scratch_folder
+from cohortlake.scratch import materialize, materialize_counting, releasing, scratch_folder
 from cohortlake.sources import Sources, Zone
 from cohortlake.sources.incremental import AppendTable, UpsertTable
 from tests.compare import assert_rows
@@ -31,6 +31,12 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+@pytest.mark.parametrize("size", [0, 10])
+def test_rows_are_counted_as_they_are_stored(spark, size):
+    stored, count = materialize_counting(spark.range(size).repartition(3), "id % 2 = 0")
+    assert (stored.count(), count) == (size, size // 2)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -79,6 +85,14 @@ def test_plain_files_keep_their_row_order(spark, tmp_path):
     assert [row.lab_id for row in labs.orderBy("row_seq").collect()] == list(range(501))
 
 
+def test_a_source_outlasts_the_block_that_opened_it(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('notes\n"two\nlines"\n')
+    sources = Sources(spark, {"diagnoses": tmp_path / "notes.csv"})
+    with releasing(spark):
+        sources["diagnoses"]
+    assert_rows(sources["diagnoses"], [("two\nlines",)])
+
+
 def test_a_source_may_span_locations_with_the_same_columns(spark, tmp_path):
     texts = {"z.csv": "sex,site\nF,A\n", "a.csv": "site,sex\nB,M\n", "odd.csv": "sex\nF\n"}
     paths = [tmp_path / name for name in texts]
