@@ -1,11 +1,11 @@
 """Jobs that combine the sources per patient."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.cohorts import high_risk, history, release, unified
+from cohortlake.cohorts import comparison, high_risk, history, release, unified
+from cohortlake.cohorts.refresh import RefreshedLake
 from cohortlake.cohorts.unified import PatientTables
 from cohortlake.labs.results import HBA1C_LIMIT
 from cohortlake.medications.log import medication_records, medication_table
@@ -14,8 +14,6 @@ from cohortlake.scratch import materialize, releasing
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
 from cohortlake.sources.free_form import FreeFormRecords
 
-log = logging.getLogger(__name__)
-
 UNIFIED_TABLE = "final_unified_output"
 ROW_COUNTS_TABLE = "patient_row_counts"
 COHORT_SOURCES = ("patients", "lab_results", "variants")
@@ -88,10 +86,11 @@ def research_extract(
     """Publish the patients' histories under pseudonyms, withholding those who would stand out.
 
     Names, contacts, notes and calendar dates are left out. A report beside the extract counts the
-    patients who were released, lost their site or were withheld. Give each study its own secret.
+    patients who were released, lost their site or were withheld. Give each study its own secret:
+    the default is public, and is refused unless the extract goes to a trial lake.
     """
-    if secret == TRIAL_SECRET and lake is not None:
-        log.warning("The trial secret is public; don't release this extract")
+    if secret in ("", TRIAL_SECRET) and lake is not None:
+        raise ValueError("An extract in a lake needs a secret of its own; the default is public")
     sources, zone = Sources.of(spark, source), Lake.of(spark, lake).consumption
     medications = medication_records(sources["medication_files"], *_EVENT_KEYS)
     with releasing(spark, shuffles=False):
@@ -112,6 +111,48 @@ def high_risk_patients(
     return Lake.of(spark, lake).consumption.write("high_risk_patients", cohort)
 
 
+def cohort_characterization(
+    spark: SparkSession, source: SourceSpec, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Compare the high-risk cohort with the others by demographics, diagnoses, drugs and genes."""
+    sources = Sources.of(spark, source)
+    medications = medication_records(sources["medication_files"], "patient_id", "medication_name")
+    cohort = high_risk.high_risk_ids(*sources.tables(*COHORT_SOURCES))
+    return comparison.characterize(PatientTables.read(sources, medications), cohort, as_of)
+
+
+def refresh_start(spark: SparkSession, source: SourceSpec, lake: LakeSpec) -> DataFrame:
+    """Store the unified table and the high-risk cohort so that batches can keep them current.
+
+    Does nothing in a lake that has them already. Returns the cohort.
+    """
+    sources, refreshed = Sources.of(spark, source), RefreshedLake(Lake.of(spark, lake))
+    with releasing(spark, shuffles=False):
+        medications = medication_table(FreeFormRecords(sources["medication_files"]))
+        refreshed.start(PatientTables.read(sources, medications))
+    return refreshed.cohort()
+
+
+def refresh_batch(
+    spark: SparkSession, source: SourceSpec, lake: LakeSpec, batch: str = ""
+) -> DataFrame:
+    """Add new labs and variants to the unified table and the cohort, without a full rebuild.
+
+    ``source`` names the newly arrived ``lab_results``, ``variants`` or both; a folder must hold
+    both. A ``batch`` whose name is known is skipped, so the job can always be run again. Returns
+    what changed for each patient.
+    """
+    if not batch:
+        raise ValueError("Give the batch a name, by which a second delivery of it is recognised")
+    sources, refreshed = Sources.of(spark, source), RefreshedLake(Lake.of(spark, lake))
+    arrived = [sources[name] if name in sources else None for name in ("lab_results", "variants")]
+    if all(rows is None for rows in arrived):
+        raise FileNotFoundError(f"Batch {batch} has neither lab_results nor variants")
+    last = refreshed.batch_ids()[-1]
+    refreshed.apply(batch, *arrived)
+    return refreshed.changes_since(last)
+
+
 def high_risk_attrition(spark: SparkSession, source: SourceSpec) -> DataFrame:
     """Show how many patients remain after each criterion of the high-risk cohort."""
     return high_risk.attrition(*Sources.of(spark, source).tables(*COHORT_SOURCES))

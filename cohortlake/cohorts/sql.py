@@ -146,3 +146,26 @@ SELECT *, product(1 - elevated_count / at_risk) OVER (PARTITION BY is_carrier OR
     AS free_share
 FROM steps
 """
+
+COHORT_CHARACTERIZATION = f"""
+WITH people AS MATERIALIZED (
+    SELECT *, patient_id IN ({HIGH_RISK_PATIENTS}) AS in_cohort FROM ({PATIENT_PROFILE})),
+traits(patient_id, kind, trait) AS (
+    SELECT patient_id, 'sex', coalesce(sex, 'Unknown') FROM people
+    UNION SELECT patient_id, 'site', coalesce(site, 'Unknown') FROM people
+    UNION SELECT patient_id, 'age_group', coalesce({sql.age_group("age")}, 'Unknown') FROM people
+    UNION SELECT patient_id, 'gene', unnest(pathogenic_genes) FROM people
+    UNION SELECT patient_id, 'diagnosis', nullif(upper({sql.stripped("icd10_code")})[:3], '')
+          FROM diagnoses
+    UNION SELECT patient_id, 'drug', nullif({sql.label("medication_name")}, '')
+          FROM {sql.MEDICATIONS}),
+shares AS (
+    SELECT kind, trait, count(*) FILTER (in_cohort) AS cohort_count,
+           count(*) FILTER (NOT in_cohort) AS other_count,
+           cohort_count / nullif((SELECT count(*) FROM people WHERE in_cohort), 0) AS p,
+           other_count / nullif((SELECT count(*) FROM people WHERE NOT in_cohort), 0) AS q
+    FROM traits JOIN people USING (patient_id) WHERE trait IS NOT NULL GROUP BY kind, trait)
+SELECT * RENAME (p AS cohort_share, q AS other_share),
+       (p - q) / nullif(sqrt((p * (1 - p) + q * (1 - q)) / 2), 0) AS std_difference
+FROM shares
+"""

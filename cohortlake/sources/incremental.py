@@ -5,6 +5,7 @@ A stop therefore leaves the earlier table readable, a replayed batch changes not
 of a write follows the batch rather than the table. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from cohortlake.sources.lake import Zone, overwrite_parquet
 Resolver = Callable[[Column, Column], dict[str, Column]]
 
 _PREFIX = "batch="
+_SNAPSHOTS = "_snapshots"
 
 
 def latest_wins(order: Sequence[str], columns: Sequence[str]) -> Resolver:
@@ -33,10 +35,21 @@ def latest_wins(order: Sequence[str], columns: Sequence[str]) -> Resolver:
     return resolve
 
 
-def _folder(parent: str, batch_id: int) -> str:
+def batch_folder(parent: str, batch_id: int) -> str:
+    """Where one batch of a table is stored."""
     return f"{parent}/{_PREFIX}{batch_id:010d}"
 
 
+def table_of_folder(folder: str) -> str:
+    """The table that a folder is a batch or snapshot of; any other folder is a table itself."""
+    return re.sub(rf"(/{_SNAPSHOTS})?/{_PREFIX}\d+\Z", "", folder)
+
+
+def batch_of_row() -> Column:
+    """In a scan of batch folders, the batch that a row was written in."""
+    return F.regexp_extract("_metadata.file_path", rf"{_PREFIX}(\d+)/[^/]*\z", 1).cast("long")
+
+
 class AppendTable:
     """A table that only gains rows. Other tools can read it as Parquet partitioned by batch."""
 
@@ -53,7 +66,7 @@ class AppendTable:
         """Store a batch, by default as the next one, and return its rows as stored."""
         if batch_id is None:
             batch_id = max(self.batch_ids(), default=-1) + 1
-        folder = _folder(self.path, batch_id)
+        folder = batch_folder(self.path, batch_id)
         if filesystem.is_committed(self.spark, folder):
             # A replayed stream batch must still be computed, because that rebuilds its state.
             rows.write.format("noop").save(mode="overwrite")
@@ -65,15 +78,19 @@ class AppendTable:
         """The table as of its last complete batch."""
         return self._scan(self.path, self.batch_ids())
 
+    def last_batch(self) -> DataFrame:
+        """The rows of the last complete batch, if there is any."""
+        return self._scan(self.path, self.batch_ids()[-1:])
+
     def _scan(self, parent: str, batch_ids: Sequence[int]) -> DataFrame:
-        folders = [_folder(parent, batch_id) for batch_id in batch_ids]
+        folders = [batch_folder(parent, batch_id) for batch_id in batch_ids]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _complete(self, parent: str) -> list[int]:
         names = filesystem.child_names(self.spark, parent)
         ids = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
         # A failed write is taken up again before any later one, so only the newest can be open.
-        while ids and not filesystem.is_committed(self.spark, _folder(parent, ids[-1])):
+        while ids and not filesystem.is_committed(self.spark, batch_folder(parent, ids[-1])):
             ids.pop()
         return ids
 
@@ -96,14 +113,14 @@ class UpsertTable(AppendTable):
         super().__init__(zone, name, schema)
         self.keys = keys
         self.snapshot_every = snapshot_every
-        self._snapshots = f"{self.path}/_snapshots"
+        self._snapshots = f"{self.path}/{_SNAPSHOTS}"
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store the new rows of some keys, one per key, and return them as stored."""
         stored = super().write(rows, batch_id)
         _, later = self._base_and_later_batches()
         if len(later) >= self.snapshot_every:
-            overwrite_parquet(self.read(), _folder(self._snapshots, later[-1]))
+            overwrite_parquet(self.read(), batch_folder(self._snapshots, later[-1]))
         return stored
 
     def merge(self, changes: DataFrame, resolve: Resolver, batch_id: int | None = None) -> None:

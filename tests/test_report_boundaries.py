@@ -223,3 +223,27 @@ def test_the_extract_drops_rare_sites_and_then_rare_patients(run, tmp_path):
     assert_rows(found, [*expected, row("A", "N", 0, "lab", "hba1c", 5.0, "mg/dL")])
     report = read_json_parts(tmp_path / "lake/consumption/research_extract_report.json")
     assert report == [{"released": 4, "lost_site": 2, "withheld": 1}]
+
+
+@pytest.mark.parametrize("options", [{}, {"secret": ""}])
+def test_an_extract_in_a_lake_needs_its_own_secret(run, tmp_path, options):
+    with pytest.raises(ValueError, match="secret of its own"):
+        run("research_extract", options | {"lake": tmp_path / "lake"})
+    assert not (tmp_path / "lake").exists()
+
+
+def test_the_cohort_is_compared_by_distinct_registered_patients(run):
+    stays = [stay(name, 5, 6, None, sex=sex) for name, sex in zip("ABCD", ["F", "F", "m", "?"])]
+    call = {"patient_ref": "A", "gene": "G", "clinical_significance": "Pathogenic"}
+    codes = [("A", " e11.9"), ("A", "E11"), ("B", "E119"), ("C", " "), ("unregistered", "Z00")]
+    found = run(
+        "cohort_characterization",
+        patients=stays,
+        lab_results=[lab(0, 8.0, "A")],
+        variants=[call, call, call | {"patient_ref": "B", "clinical_significance": "Benign"}],
+        diagnoses=[{"patient_id": name, "icd10_code": code} for name, code in codes],
+    )
+    expected = [(*trait, 1, 1, 1.0, 1 / 3, 2.0) for trait in (("sex", "F"), ("diagnosis", "E11"))]
+    expected += [("sex", sex, 0, 1, 0.0, 1 / 3, -1.0) for sex in ("M", "Unknown")]
+    expected += [(kind, "Unknown", 1, 3, 1.0, 1.0, None) for kind in ("site", "age_group")]
+    assert_rows(found, [*expected, ("gene", "G", 1, 0, 1.0, 0.0, None)])
