@@ -5,7 +5,7 @@ Every table is overwritten whole, and a stage refuses a table whose write never
 stop, the interrupted stage is simply run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -32,12 +32,15 @@ from cohortlake.patients.deliveries import flatten_json_patients
 from cohortlake.patients.demographics import REPORTING_DATE
 from cohortlake.patients.jobs import write_master, write_master_summary
 from cohortlake.patients.master import clean_records, read_quality_report
+from cohortlake.plans.erasure import erase_patients
 from cohortlake.plans.reconciliation import FUNNEL_REPORT, reconcile
 from cohortlake.quality.lineage import append_manifests
 from cohortlake.scratch import materialize, releasing
 from cohortlake.session import run_together
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
+from cohortlake.sources.csv_datasets import read_csv
 from cohortlake.sources.free_form import FreeFormRecords
+from cohortlake.sources.lines import Locations, as_paths
 from cohortlake.sources.schemas import DELIVERY_SOURCES, REQUIRED_COLUMNS, TABULAR_SOURCES
 
 REFINED_TABLES = ("patients", FILTERED_TABLE, UNIFIED_TABLE)
@@ -159,3 +162,21 @@ def lake_reconciliation(
     lake = Lake.of(spark, lake)
     lake_build(spark, source, lake, as_of)
     return lake.refined.write_report("reconciliation", reconcile(lake))
+
+
+def erase_requested(
+    spark: SparkSession, source: Mapping[str, Locations], lake: LakeSpec
+) -> DataFrame:
+    """Erase the patients who withdrew consent from the lake's tables, and account for the rows.
+
+    ``source`` has the location of the ``requests``, a Parquet or CSV table with a ``patient_id``.
+    Raw files and exports are not changed; the deliveries that hold these patients are listed in the
+    raw zone. After a stop, run the job again before any other.
+    """
+    if "requests" not in source:
+        raise ValueError("Give the location of the table 'requests'")
+    requests = [
+        spark.read.parquet(path) if path.endswith(".parquet") else read_csv(spark, path, None, ())
+        for path in as_paths(source["requests"])
+    ]
+    return erase_patients(Lake.of(spark, lake), stack([it.select("patient_id") for it in requests]))

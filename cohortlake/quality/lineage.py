@@ -1,5 +1,6 @@
 """Fingerprints of delivered files and manifests of written datasets."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +62,14 @@ def read_manifests(zone: Zone) -> DataFrame:
 
 def append_manifests(zone: Zone, *tables: str) -> None:
     """Describe these tables of the zone and append the entries. Earlier ones are never touched."""
+    append_descriptions(zone, [zone.table_path(name) for name in tables])
+
+
+def append_descriptions(zone: Zone, paths: Sequence[str]) -> None:
+    """Like :func:`append_manifests`, for datasets given by their paths."""
     last = read_manifests(zone).select(F.coalesce(F.max("entry_no"), F.lit(0))).scalar()
     entries = [
-        describe_dataset(zone.spark, zone.table_path(name)).select(
-            (last + offset).alias("entry_no"), "*"
-        )
-        for offset, name in enumerate(tables, start=1)
+        describe_dataset(zone.spark, path).select((last + offset).alias("entry_no"), "*")
+        for offset, path in enumerate(paths, start=1)
     ]
     zone.write_report(_HISTORY, stack(entries), mode="append")
