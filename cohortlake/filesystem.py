@@ -66,6 +66,19 @@ class WrittenParts:
             raise OSError(f"Could not remove {name}")
 
 
+class NewFolder:
+    """A uniquely named folder of this run's. Unlike a temporary one, it outlasts a failure."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, f"{parent}/{self.name}")
+        self._filesystem.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that has been put into it."""
+        self._filesystem.delete(self._location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder that is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -2,12 +2,17 @@
 
 Every folder of Parquet parts is searched, superseded batches and snapshots included, and only those
 that hold such a patient are rewritten. Their other rows are first copied aside and noted in a
-journal; then the folders are overwritten from the copies, and the copies with an empty table. A run
-that finds a note first finishes that work, so a stop at any moment loses and doubles no row. No
-other job may write to the lake from the start of an erasure until it has finished.
+journal, and then the folders are overwritten from the copies. A run that finds a note first
+finishes that work, so a stop at any moment loses and doubles no row. No other job may write to the
+lake from the start of an erasure until it has finished.
+
+A run removes only its own copies. Those of a stopped run are named in the log, and are searched
+like any other table until someone deletes them.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,13 +28,16 @@ from cohortlake.operators.joins import salted_join, sieve
 from cohortlake.operators.relational import stack
 from cohortlake.quality.lineage import append_descriptions
 from cohortlake.scratch import materialize, releasing
+from cohortlake.session import run_together
 from cohortlake.sources import Lake, Zone
 from cohortlake.sources.csv_files import csv_records, decode_text, named_cell
 from cohortlake.sources.incremental import AppendTable, table_of_folder
 from cohortlake.sources.json_files import extract_fields, json_records
-from cohortlake.sources.lake import overwrite_parquet, overwrite_together
+from cohortlake.sources.lake import overwrite_together
 from cohortlake.sources.schemas import PATIENT_JSON_PATHS
 
+log = logging.getLogger(__name__)
+
 ZONES = ("refined", "consumption", "quarantine")
 ID_COLUMNS = ("patient_id", "patient_ref")
 HOLDING_FILES = "files_with_erased_patients"
@@ -40,6 +48,7 @@ _JSON_IDS = {
     "medication_files": "patient_id",
 }
 _FOLDERS_AT_ONCE = 8
+_COPIES = "copies"
 
 
 class _Folder(NamedTuple):
@@ -51,6 +60,9 @@ class _Folder(NamedTuple):
     def path(self, lake: Lake) -> str:
         return getattr(lake, self.zone).path(self.name)
 
+    def is_complete(self, lake: Lake) -> bool:
+        return filesystem.is_committed(lake.raw.spark, self.path(lake))
+
 
 def erase_patients(lake: Lake, requests: DataFrame) -> DataFrame:
     """Erase the patients in the ``patient_id`` of ``requests`` from all tables that have an id.
@@ -64,18 +76,23 @@ def erase_patients(lake: Lake, requests: DataFrame) -> DataFrame:
     """
     spark, rewriter = requests.sparkSession, _Rewriter(lake)
     rewriter.finish()
-    folders = [_Folder(zone, name) for zone in ZONES for name in _part_folders(getattr(lake, zone))]
+    folders = [folder for zone in ZONES for folder in _part_folders(lake, zone)]
+    if unfinished := [folder.path(lake) for folder in folders if not folder.is_complete(lake)]:
+        raise FileNotFoundError(f"{unfinished[0]} is incomplete; run the job that writes it")
+    tables = _with_ids(lake, folders + rewriter.leftovers())
     with releasing(spark, shuffles=False) as keep:
         ids = materialize(requests.select(_normal(F.col("patient_id"))).dropna().distinct())
-        tables = _with_ids(lake, folders)
-        found = materialize(_matches(_listed_ids(lake, tables), ids))
-        before = materialize(_sizes(lake, tables, "rows_before"))
-        _note_holding_files(lake.raw, ids)
-
+        found, before, _ = run_together(
+            spark,
+            lambda: materialize(_matches(_listed_ids(lake, tables), ids)),
+            lambda: materialize(_sizes(lake, tables, "rows_before")),
+            lambda: _note_holding_files(lake.raw, ids),
+        )
         affected = sorted(map(_Folder._make, found.select("zone", "folder").distinct().collect()))
         for first in range(0, len(affected), _FOLDERS_AT_ONCE):
             some = affected[first : first + _FOLDERS_AT_ONCE]
-            rewriter.rewrite({folder: _without(tables[folder], ids) for folder in some})
+            kept = run_together(spark, *[partial(_without, tables[folder], ids) for folder in some])
+            rewriter.rewrite(dict(zip(some, kept)))
 
         after = _sizes(lake, _with_ids(lake, list(tables)), "rows_after")
         erased = found.groupBy("zone", "dataset").agg(F.count_distinct("id").alias("patients"))
@@ -102,15 +119,14 @@ def _id_of(rows: DataFrame) -> Column | None:
     return _normal(F.coalesce(*ids)) if ids else None
 
 
-def _part_folders(zone: Zone, under: str = "") -> Iterator[str]:
-    for child in filesystem.child_folders(zone.spark, zone.path(under)):
-        name = f"{under}/{child}" if under else child
-        if not filesystem.exists(zone.spark, f"{zone.path(name)}/part-*.parquet"):
-            yield from _part_folders(zone, name)
-        elif filesystem.is_committed(zone.spark, zone.path(name)):
-            yield name
+def _part_folders(lake: Lake, zone: str, under: str = "") -> Iterator[_Folder]:
+    spark = lake.raw.spark
+    for child in filesystem.child_folders(spark, _Folder(zone, under).path(lake)):
+        folder = _Folder(zone, f"{under}/{child}" if under else child)
+        if filesystem.exists(spark, f"{folder.path(lake)}/part-*.parquet"):
+            yield folder
         else:
-            raise FileNotFoundError(f"{zone.path(name)} is incomplete; run the job that writes it")
+            yield from _part_folders(lake, *folder)
 
 
 def _with_ids(lake: Lake, folders: Sequence[_Folder]) -> dict[_Folder, DataFrame]:
@@ -174,32 +190,42 @@ class _Rewriter:
 
     def __init__(self, lake: Lake):
         self._lake, self._spark = lake, lake.raw.spark
-        work = Zone(self._spark, f"{lake.root}/erasure")
-        self._copies = work.path("copies")
-        self._journal = AppendTable(work, "journal", StructType.fromDDL("zone string, name string"))
+        entry = StructType.fromDDL("zone string, name string, copy string")
+        self._journal = AppendTable(lake.erasure, "journal", entry)
 
     def rewrite(self, kept: dict[_Folder, DataFrame]) -> None:
-        overwrite_together({self._copy(folder): rows for folder, rows in kept.items()})
-        self._note(list(kept))
+        work = self._lake.erasure
+        own = filesystem.NewFolder(self._spark, work.root, _COPIES)
+        copies = {folder: f"{own.name}/{folder.zone}/{folder.name}" for folder in kept}
+        overwrite_together({work.path(copies[folder]): rows for folder, rows in kept.items()})
+        self._note(copies)
         self.finish()
+        own.remove()
 
     def finish(self) -> None:
-        """Bring back the copies that the journal's last entry names, and leave none behind."""
-        last = self._journal.last_batch()
-        if pending := sorted(map(_Folder._make, last.collect())):
-            read = self._spark.read.parquet
-            overwrite_together({it.path(self._lake): read(self._copy(it)) for it in pending})
-            for zone in dict.fromkeys(folder.zone for folder in pending):
-                paths = {table_of_folder(it.path(self._lake)) for it in pending if it.zone == zone}
-                append_descriptions(getattr(self._lake, zone), sorted(paths))
-            self._note([])
-        if filesystem.child_folders(self._spark, self._copies):
-            overwrite_parquet(last.limit(0), self._copies)
-
-    def _copy(self, folder: _Folder) -> str:
-        return f"{self._copies}/{folder.zone}/{folder.name}"
-
-    def _note(self, folders: Sequence[_Folder]) -> None:
-        schema = pa.schema(dict.fromkeys(_Folder._fields, pa.string()))
-        entries = pa.Table.from_pylist([folder._asdict() for folder in folders], schema)
-        self._journal.write(self._spark.createDataFrame(entries).coalesce(1))
+        """Overwrite the folders that the journal's last entry names from their copies."""
+        lake, entries = self._lake, self._journal.last_batch().collect()
+        pending = {_Folder(zone, name): lake.erasure.path(copy) for zone, name, copy in entries}
+        if not pending:
+            return
+        read = self._spark.read.parquet
+        overwrite_together({folder.path(lake): read(copy) for folder, copy in pending.items()})
+        for zone in ZONES:
+            if paths := {table_of_folder(it.path(lake)) for it in pending if it.zone == zone}:
+                append_descriptions(getattr(lake, zone), sorted(paths))
+        self._note({})
+
+    def leftovers(self) -> list[_Folder]:
+        """The complete copies that stopped runs have left."""
+        work, folders = self._lake.erasure, []
+        for name in filesystem.child_folders(self._spark, work.root):
+            if name.startswith(_COPIES):
+                log.warning("A stopped erasure left patient data in %s; delete it", work.path(name))
+                folders += _part_folders(self._lake, "erasure", name)
+        return [folder for folder in folders if folder.is_complete(self._lake)]
+
+    def _note(self, copies: dict[_Folder, str]) -> None:
+        schema = pa.schema(dict.fromkeys(self._journal.schema.names, pa.string()))
+        rows = [folder._asdict() | {"copy": copy} for folder, copy in copies.items()]
+        entries = self._spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+        self._journal.write(entries.coalesce(1))

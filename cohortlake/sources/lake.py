@@ -127,6 +127,7 @@ class Lake:
         self.quarantine = Zone(spark, f"{self.root}/quarantine")
         self.exports = Zone(spark, f"{self.root}/exports")
         self.models = Zone(spark, f"{self.root}/models")
+        self.erasure = Zone(spark, f"{self.root}/erasure")
 
     @classmethod
     def of(cls, spark: SparkSession, lake: "LakeSpec") -> "Lake":

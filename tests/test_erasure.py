@@ -1,6 +1,7 @@
 """Erasure from a small lake of made-up patients."""
 
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +11,11 @@ from cohortlake.cli import main
 from cohortlake.ingestion.archive import read_archive
 from cohortlake.ingestion.jobs import raw_zone_archive
 from cohortlake.patients.jobs import patient_master
-from cohortlake.plans import erasure
 from cohortlake.plans.erasure import HOLDING_FILES, erase_patients
 from cohortlake.quality.lineage import read_manifests
 from cohortlake.sources import Lake
 from cohortlake.sources.incremental import UpsertTable
+from cohortlake.sources.lake import overwrite_parquet
 from tests.compare import assert_rows
 from tests.tables import table, write_sources
 
@@ -65,20 +66,18 @@ def test_no_current_or_superseded_file_keeps_an_erased_row(lake):
 
 
 @pytest.mark.parametrize("any_session", ["spark"], indirect=True)
-@pytest.mark.parametrize("stopped_write", [0, 1, 2], ids=["copy", "table", "clearing"])
-def test_a_stop_in_any_write_loses_and_doubles_no_row(lake, monkeypatch, stopped_write):
-    writes, write = [], erasure.overwrite_parquet
-
+@pytest.mark.parametrize("where", ["erasure/copies", "refined/labs", "erasure/journal/.*1$"])
+def test_a_stop_in_any_write_loses_and_doubles_no_row(lake, monkeypatch, where):
     def stopping(rows, path):
-        if len(writes) == stopped_write:
+        if re.match(where, path.removeprefix(f"{lake.root}/")):
             rows = lake.raw.spark.range(1).selectExpr("int(raise_error('stopped')) AS n")
-        writes.append(path)
-        write(rows, path)
+        overwrite_parquet(rows, path)
 
-    monkeypatch.setattr(erasure, "overwrite_parquet", stopping)
-    monkeypatch.setattr("cohortlake.sources.lake.overwrite_parquet", stopping)
+    for module in ("lake", "incremental"):
+        monkeypatch.setattr(f"cohortlake.sources.{module}.overwrite_parquet", stopping)
     with pytest.raises(Exception, match="stopped"):
         erase_patients(lake, requests(lake, "GONE"))
+    monkeypatch.undo()
     erase_patients(lake, requests(lake, "GONE", "LEFT"))
     assert_rows(lake.refined.read("labs"), KEPT)
     assert not any(trace in "".join(parts_of(lake).values()) for trace in ("'GONE'", "LEFT"))
