@@ -1,6 +1,6 @@
 """A positional inverted index, searched for exact phrases and for words near one another.
 
-Each task turns its own documents into a segment: their postings, sorted by term and stored as
+Each task turns its own documents into a segment: their postings, grouped by term and stored as
 Parquet. Building shuffles nothing, and the list of a common term lies spread over all segments.
 
 A phrase starts wherever the lists of all its terms agree once each is moved back by the term's
@@ -19,8 +19,8 @@ from cohortlake.functions.columns import ColumnOrName
 from cohortlake.operators.joins import fan_out_join, salted_join, sieve
 from cohortlake.scratch import materialize, releasing
 
-# Digits, a-z and everything beyond ASCII.
-_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Listed one by one, they match thrice as fast as in ranges.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 # Every document ends in this term, whose posting holds the document's id and length.
 _END = ""
 _RAREST_PAIR = ["term", "partner", "gap"]
@@ -29,7 +29,7 @@ _RAREST_PAIR = ["term", "partner", "gap"]
 def terms_of(text: ColumnOrName) -> Column:
     """The runs of letters, digits and non-ASCII characters, with A-Z lower-cased; null has none."""
     lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_TERM), 0)
+    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
 def phrase_key(terms: ColumnOrName) -> Column:
@@ -56,7 +56,8 @@ class PositionalIndex:
             docs.select(row, F.col("doc_id").cast("long"), "text")
             .select("row", "doc_id", placed)
             .withColumn("doc_id", F.when(F.col("term") == _END, F.col("doc_id")))
-            .sortWithinPartitions("term")
+            # Numbers are sorted by radix, several times as fast as the terms would be.
+            .sortWithinPartitions(F.hash("term"))
         )
         if path is None:
             return cls(materialize(segments))
@@ -92,7 +93,7 @@ class PositionalIndex:
         Each term may stand up to ``slop`` words after its place in the phrase, so one inserted
         word needs a slop of 1 and two exchanged neighbours need 2. The earliest word in reach is
         taken, even if a repeated term took it too. Returns the ``phrase`` key, the ``row``, the
-        ``first`` and ``last`` position matched and the ``slop`` used, which is 0 for an exact match.
+        ``first`` and ``last`` position matched and the ``slop`` used, 0 for an exact match.
         """
         if slop < 0:
             raise ValueError("The slop can't be negative")

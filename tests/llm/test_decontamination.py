@@ -60,8 +60,8 @@ def test_hits_equal_brute_force_also_on_odd_rows(spark):
     long, twice = rows[50][1].split(), rows[54][1].split()
     items = [(n, text[:20]) for n, text in dense_rows(1, 12)]
     items += [(20, " ".join(long[-9:] + ["END"])), (21, "-".join(twice[5:15])), (22, "w1 " * 9)]
-    items += [(23, "S w1 W2 w3 w4 Été"), (24, "éTé"), (25, "漢字 😀"), (25, "x y"), (26, "z" * 70_000)]
-    items += [(27, None), (28, " ?! "), (None, "negative id"), (29, "never seen"), items[0]]
+    items += [(23, "S w1 W2 w3 w4 Été"), (24, "éTé"), (25, "漢字 😀"), (25, "x y"), items[0]]
+    items += [(26, "z" * 70_000), (27, None), (28, " ?! "), (None, "negative id"), (29, "not seen")]
     found = contamination(PositionalIndex.build(documents(spark, rows)), benchmark(spark, items), 4)
     assert_rows(found, brute_force(rows, items, 4))
 
@@ -93,11 +93,11 @@ def test_a_stored_index_finds_phrases_and_words_near_one_another(spark, tmp_path
     assert_rows(found.where("query_id = 9"), by_hand[: slop + 1])
 
 
-def test_the_index_holds_every_word_in_segments_sorted_by_term(spark):
+def test_the_index_holds_every_word_in_segments_grouped_by_term(spark):
     rows = [(1, "b A, b"), (2, None)]
     index = PositionalIndex.build(documents(spark, rows, partitions=1))
     listed = [(row.term, row.position) for row in index.postings.collect() if row.term]
-    assert listed == [("a", 1), ("b", 0), ("b", 2)]
+    assert listed in ([("a", 1), ("b", 0), ("b", 2)], [("b", 0), ("b", 2), ("a", 1)])
     assert_rows(index.documents().drop("row"), [(1, 3), (2, 0)])
 
 
@@ -123,9 +123,12 @@ def test_the_job_sorts_item_ids_as_text(spark, tmp_path):
 
 def test_job_matches_its_sql_and_runs_no_python(spark, medium_dir, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(
-        DataFrameWriter, "parquet", lambda it, path: (plans.append(plan_of(it._df)), write(it, path))
-    )
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     found = jobs.benchmark_leaks(spark, medium_dir)
     assert_matches_sql(found, medium_dir, sql.BENCHMARK_LEAKS)
     assert 0 < found.where("contaminated").count() < found.count() / 10
