@@ -17,11 +17,11 @@ def contamination(
     without words or text has none. With ``slop``, lightly reworded windows are found too; see
     :meth:`PositionalIndex.occurrences`.
 
-    Returns per indexed row ``doc_id``, ``n_words``, ``n_hit``, the ``spans`` of hit words (``first``
-    and ``last``, from 0) and the sorted ids of the ``items`` that occur. Items that share an id are
-    listed once; one without an id hits words but isn't listed. Repeated documents each get their
-    row, and null, empty and long texts are as in the index. With an empty benchmark nothing is hit,
-    and an empty corpus gives an empty result.
+    Returns per indexed row ``doc_id``, ``n_words``, ``n_hit``, the ``spans`` of hit words
+    (``first`` and ``last``, from 0) and the sorted ids of the ``items`` that occur. Items that
+    share an id are listed once; one without an id hits words but isn't listed. A null or empty
+    document has no words, a long one is searched whole, and repeated rows and rows without an id
+    each get their row. An empty benchmark hits nothing, and an empty corpus gives an empty result.
     """
     if window < 1:
         raise ValueError("A window needs a word")
@@ -29,7 +29,8 @@ def contamination(
         windows = materialize(_windows(benchmark, window))
         found = index.occurrences(windows, slop)
         owners = windows.select(phrase_key("terms"), "item_id").distinct()
-        named = fan_out_join([found.select("phrase", "row").distinct(), owners], ["phrase"], "inner")
+        holders = found.select("phrase", "row").distinct()
+        named = fan_out_join([holders, owners], ["phrase"], "inner")
         items = named.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
         report = index.documents().join(_spans(found), "row", "left").join(items, "row", "left")
         lists = [F.coalesce(name, F.array()).alias(name) for name in ("spans", "items")]

@@ -44,8 +44,9 @@ def judge_texts(
     """Per row: ``doc_id``, the columns to ``carry``, and whether it fails each of five filters.
 
     A text ``is_short`` with fewer words than the minimum, ``is_repetitive`` with too few distinct
-    ones and ``is_shouting`` with too many of A-Z among its characters; exactly at a limit it passes.
-    It ``has_symbols`` with any of ``#$%&*|``, and ``is_later_copy`` if a smaller id has that text.
+    ones and ``is_shouting`` with too many of A-Z among its characters; exactly at a limit it
+    passes. It ``has_symbols`` with any of ``#$%&*|``, and ``is_later_copy`` if a smaller id has the
+    same text.
 
     A null text is empty, and long texts are judged whole. Rows that share an id are no copies of
     each other, and a row without an id neither is a copy nor has any.

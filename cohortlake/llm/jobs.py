@@ -163,7 +163,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    """List each language's 2000 tightest phrases of two to four words that occur 30 times or more."""
+    """List each language's 2000 tightest phrases of two to four words, of those seen 30 times."""
     ranked = mine_collocations(read_table(spark, folder, "documents"), min_count=30, max_words=4)
     letters = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
     return ranked.where(F.col("rank") <= 2000).withColumnsRenamed(letters)

@@ -86,8 +86,8 @@ def test_a_text_exactly_at_a_limit_passes(spark):
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_job_equals_brute_force_on_odd_rows_and_a_crowd_of_copies(cramped, tmp_path, is_empty):
     rows = [] if is_empty else odd_rows() + [(n, "SAME & same") for n in range(40)]
-    docs = documents(cramped, rows).selectExpr("*", "element_at(map(0L, 'a', 1L, ''), doc_id % 3) source")
-    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    source = "CASE doc_id % 3 WHEN 0 THEN 'a' WHEN 1 THEN '' END AS source"
+    documents(cramped, rows).selectExpr("*", source).write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(0, 1, 0), (0, 1, 1), (1, None, 1), (2, 0, None), (None, 1, 1), (9100, 1, 0)]
     table = cramped.createDataFrame(labels, "doc_id long, quality int, toxic int")
     table.selectExpr("*", "1 AS source").write.parquet(f"{tmp_path}/labels.parquet")
