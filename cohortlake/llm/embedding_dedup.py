@@ -7,8 +7,9 @@ scheme based on p-stable distributions", 2004).
 
 Pairs never become rows. A bucket is compared as a matrix, a crowded one in tiles that go to
 different tasks, and only link counts and a spanning forest leave it. A pair is counted in the
-first table in which it meets. Nor is a huge family of near copies compared with itself: vectors
-within half the linking angle of one pivot all link, so such a clique only has to be counted.
+first table in which it meets; a tile tells this by hashing its linked vectors again. Nor is a huge
+family of near copies compared with itself: vectors within half the linking angle of one pivot all
+link, so such a clique only has to be counted.
 """
 
 import math
@@ -30,6 +31,8 @@ from cohortlake.scratch import materialize, releasing
 _WIDTH = 4.0
 _MIN_PROJECTIONS = 4
 _STRIP_ROWS = 128
+# Rounded to this grid, vectors and directions multiply exactly, in whatever batches and order.
+_GRID = 2.0**-20
 # Crowds beyond the largest ones are compared in tiles like any other bucket.
 _MAX_PIVOTS = 1024
 _POINTS = "point long, copies long, vector array<{}>, buckets array<long>"
@@ -70,13 +73,11 @@ def embedding_classes(
         points = points.toDF("vector", "point", "copies")
         points = materialize(points.mapInArrow(tables.hash_batches, _POINTS.format(kind)))
         points = _with_cliques(points, threshold, tile_rows)
-        found = stack(
-            [
-                materialize(_search(points, first, tables_per_pass, threshold, tile_rows))
-                for first in range(0, tables.count, tables_per_pass)
-            ]
-        )
-        found = stack([found, _links_in_cliques(points)])
+        passes = []
+        for first in range(0, tables.count, tables_per_pass):
+            tiles = _tiles(points, first, tables_per_pass, tile_rows)
+            passes.append(materialize(_search(tiles, tables, threshold)))
+        found = stack([*passes, _links_in_cliques(points)])
         links = found.groupBy("point").agg(F.sum("links").alias("links"))
         labels = components(found.select("point", "root")).toDF("point", "component")
         decisions = points.join(links, "point", "left").join(labels, "point", "left")
@@ -116,7 +117,7 @@ class HashTables:
         length, total = vectors.shape[1], self.count * self.projections
         random = np.random.default_rng([self.seed, length])
         directions, shifts = random.standard_normal((length, total)), random.random(total)
-        projected = _unit(vectors) @ directions / self.width + shifts
+        projected = _on_grid(_unit(vectors)) @ _on_grid(directions) / self.width + shifts
         cells = np.floor(projected).astype(np.int64).view(np.uint64)
         keys = mix(np.arange(self.count, dtype=np.uint64) << 32 | np.uint64(length))
         for cell in np.split(cells, self.projections, axis=1):
@@ -144,14 +145,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    values = lists.flatten().to_numpy()
-    return values.reshape(len(lists), len(values) // len(lists))
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _GRID) * _GRID
 
 
 def _vectors(lists: pa.ListArray) -> np.ndarray:
     """The vectors as doubles, scaled by powers of two so that their squares can't overflow."""
-    vectors = _matrix(lists).astype(np.float64)
+    vectors = lists.flatten().to_numpy().reshape(len(lists), -1).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -190,12 +190,10 @@ def _links_in_cliques(points: DataFrame) -> DataFrame:
     return members.join(sizes, "clique").selectExpr("point", "size - copies links", "clique root")
 
 
-def _search(
-    points: DataFrame, first: int, count: int, threshold: float, tile_rows: int
-) -> DataFrame:
-    """The links that ``count`` tables from table ``first`` on add to those before them."""
+def _tiles(points: DataFrame, first: int, count: int, tile_rows: int) -> DataFrame:
+    """A row for each point and each tile that it is in, in ``count`` tables from ``first`` on."""
     placed = F.posexplode(F.slice("buckets", first + 1, count)).alias("table", "bucket")
-    entries = points.select("*", placed)
+    entries = points.select("*", placed).drop("buckets")
     # A bucket's largest clique gets the first blocks, and these never meet one another.
     parts = entries.groupBy("bucket", "clique").count()
     largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
@@ -214,25 +212,30 @@ def _search(
         "copies",
         "clique",
         "vector",
-        f"slice(buckets, 1, {first} + table) AS earlier",
+        f"{first} + table AS table",
         """if(clique = largest, pmod(xxhash64(point), inner_blocks),
               inner_blocks + pmod(xxhash64(point), outer_blocks)) AS block""",
         """explode(sequence(if(clique = largest, inner_blocks, 0),
                             inner_blocks + outer_blocks - 1)) AS partner""",
     )
-    tiles = tiles.withColumns(
+    return tiles.withColumns(
         {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     )
+
+
+def _search(tiles: DataFrame, tables: HashTables, threshold: float) -> DataFrame:
+    """The links that the tiles add to those of the tables before theirs."""
     return tiles.groupBy("bucket", "low", "high").applyInArrow(
-        lambda tile: _compare_tile(threshold, tile), "point long, links long, root long"
+        lambda tile: _compare_tile(tables, threshold, tile), "point long, links long, root long"
     )
 
 
-def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
+def _compare_tile(tables: HashTables, threshold: float, tile: pa.Table) -> pa.Table:
     """Compare one block of a bucket with itself or with another."""
     tile = tile.sort_by("point").combine_chunks().to_batches()[0]
     ids, copies, block = (tile[name].to_numpy() for name in ("point", "copies", "block"))
-    vectors, earlier = _vectors(tile["vector"]), _matrix(tile["earlier"])
+    vectors, table = _vectors(tile["vector"]), tile["table"][0].as_py()
+    earlier, is_hashed = np.zeros((table, len(ids)), np.int64), np.zeros(len(ids), bool)
     norms = np.linalg.norm(vectors, axis=1)
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
@@ -247,7 +250,11 @@ def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
         is_link = cosines >= threshold
         rows, columns = np.nonzero(np.triu(is_link, 1) if low == high else is_link)
         a, b = strip[rows], right[skip + columns]
-        for buckets in [clique, *earlier.T]:
+        is_linked = np.bincount(np.append(a, b), minlength=len(ids)) > 0
+        if table and (is_due := is_linked & ~is_hashed).any():
+            earlier[:, is_due] = tables.buckets(vectors[is_due]).T[:table]
+            is_hashed |= is_due
+        for buckets in [clique, *earlier]:
             is_new = buckets[a] != buckets[b]
             a, b = a[is_new], b[is_new]
         np.add.at(links, np.append(a, b), copies[np.append(b, a)])

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from cohortlake.llm import jobs, sql
 from cohortlake.llm.embedding_dedup import HashTables, embedding_classes
@@ -48,6 +49,39 @@ def test_pairs_at_the_threshold_share_a_bucket(corpus_rows):
     assert (ours[1:] == ours[:-1]).mean() * corpus_rows <= 1.5 * 1024
 
 
+def test_the_job_finds_pairs_just_above_the_threshold_and_none_below(spark, tmp_path, monkeypatch):
+    shuffled, apply = set(), GroupedData.applyInArrow
+
+    def recording(groups, *work):
+        shuffled.update(groups._df.dtypes)
+        return apply(groups, *work)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", recording)
+    random = np.random.default_rng(2)
+    base = unit(random.standard_normal((1000, 64)))
+    cosines = np.append(np.linspace(0.90001, 0.91, 500), np.linspace(0.89, 0.89999, 500))
+    partners = [at_cosine(random, one[None], cosine) for one, cosine in zip(base, cosines)]
+    rows = list(enumerate(np.vstack([base, *partners]).tolist()))
+    table(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    linked = jobs.near_copy_embeddings(spark, tmp_path).where("n_links > 0").collect()
+    assert all(row[1:3] == (1, row.vec_id % 1000) and row.vec_id % 1000 < 500 for row in linked)
+    assert len(linked) >= 0.98 * 1000
+    assert [name for name, kind in shuffled if kind.startswith("array")] == ["vector"]
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [9.0, -3.0, -3.0, -1.0001])]
+    found = embedding_classes(table(spark, rows), recall=1 - 1e-9, tables_per_pass=99)
+    assert_rows(found, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
+def test_a_vector_gets_the_same_buckets_in_any_batch():
+    vectors = np.random.default_rng(3).standard_normal((200, 300))
+    tables = HashTables.for_corpus(10**6, 0.9, 0.995, 1024, seed=0)
+    one_by_one = np.vstack([tables.buckets(vector[None]) for vector in vectors])
+    assert np.array_equal(tables.buckets(vectors), one_by_one)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = list(enumerate(unusable)) + [(20, [1e200, 0.0]), (21, [1e-200, -0.0]), (22, [1.0])]
