@@ -1,7 +1,5 @@
 """Array helpers for the code that runs inside tasks."""
 
-import ctypes
-import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -15,21 +13,6 @@ _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 # This many values stay in the processor's cache through several operations.
 _BLOCK_VALUES = 1 << 15
 
-# Parameters of glibc's mallopt.
-_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
-
-
-def reuse_freed_memory() -> None:
-    """Let this worker keep freed arrays' memory for the next ones.
-
-    By default glibc returns it to the kernel at once, and faulting it in again can take as long
-    as the work itself. The worker's peak stays the same.
-    """
-    if platform.libc_ver()[0] == "glibc":
-        mallopt = ctypes.CDLL(None).mallopt
-        mallopt(_M_MMAP_THRESHOLD, 32 << 20)
-        mallopt(_M_TRIM_THRESHOLD, 256 << 20)
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
@@ -133,7 +116,6 @@ def in_slices(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``max_bytes`` in a text column. Rows stay whole."""
-    reuse_freed_memory()
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // max_bytes)):

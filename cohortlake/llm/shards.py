@@ -6,8 +6,9 @@ as arrays, one *parcel* row per range of keys. Each range is aggregated, and the
 the order of the questions, so they need no keys. However common an n-gram is, it is asked about
 only once per shard, which leaves no hot keys.
 
-With very many shards a parcel would hold only a few keys. They then travel in two hops: a relay
-takes one band of ranges from a group of shards and regroups it by range.
+With many shards a parcel would hold only a few keys. They then travel in two hops: a relay takes
+one band of ranges from a group of shards and regroups it by range. Of ``n`` shards, each then sends
+about the square root of ``n`` parcels.
 """
 
 import math
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlake.llm.arrays import Groups, offsets_of, reuse_freed_memory, run_bounds
+from cohortlake.llm.arrays import Groups, offsets_of, run_bounds
 from cohortlake.llm.lots import redraw_lots, weigh_lots
 from cohortlake.operators.relational import stack
 from cohortlake.scratch import materialize
@@ -33,7 +34,8 @@ SHARD_BYTES = "spark.cohortlake.shardBytes"
 
 _DEFAULT_SHARD_BYTES = 5 << 20
 _ROW_BYTES = 16
-# Parcels are relayed if less text than this would go into each of them.
+# Parcels are relayed if a shard would send more of them, or less text would go into each.
+_MAX_DIRECT_PARCELS = 1024
 _MIN_PARCEL_BYTES = 256
 _PARCELS = "topic string, target int, sender int, size int, columns array<binary>"
 
@@ -45,7 +47,6 @@ class Shard:
     """
 
     def __init__(self, number: int, rows: pa.Table, mail: pa.Table | None = None):
-        reuse_freed_memory()
         self.number, self.mail = number, mail
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.ids = self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -82,7 +83,8 @@ class Shards:
             rows = redraw_lots(rows)
         count = max(math.ceil((load.bytes or 0) / shard_bytes), shuffle_partitions(spark))
         rows = rows.withColumn("shard", F.pmod("lot", F.lit(count)).cast("int")).drop("lot")
-        return cls(rows, count, shard_bytes < count * _MIN_PARCEL_BYTES)
+        direct = min(_MAX_DIRECT_PARCELS, shard_bytes // _MIN_PARCEL_BYTES)
+        return cls(rows, count, count > direct)
 
     def only(self, *columns: str) -> "Shards":
         """The same shards with just the id, the text and these columns."""

@@ -1,8 +1,18 @@
 import pyarrow.parquet as pq
 import pytest
 
+from cohortlake.llm.shards import SHARD_BYTES
+
 
 @pytest.fixture(scope="session")
 def small_corpus(small_dir):
     table = pq.read_table(small_dir / "documents.parquet").to_pydict()
     return list(zip(table["doc_id"], table["text"]))
+
+
+@pytest.fixture(scope="session")
+def relaying(spark):
+    """A session whose shards are so small and many that their parcels go through relays."""
+    session = spark.newSession()
+    session.conf.set(SHARD_BYTES, "1000")
+    return session

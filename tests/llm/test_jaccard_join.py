@@ -4,9 +4,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import GroupedData
 
-from cohortlake.llm import jobs
+from cohortlake.llm import jaccard_join, jobs
 from cohortlake.llm.components import components
 from cohortlake.llm.jaccard_join import drop_near_copies, similar_pairs, similarity_classes
+from cohortlake.llm.shards import Shards
 from tests.compare import assert_rows
 from tests.llm.corpora import classes_of, documents, lower_ascii, odd_rows, prose, words_of
 
@@ -54,6 +55,22 @@ def test_split_keys_lose_no_link(cramped):
     assert_rows(similarity_classes(documents(cramped, rows)), brute_force(rows, 5, 80))
 
 
+def test_many_shards_find_the_same_links_through_relays(relaying):
+    rows = families(6) + [(1000, None)]
+    docs = documents(relaying, rows)
+    assert Shards.of(docs).relayed
+    assert_rows(similarity_classes(docs), brute_force(rows, 5, 80))
+
+
+def test_links_that_no_likely_partner_shows_still_join_classes(spark, monkeypatch):
+    likely = jaccard_join._GroupedPrefixJoin.likely_pairs
+    monkeypatch.setattr(
+        jaccard_join._GroupedPrefixJoin, "likely_pairs", lambda it: likely(it).where("a % 3 = 0")
+    )
+    rows = families(8)
+    assert_rows(similarity_classes(documents(spark, rows), 2, 0.8), brute_force(rows, 2, 80))
+
+
 def test_pairs_are_all_links_between_representatives(spark):
     rows = families(7) + [(1000, "a b c d e f g h i j k"), (1001, "A b c d e f g h i")]
     links = list(links_of(rows, 2, 80))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cohortlake.llm import jobs, sql, substring_dedup
+from cohortlake.llm.shards import Shards
 from cohortlake.llm.substring_dedup import remove_repeated_passages
 from tests.compare import assert_rows, in_order, records_of
 from tests.llm.corpora import CLASHING, assert_matches_sql, documents, odd_rows, prose, words_of
@@ -46,6 +47,16 @@ def test_repeats_at_every_alignment_and_odd_rows(cramped, window):
     assert outcome(documents(cramped, rows), window) == in_order(brute_force(rows, window))
 
 
+def test_many_shards_cut_the_same_words_through_relays(relaying):
+    rng = random.Random(0)
+    source = prose(rng, 300)
+    texts = [prose(rng, 20) + source[rng.randrange(280) :][: rng.randrange(30)] for _ in range(90)]
+    rows = [*enumerate(map(" ".join, texts)), (100, None)]
+    docs = documents(relaying, rows)
+    assert Shards.of(docs).relayed
+    assert outcome(docs, 13) == in_order(brute_force(rows, 13))
+
+
 def test_layout_spans_and_other_columns_are_kept(spark):
     rows = [(1, "a b c d"), (2, " x\n\na  b\tc y\nb c d\n"), (3, "q r s q r s "), (4, None)]
     cut = remove_repeated_passages(documents(spark, rows).selectExpr("*", "0 AS spans"), 3)
