@@ -1,230 +1,315 @@
-"""Which slots of a wrapper hold the article.
+"""Which slots of a wrapper hold a page's article.
 
 The evidence comes from all pages of the wrapper: an article's slots hold much text that differs
-from page to page and lies outside links. Menus are links, notices and adverts recur, and a reader
-comment is one of many small records. Tags and class names add what they declare.
+from article to article and lies outside links. Menus are links, notices and adverts recur, and
+reader comments come after the titled text. Inside the article, whatever varies and isn't links
+stays, unless its tag or a whole name declares it furniture. All amounts are means per page, so the
+size of a host plays no part.
 """
 
-import re
-from collections import Counter
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
-from itertools import chain, pairwise
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from itertools import pairwise
+from typing import NamedTuple
 
+from cohortlake.llm.html import names
 from cohortlake.llm.html.markup import HEADINGS, TEXT, Element
-from cohortlake.llm.html.wrapper import PROSE, Term
+from cohortlake.llm.html.wrapper import PROSE
 
-# Tags, and words in class names, ids and roles, that commonly mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer foot
-    footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related share sharing side sidebar signup social
-    sponsor sponsored subscribe tags toolbar topbar widget""".split()
-)
-_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply responses".split())
-_ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
-_FRAME_WORDS = frozenset("container layout page wrap wrapper".split())
-_STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
-_TELLING_WORDS = _FURNITURE_WORDS | _COMMENT_WORDS | _ARTICLE_WORDS | _FRAME_WORDS
-# The word of "comment123", but not the letters that a hexadecimal number happens to hold.
-_ID_WORD = re.compile(r"(?<![a-z0-9])(?![0-9a-f]{6,}(?![a-z0-9]))([a-z]+)[0-9]*(?![a-z0-9])")
-
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
-_MIN_PAGES = 3
+_NO_HEADING = 7
+
 _MAX_LINK_SHARE = 0.5
 _MAX_RECURRING_SHARE = 0.6
+_MIN_SIBLING_SHARE = 0.3
+_MIN_FRAMED_SHARE = 0.5
+_NEARLY_ALL = 0.9
+_MAX_LABEL_CHARS = 40
+_MIN_SENTENCE_CHARS = 60
+# Factors on the amount of text.
 _RECURRING_WEIGHT = 0.05
+_FURNITURE_WEIGHT = 0.1
+_MENTION_WEIGHT = 0.5
 _DECLARED_BONUS = 4
 _TITLE_BONUS = 2
-_MIN_SIBLING_SHARE = 0.3
-
 
-@dataclass
-class _Evidence:
-    """The characters in a term over all pages; ``own`` is what looks like an article in it."""
 
-    chars: int = 0
-    linked: int = 0
-    recurring: int = 0
-    own: float = 0.0
+class Evidence(NamedTuple):
+    """What all pages put into one term of a wrapper; ``fresh`` is neither linked nor recurring."""
 
+    slot: int
+    repeated: bool
+    pages: int
+    elements: int
+    chars: int
+    linked: int
+    recurring: int
+    fresh: int
 
-def forget_page_ids(pages: Collection[Element]) -> None:
-    """Reduce each id that too few pages share to the words in it that tell what the element is.
 
-    Such an id names something on one page, not a part of the template, and would keep its element
-    from matching those of the other pages.
-    """
-    named = [[element for element in page.walk() if element.ids] for page in pages]
-    pages_with = Counter(name for found in named for name in {n for e in found for n in e.ids})
-    enough = min(_MIN_PAGES, len(pages))
-    for element in chain.from_iterable(named):
-        if own := {name for name in element.ids if pages_with[name] < enough}:
-            words = _ID_WORD.findall(" ".join(n for n in own if not n.startswith(_STATE_PREFIXES)))
-            telling = _TELLING_WORDS.intersection(words)
-            element.names = tuple(sorted((set(element.names) - own) | telling))
-
-
-class ArticleLocator:
-    """Reads the article off any page that a wrapper was inferred from."""
-
-    def __init__(self, wrapper: Term):
-        self._term_of = {element: term for term in wrapper.walk() for _, element in term.matches}
-        self._evidence: dict[Term, _Evidence] = {}
-        self._furniture: set[Term] = set()
-        self._mastheads: set[Term] = set()
-        self._scores: dict[Term, float] = {}
-        for term, is_declared in reversed(list(self._set_furniture_aside(wrapper))):
-            self._weigh(term, is_declared)
-
-    def _set_furniture_aside(self, wrapper: Term) -> Iterator[tuple[Term, bool]]:
-        """The other terms, parents first, and whether the markup declares them to be article."""
-        landmarks, waiting = _landmarks(wrapper), [(wrapper, False)]
+def prominent_blocks(page: Element) -> Iterator[tuple[Element, int, bool]]:
+    """Each text block, how much it looks like an article on its own, and whether like a title."""
+    waiting = [(page, False, False)]
+    while waiting:
+        element, is_aside, is_heading = waiting.pop()
+        if element.tag == TEXT:
+            plain = len(element.text) - element.link_chars
+            weight = _FURNITURE_WEIGHT if is_aside else 1
+            yield element, int(plain * weight), is_heading and not is_aside and plain > 0
+        else:
+            state = is_aside or _is_marked(element), element.tag in HEADINGS
+            waiting += [(child, *state) for child in element.children]
+
+
+def read_article(page: Element, evidence: Mapping[Element, Evidence]) -> list[str]:
+    """The article's text blocks in page order, by the evidence for each element's slot."""
+    return [block.text for block in _Reader(page, evidence).article()]
+
+
+def _is_marked(element: Element) -> bool:
+    return element.tag in _FURNITURE_TAGS or any(map(names.declares_furniture, element.names))
+
+
+@dataclass(eq=False)
+class _Part:
+    """A slot that the page fills, and its characters; ``own`` are its paragraphs' fresh ones."""
+
+    sample: Element
+    repeated: bool
+    turns: float
+    chars: float
+    linked: float
+    recurring: float
+    fresh: float
+    own: float
+    children: list["_Part"] = field(default_factory=list)
+    landmarks: set[str] = field(default_factory=set)
+    is_declared: bool = False
+    is_furniture: bool = False
+    is_masthead: bool = False
+    score: float = 0.0
+
+    @classmethod
+    def of(cls, element: Element, found: Evidence) -> "_Part":
+        own = found.fresh + _RECURRING_WEIGHT * (found.chars - found.linked - found.fresh)
+        totals = found.elements, found.chars, found.linked, found.recurring, found.fresh, own
+        # The wrapper also repeats a term that pages merely put in different places.
+        repeated = found.repeated and found.elements > found.pages
+        return cls(element, repeated, *(total / found.pages for total in totals))
+
+    @property
+    def tag(self) -> str:
+        return self.sample.tag
+
+    def add_up(self) -> None:
+        """Take in the children, which are complete."""
+        for child in self.children:
+            self.chars += child.chars
+            self.linked += child.linked
+            self.recurring += child.recurring
+            self.fresh += child.fresh
+            self.own += child.own if child.is_paragraph() else 0
+            self.landmarks |= child.landmarks
+        is_title, is_body = self.tag == "h1", self.tag == "p" and self.repeated
+        if self.tag in ("article", "main") or ((is_title or is_body) and not self.recurs()):
+            self.landmarks.add(self.tag)
+
+    def recurs(self) -> bool:
+        return self.recurring > _MAX_RECURRING_SHARE * self.chars
+
+    def is_links(self) -> bool:
+        return self.linked > _MAX_LINK_SHARE * self.chars
+
+    def is_paragraph(self) -> bool:
+        only_text = all(child.tag == TEXT for child in self.children)
+        return not self.is_furniture and (self.tag in PROSE or (self.repeated and only_text))
+
+    def is_running_text(self) -> bool:
+        """Whether its elements have more than one paragraph, on any page."""
+        return any(child.tag == "p" and child.turns > self.turns for child in self.children)
+
+    def signs(self, record: "_Part") -> bool:
+        """Whether it is a short field, such as a name or date, beside each of the records."""
+        return self.turns >= record.turns and self.chars < _MAX_LABEL_CHARS * self.turns
+
+    def title_rank(self) -> int:
+        """The level of its highest heading that differs between articles."""
+        heads = [*self.children, *(it for c in self.children if c.is_masthead for it in c.children)]
+        levels = [int(part.tag[1]) for part in heads if part.tag in HEADINGS and not part.recurs()]
+        return min(levels, default=_NO_HEADING)
+
+    def frames_article(self, page: "_Part") -> bool:
+        """Whether it holds the article, so that its tag or name merely mentions furniture."""
+        called, has_body = self.sample.names, not self.landmarks.isdisjoint(("article", "p"))
+        if self.tag == "form" or any(map(names.declares_frame, called)):
+            share = 0 if "article" in self.landmarks else _MIN_FRAMED_SHARE
+        else:
+            share = _NEARLY_ALL if any(map(names.mentions_sidebar, called)) else math.inf
+        is_titled = "h1" in self.landmarks and self.tag != "header"
+        holds_most = self.fresh >= share * max(page.fresh, 1)
+        return "main" in self.landmarks or (has_body and (is_titled or holds_most))
+
+    def is_caption(self, in_article: bool) -> bool:
+        """Whether, though called a header, it heads only a table or a passage of the article."""
+        is_line = self.tag != "header" and all(child.tag == TEXT for child in self.children)
+        return in_article and (is_line or self.tag in _TABLE_PARTS)
+
+
+class _Reader:
+    def __init__(self, page: Element, evidence: Mapping[Element, Evidence]):
+        self._page, self._parent_of, self._part_of = page, {}, {}
+        parts: dict[int, _Part] = {}
+        for element in page.walk():
+            found = evidence[element]
+            if found.slot not in parts:
+                parts[found.slot] = _Part.of(element, found)
+                if element is not page:
+                    self._part_of[self._parent_of[element]].children.append(parts[found.slot])
+            self._part_of[element] = parts[found.slot]
+            self._parent_of |= dict.fromkeys(element.children, element)
+        for part in reversed(parts.values()):
+            part.add_up()
+        self._judge(self._part_of[page])
+
+    def _judge(self, root: _Part) -> None:
+        """From the outside in, set declared furniture aside and score the other containers."""
+        scored, waiting = [], [(root, root, 1.0, False)]
         while waiting:
-            term, is_declared = waiting.pop()
-            if _is_declared_furniture(term, landmarks[term]):
-                # Of an article's own header, the headings belong to the text.
-                if not (is_declared and "h1" in landmarks[term]):
-                    self._furniture.add(term)
-                    self._evidence[term] = _Evidence()
+            part, parent, weight, in_article = waiting.pop()
+            called = part.sample.names
+            if _is_marked(part.sample) and not part.frames_article(root):
+                is_header = part.tag == "header" or any(map(names.declares_header, called))
+                if not (is_header and part.is_caption(in_article)):
+                    # Of a header inside the text, the headings belong to it.
+                    part.is_furniture, part.is_masthead = True, is_header and parent is not root
                     continue
-                self._mastheads.add(term)
-            is_declared |= term.tag in ("article", "main") or bool(_words(term) & _ARTICLE_WORDS)
-            yield term, is_declared
-            waiting += [(child, is_declared) for child in term.children]
-
-    def _weigh(self, term: Term, is_declared: bool) -> None:
-        total = self._evidence[term] = _slot_evidence(term) if term.tag == TEXT else _Evidence()
-        for child in term.children:
-            found = self._evidence[child]
-            total.chars += found.chars
-            total.linked += found.linked
-            total.recurring += found.recurring
-            total.own += found.own if _is_paragraph(child) else 0
-        if total.own and not _is_paragraph(term):
-            has_title = any(child.tag == "h1" for child in term.children)
-            bonus = (_DECLARED_BONUS if is_declared else 1) * (_TITLE_BONUS if has_title else 1)
-            self._scores[term] = bonus * total.own * _pages(term) / len(term.matches)
-
-    def article(self, page: Element) -> list[str]:
-        """The article's text blocks in page order."""
-        path = self._container_path(page)
-        if not path:
+            if part.tag in ("article", "main") or any(map(names.declares_article, called)):
+                part.is_declared, weight, in_article = True, _DECLARED_BONUS, True
+            elif any(map(names.mentions_furniture, called)):
+                weight *= _MENTION_WEIGHT
+            if not part.is_paragraph():
+                scored.append((part, weight))
+            waiting += [(child, part, weight, in_article) for child in part.children]
+        for part, weight in scored:
+            bonus = _TITLE_BONUS if part.title_rank() == 1 else 1
+            part.own = sum(child.own for child in part.children if child.is_paragraph())
+            part.score = part.own * weight * bonus / part.turns
+
+    def article(self) -> list[Element]:
+        containers = [element for element, part in self._part_of.items() if part.score]
+        if not containers:
             return []
-        spine = {self._term_of[element] for element in path}
-        body = self._widen(path)
+        path = self._path_to(self._best(containers))
+        if earlier := [it for it in containers if self._is_commented_on(it, path)]:
+            path = self._path_to(self._best(earlier))
+        spine = [self._part_of[element] for element in path]
+        body = self._widen(spine)
         blocks = self._blocks(path[body], spine)
         if blocks and path[body].tag != "article":
-            blocks = self._lead(path[: body + 1], spine) + blocks
-        return [block.text for block in blocks]
+            blocks = self._lead(path[: body + 1], blocks, spine) + blocks
+        return blocks
 
-    def _container_path(self, page: Element) -> list[Element]:
-        """The way down to the element with the best score, and among equals the most text."""
-        parents, scores, waiting = {}, {}, [(page, None)]
-        while waiting:
-            element, parent = waiting.pop()
-            term = self._term_of[element]
-            if not (term.tag == TEXT or term in self._furniture or term in self._mastheads):
-                parents[element] = parent
-                if term in self._scores:
-                    scores[element] = self._scores[term]
-                waiting += [(child, element) for child in reversed(element.children)]
-        if not scores:
-            return []
-        best = max(scores.values())
-        path = [element for element, score in scores.items() if score == best]
-        if len(path) > 1:
-            path = [max(path, key=_text_sizes(page).get)]
-        while path[-1] is not page:
-            path.append(parents[path[-1]])
+    def _best(self, containers: list[Element]) -> Element:
+        """The one with the best score, and among equals the most text."""
+        top = max(self._part_of[element].score for element in containers)
+        tied = [element for element in containers if self._part_of[element].score == top]
+        return tied[0] if len(tied) == 1 else max(tied, key=_text_sizes(self._page).get)
+
+    def _path_to(self, element: Element) -> list[Element]:
+        path = [element]
+        while path[-1] is not self._page:
+            path.append(self._parent_of[path[-1]])
         return path[::-1]
 
-    def _widen(self, path: list[Element]) -> int:
-        """The depth of the element that holds the whole body, of which the path ends in a part."""
-        declared = [depth for depth, element in enumerate(path) if element.tag == "article"]
-        if declared:
+    def _is_commented_on(self, element: Element, longer: list[Element]) -> bool:
+        """Whether this is a titled article, and the longer text further down a reader's comment."""
+        part, rival = self._part_of[element], self._part_of[longer[-1]]
+        if element.index >= longer[-1].index or (rank := part.title_rank()) == _NO_HEADING:
+            return False
+        around = set(self._path_to(element))
+        apart = [outer for outer in longer if outer not in around]
+        has_title = any(self._part_of[outer].title_rank() <= rank for outer in longer)
+        if has_title or any(self._part_of[outer].is_declared for outer in apart):
+            return False
+        paragraphs = [it for it in element.children if it.tag in PROSE - HEADINGS]
+        sentences = sum(len(t.text) >= _MIN_SENTENCE_CHARS for it in paragraphs for t in it.texts())
+        if sentences > 1:
+            return True
+        # A single paragraph may as well be the standfirst of the longer text, so it takes more.
+        is_signed = any(self._part_of[block].signs(rival) for block in apart[0].texts())
+        hints = is_signed + part.is_running_text() + (not rival.is_running_text())
+        return hints > 1 and bool(paragraphs) and part.own >= 2 * _MIN_SENTENCE_CHARS
+
+    def _widen(self, spine: list[_Part]) -> int:
+        """The depth of the element that holds the whole body, of which the spine ends in a part."""
+        if declared := [depth for depth, part in enumerate(spine) if part.tag == "article"]:
             return declared[-1]
-        terms = [self._term_of[element] for element in path]
-        enough, body = _MIN_SIBLING_SHARE * self._evidence[terms[-1]].own, len(path) - 1
+        enough, body = _MIN_SIBLING_SHARE * spine[-1].own, len(spine) - 1
         for depth in range(body - 1, -1, -1):
-            parent, part = terms[depth : depth + 2]
-            twins = [c for c in parent.children if c.key == part.key and c is not part]
-            is_split = part.names and any(self._evidence[twin].own >= enough for twin in twins)
-            is_section = part.tag == "section" and twins and not part.names
-            if part.repeated or is_split or is_section or self._evidence[parent].own >= enough:
+            parent, part = spine[depth : depth + 2]
+            called = part.sample.names
+            twins = [c for c in parent.children if (c.tag, c.sample.names) == (part.tag, called)]
+            twins.remove(part)
+            is_split = called and any(twin.own >= enough for twin in twins)
+            is_titled_above = parent.title_rank() < part.title_rank() and depth > 0
+            is_section = part.tag == "section" and ((twins and not called) or is_titled_above)
+            if part.repeated or is_split or is_section or parent.own >= enough:
                 body = depth
             elif len(parent.children) > 1:
                 break
         return body
 
-    def _lead(self, path: list[Element], spine: set[Term]) -> list[Element]:
+    def _lead(self, path: list[Element], body: list[Element], spine: list[_Part]) -> list[Element]:
         """The title and the paragraphs that stand between it and the body, if it is outside."""
-        if _titles(path[-1]):
+        if any(self._parent_of[block].tag == "h1" for block in body):
             return []
         before = [block for block in self._blocks(path[0], spine) if block.index < path[-1].index]
-        visible = {block.index for block in before}
-        for searched, ancestor in pairwise(reversed(path)):
-            for title in reversed(_titles(ancestor, skipped=searched)):
-                term = self._term_of[title]
-                if title.index in visible and term in self._evidence and not self._recurs(term):
-                    return [block for block in before if block.index >= title.index]
+        ranks = [self._rank_of(block) for block in before]
+        if 1 in ranks:
+            return before[len(ranks) - 1 - ranks[::-1].index(1) :]
+        # A lesser heading is the title only if it opens the element around the body.
+        for inner, outer in pairwise(reversed(path)):
+            if near := [block for block in before if outer.index <= block.index < inner.index]:
+                return near if self._rank_of(near[0]) < self._rank_of(body[0]) else []
         return []
 
-    def _blocks(self, element: Element, spine: set[Term]) -> list[Element]:
-        blocks, waiting = [], [element]
+    def _rank_of(self, block: Element) -> int:
+        holder = self._part_of[self._parent_of[block]]
+        return int(holder.tag[1]) if holder.tag in HEADINGS and not holder.recurs() else _NO_HEADING
+
+    def _blocks(self, element: Element, spine: list[_Part]) -> list[Element]:
+        # Where even the body's main paragraphs recur, recurrence tells nothing about the rest.
+        paragraphs = [child for child in spine[-1].children if child.is_paragraph()]
+        can_tell = not max(paragraphs, key=lambda it: (it.tag not in HEADINGS, it.own)).recurs()
+        spared, blocks, waiting = set(spine), [], [element]
         while waiting:
-            term = self._term_of[inner := waiting.pop()]
-            if term.tag == TEXT:
+            part = self._part_of[inner := waiting.pop()]
+            if part.tag == TEXT:
                 blocks.append(inner)
-            elif term not in spine and (term in self._furniture or self._is_template(term)):
-                continue
-            elif term in self._mastheads:
-                blocks += [block for title in _titles(inner) for block in title.texts()]
-            else:
+            elif part.is_masthead:
+                blocks += self._headings(inner)
+            elif part in spared or not (part.is_furniture or _is_template(part, inner, can_tell)):
                 waiting += inner.children[::-1]
         return blocks
 
-    def _recurs(self, term: Term) -> bool:
-        found = self._evidence[term]
-        return found.recurring > _MAX_RECURRING_SHARE * found.chars
+    def _headings(self, masthead: Element) -> list[Element]:
+        """Outside an article or section, a heading that recurs or links is the name of the site."""
+        path = [self._part_of[outer] for outer in self._path_to(masthead)]
+        is_inside = any(part.is_declared or part.tag == "section" for part in path)
+        titles = [(it, self._part_of[it]) for it in masthead.walk() if it.tag in HEADINGS]
+        kept = [it for it, part in titles if is_inside or not (part.recurs() or part.is_links())]
+        return [block for title in kept for block in title.texts()]
 
-    def _is_template(self, term: Term) -> bool:
-        """Whether an element that is set apart from the running text is links or boilerplate."""
-        found = self._evidence[term]
-        is_links = found.linked > _MAX_LINK_SHARE * found.chars
-        if term.tag in HEADINGS:
-            return False
-        if not term.names and (term.tag in PROSE or term.tag in _TABLE_PARTS):
-            return is_links and term.tag in ("ol", "ul", "table")
-        return is_links or self._recurs(term)
-
-
-def _slot_evidence(slot: Term) -> _Evidence:
-    pages_with = Counter(text for _, text in {(page, block.text) for page, block in slot.matches})
-    can_tell, found = _pages(slot) >= _MIN_PAGES, _Evidence()
-    for _, block in slot.matches:
-        recurs, size = pages_with[block.text] > 1, len(block.text)
-        found.chars += size
-        found.linked += block.link_chars
-        found.recurring += size if recurs and can_tell else 0
-        found.own += (size - block.link_chars) * (_RECURRING_WEIGHT if recurs else 1)
-    return found
-
-
-def _pages(term: Term) -> int:
-    return len({page for page, _ in term.matches})
 
-
-def _titles(element: Element, skipped: Element | None = None) -> list[Element]:
-    titles, waiting = [], [element]
-    while waiting:
-        if (inner := waiting.pop()).tag == "h1":
-            titles.append(inner)
-        else:
-            waiting += [child for child in reversed(inner.children) if child is not skipped]
-    return titles
+def _is_template(part: _Part, element: Element, can_tell: bool) -> bool:
+    """Whether an element that is set apart from the running text is links or boilerplate."""
+    if part.tag in HEADINGS:
+        return False
+    if not (element.names or element.label) and (part.tag in PROSE or part.tag in _TABLE_PARTS):
+        return part.is_links() and part.tag in ("ol", "ul", "table")
+    return part.is_links() or (can_tell and part.recurs())
 
 
 def _text_sizes(page: Element) -> dict[Element, int]:
@@ -232,35 +317,3 @@ def _text_sizes(page: Element) -> dict[Element, int]:
     for element in reversed(list(page.walk())):
         sizes[element] = len(element.text) + sum(sizes[child] for child in element.children)
     return sizes
-
-
-def _landmarks(wrapper: Term) -> dict[Term, set[str]]:
-    """Which of ``article``, ``h1``, ``main`` and a repeated ``p`` each term is or holds."""
-    found: dict[Term, set[str]] = {}
-    for term in reversed(list(wrapper.walk())):
-        found[term] = {tag for child in term.children for tag in found[child]}
-        if term.tag in ("article", "h1", "main") or (term.tag == "p" and term.repeated):
-            found[term].add(term.tag)
-    return found
-
-
-def _is_paragraph(term: Term) -> bool:
-    only_text = all(child.tag == TEXT for child in term.children)
-    return term.tag in PROSE or (term.repeated and only_text)
-
-
-def _words(term: Term) -> set[str]:
-    names = [name for name in term.names if not name.startswith(_STATE_PREFIXES)]
-    return set(re.findall("[a-z]+", " ".join(names)))
-
-
-def _is_declared_furniture(term: Term, inside: set[str]) -> bool:
-    """Whether the markup says so. A frame around the article only mentions its furniture."""
-    words = _words(term)
-    if term.tag not in _FURNITURE_TAGS and not words & (_FURNITURE_WORDS | _COMMENT_WORDS):
-        return False
-    is_frame = term.tag == "form" or (words & _FRAME_WORDS and words & {"nav", "side", "sidebar"})
-    if "main" in inside or (is_frame and "article" in inside):
-        return False
-    has_body = "p" in inside
-    return term.tag == "header" or "h1" not in inside or not (has_body or "article" in inside)

@@ -1,96 +1,145 @@
 """Wrapper inference and main-text extraction over a crawl.
 
-Pages are shuffled once, by host. A host with more markup than one task should hold is dealt into
-batches by a hash of the page, and each batch infers the template from all of its own pages, so a
-large site spreads over the cluster and no page is left out.
+Pages are read twice. The first pass leaves only each page's outline: its shape, and the sizes and
+hashes of its texts. From these, the wrapper of each host is inferred and the evidence for its slots
+is summed over all its pages. The second pass brings each page together with that evidence, by a
+hash of the page, so a host of any size spreads over the cluster.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from cohortlake.llm.html.content import ArticleLocator, forget_page_ids
-from cohortlake.llm.html.markup import Element, parse
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cohortlake.llm.arrays import in_slices, offsets_of
+from cohortlake.llm.html.content import Evidence, prominent_blocks, read_article
+from cohortlake.llm.html.evidence import slot_evidence
+from cohortlake.llm.html.markup import parse
+from cohortlake.llm.html.templates import MAX_TERMS, Templates, infer_templates
 from cohortlake.llm.html.wrapper import Term
-from cohortlake.llm.lots import redraw_lots, weigh_lots
-from cohortlake.operators.joins import lookup_join
-from cohortlake.scratch import materialize
-from cohortlake.session import shuffle_partitions
-
-_BATCH_BYTES = 512 << 10
-# Large pages make a larger batch, so that it still shows what varies between pages.
-_BATCH_PAGES = 32
-_BATCHES_PER_TASK = 16
-_ROW_BYTES = 200
+from cohortlake.operators.joins import lookup_join, salted_join
+from cohortlake.operators.skew import find_heavy_keys, use_all_cores
+from cohortlake.scratch import materialize, releasing
+
+_BATCH_BYTES = 1 << 20
+_SLICE_BYTES = 4 << 20
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
+_OUTLINES = """
+    page binary, host string, shape binary, terms string, elements array<int>,
+    blocks array<struct<term int, text long, chars int, linked int, prominence int,
+                        is_heading boolean>>
+"""
+
+Batches = Iterator[pa.RecordBatch]
 
 
-def extract_main_text(pages: DataFrame, batch_bytes: int = _BATCH_BYTES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, batch_bytes: int = _BATCH_BYTES, max_terms: int = MAX_TERMS
+) -> DataFrame:
     """The article of each page (``page_id``, ``url``, ``html``) as ``page_id``, ``url``, ``text``.
 
     Character references are decoded, white space is collapsed, and the blocks are joined in page
-    order by one space. ``blocks`` has them one by one.
+    order by one space. ``blocks`` has them one by one. A task aligns ``batch_bytes`` of page shapes
+    at a time, which changes no result. A host whose pages have too little in common for one
+    wrapper of ``max_terms`` terms gets several.
 
     A null or empty page, or one without an article, gives an empty text. Broken markup is read as
     a browser roughly would, and pages of any length are read whole. Pages whose URL is null or
     has no host are treated as one site. Every input row gives one row, whatever its id, but copies
     of a page count once as evidence. An empty table gives an empty result.
     """
-    schema = "page_id long, url string, blocks array<string>"
-    extracted = _per_batch(pages, batch_bytes, _extract, schema)
-    return extracted.select("page_id", "url", F.array_join("blocks", " ").alias("text"), "blocks")
+    hosted = _with_host(pages)
+    with releasing(pages.sparkSession) as keep:
+        outlines, templates = _infer(hosted, batch_bytes, max_terms)
+        places = materialize(templates.places)
+        placed = materialize(lookup_join(outlines.drop("host", "terms"), places, ["shape"]))
+        evidence = materialize(slot_evidence(placed, places))
+        guides = keep(lookup_join(outlines.select("page", "shape"), evidence, ["shape"]))
+    heavy = find_heavy_keys(hosted, ["page"])
+    guided = salted_join(hosted.drop("host"), guides.drop("shape"), ["page"], "left", heavy)
+    read = guided.mapInArrow(_read_batches, "page_id long, url string, blocks array<string>")
+    return read.select("page_id", "url", F.array_join("blocks", " ").alias("text"), "blocks")
+
+
+def infer_wrappers(
+    pages: DataFrame, batch_bytes: int = _BATCH_BYTES, max_terms: int = MAX_TERMS
+) -> DataFrame:
+    """Each ``host``'s template as a regular ``expression``, and how many ``pages`` it has."""
 
+    @F.arrow_udf("string")
+    def expression(terms: pa.Array) -> pa.Array:
+        return pa.array([Term.loads(it).expression() for it in terms.to_pylist()], pa.string())
 
-def infer_wrappers(pages: DataFrame, batch_bytes: int = _BATCH_BYTES) -> DataFrame:
-    """Each ``host``'s templates as a regular ``expression``, with the ``pages`` that it matches."""
-    found = _per_batch(pages, batch_bytes, _describe, "host string, expression string, pages long")
-    return found.groupBy("host", "expression").agg(F.sum("pages").alias("pages"))
+    with releasing(pages.sparkSession) as keep:
+        outlines, templates = _infer(_with_host(pages), batch_bytes, max_terms)
+        shapes = outlines.groupBy("shape").count().join(templates.places, "shape")
+        counts = shapes.groupBy("wrapper").agg(F.sum("count").alias("pages"))
+        described = templates.wrappers.join(counts, "wrapper")
+        return keep(described.select("host", expression("terms").alias("expression"), "pages"))
 
 
-def _per_batch(
-    pages: DataFrame, batch_bytes: int, work: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
+def _with_host(pages: DataFrame) -> DataFrame:
     hosted = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
         F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html"),
         F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1).alias("host"),
-    ).withColumn("lot", F.xxhash64("page_id", "url"))
-    hosts = weigh_lots(hosted, F.octet_length("html") + _ROW_BYTES, ["host"])
-    batches = F.ceil(F.least(F.col("bytes") / batch_bytes, F.col("rows") / _BATCH_PAGES))
-    hosts = materialize(hosts.select("host", "crowding", batches.alias("batches")))
-    batch_count, crowding = hosts.agg(F.sum("batches"), F.max("crowding")).first()
-    if (crowding or 0) > _BATCHES_PER_TASK * batch_bytes:
-        hosted = redraw_lots(hosted)
-    large = hosts.where("batches > 1").drop("crowding")
-    batch = F.pmod("lot", F.coalesce("batches", F.lit(1)))
-    dealt = lookup_join(hosted, large, ["host"]).withColumn("batch", batch).drop("batches", "lot")
-    tasks = (batch_count or 0) // _BATCHES_PER_TASK
-    partitions = shuffle_partitions(pages.sparkSession)
-    # Parsing costs far more per byte than most work, so it gets up to four times the usual tasks.
-    spread = dealt.repartition(min(max(tasks, partitions), 4 * partitions), "host", "batch")
-    return spread.groupBy("host", "batch").applyInArrow(work, schema)
-
-
-def _infer(markup: list[str]) -> tuple[Term, dict[str, Element]]:
-    """The wrapper of the distinct pages, taken in an order that partitioning can't change."""
-    wrapper, trees = Term("body"), {html: parse(html) for html in sorted(set(markup))}
-    forget_page_ids(trees.values())
-    for number, tree in enumerate(trees.values()):
-        wrapper.absorb(Term.of(tree, number))
-    return wrapper, trees
-
-
-def _extract(pages: pa.Table) -> pa.Table:
-    markup = pages["html"].to_pylist()
-    wrapper, trees = _infer(markup)
-    locator = ArticleLocator(wrapper)
-    blocks = pa.array([locator.article(trees[html]) for html in markup], pa.list_(pa.string()))
-    return pages.select(["page_id", "url"]).append_column("blocks", blocks)
-
-
-def _describe(pages: pa.Table) -> pa.Table:
-    expression = _infer(pages["html"].to_pylist())[0].expression()
-    return pa.table({"host": pages["host"][:1], "expression": [expression], "pages": [len(pages)]})
+    )
+    return hosted.withColumn("page", F.unhex(F.sha2(F.concat_ws("/", "host", "html"), 256)))
+
+
+def _infer(hosted: DataFrame, batch_bytes: int, max_terms: int) -> tuple[DataFrame, Templates]:
+    """The outlines of the distinct pages, and the templates of their hosts."""
+    schema = StructType.fromDDL(_OUTLINES)
+    as_arrow = to_arrow_schema(schema)
+
+    def outline_batches(batches: Batches) -> Batches:
+        for rows in in_slices(batches, "html", _SLICE_BYTES):
+            outlined = [_outline(**row) for row in rows.to_pylist()]
+            yield pa.RecordBatch.from_pylist(outlined, as_arrow)
+
+    scan = use_all_cores(hosted.select("page", "host", "html"))
+    outlines = materialize(scan.mapInArrow(outline_batches, schema).dropDuplicates(["page"]))
+    shapes = materialize(outlines.select("host", "shape", "terms").distinct())
+    return outlines, infer_templates(shapes, batch_bytes, max_terms)
+
+
+def _outline(page: bytes, host: str, html: str) -> dict:
+    tree = parse(html)
+    shape = Term.of(tree)
+    terms, number_of = shape.dumps(), shape.numbers()
+    blocks = []
+    for block, prominence, is_heading in prominent_blocks(tree):
+        text, size = xxhash.xxh3_64_intdigest(block.text.encode()) >> 1, len(block.text)
+        blocks.append((number_of[block], text, size, block.link_chars, prominence, is_heading))
+    return {
+        "page": page,
+        "host": host,
+        "shape": xxhash.xxh3_128_digest(f"{host}/{terms}".encode()),
+        "terms": terms,
+        "elements": [len(term.matches) for term in shape.walk()],
+        "blocks": blocks,
+    }
+
+
+def _read_batches(batches: Batches) -> Batches:
+    for rows in in_slices(batches, "html", _SLICE_BYTES):
+        fields = rows["evidence"].flatten().flatten()
+        values = [field.to_numpy(zero_copy_only=False).tolist() for field in fields]
+        evidence = list(map(Evidence, *values))
+        bounds = pairwise(offsets_of(rows["evidence"].value_lengths().to_numpy()))
+        pages = zip(rows["html"].to_pylist(), bounds)
+        articles = [_read(html, evidence[start:end]) for html, (start, end) in pages]
+        blocks = pa.array(articles, pa.list_(pa.string()))
+        yield rows.select(["page_id", "url"]).append_column("blocks", blocks)
+
+
+def _read(html: str, evidence: Sequence[Evidence]) -> list[str]:
+    tree = parse(html)
+    numbers = Term.of(tree).numbers()
+    return read_article(tree, {element: evidence[number] for element, number in numbers.items()})

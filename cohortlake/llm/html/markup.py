@@ -10,6 +10,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
+from cohortlake.llm.html.names import declares_advert, is_telling_id, template_names
+
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -45,19 +47,19 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_INLINE_ADVERT = re.compile(r"(?<![a-z])(?:ads?|advert\w*|sponsored)(?![a-z])")
 # Python refuses numbers of thousands of digits. Eight already lie beyond all of Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-# "post-123" names one page rather than a part of the template.
-_SERIAL_NUMBER = re.compile(r"[-_]\d++(?![a-z])")
+# The ids of these elements are commonly targets of links, made from the words of a heading.
+_ANCHORS = frozenset(["p", "section"])
+_FINAL_NUMBER = re.compile(r"(?<=[g-z])\d++\Z")
 
 
 @dataclass(eq=False)
 class Element:
     """A block element, or with the tag ``TEXT`` a block of text; ``index`` counts the texts before.
 
-    ``names`` are its classes, id and role without their numbers; ``ids`` are those among them that
-    only the id gives.
+    ``names`` are its classes and role, and its id if that declares what it is. Any other id is its
+    ``label``, which may belong to the template or to this page alone.
     """
 
     tag: str
@@ -66,7 +68,7 @@ class Element:
     children: list["Element"] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
-    ids: tuple[str, ...] = ()
+    label: str = ""
 
     def walk(self) -> Iterator["Element"]:
         """This element and all elements inside it, in page order."""
@@ -96,16 +98,17 @@ def parse(html: str) -> Element:
     return builder.blocks[0]
 
 
-def _describe(attributes: str) -> tuple[tuple[str, ...], tuple[str, ...], bool]:
-    """An element's names, those that only its id gives, and whether it is hidden."""
+def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], str, bool]:
+    """An element's names and label, and whether it is hidden."""
     if not attributes:
-        return (), (), False
+        return (), "", False
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    kinds = " ".join(values.get(name, "") for name in ("class", "role", "itemprop"))
-    names = set(_SERIAL_NUMBER.sub("", kinds).split())
-    ids = set(_SERIAL_NUMBER.sub("", values["id"]).split()) - names if "id" in values else ()
+    names = template_names(" ".join(values.get(name, "") for name in ("class", "role", "itemprop")))
+    label = _FINAL_NUMBER.sub("", min(template_names(values.get("id", "")), default=""))
+    if label and tag not in HEADINGS and is_telling_id(label, tag in _ANCHORS):
+        names, label = names | {label}, ""
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return tuple(sorted(names.union(ids))), tuple(ids), is_hidden
+    return tuple(sorted(names)), label, is_hidden
 
 
 class _TreeBuilder:
@@ -135,18 +138,18 @@ class _TreeBuilder:
             if tag in ("br", "hr"):
                 self.add_text(" ")
             return
-        names, ids, is_muted = _describe(attributes)
+        names, label, is_muted = _describe(tag, attributes)
         if is_node := tag in _BLOCKS:
             self.end_block()
             while (innermost := self.blocks[-1].tag) == "p" or innermost in _ENDS.get(tag, ()):
                 self.close(innermost)
-            self.blocks.append(Element(tag, names, self._texts, ids=ids))
+            self.blocks.append(Element(tag, names, self._texts, label=label))
             self.blocks[-2].children.append(self.blocks[-1])
         elif "href" not in attributes.lower() if tag == "a" else attributes.endswith("/"):
             # A bare anchor is no link, and a self-closed element holds nothing.
             return
         else:
-            is_muted |= tag in _UNSEEN or any(map(_INLINE_ADVERT.search, names))
+            is_muted |= tag in _UNSEEN or any(map(declares_advert, names))
         self._open.append((tag, is_node, is_muted))
         self._open_tags[tag] += 1
         self._muted += is_muted

@@ -10,49 +10,85 @@ Pages nest to any depth, so nothing here recurses: a merge yields the pairs of i
 must be merged before it goes on.
 """
 
-from collections import Counter, defaultdict, deque
-from collections.abc import Iterator
+import json
+from collections import defaultdict
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
+import numpy as np
+
+from cohortlake.llm.html.alignment import best_pairs
 from cohortlake.llm.html.markup import HEADINGS, TEXT, Element
 
 # Elements of running text, which repeat and alternate freely.
 PROSE = HEADINGS | {TEXT, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()}
 
+_TOLD_BY_LABEL = frozenset("div p table td ul".split())
 _MIN_RESEMBLANCE = 0.5
 _MIN_PLAIN_RUN = 4
-# If two lists both have more siblings of one key, those with equal outlines are paired in order.
-_MANY_NAMESAKES = 64
+# The weights, in an alignment, of equal outlines and of equal labels.
+_OUTLINE_WEIGHT = 1 << 20
+_LABEL_WEIGHT = 1 << 18
 
 
 @dataclass(eq=False)
 class Term:
     """A slot, or a start tag with inner terms and its end tag.
 
-    ``matches`` are the page numbers and elements that it stands for. ``loops_to`` has the keys of
-    earlier siblings that may follow it again, which makes one repeated group of the terms between.
+    ``matches`` are what it stands for: elements, or terms of the expressions that it was made from.
+    It keeps a ``label`` only while all of them have the same. ``loops_to`` has the keys of earlier
+    siblings that may follow it again, which makes one repeated group of the terms between.
     """
 
     tag: str
     names: tuple[str, ...] = ()
-    children: list["Term"] = field(default_factory=list)
-    matches: list[tuple[int, Element]] = field(default_factory=list)
+    label: str = ""
+    matches: list[Hashable] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
     loops_to: frozenset = frozenset()
+    children: list["Term"] = field(default_factory=list)
 
     @classmethod
-    def of(cls, element: Element, page: int) -> "Term":
+    def of(cls, element: Element) -> "Term":
         """The expression for one element, with its evident repetitions folded."""
         terms: dict[Element, Term] = {}
         for inner in reversed(list(element.walk())):
-            term = terms[inner] = cls(inner.tag, inner.names, [], [(page, inner)])
+            term = terms[inner] = cls(inner.tag, inner.names, inner.label, [inner])
             term.children = [terms.pop(child) for child in inner.children]
             for earlier, repeat in _fold(term):
                 earlier.absorb(repeat)
         return terms[element]
 
+    def dumps(self) -> str:
+        """The expression as text, without its matches. Equal expressions give equal texts."""
+        rows = []
+        for term in self.walk():
+            quantifiers = int(term.optional), int(term.repeated), sorted(term.loops_to)
+            rows.append([term.tag, term.names, term.label, *quantifiers, len(term.children)])
+        return json.dumps(rows, separators=(",", ":"))
+
+    @classmethod
+    def loads(cls, text: str, origin: Hashable = None) -> "Term":
+        """The expression that :meth:`dumps` wrote. Each term matches the origin and its number."""
+        done: list[Term] = []
+        for number, row in reversed(list(enumerate(json.loads(text)))):
+            tag, names, label, optional, repeated, loops, count = row
+            keys = frozenset((earlier, tuple(called)) for earlier, called in loops)
+            children = [done.pop() for _ in range(count)]
+            flags = bool(optional), bool(repeated)
+            done.append(cls(tag, tuple(names), label, [(origin, number)], *flags, keys, children))
+        return done[0]
+
+    def size(self) -> int:
+        """The number of terms."""
+        return sum(1 for _ in self.walk())
+
+    def numbers(self) -> dict[Hashable, int]:
+        """For everything matched, the position of its term in :meth:`walk`."""
+        return {match: number for number, term in enumerate(self.walk()) for match in term.matches}
+
     @property
     def key(self) -> tuple:
         """What two start tags must share to match."""
@@ -74,10 +110,10 @@ class Term:
             yield (term := waiting.pop())
             waiting += term.children[::-1]
 
-    def outline(self) -> set[tuple]:
+    def outline(self) -> frozenset[tuple]:
         """The keys of the two levels inside."""
         inner = {(child.key, below.key) for child in self.children for below in child.children}
-        return inner | {child.key for child in self.children}
+        return frozenset(inner | {child.key for child in self.children})
 
     def expression(self) -> str:
         """The term as a regular expression over ``<tag>``, ``</tag>`` and ``#text``."""
@@ -107,20 +143,17 @@ def _groups(terms: list[Term]) -> list[list[Term]]:
     return groups
 
 
-def _resemblance(one: Term, other: Term) -> float:
-    if one.key != other.key:
-        return 0.0
-    ours, theirs = one.outline(), other.outline()
+def _resemblance(tag: str, ours: frozenset, theirs: frozenset) -> float:
+    """How alike two terms of one key are, by their outlines."""
     shared = (len(ours & theirs) + 0.1) / (len(ours | theirs) + 0.1)
-    return max(shared, _MIN_RESEMBLANCE) if one.tag in PROSE else shared
+    return max(shared, _MIN_RESEMBLANCE) if tag in PROSE else shared
 
 
 def _merge(term: Term, other: Term) -> Iterator[tuple[Term, Term]]:
-    if not term.matches:
-        term.children = other.children
-    elif term.children or other.children:
+    if term.children or other.children:
         yield from _align(term, other.children)
     term.matches += other.matches
+    term.label = term.label if term.label == other.label else ""
     term.optional |= other.optional
     term.repeated |= other.repeated
     term.loops_to |= other.loops_to
@@ -145,46 +178,24 @@ def _align(parent: Term, theirs: list[Term]) -> Iterator[tuple[Term, Term]]:
     yield from _fold(parent)
 
 
-def _candidates(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[int, int]]:
-    """The pairs of positions that may match, ours ascending and then theirs descending."""
-    counts, by_key, by_outline = Counter(t.key for t in ours), defaultdict(list), {}
-    for j, other in enumerate(theirs):
-        by_key[other.key].append(j)
-    for key, places in by_key.items():
-        if min(counts[key], len(places)) > _MANY_NAMESAKES:
-            by_outline[key] = defaultdict(deque)
-            for j in places:
-                by_outline[key][frozenset(theirs[j].outline())].append(j)
-    for i, one in enumerate(ours):
-        if one.key not in by_outline:
-            yield from ((i, j) for j in reversed(by_key.get(one.key, ())))
-        elif alike := by_outline[one.key][frozenset(one.outline())]:
-            yield i, alike.popleft()
-
-
 def _best_pairs(ours: list[Term], theirs: list[Term]) -> list[tuple[int, int]]:
     """The order-keeping pairs of positions with the greatest total resemblance."""
-    # A Fenwick tree of the best chains of pairs by where they end in ``theirs``. A chain is its
-    # total, its last pair (negated, so that the earliest wins a tie) and the chain before that.
-    chains = [(0.0, 0, 0, None)] * (len(theirs) + 1)
-
-    def best_before(end: int) -> tuple:
-        best = chains[0]
-        while end:
-            best, end = max(best, chains[end]), end & (end - 1)
-        return best
-
-    for i, j in _candidates(ours, theirs):
-        before, node = best_before(j), j + 1
-        chain = (before[0] + _resemblance(ours[i], theirs[j]), -i, -j, before)
-        while node < len(chains):
-            chains[node] = max(chains[node], chain)
-            node += node & -node
-    pairs, chain = [], best_before(len(theirs))
-    while chain is not chains[0]:
-        _, i, j, chain = chain
-        pairs.append((-i, -j))
-    return pairs[::-1]
+    # Terms with the same key and outline are of one kind, and are weighed only once.
+    kinds, labels, by_key = {}, {}, defaultdict(list)
+    kind_of = np.array([kinds.setdefault((t.key, t.outline()), len(kinds)) for t in theirs], int)
+    label_of = np.array([labels.setdefault(term.label, len(labels)) for term in theirs], int)
+    for (key, outline), kind in kinds.items():
+        by_key[key].append((kind, outline))
+    outlines = [term.outline() for term in ours]
+
+    def weights(row: int, columns: slice) -> np.ndarray:
+        term, of_kind = ours[row], np.zeros(len(kinds), np.int64)
+        for kind, outline in by_key.get(term.key, ()):
+            of_kind[kind] = 1 + _OUTLINE_WEIGHT * _resemblance(term.tag, outlines[row], outline)
+        found = of_kind[kind_of[columns]]
+        return found + _LABEL_WEIGHT * ((found > 0) & (label_of[columns] == labels.get(term.label)))
+
+    return best_pairs(len(ours), len(theirs), weights)
 
 
 def _fold(parent: Term) -> Iterator[tuple[Term, Term]]:
@@ -196,7 +207,9 @@ def _fold(parent: Term) -> Iterator[tuple[Term, Term]]:
     folded: list[Term] = []
     latest: dict[tuple, Term] = {}
     for term in terms:
-        earlier = latest.get(key := term.key)
+        # Where nothing else tells two elements apart, their labels do.
+        is_bare = term.tag in _TOLD_BY_LABEL and not term.names
+        earlier = latest.get(key := (term.key, term.label if is_bare else ""))
         if earlier and _repeats(term, earlier, earlier is folded[-1], term in in_long_run):
             is_optional = earlier.optional and term.optional
             yield earlier, term
@@ -212,8 +225,8 @@ def _fold(parent: Term) -> Iterator[tuple[Term, Term]]:
 def _repeats(term: Term, earlier: Term, is_adjacent: bool, in_long_run: bool) -> bool:
     """Plain containers may be alike by chance, so they need a mismatch or a long run to fold."""
     if term.tag in PROSE:
-        return term.key == earlier.key
+        return True
     is_plain = term.tag in ("div", "table", "td", "tr") and not term.names
     if is_plain and not (is_adjacent and (in_long_run or term.optional or earlier.optional)):
         return False
-    return _resemblance(term, earlier) >= _MIN_RESEMBLANCE
+    return _resemblance(term.tag, term.outline(), earlier.outline()) >= _MIN_RESEMBLANCE

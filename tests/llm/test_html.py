@@ -1,16 +1,19 @@
 import html
 import random
 import re
+from collections import defaultdict
+from itertools import pairwise, product
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cohortlake.llm import jobs
-from cohortlake.llm.html.content import ArticleLocator
+from cohortlake.llm.html import names, wrapper
 from cohortlake.llm.html.extraction import extract_main_text, infer_wrappers
 from cohortlake.llm.html.markup import TEXT, parse
 from cohortlake.llm.html.wrapper import Term
-from tests.compare import assert_rows
+from tests.compare import assert_rows, records_of
 from tests.llm.corpora import prose
 
 # Made-up sites. The later ones give no hint in their tags or class names.
@@ -67,50 +70,6 @@ def tokens_of(element):
     return tokens[element]
 
 
-def articles_of(pages):
-    wrapper, trees = Term("body"), [parse(markup) for markup in pages]
-    for number, tree in enumerate(trees):
-        wrapper.absorb(Term.of(tree, number))
-    expression, locator = wrapper.expression(), ArticleLocator(wrapper)
-    assert "|" not in expression and all(re.fullmatch(expression, tokens_of(t)) for t in trees)
-    return tuple(" ".join(locator.article(tree)) for tree in trees)
-
-
-@pytest.mark.parametrize("names", [[name] for name in TEMPLATES] + [["semantic", "opaque"]])
-def test_the_wrapper_matches_its_pages_and_finds_their_articles(names):
-    pages, articles = zip(*[page(TEMPLATES[names[n % len(names)]], n) for n in range(24)])
-    assert articles_of(pages) == articles
-
-
-@pytest.mark.parametrize(
-    ("markup", "article"),
-    [
-        ("<p>a &amp;lt; b&#33; &eacute;&nbsp;\n c<b>d</b>e<br>f", "a &lt; b! é cde f"),
-        ("<script>var t='</p><p>';</script><p title='a > b'>x<!-- <p>y --> < z", "x < z"),
-        ("<article><p>a<p hidden>b<p>c<button>d</button></article></div><p", "a c"),
-        ("<nav><p>menu</p></nav><footer>end</footer>", ""),
-        ("<a name=top><form><article><p>framed</p></article></form>", "framed"),
-        (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
-        ("no markup at all", "no markup at all"),
-        ("<div>" * 5000 + "deep", "deep"),
-        ("<p>x" * 20_000, " ".join("x" * 20_000)),
-        ("".join(f"<p class=c{n}>x" for n in range(500)), " ".join("x" * 500)),
-        page(TEMPLATES["semantic"], 1),
-        page(TEMPLATES["classes"], 2),
-    ],
-    ids=range(12),
-)
-def test_a_lone_page(markup, article):
-    assert articles_of([markup]) == (article,)
-
-
-@pytest.mark.parametrize("depth", [63, 2000])
-@pytest.mark.parametrize("name", ["semantic", "classes", "opaque"])
-def test_furniture_is_left_out_at_any_depth(name, depth):
-    pages, articles = zip(*[page("<div>" * depth + TEMPLATES[name], n) for n in range(24)])
-    assert articles_of(pages) == articles
-
-
 def marked_page(advert, post, number):
     """A made-up page whose advert and post have these attributes, and its article."""
     rng = random.Random(number)
@@ -119,20 +78,174 @@ def marked_page(advert, post, number):
     return template.format(*blocks, n=number, hex=f"{rng.getrandbits(64):x}"), " ".join(blocks)
 
 
-@pytest.mark.parametrize("count", [30, 200])
-@pytest.mark.parametrize(
-    ("advert", "post"),
-    [
-        ("class=ad id=slot{n}", "class=post"),
-        ("id=advert{n}", "class=post id={hex}"),
-        ("class='ad slot{n}'", "class=post"),
-    ],
-)
-def test_names_of_single_pages_change_no_text_on_a_host_of_any_size(spark, advert, post, count):
-    rows = [(n, f"https://a.test/{n}", *marked_page(advert, post, n)) for n in range(count)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string, article string")
-    found = extract_main_text(pages).drop("blocks")
-    assert_rows(found, [(n, url, article) for n, url, _, article in rows])
+def filled(layout, article, visit=0):
+    """A page and its article, whose title is ``{0}`` and whose blocks are ``{1}`` to ``{3}``."""
+    rng, other = random.Random(article), random.Random(f"{article} {visit}")
+    blocks = [" ".join(prose(rng, words)) for words in (5, 20, 4, 30)]
+    extras = {"name": prose(other, 1), "remark": prose(other, 150), "teaser": prose(other, 9)}
+    markup = layout.format(*blocks, **{name: " ".join(words) for name, words in extras.items()})
+    text = " ".join(blocks[int(number)] for number in re.findall(r"\{(\d)\}", layout))
+    return f"<div class=m><a href=/>Home</a></div>{markup}<div class=z>Since 1901</div>", text
+
+
+# Made-up layouts in which a name or an amount of text misleads.
+LAYOUTS = {
+    "listed words in ids": """<article><h1>{0}</h1><section id="side-effects"><p>{1}</p></section>
+        <section id=related-work><h2 id=a-tv-ad>{2}</h2></section>
+        <section id=discussion><p>{3}</section></article>""",
+    "listed words in classes": """<article><h1>{0}</h1><p>{1}<div class=ad-hoc>{2}</div>
+        <div class="share-price">{3}</div><div class=reader-comments>{teaser}</div></article>""",
+    "generated class of the body": "<h1>{0}</h1><div class=css-1ad4k><p>{1}<p>{2}<p>{3}</div>",
+    "generated class of a span": """<div><h1>{0}</h1><p>{1} <span class="css-1ad4k">{2}</span>
+        <span class=inline-ad>{teaser}</span><p>{3}</div>""",
+    "headings in headers": """<article><header><h2>{0}</h2>{name}</header><p>{1}</p>
+        <section><header><h3>{2}</h3></header><p>{3}</p></section></article>""",
+    "a header without an article": """<div><header><h1><a href=/>Site</a></h1></header></div>
+        <div class=k><header><h2>{0}</h2></header><p>{1}<p>{2}<p>{3}</div>""",
+    "the header of a table": """<article><div class=section-header>{0}</div><p>{1}
+        <table><tr class=header><th>{2}<tr><td>{3}</table></article>""",
+    "a long comment": """<div class=b2><h2>{0}</h2><p>{1}<p>{2}<p>{3}</div>
+        <div class=d4><div class=r7><div>{name}</div><p>{remark}</p></div></div>""",
+    "a long unsigned comment": """<div class=b2><h2>{0}</h2><p>{1} {2}<p>{3}</div>
+        <div class=d4><p>{remark}<p>{teaser}</div>""",
+    "a long comment on one paragraph": """<div class=b2><h2>{0}</h2><p>{1} {2} {3}</div>
+        <div class=r7><h4>{name}</h4><p>{remark}</div>""",
+    "a long fixed notice": "<div class=b><h2>{0}</h2><p>{1}<p>{3}</div><p>" + "No warranty. " * 60,
+    "a title and a standfirst above the body": """<div class=t><h1>{0}</h1><p>{1}</p></div>
+        <div class=u><p>{2}<p>{3}<p>{3}<p>{3}</div>""",
+    "a lesser title above the body": "<div class=t><h2>{0}</h2><div><p>{1}<p>{2}<p>{3}</div></div>",
+    "sections of different classes": """<div><h1>{0}</h1><section class=i><p>{1}</section>
+        <section class=j><p>{3}<p>{3}</section><section class=k><p>{2}</section></div>""",
+    "a form around everything": "<form><div><h2>{0}</h2><p>{1}<p>{2}<p>{3}</div></form>",
+    "a layout named for its sidebar": """<div class=right-sidebar><h2>{0}</h2><p>{1}<p>{2}<p>{3}
+        <div class=sidebar><p>{name}<p>{name}</div></div>""",
+    "ids of the template": """<div id=k><h2>{0}</h2><p>{1}<p id=j>Read us daily.<p>{2}<p>{3}</div>
+        <div id=l><h2>About</h2><p>We print news.<p>Since long.</div>""",
+}
+CLASSED = """<div class=b><h2>{0}</h2><p class=t>{1}<p class=t>{2}%s<p class=t>{3}</div>
+    <div>{teaser}</div>"""
+LONE_PAGES = [
+    ("<p>a &amp;lt; b&#33; &eacute;&nbsp;\n c<b>d</b>e<br>f", "a &lt; b! é cde f"),
+    ("<script>var t='</p><p>';</script><p title='a > b'>x<!-- <p>y --> < z", "x < z"),
+    ("<article><p>a<p hidden>b<p>c<button>d</button></article></div><p", "a c"),
+    ("<nav><p>menu</p></nav><footer>end</footer>", ""),
+    ("<a name=top><form><article><p>framed</p></article></form>", "framed"),
+    (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
+    ("no markup at all", "no markup at all"),
+    ("<div>" * 5000 + "deep", "deep"),
+    ("<p>x" * 20_000, " ".join("x" * 20_000)),
+    ("".join(f"<p class=c{n}>x" for n in range(500)), " ".join("x" * 500)),
+    page(TEMPLATES["semantic"], 1),
+    page(TEMPLATES["classes"], 2),
+]
+PAGE_NAMES = [
+    ("class=ad id=slot{n}", "class=post"),
+    ("id=advert{n}", "class=post id={hex}"),
+    ("class='ad slot{n}'", "class=post"),
+]
+
+
+def made_up_sites():
+    """Each site's name and its pages, as markup and article."""
+    for mixed in [[name] for name in TEMPLATES] + [["semantic", "opaque"]]:
+        yield " and ".join(mixed), [page(TEMPLATES[mixed[n % len(mixed)]], n) for n in range(24)]
+    for name, depth in product(["semantic", "classes", "opaque"], [63, 2000]):
+        deep = "<div>" * depth + TEMPLATES[name]
+        yield f"{name} at depth {depth}", [page(deep, n) for n in range(24)]
+    for number, lone in enumerate(LONE_PAGES):
+        yield f"lone page {number}", [lone]
+    for marks, count in product(PAGE_NAMES, [30, 200]):
+        yield f"{count} pages with {marks[0]}", [marked_page(*marks, n) for n in range(count)]
+    for sibling in ("<div class='ad c{}'>Buy</div>", "<div></div><nav>{}</nav>"):
+        posts = [marked_page("class=ad", "class=post", n) for n in range(4)]
+        crowds = ["".join(map(sibling.format, range(300 + n))) for n in range(4)]
+        yield f"hundreds of {sibling}", [(crowd + a, b) for crowd, (a, b) in zip(crowds, posts)]
+    for (name, layout), count in product(LAYOUTS.items(), [2, 30]):
+        yield f"{name}, {count} pages", [filled(layout, n) for n in range(count)]
+    for count in (2, 3, 4, 30, 3000):
+        yield f"two URLs, {count} pages", [filled(CLASSED % "", n // 2, n) for n in range(count)]
+        fixed = CLASSED % "<div class=q>Buy the finest thing</div>"
+        yield f"a fixed advert, {count} pages", [filled(fixed, n) for n in range(count)]
+    for count in (3, 20):
+        yield f"one article under {count} URLs", [filled(CLASSED % "", 0, n) for n in range(count)]
+
+
+SITES = dict(made_up_sites())
+
+
+def crawl(spark, sites):
+    rows = [
+        {"page_id": n, "url": f"https://{host}.test/{n}", "html": markup}
+        for host, pages in enumerate(sites)
+        for n, (markup, _) in enumerate(pages)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+@pytest.fixture(scope="module", params=[1 << 20, 2000])
+def extracted(spark, request):
+    """The texts of all sites by name, from one crawl, with large or with tiny batches."""
+    found, site_names = defaultdict(list), list(SITES)
+    rows = records_of(extract_main_text(crawl(spark, SITES.values()), batch_bytes=request.param))
+    for row in sorted(rows, key=lambda row: row["page_id"]):
+        found[site_names[int(re.search(r"\d+", row["url"])[0])]].append(row["text"])
+    return found
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_the_articles_are_found_on_a_host_and_in_batches_of_any_size(extracted, site):
+    assert extracted[site] == [article for _, article in SITES[site]]
+
+
+def test_a_wrapper_matches_its_pages_and_is_the_same_in_any_batches(spark):
+    sites = [pages for name, pages in SITES.items() if "3000" not in name]
+    whole, batched = (infer_wrappers(crawl(spark, sites), size) for size in (1 << 30, 1000))
+    assert_rows(batched, whole)
+    assert whole.count() == len(sites)
+    for host, expression, count in whole.collect():
+        pages = sites[int(host.partition(".")[0])]
+        assert "|" not in expression and count == len(pages)
+        assert all(re.fullmatch(expression, tokens_of(parse(markup))) for markup, _ in pages)
+
+
+def test_pages_without_a_common_template_get_several_wrappers(cramped):
+    layout = "<div class=c%dx><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div>"
+    pages = [filled(layout % n, n) for n in range(40)]
+    wrappers = infer_wrappers(crawl(cramped, [pages]), 2000, max_terms=60).collect()
+    assert len(wrappers) > 2 and sum(row.pages for row in wrappers) == 40
+    found = extract_main_text(crawl(cramped, [pages]), 2000, max_terms=60)
+    assert_rows(found.select("page_id", "text"), enumerate(article for _, article in pages))
+
+
+@pytest.mark.parametrize("count", [0, 1, 5, 63, 70, 150])
+def test_the_alignment_equals_a_plain_dynamic_program(count):
+    rng = random.Random(count)
+
+    def siblings(count):
+        tags = rng.choices(["div", "div", "div id=k", "div class=a", "ul"], k=count)
+        insides = ["".join(rng.sample(["<p>a", "<h2>b</h2>", "<ol></ol>", "c"], 2)) for _ in tags]
+        return [Term.of(parse(f"<{tag}>{it}").children[0]) for tag, it in zip(tags, insides)]
+
+    def weight(one, other):
+        alike = wrapper._resemblance(one.tag, one.outline(), other.outline())
+        labelled = wrapper._LABEL_WEIGHT * (one.label == other.label)
+        return int(1 + wrapper._OUTLINE_WEIGHT * alike) + labelled if one.key == other.key else 0
+
+    ours, theirs = siblings(count), siblings(count + 3)
+    best = defaultdict(int)
+    for (i, one), (j, other) in product(enumerate(ours), enumerate(theirs)):
+        best[i, j] = max(best[i - 1, j], best[i, j - 1], best[i - 1, j - 1] + weight(one, other))
+    pairs = wrapper._best_pairs(ours, theirs)
+    assert all(a < c and b < d for (a, b), (c, d) in pairwise(pairs))
+    assert all(ours[i].key == theirs[j].key for i, j in pairs)
+    assert sum(weight(ours[i], theirs[j]) for i, j in pairs) == best[count - 1, count + 2]
+
+
+def test_only_a_name_about_nothing_else_declares_furniture():
+    furniture = "ad ad2 ad-box google-ad comments__item cookie-banner related-posts site-footer"
+    others = "side-effects related-work css-1ad4k ad-hoc ad123456 market-share comments-enabled"
+    assert all(map(names.declares_furniture, furniture.split()))
+    assert not any(map(names.declares_furniture, others.split()))
 
 
 def test_ids_of_single_pages_stay_out_of_the_wrapper(spark):
@@ -143,18 +256,12 @@ def test_ids_of_single_pages_stay_out_of_the_wrapper(spark):
     assert_rows(wrappers, [("a.test", expression, 30)])
 
 
-@pytest.mark.parametrize("sibling", ["<div class='ad c{}'>Buy</div>", "<div></div><nav>{}</nav>"])
-def test_a_post_after_hundreds_of_siblings_stays_apart(sibling):
-    pages, articles = zip(*[marked_page("class=ad", "class=post", n) for n in range(4)])
-    pages = ["".join(map(sibling.format, range(300 + n))) + own for n, own in enumerate(pages)]
-    assert articles_of(pages) == articles
-
-
 def test_a_large_host_in_batches_and_odd_rows(cramped):
     rows = [(n, f"https://big.test/{n}", *page(TEMPLATES["opaque"], n)) for n in range(120)]
-    rows += [rows[0], (None, None, "<p>a", "a"), (200, "::", None, ""), (201, "//x.test", "", "")]
+    rows += [rows[0]] * 30
+    rows += [(None, None, "<p>a", "a"), (200, "::", None, ""), (201, "//x.test", "", "")]
     pages = cramped.createDataFrame(rows, "page_id long, url string, html string, host string")
-    found = extract_main_text(pages, batch_bytes=80_000).drop("blocks")
+    found = extract_main_text(pages, batch_bytes=8000).drop("blocks")
     assert_rows(found, [(n, url, article) for n, url, _, article in rows])
     assert_rows(extract_main_text(pages.limit(0)), [])
 

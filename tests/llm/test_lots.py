@@ -1,4 +1,8 @@
-from cohortlake.llm.html.extraction import extract_main_text, infer_wrappers
+import numpy as np
+from pyspark.sql import functions as F
+
+from cohortlake.llm import shards
+from cohortlake.llm.html.extraction import extract_main_text
 from cohortlake.llm.shards import SHARD_BYTES, Shards
 from cohortlake.llm.substring_dedup import remove_repeated_passages
 from cohortlake.session import overridden
@@ -17,10 +21,21 @@ def test_rows_repeated_whole_are_spread_over_the_shards(spark):
     assert_rows(cut, [(1, 0, 1), (2, 20, 300), (None, 20, 300)])
 
 
-def test_pages_without_id_and_url_are_spread_over_the_batches(spark):
+def test_beyond_a_number_of_shards_each_sends_only_its_square_root_of_parcels(spark, monkeypatch):
+    sent, store = [], shards.materialize
+    monkeypatch.setattr(shards, "materialize", lambda mail: sent.append(mail) or store(mail))
+    monkeypatch.setattr(shards, "_MAX_DIRECT_PARCELS", 35)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "36"}):
+        dealt = Shards.of(documents(spark, [(n, "a") for n in range(500)]).select("doc_id", "text"))
+    keys = np.arange(1000, dtype=np.uint64) * np.uint64(2**64 // 1000)
+    answers = dealt.exchange("echo", lambda shard: [keys], lambda groups: [groups.of])
+    assert {count for _, count in sent[0].groupBy("sender").count().collect()} == {6}
+    assert_rows(answers.groupBy("target").sum("size"), [(shard, 1000) for shard in range(36)])
+
+
+def test_pages_without_id_and_url_are_spread_over_the_tasks(cramped):
     rows = [(None, None, f"<p>story {n}") for n in range(400)] + [(None, None, "<h1>a</h1><p>b")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    wrappers = infer_wrappers(pages, batch_bytes=1000)
-    assert wrappers.where("expression LIKE '%h1%'").first().pages < 100
-    expected = [(f"story {n}",) for n in range(400)] + [("a b",)]
-    assert_rows(extract_main_text(pages, batch_bytes=1000).select("text"), expected)
+    pages = cramped.createDataFrame(rows, "page_id long, url string, html string")
+    found = extract_main_text(pages)
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 150
+    assert_rows(found.select("text"), [(f"story {n}",) for n in range(400)] + [("a b",)])
