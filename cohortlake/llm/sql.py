@@ -74,29 +74,37 @@ GROUP BY doc_id, n_words
 
 TOP_COLLOCATIONS = rf"""
 WITH pieces AS MATERIALIZED (
-    SELECT coalesce(lang, 'und') AS lang,
-           regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')),
-                              '[^\x20\x09]+') AS words
-    FROM documents),
+    SELECT lang, row_number() OVER () AS piece, regexp_extract_all(part, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS part
+          FROM documents)),
+ahead AS (
+    SELECT lang, word, ' ' || lead(word, 1) OVER onward AS second,
+           ' ' || lead(word, 2) OVER onward AS third, ' ' || lead(word, 3) OVER onward AS fourth
+    FROM (SELECT lang, piece, generate_subscripts(words, 1) AS place, unnest(words) AS word
+          FROM pieces)
+    WINDOW onward AS (PARTITION BY piece ORDER BY place)),
 frequent AS MATERIALIZED (
-    SELECT lang, words, count(*) AS f
-    FROM (SELECT lang, unnest(list_transform(range(len(words) - size + 1),
-                                             lambda skip: words[skip + 1 : skip + size])) AS words
-          FROM pieces, range(1, 5) sizes(size))
-    GROUP BY ALL HAVING f >= 30),
-inside AS (
-    SELECT lang, words[skip + 1 : skip + size] AS part, f
+    SELECT lang, phrase, split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest([word, word || second, word || second || third,
+                               word || second || third || fourth]) AS phrase
+          FROM ahead)
+    WHERE phrase IS NOT NULL GROUP BY lang, phrase HAVING f >= 30),
+inside AS MATERIALIZED (
+    SELECT lang, array_to_string(words[skip + 1 : skip + size], ' ') AS phrase, max(f) AS around
     FROM frequent, range(3) skips(skip), range(2, 4) sizes(size)
-    WHERE size < len(words) AND skip + size <= len(words)),
+    WHERE size < len(words) AND skip + size <= len(words) GROUP BY 1, 2),
+cuts AS MATERIALIZED (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head,
+           array_to_string(words[k + 1:], ' ') AS rest
+    FROM frequent LEFT JOIN inside USING (lang, phrase), range(1, 4) places(k)
+    WHERE k < len(words) AND 100 * coalesce(around, 0) < 80 * f),
+headed AS MATERIALIZED (
+    FROM cuts JOIN (SELECT lang, phrase AS head, f AS l FROM frequent) USING (lang, head)),
 scored AS (
-    SELECT p.lang, array_to_string(p.words, ' ') AS phrase, p.f AS a, head.f AS l, rest.f AS r,
-           (2000000::HUGEINT * p.f // (head.f + rest.f))::BIGINT AS score
-    FROM (FROM frequent, range(1, 4) cuts(k) WHERE k < len(words)) p
-    JOIN frequent head ON head.lang = p.lang AND head.words = p.words[:k]
-    JOIN frequent rest ON rest.lang = p.lang AND rest.words = p.words[k + 1:]
-    WHERE NOT EXISTS (FROM inside i
-                      WHERE i.lang = p.lang AND i.part = p.words AND 100 * i.f >= 80 * p.f)
-    QUALIFY row_number() OVER (PARTITION BY p.lang, p.words ORDER BY score, k) = 1)
+    SELECT lang, phrase, a, l, r, (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM headed JOIN (SELECT lang, phrase AS rest, f AS r FROM frequent) USING (lang, rest)
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1)
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
        phrase, a, l, r, n, score
 FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
