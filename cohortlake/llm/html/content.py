@@ -8,7 +8,7 @@ size of a host plays no part.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -63,8 +63,8 @@ def prominent_blocks(page: Element) -> Iterator[tuple[Element, int, bool]]:
             waiting += [(child, *state) for child in element.children]
 
 
-def read_article(page: Element, evidence: Mapping[Element, Evidence]) -> list[str]:
-    """The article's text blocks in page order, by the evidence for each element's slot."""
+def read_article(page: Element, evidence: Sequence[Evidence]) -> list[str]:
+    """The article's text blocks in page order, from the evidence for each of its elements."""
     return [block.text for block in _Reader(page, evidence).article()]
 
 
@@ -158,17 +158,17 @@ class _Part:
 
 
 class _Reader:
-    def __init__(self, page: Element, evidence: Mapping[Element, Evidence]):
+    def __init__(self, page: Element, evidence: Sequence[Evidence]):
         self._page, self._parent_of, self._part_of = page, {}, {}
         parts: dict[int, _Part] = {}
-        for element in page.walk():
-            found = evidence[element]
-            if found.slot not in parts:
-                parts[found.slot] = _Part.of(element, found)
+        for element, found in zip(page.walk(), evidence, strict=True):
+            if (part := parts.get(found.slot)) is None:
+                part = parts[found.slot] = _Part.of(element, found)
                 if element is not page:
-                    self._part_of[self._parent_of[element]].children.append(parts[found.slot])
-            self._part_of[element] = parts[found.slot]
-            self._parent_of |= dict.fromkeys(element.children, element)
+                    self._part_of[self._parent_of[element]].children.append(part)
+            self._part_of[element] = part
+            for child in element.children:
+                self._parent_of[child] = element
         for part in reversed(parts.values()):
             part.add_up()
         self._judge(self._part_of[page])

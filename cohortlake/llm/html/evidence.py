@@ -47,13 +47,16 @@ def _occurrences(outlines: DataFrame) -> DataFrame:
 
 def _characters(outlines: DataFrame) -> DataFrame:
     """Per slot and text: its ``chars``, and those ``linked``, ``recurring`` and ``fresh``."""
-    blocks = (
-        outlines.select(F.xxhash64("page").alias("page"), "wrapper", "slots", F.inline("blocks"))
-        .select("*", _key(F.col("slots")[F.col("term")]["slot"]))
-        .withColumn("text", F.xxhash64("key", "text"))
-        .drop("wrapper", "slots", "term")
-    )
-    companies = blocks.select("text", "page").distinct().groupBy("text")
+
+    def in_slot(block: Column) -> Column:
+        key = _key(F.col("slots")[block["term"]]["slot"])
+        return block.withField("key", key).withField("text", F.xxhash64(key, block["text"]))
+
+    keyed = {"page": F.xxhash64("page"), "blocks": F.transform("blocks", in_slot)}
+    pages = outlines.withColumns(keyed)
+    blocks = pages.select("page", F.inline("blocks")).drop("term")
+    distinct = F.explode(F.array_distinct("blocks.text")).alias("text")
+    companies = pages.select("page", distinct).groupBy("text")
     shared = companies.agg(F.count("*").alias("spread"), F.bit_xor("page").alias("company"))
     joined = salted_join(blocks, materialize(shared.where("spread > 1")), ["text"])
     seen = joined.fillna({"spread": 1}).withColumn("company", F.coalesce("company", "page"))

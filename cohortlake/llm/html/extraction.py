@@ -6,8 +6,7 @@ is summed over all its pages. The second pass brings each page together with tha
 hash of the page, so a host of any size spreads over the cluster.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
@@ -30,7 +29,7 @@ _BATCH_BYTES = 1 << 20
 _SLICE_BYTES = 4 << 20
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 _OUTLINES = """
-    page binary, host string, shape binary, terms string, elements array<int>,
+    page binary, host string, shape binary, terms string, term_of array<int>, elements array<int>,
     blocks array<struct<term int, text long, chars int, linked int, prominence int,
                         is_heading boolean>>
 """
@@ -57,11 +56,12 @@ def extract_main_text(
     with releasing(pages.sparkSession) as keep:
         outlines, templates = _infer(hosted, batch_bytes, max_terms)
         places = materialize(templates.places)
-        placed = materialize(lookup_join(outlines.drop("host", "terms"), places, ["shape"]))
-        evidence = materialize(slot_evidence(placed, places))
-        guides = keep(lookup_join(outlines.select("page", "shape"), evidence, ["shape"]))
-    heavy = find_heavy_keys(hosted, ["page"])
-    guided = salted_join(hosted.drop("host"), guides.drop("shape"), ["page"], "left", heavy)
+        placed = lookup_join(outlines.drop("host", "terms", "term_of"), places, ["shape"])
+        evidence = materialize(slot_evidence(materialize(placed), places))
+        guides = lookup_join(outlines.select("page", "shape", "term_of"), evidence, ["shape"])
+        guides = keep(guides.drop("shape"))
+    heavy = find_heavy_keys(hosted, ["page"], max_rows=pages.count() - guides.count() + 1)
+    guided = salted_join(hosted.drop("host"), guides, ["page"], "left", heavy)
     read = guided.mapInArrow(_read_batches, "page_id long, url string, blocks array<string>")
     return read.select("page_id", "url", F.array_join("blocks", " ").alias("text"), "blocks")
 
@@ -122,6 +122,7 @@ def _outline(page: bytes, host: str, html: str) -> dict:
         "host": host,
         "shape": xxhash.xxh3_128_digest(f"{host}/{terms}".encode()),
         "terms": terms,
+        "term_of": [number_of[element] for element in tree.walk()],
         "elements": [len(term.matches) for term in shape.walk()],
         "blocks": blocks,
     }
@@ -132,14 +133,10 @@ def _read_batches(batches: Batches) -> Batches:
         fields = rows["evidence"].flatten().flatten()
         values = [field.to_numpy(zero_copy_only=False).tolist() for field in fields]
         evidence = list(map(Evidence, *values))
-        bounds = pairwise(offsets_of(rows["evidence"].value_lengths().to_numpy()))
-        pages = zip(rows["html"].to_pylist(), bounds)
-        articles = [_read(html, evidence[start:end]) for html, (start, end) in pages]
+        firsts = offsets_of(rows["evidence"].value_lengths().to_numpy())
+        term_of, articles = rows["term_of"].to_numpy(zero_copy_only=False), []
+        for html, first, terms in zip(rows["html"].to_pylist(), firsts, term_of):
+            own = [evidence[number] for number in (first + terms).tolist()]
+            articles.append(read_article(parse(html), own))
         blocks = pa.array(articles, pa.list_(pa.string()))
         yield rows.select(["page_id", "url"]).append_column("blocks", blocks)
-
-
-def _read(html: str, evidence: Sequence[Evidence]) -> list[str]:
-    tree = parse(html)
-    numbers = Term.of(tree).numbers()
-    return read_article(tree, {element: evidence[number] for element, number in numbers.items()})

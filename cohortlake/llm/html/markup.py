@@ -46,6 +46,7 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_DESCRIBING = re.compile("class|hidden|id|itemprop|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses numbers of thousands of digits. Eight already lie beyond all of Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -100,7 +101,7 @@ def parse(html: str) -> Element:
 
 def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], str, bool]:
     """An element's names and label, and whether it is hidden."""
-    if not attributes:
+    if not _DESCRIBING.search(attributes):
         return (), "", False
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = template_names(" ".join(values.get(name, "") for name in ("class", "role", "itemprop")))
@@ -127,6 +128,8 @@ class _TreeBuilder:
                 self._link_chars += len(text)
 
     def end_block(self) -> None:
+        if not self._parts:
+            return
         if text := " ".join("".join(self._parts).split()):
             links = min(self._link_chars, len(text))
             self.blocks[-1].children.append(Element(TEXT, (), self._texts, [], text, links))

@@ -57,7 +57,7 @@ class Term:
         for inner in reversed(list(element.walk())):
             term = terms[inner] = cls(inner.tag, inner.names, inner.label, [inner])
             term.children = [terms.pop(child) for child in inner.children]
-            for earlier, repeat in _fold(term):
+            for earlier, repeat in _fold(term) if len(term.children) > 1 else ():
                 earlier.absorb(repeat)
         return terms[element]
 
@@ -200,8 +200,7 @@ def _best_pairs(ours: list[Term], theirs: list[Term]) -> list[tuple[int, int]]:
 
 def _fold(parent: Term) -> Iterator[tuple[Term, Term]]:
     """Turn each child that repeats an earlier sibling into a further turn of a group."""
-    if len(terms := parent.children) < 2:
-        return
+    terms = parent.children
     runs = (list(run) for _, run in groupby(terms, lambda term: term.key))
     in_long_run = {term for run in runs if len(run) >= _MIN_PLAIN_RUN for term in run}
     folded: list[Term] = []
