@@ -86,6 +86,7 @@ class _Part:
     own: float
     children: list["_Part"] = field(default_factory=list)
     landmarks: set[str] = field(default_factory=set)
+    varies: bool = False
     is_declared: bool = False
     is_furniture: bool = False
     is_masthead: bool = False
@@ -112,6 +113,8 @@ class _Part:
             self.fresh += child.fresh
             self.own += child.own if child.is_paragraph() else 0
             self.landmarks |= child.landmarks
+            self.varies |= child.varies
+        self.varies |= self.tag == TEXT and not (self.recurs() or self.is_links())
         is_title, is_body = self.tag == "h1", self.tag == "p" and self.repeated
         if self.tag in ("article", "main") or ((is_title or is_body) and not self.recurs()):
             self.landmarks.add(self.tag)
@@ -146,7 +149,8 @@ class _Part:
         if self.tag == "form" or any(map(names.declares_frame, called)):
             share = 0 if "article" in self.landmarks else _MIN_FRAMED_SHARE
         else:
-            share = _NEARLY_ALL if any(map(names.mentions_sidebar, called)) else math.inf
+            is_certain = self.tag in _FURNITURE_TAGS or any(map(names.mentions_comments, called))
+            share = math.inf if is_certain else _NEARLY_ALL
         is_titled = "h1" in self.landmarks and self.tag != "header"
         holds_most = self.fresh >= share * max(page.fresh, 1)
         return "main" in self.landmarks or (has_body and (is_titled or holds_most))
@@ -193,7 +197,7 @@ class _Reader:
                 scored.append((part, weight))
             waiting += [(child, part, weight, in_article) for child in part.children]
         for part, weight in scored:
-            bonus = _TITLE_BONUS if part.title_rank() == 1 else 1
+            bonus = _TITLE_BONUS if part.title_rank() <= 2 else 1
             part.own = sum(child.own for child in part.children if child.is_paragraph())
             part.score = part.own * weight * bonus / part.turns
 
@@ -202,12 +206,14 @@ class _Reader:
         if not containers:
             return []
         path = self._path_to(self._best(containers))
-        if earlier := [it for it in containers if self._is_commented_on(it, path)]:
-            path = self._path_to(self._best(earlier))
+        top = min(self._part_of[element].title_rank() for element in containers)
+        titled = [it for it in containers if self._part_of[it].title_rank() == top < _NO_HEADING]
+        if likelier := [element for element in titled if self._outranks(element, path)]:
+            path = self._path_to(self._best(likelier))
         spine = [self._part_of[element] for element in path]
         body = self._widen(spine)
         blocks = self._blocks(path[body], spine)
-        if blocks and path[body].tag != "article":
+        if blocks and (path[body].tag != "article" or self._rank_of(blocks[0]) == _NO_HEADING):
             blocks = self._lead(path[: body + 1], blocks, spine) + blocks
         return blocks
 
@@ -223,13 +229,13 @@ class _Reader:
             path.append(self._parent_of[path[-1]])
         return path[::-1]
 
-    def _is_commented_on(self, element: Element, longer: list[Element]) -> bool:
-        """Whether this is a titled article, and the longer text further down a reader's comment."""
+    def _outranks(self, element: Element, longer: list[Element]) -> bool:
+        """Whether a titled element is the article, and the longer text a comment or a sidebar."""
         part, rival = self._part_of[element], self._part_of[longer[-1]]
-        if element.index >= longer[-1].index or (rank := part.title_rank()) == _NO_HEADING:
-            return False
-        around = set(self._path_to(element))
+        rank, around = part.title_rank(), set(self._path_to(element))
         apart = [outer for outer in longer if outer not in around]
+        if not apart or (rank > 1 and element.index > longer[-1].index):
+            return False
         has_title = any(self._part_of[outer].title_rank() <= rank for outer in longer)
         if has_title or any(self._part_of[outer].is_declared for outer in apart):
             return False
@@ -307,9 +313,10 @@ def _is_template(part: _Part, element: Element, can_tell: bool) -> bool:
     """Whether an element that is set apart from the running text is links or boilerplate."""
     if part.tag in HEADINGS:
         return False
-    if not (element.names or element.label) and (part.tag in PROSE or part.tag in _TABLE_PARTS):
+    is_bare = not (element.names or element.label) or part.tag == "th"
+    if is_bare and (part.tag in PROSE or part.tag in _TABLE_PARTS):
         return part.is_links() and part.tag in ("ol", "ul", "table")
-    return part.is_links() or (can_tell and part.recurs())
+    return part.is_links() or (can_tell and not part.varies)
 
 
 def _text_sizes(page: Element) -> dict[Element, int]:

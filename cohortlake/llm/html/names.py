@@ -14,18 +14,20 @@ _PLAIN_WORDS = _ADVERT_WORDS | _COMMENT_WORDS | frozenset(
     pagination popup promo sidebar signup toolbar topbar widget""".split()
 )
 # These and further words for furniture, which may also be the subject of a text.
-_FURNITURE_WORDS = _PLAIN_WORDS | frozenset(
+_REPLY_WORDS = frozenset("discussion replies reply responses".split())
+_FURNITURE_WORDS = _PLAIN_WORDS | _REPLY_WORDS | frozenset(
     """advertising alert complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion foot gdpr legal login menu navigation notice recommended related replies
-    reply responses share sharing side social sponsor subscribe tags""".split()
+    disclaimer foot gdpr legal login menu navigation notice recommended related share sharing side
+    social sponsor subscribe tags""".split()
 )
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 _FRAME_WORDS = frozenset("container layout page wrap wrapper".split())
 # Words that say only where or in which form something is shown.
 _LAYOUT_WORDS = _ARTICLE_WORDS | _FRAME_WORDS | frozenset(
     """area articles bar block body bottom box button buttons card col column desktop form global
-    icons inline inner item items left link links list mobile module outer panel posts primary right
-    row secondary section site slot stories text thread top unit""".split()
+    holder icons inline inner item items label leaderboard left link links list middle mobile module
+    outer panel placeholder posts primary right row secondary section site slot space sticky stories
+    text thread top unit zone""".split()
 )
 # Names with these prefixes tell the state or topic of one page, not a part of the template.
 _STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
@@ -74,12 +76,13 @@ def declares_article(name: str) -> bool:
 
 def declares_frame(name: str) -> bool:
     """Whether the name is that of a layout around a sidebar or menu and something else."""
-    return mentions_sidebar(name) and not _FRAME_WORDS.isdisjoint(_words(name))
+    words = set(_words(name))
+    return bool(words & _FRAME_WORDS and words & {"nav", "side", "sidebar"})
 
 
-def mentions_sidebar(name: str) -> bool:
-    """Whether the name speaks of a sidebar or menu, as those of whole layouts often do."""
-    return not {"nav", "side", "sidebar"}.isdisjoint(_words(name))
+def mentions_comments(name: str) -> bool:
+    """Whether the name speaks of readers' comments, the one furniture that may dwarf an article."""
+    return not (_COMMENT_WORDS | _REPLY_WORDS).isdisjoint(_words(name))
 
 
 def mentions_furniture(name: str) -> bool:

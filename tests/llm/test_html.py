@@ -79,12 +79,12 @@ def marked_page(advert, post, number):
 
 
 def filled(layout, article, visit=0):
-    """A page and its article, whose title is ``{0}`` and whose blocks are ``{1}`` to ``{3}``."""
+    """A page and its article, made of ``{0}`` to ``{3}`` and any text in square brackets."""
     rng, other = random.Random(article), random.Random(f"{article} {visit}")
     blocks = [" ".join(prose(rng, words)) for words in (5, 20, 4, 30)]
     extras = {"name": prose(other, 1), "remark": prose(other, 150), "teaser": prose(other, 9)}
     markup = layout.format(*blocks, **{name: " ".join(words) for name, words in extras.items()})
-    text = " ".join(blocks[int(number)] for number in re.findall(r"\{(\d)\}", layout))
+    text = " ".join(re.findall(r"\{\d\}|\[.*\]", layout)).format(*blocks)
     return f"<div class=m><a href=/>Home</a></div>{markup}<div class=z>Since 1901</div>", text
 
 
@@ -119,6 +119,22 @@ LAYOUTS = {
     "a form around everything": "<form><div><h2>{0}</h2><p>{1}<p>{2}<p>{3}</div></form>",
     "a layout named for its sidebar": """<div class=right-sidebar><h2>{0}</h2><p>{1}<p>{2}<p>{3}
         <div class=sidebar><p>{name}<p>{name}</div></div>""",
+    "an article named like furniture": "<div class=legal-text><h2>{0}</h2><p>{1}<p>{2}<p>{3}</div>",
+    "comments that dwarf the article": """<div><p>{1}</div>
+        <div class=responses><p>{remark}<p>{remark}</div>""",
+    "a title above the article": "<main><h1>{0}</h1><article><p>{1}<p>{2}<p>{3}</article></main>",
+    "a long sidebar before the article": """<div class=s><p>{remark}<p>{teaser}</div>
+        <div class=b><h1>{0}</h1><p>{1}<p>{3}</div>""",
+    "a summary between title and body": """<div><h1>{0}</h1></div>
+        <div class=s><h3>{2}</h3><p>{1}<p>{1}</div><div class=b><p>{3}<p>{3}<p>{3}</div>""",
+    "a table with fixed labels": """<article><h1>{0}</h1><p>{1}<table class=facts>
+        <tr><th class=l>[What the makers of this product claim for it]<td>{2}</table></article>""",
+    "a blog engine's markup": """<div id=page class=site><header id=masthead><p>{name}</header>
+        <div id=content><main><article id=post-12 class="post-12 post category-ads">
+        <header class=entry-header><h1>{0}</h1><div class=entry-meta>{name}</div></header>
+        <div class=entry-content><p>{1}<h2 id={name}>{2}</h2><p>{3}<div class=sd>Like this</div>
+        </div><footer>{name}</footer></article><div id=comments class=comments-area><ol>
+        <li class=comment><article><p>{remark}<p>{teaser}</article></ol></div></main>""",
     "ids of the template": """<div id=k><h2>{0}</h2><p>{1}<p id=j>Read us daily.<p>{2}<p>{3}</div>
         <div id=l><h2>About</h2><p>We print news.<p>Since long.</div>""",
 }
