@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -61,6 +61,7 @@ class CsvDataset:
     and empty ones are skipped. A quoted cell may hold commas, line breaks and doubled quotes. Cells
     that a record lacks are null, and those beyond the header are ignored. Files without a header
     are skipped. A name that is empty or repeats another, in any case, gets a number added.
+    Subfolders are searched too, and their names add no columns.
 
     A file with other names than the first raises :class:`SchemaMismatchError` with its position.
     """
@@ -162,11 +163,14 @@ def _survey(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
         (all_regular & ~is_blank(first)).alias("is_regular"),
         F.count("*").alias("lines"),
     ]
-    files = []
-    for number, row in enumerate(survey_files(spark, paths, *facts), start=1):
-        encoding, header = UTF_8 if row.is_utf8 else LATIN_1, tuple(row.header)
-        files.append(CsvFile(number, row["_file"], encoding, header, row.is_regular, row.lines))
-    return files
+    headers: dict[tuple, tuple] = {}
+
+    def describe(row: Row) -> tuple:
+        shared = headers.setdefault(tuple(row.header), tuple(row.header))
+        return UTF_8 if row.is_utf8 else LATIN_1, shared, row.is_regular, row.lines
+
+    found = survey_files(spark, paths, facts, describe).items()
+    return [CsvFile(number, uri, *rest) for number, (uri, rest) in enumerate(found, start=1)]
 
 
 def _as_latin_1(text: Column) -> Column:

@@ -135,11 +135,16 @@ def all_fields(record: ColumnOrName) -> Column:
     return F.transform_values(fields, lambda _, value: null_if_empty(as_written(value)))
 
 
-def keys_of_strings(record: ColumnOrName) -> Column:
-    """The top-level keys of a record whose values are JSON strings other than the empty one."""
-    values = F.from_json(column(record), "map<string,variant>")
-    strings = F.map_filter(values, lambda _, value: as_written(F.to_json(value)).rlike(r'\A"[^"]'))
-    return F.transform(F.map_keys(strings), lambda key: as_written(key))
+def keys_of_strings(record: ColumnOrName, fields: ColumnOrName) -> Column:
+    """The keys among a record's :func:`all_fields` whose values are non-empty JSON strings."""
+    key_or_number = f'{_STRING}:|"{NUMBER_MARK}{_NUMBER}"'
+    emptied = F.regexp_replace(column(record), f'({key_or_number})|(?=(")){_STRING}', "$1$2$2")
+    others = F.map_values(F.from_json(emptied, "map<string,string>"))
+
+    def key_if_string(entry: Column, other: Column) -> Column:
+        return F.when(entry["value"].isNotNull() & (other == ""), entry["key"])
+
+    return F.array_compact(F.zip_with(F.map_entries(column(fields)), others, key_if_string))
 
 
 def read_keyed_json(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:

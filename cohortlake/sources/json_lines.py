@@ -50,8 +50,10 @@ def tell_json_forms(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str
     is_object = record_texts(F.make_valid_utf8(first)).isNotNull()
     is_lines = F.when(_starts_with(first, "{"), is_object | (2 * braced > F.count_if(is_filled)))
     is_lines = is_lines.otherwise((first != "[") & (braced > 0))
-    files = survey_files(spark, paths, is_lines.alias("is_lines"))
-    return tuple([exact_path(f["_file"]) for f in files if bool(f.is_lines) == it] for it in (0, 1))
+    documents, line_files = [], []
+    for uri, has_lines in survey_files(spark, paths, [is_lines], lambda row: row[-1]).items():
+        (line_files if has_lines else documents).append(exact_path(uri))
+    return documents, line_files
 
 
 def _starts_with(text: Column, bracket: str) -> Column:

@@ -2,7 +2,8 @@
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,6 +13,7 @@ from cohortlake.functions.columns import ColumnOrName, column
 from cohortlake.operators.relational import stack
 from cohortlake.sources.discovery import with_origin
 
+T = TypeVar("T")
 Location = str | os.PathLike
 Locations = Location | Sequence[Location]
 
@@ -48,16 +50,20 @@ def is_blank(text: ColumnOrName) -> Column:
     return column(text).isin("", "\r")
 
 
-def survey_files(spark: SparkSession, paths: Sequence[str], *facts: Column) -> list[Row]:
-    """Aggregate the lines of each file in one pass: ``_file``, ``is_utf8`` and the ``facts``.
+def survey_files(
+    spark: SparkSession, paths: Sequence[str], facts: Sequence[Column], keep: Callable[[Row], T]
+) -> dict[str, T]:
+    """Aggregate the lines of each file in one pass, into ``is_utf8`` and the ``facts``.
 
-    The files come in the order of the paths, and under each in the order of their names. Empty
-    files are left out. This holds a row per file in memory, as Spark's own listing does.
+    Returns by the file's URI what ``keep`` makes of that row, which should be no more than Spark's
+    own listing holds for a file. The files come in the order of the paths, and under each in the
+    order of their names. Empty files are left out, and a file named twice comes once.
     """
     # A set, unlike a plain conjunction, makes Spark aggregate text without sorting the lines first.
     is_utf8 = F.array_min(F.collect_set(F.is_valid_utf8("text"))).alias("is_utf8")
     surveys = [
-        read_lines(spark, [path]).groupBy("_file").agg(is_utf8, *facts, F.lit(n).alias("location"))
-        for n, path in enumerate(paths)
+        read_lines(spark, [path]).groupBy("_file").agg(F.lit(number), is_utf8, *facts)
+        for number, path in enumerate(paths)
     ]
-    return sorted(stack(surveys).collect(), key=lambda row: (row.location, unquote(row["_file"])))
+    kept = {row[:2]: keep(row) for row in stack(surveys).toLocalIterator()}
+    return {uri: kept[uri, n] for uri, n in sorted(kept, key=lambda it: (it[1], unquote(it[0])))}

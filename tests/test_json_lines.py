@@ -12,7 +12,7 @@ from cohortlake.sources.json_lines import json_line_records, tell_json_forms
 from tests.compare import assert_rows, plan_of
 
 RECORDS = [
-    '{"n": 1, "code": "007", "x": 0.50, "ok": true, "note": " a\\r\\n\\"b\\" \\\\ é😀 "}',
+    '{"n": 1, "code": "007", "x": 0.50, "ok": true, "note": " a\\r\\n\\"b\\" \\\\ é😀\u2028"}',
     '{"n": -2, "code": "12", "x": 3, "ok": null, "note": "NULL", "tags": [1.10, {"k": "v"}]}',
     '{"n": "", "N": 1e400, "big": 12345678901234567890, "note": ""}',
     "{}",
@@ -78,6 +78,20 @@ def test_a_broken_line_is_set_aside_and_harms_no_neighbour(spark, tmp_path, lake
     assert_rows(lake.quarantine.read("log"), [(f"file://{path}", *line) for line in broken])
 
 
+def test_unusual_but_valid_lines_are_records(spark, tmp_path, lake):
+    lines = {
+        '{"s": "1", "v": {"k": 1, "k": 2}}': '{"k":1,"k":2}',
+        '{"v": "a\u2028b\\u0000", "v": "second"}': "a\u2028b\0",
+        '{"v": %s}' % ("[" * 200 + "]" * 200): "[" * 200 + "]" * 200,
+        '{"v": %s}' % ("9" * 2000): "9" * 2000,
+        '{"v": "%s"}' % ('\\"1.5' * 500_000): '"1.5' * 500_000,
+    }
+    (tmp_path / "log").write_text("\n".join(lines))
+    load_json_lines(spark, {"log": tmp_path / "log"}, lake)
+    expected = [(None if n else "1", value) for n, value in enumerate(lines.values())]
+    assert_rows(lake.refined.read("log"), expected)
+
+
 def test_a_large_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):
     (tmp_path / "log").write_text("".join(json.dumps({"n": n}) + "\n" for n in range(5000)))
     session = spark.newSession()
