@@ -53,7 +53,7 @@ def similarity_classes(
         bridges = join.verify(join.pairs_between(labels)).select("label_a", "label_b")
         bridges, bridge_count = materialize_counting(bridges)
         if bridge_count:
-            labels = _relabel(labels, components(bridges))
+            labels = join.relabel(labels, components(bridges))
         sizes = join.sets.select("doc_id", "size")
         labelled = salted_join(sizes, labels.toDF("doc_id", "component"), ["doc_id"])
         component = F.coalesce("component", "doc_id").alias("component_id")
@@ -95,7 +95,8 @@ class _GroupedPrefixJoin:
 
     ``sets`` has a row per document, ``members`` one per distinct set that may link, and
     ``postings`` one per group and prefix shingle; ``rest`` counts the shingles from that one on.
-    ``contents`` has the shared shingles of each id's distinct sets.
+    ``contents`` has the shared shingles of each id's distinct sets. ``live_count`` is the number of
+    documents that may link, which no shingle, group or class can exceed.
     """
 
     threshold: Fraction
@@ -103,6 +104,7 @@ class _GroupedPrefixJoin:
     members: DataFrame
     postings: DataFrame
     contents: DataFrame
+    live_count: int
 
     @classmethod
     def of(cls, docs: DataFrame, shingle_words: int, threshold: float) -> "_GroupedPrefixJoin":
@@ -112,9 +114,8 @@ class _GroupedPrefixJoin:
         shards = Shards.of(docs.select("doc_id", "text"))
         count = partial(_count_shingles, shingle_words)
         frequencies = materialize(shards.exchange("frequency", count, _add_up, short_keys=True))
-        sets = materialize(
-            shards.apply(partial(_ordered_sets, shingle_words, ratio), _SETS, [frequencies])
-        )
+        sets = shards.apply(partial(_ordered_sets, shingle_words, ratio), _SETS, [frequencies])
+        sets, live_count = materialize_counting(sets, "digest IS NOT NULL")
 
         # Should two prefixes hash to one group, their members are merely verified more often.
         shape = ["size", "n_shared", "prefix"]
@@ -125,7 +126,12 @@ class _GroupedPrefixJoin:
         postings = groups.select("*", F.posexplode("prefix").alias("position", "shingle")).select(
             "shingle", "group", "head", "size", F.expr("n_shared - position").alias("rest")
         )
-        return cls(ratio, sets, materialize(members), materialize(postings), _contents(live))
+        stored = materialize(members), materialize(postings), _contents(live)
+        return cls(ratio, sets, *stored, live_count)
+
+    def _join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """A salted join of rows that stand for live documents; few of those need no probing."""
+        return salted_join(rows, lookup, [key], how, find_heavy_keys(rows, [key], self.live_count))
 
     def _reaches_threshold(self, overlap: Column) -> Column:
         union = F.col("size_a") + F.col("size_b") - overlap
@@ -138,17 +144,17 @@ class _GroupedPrefixJoin:
     def copies(self) -> DataFrame:
         """Each further document of a set, with the member that stands for it."""
         owners = self.sets.select("doc_id", "digest").dropna()
-        matched = salted_join(owners, self.members, ["digest"], "inner")
+        matched = self._join(owners, self.members, "digest")
         return matched.select("doc_id", "member").where("doc_id != member")
 
     def likely_pairs(self) -> DataFrame:
         """Members with their group's head, and heads with the head that has a shingle earliest."""
         earliness = F.struct(F.expr("size - rest AS position"), "head", "size", "rest")
         leaders = self.postings.groupBy("shingle").agg(F.min(earliness).alias("leader"))
-        leaders = materialize(leaders.select("shingle", "leader.*"))
-        led = salted_join(_side(self.postings, "a"), _side(leaders, "b"), ["shingle"], "inner")
+        leaders = leaders.select("shingle", "leader.*")
+        led = self._join(_side(self.postings, "a"), _side(leaders, "b"), "shingle")
         heads = self.members.groupBy("group").agg(F.min("member").alias("head"))
-        in_groups = salted_join(self.members, heads, ["group"], "inner").select("member", "head")
+        in_groups = self._join(self.members, heads, "group").select("member", "head")
         pairs = led.where(self._may_link()).select("head_a", "head_b").union(in_groups)
         return pairs.toDF("a", "b").where("a != b").distinct()
 
@@ -169,8 +175,7 @@ class _GroupedPrefixJoin:
         contested = sizes.groupBy("shingle").agg(
             F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("n")
         )
-        contested = materialize(contested.where("n > 1").drop("n"))
-        placed = materialize(salted_join(placed, contested, ["shingle"], "inner"))
+        placed = materialize(self._join(placed, contested.where("n > 1").drop("n"), "shingle"))
         others = placed.where("label != largest")
         met = fan_out_join([_side(others, "a"), _side(placed, "b")], ["shingle"], "inner")
         met = met.where("label_b = largest_b OR label_a < label_b").where(self._may_link())
@@ -181,6 +186,12 @@ class _GroupedPrefixJoin:
             pairs = fan_out_join([materialize(pairs), _side(members, side)], keys, "inner")
         return pairs.selectExpr("member_a AS a", "member_b AS b", "label_a", "label_b")
 
+    def relabel(self, labels: DataFrame, merged: DataFrame) -> DataFrame:
+        """Carry the components of a graph of labels over to the nodes that have those labels."""
+        followers, onward = labels.where("node != component"), merged.toDF("component", "least")
+        moved = self._join(followers, onward, "component", "left")
+        return moved.select("node", F.coalesce("least", "component")).union(merged)
+
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ids ``a`` and ``b`` link, with their ``similarity``."""
         pairs, count = materialize_counting(pairs)
@@ -195,13 +206,6 @@ class _GroupedPrefixJoin:
         return links.select(*pairs.columns, similarity.alias("similarity"))
 
 
-def _relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:
-    """Carry the components of a graph of labels over to the nodes that have those labels."""
-    followers = labels.where("node != component")
-    moved = salted_join(followers, merged.toDF("component", "least"), ["component"])
-    return moved.select("node", F.coalesce("least", "component")).union(merged)
-
-
 def _contents(sets: DataFrame) -> DataFrame:
     """Without repeated rows, which would multiply in verification. Most corpora have none."""
     identity = ["doc_id", "digest"]
