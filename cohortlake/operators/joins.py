@@ -66,10 +66,13 @@ def sieve(
 ) -> DataFrame:
     """Ahead of a join, shed most rows whose keys aren't wanted, without shuffling any of them.
 
-    No wanted row is lost. The keys, which must have the same types on both sides, are hashed into
-    a bitmap of fixed size. It can thus always be broadcast; with many millions of keys it merely
-    lets more rows through. ``left_anti`` gives the rows that would be shed.
+    No wanted row is lost. The keys are hashed into a bitmap of fixed size. It can thus always be
+    broadcast; with many millions of keys it merely lets more rows through. ``left_anti`` gives the
+    rows that would be shed.
     """
+    if rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        # Values of different types may be equal, but don't hash alike.
+        return rows if how == "left_semi" else rows.limit(0)
     code = F.xxhash64(*map(column, keys))
     block = F.pmod(F.shiftright(code, 6), F.lit(_SIEVE_BLOCKS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))

@@ -118,3 +118,4 @@ def test_a_sieve_keeps_every_wanted_row_and_shuffles_none(cramped):
     assert wanted.exceptAll(kept.select("key")).isEmpty() and kept.count() < 210
     assert_rows(kept.union(shed), rows)
     assert "hashpartitioning(key" not in plan_of(kept)
+    assert sieve(rows, wanted.selectExpr("int(key) AS key"), ["key"]).count() == 20_000
