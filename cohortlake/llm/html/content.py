@@ -258,8 +258,8 @@ class _Reader:
             called = part.sample.names
             twins = [c for c in parent.children if (c.tag, c.sample.names) == (part.tag, called)]
             twins.remove(part)
-            is_split = called and any(twin.own >= enough for twin in twins)
             is_titled_above = parent.title_rank() < part.title_rank() and depth > 0
+            is_split = (called or is_titled_above) and any(twin.own >= enough for twin in twins)
             is_section = part.tag == "section" and ((twins and not called) or is_titled_above)
             if part.repeated or is_split or is_section or parent.own >= enough:
                 body = depth
@@ -295,18 +295,22 @@ class _Reader:
             if part.tag == TEXT:
                 blocks.append(inner)
             elif part.is_masthead:
-                blocks += self._headings(inner)
+                blocks += self._headings(inner, has_title=paragraphs[0].tag in HEADINGS)
             elif part in spared or not (part.is_furniture or _is_template(part, inner, can_tell)):
                 waiting += inner.children[::-1]
         return blocks
 
-    def _headings(self, masthead: Element) -> list[Element]:
-        """Outside an article or section, a heading that recurs or links is the name of the site."""
+    def _headings(self, masthead: Element, has_title: bool) -> list[Element]:
+        """The headings of a header, unless they are likelier to be the name of the site."""
         path = [self._part_of[outer] for outer in self._path_to(masthead)]
-        is_inside = any(part.is_declared or part.tag == "section" for part in path)
-        titles = [(it, self._part_of[it]) for it in masthead.walk() if it.tag in HEADINGS]
-        kept = [it for it, part in titles if is_inside or not (part.recurs() or part.is_links())]
-        return [block for title in kept for block in title.texts()]
+        is_inside = any(part.tag in ("article", "section") for part in path)
+        is_declared, blocks = any(part.is_declared for part in path), []
+        for title in (element for element in masthead.walk() if element.tag in HEADINGS):
+            part = self._part_of[title]
+            is_doubtful = not is_declared and (has_title or part.is_links())
+            if is_inside or not (part.recurs() or is_doubtful):
+                blocks += title.texts()
+        return blocks
 
 
 def _is_template(part: _Part, element: Element, can_tell: bool) -> bool:

@@ -135,11 +135,14 @@ LAYOUTS = {
         <div class=entry-content><p>{1}<h2 id={name}>{2}</h2><p>{3}<div class=sd>Like this</div>
         </div><footer>{name}</footer></article><div id=comments class=comments-area><ol>
         <li class=comment><article><p>{remark}<p>{teaser}</article></ol></div></main>""",
+    "paragraphs in plain containers": "<div><h2>{0}</h2><div>{1} {2}</div><div>{3}</div></div>",
+    "the site's name inside main": """<main><header><h1>The Daily Paper</h1></header>
+        <h2>{0}</h2><p>{1}<p>{3}</main>""",
     "ids of the template": """<div id=k><h2>{0}</h2><p>{1}<p id=j>Read us daily.<p>{2}<p>{3}</div>
         <div id=l><h2>About</h2><p>We print news.<p>Since long.</div>""",
 }
-CLASSED = """<div class=b><h2>{0}</h2><p class=t>{1}<p class=t>{2}%s<p class=t>{3}</div>
-    <div>{teaser}</div>"""
+CLASSED = """<div><header><h1>The Daily Paper</h1></header><div class=b><h2>{0}</h2><p class=t>{1}
+    <p class=t>{2}%s<p class=t>{3}</div><div>{teaser}</div></div>"""
 LONE_PAGES = [
     ("<p>a &amp;lt; b&#33; &eacute;&nbsp;\n c<b>d</b>e<br>f", "a &lt; b! é cde f"),
     ("<script>var t='</p><p>';</script><p title='a > b'>x<!-- <p>y --> < z", "x < z"),
