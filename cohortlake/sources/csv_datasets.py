@@ -30,7 +30,7 @@ from cohortlake.sources.lines import (
     exact_path,
     is_blank,
     read_lines,
-    survey_files,
+    inspect_files,
     without_return,
 )
 
@@ -44,7 +44,7 @@ _SPARE_CELLS = 20_480
 
 @dataclass(frozen=True)
 class CsvFile:
-    """What the survey found out about one file. ``number`` is its position, from 1."""
+    """What is known about one file. ``number`` is its position, from 1."""
 
     number: int
     uri: str
@@ -68,7 +68,7 @@ class CsvDataset:
 
     def __init__(self, spark: SparkSession, locations: Locations):
         self.spark, paths = spark, as_paths(locations)
-        files = _survey(spark, paths)
+        files = _inspect(spark, paths)
         if irregular := [file for file in files if not file.is_regular]:
             headers, self._records = records_of_lines(_decoded_lines(spark, irregular))
             found = dict(headers.select("_file", split_cells(F.col("text"))).collect())
@@ -151,7 +151,7 @@ def read_csv(
     return with_types(CsvDataset(spark, locations).cells(missing_tokens), types, infer_types)
 
 
-def _survey(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
+def _inspect(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
     text = F.col("text")
     # Most lines can be passed without the pattern.
     is_simple = text.contains(",") & ~text.contains('"') & ~text.contains("\r")
@@ -169,7 +169,7 @@ def _survey(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
         shared = headers.setdefault(tuple(row.header), tuple(row.header))
         return UTF_8 if row.is_utf8 else LATIN_1, shared, row.is_regular, row.lines
 
-    found = survey_files(spark, paths, facts, describe).items()
+    found = inspect_files(spark, paths, facts, describe).items()
     return [CsvFile(number, uri, *rest) for number, (uri, rest) in enumerate(found, start=1)]
 
 

@@ -35,7 +35,7 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
 def read_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read back what :func:`write_csv` wrote. Its parts are alike, so they need no survey."""
+    """Read back what :func:`write_csv` wrote. Its parts are alike, so none is inspected first."""
     text = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
     return with_types(text, types)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.sources.csv_files import decode_text
 from cohortlake.sources.json_files import record_texts
-from cohortlake.sources.lines import exact_path, is_blank, read_lines, survey_files, without_return
+from cohortlake.sources.lines import exact_path, is_blank, read_lines, inspect_files, without_return
 
 _JSON_SPACE = " \t\r\n"
 
@@ -51,7 +51,7 @@ def tell_json_forms(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str
     is_lines = F.when(_starts_with(first, "{"), is_object | (2 * braced > F.count_if(is_filled)))
     is_lines = is_lines.otherwise((first != "[") & (braced > 0))
     documents, line_files = [], []
-    for uri, has_lines in survey_files(spark, paths, [is_lines], lambda row: row[-1]).items():
+    for uri, has_lines in inspect_files(spark, paths, [is_lines], lambda row: row[-1]).items():
         (line_files if has_lines else documents).append(exact_path(uri))
     return documents, line_files
 

@@ -50,7 +50,7 @@ def is_blank(text: ColumnOrName) -> Column:
     return column(text).isin("", "\r")
 
 
-def survey_files(
+def inspect_files(
     spark: SparkSession, paths: Sequence[str], facts: Sequence[Column], keep: Callable[[Row], T]
 ) -> dict[str, T]:
     """Aggregate the lines of each file in one pass, into ``is_utf8`` and the ``facts``.
@@ -61,9 +61,9 @@ def survey_files(
     """
     # A set, unlike a plain conjunction, makes Spark aggregate text without sorting the lines first.
     is_utf8 = F.array_min(F.collect_set(F.is_valid_utf8("text"))).alias("is_utf8")
-    surveys = [
+    inspections = [
         read_lines(spark, [path]).groupBy("_file").agg(F.lit(number), is_utf8, *facts)
         for number, path in enumerate(paths)
     ]
-    kept = {row[:2]: keep(row) for row in stack(surveys).toLocalIterator()}
+    kept = {row[:2]: keep(row) for row in stack(inspections).toLocalIterator()}
     return {uri: kept[uri, n] for uri, n in sorted(kept, key=lambda it: (it[1], unquote(it[0])))}
