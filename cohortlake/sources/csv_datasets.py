@@ -28,9 +28,9 @@ from cohortlake.sources.lines import (
     Locations,
     as_paths,
     exact_path,
+    inspect_files,
     is_blank,
     read_lines,
-    inspect_files,
     without_return,
 )
 

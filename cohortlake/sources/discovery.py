@@ -21,9 +21,24 @@ def position_in_partition() -> Column:
     return F.monotonically_increasing_id() % _POSITIONS_PER_SPLIT
 
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files under some paths as ``file_no`` (in path order), ``path`` and ``content``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """A row for each file under some paths. A file is opened only if its ``content`` is used."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+
+
+def path_of(uri: str) -> Column:
+    """The plain path in a column of URIs, as scans report them."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], only: Column | None = None) -> DataFrame:
+    """The files under some paths as ``file_no`` (in path order), ``path`` and ``content``.
+
+    Those whose ``_metadata`` fails the condition ``only`` are never opened.
+    """
+    files = scan_files(spark, paths)
+    if only is not None:
+        files = files.where(only)
     numbers = settle(number_rows(files.select("path"), [], ["path"], "file_no"))
     return lookup_join(files, numbers, ["path"], "inner").select("file_no", "path", "content")
 

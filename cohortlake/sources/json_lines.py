@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.sources.csv_files import decode_text
+from cohortlake.sources.discovery import path_of
 from cohortlake.sources.json_files import record_texts
-from cohortlake.sources.lines import exact_path, is_blank, read_lines, inspect_files, without_return
+from cohortlake.sources.lines import exact_path, inspect_files, is_blank, read_lines, without_return
 
 _JSON_SPACE = " \t\r\n"
 
@@ -25,8 +26,7 @@ def json_line_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     parsed = decoded.withColumn("found", F.explode(F.array(record_texts("text"))))
     is_record = _starts_with(F.col("text"), "{") & F.col("found").isNotNull()
     reason = F.when(F.col("found").isNull(), "invalid_json").otherwise("not_an_object")
-    path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
-    rejected = {"path": path, "reason": reason, "text": without_return("text")}
+    rejected = {"path": path_of("_file"), "reason": reason, "text": without_return("text")}
     return parsed.select(
         F.when(is_record, F.get("found", 0)).alias("record"),
         *[F.when(~is_record, value).alias(name) for name, value in rejected.items()],
