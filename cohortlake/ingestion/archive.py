@@ -1,17 +1,37 @@
-"""The raw zone's archive of delivered files."""
+"""The raw zone's archive of delivered files.
 
-from pyspark.sql import DataFrame
+A small file is one row of ``deliveries``. A large one would not fit a task, so the tasks that scan
+its splits store their lines in ``large_deliveries``, undecoded and without a shuffle.
+"""
+
+from codecs import BOM_UTF8
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlake.operators.joins import lookup_join
 from cohortlake.operators.relational import stack
+from cohortlake.scratch import settle
 from cohortlake.sources import Sources, Zone
+from cohortlake.sources.discovery import path_of, read_files, scan_files
 from cohortlake.sources.incremental import AppendTable
+from cohortlake.sources.lines import COMPRESSED_NAME, exact_path, read_lines
+
+WHOLE_FILE_BYTES = "spark.cohortlake.wholeFileBytes"
 
 _IDENTITY = ["source", "path", "checksum"]
 _SCHEMA = """
     source string, file_no bigint, path string, byte_count bigint, checksum string, content binary
 """
+_VERSION = ["source", "path", "byte_count", "modified_at"]
+_LINES_SCHEMA = """
+    source string, path string, byte_count bigint, modified_at timestamp,
+    split bigint, position bigint, line binary
+"""
+# Each large file has one row in this split, before all its lines, by which it is quickly found.
+_HEAD = -1
 
 
 def delivered_files(sources: Sources, *names: str) -> DataFrame:
@@ -52,3 +72,57 @@ def archive_files(files: DataFrame, zone: Zone) -> DataFrame:
         files = files.join(archive.read(), _IDENTITY, "left_anti")
     archive.write(files)
     return archive.read()
+
+
+def archive_dataset(zone: Zone, source: str, paths: Sequence[str]) -> None:
+    """Add the files under some paths that the archive lacks, in any format and of any size.
+
+    Files over ``spark.cohortlake.wholeFileBytes`` are kept in pieces, and are known by their path,
+    size and time of modification; see :func:`read_large_files`. A compressed file is always kept
+    whole, because a scan of its lines would unpack it.
+    """
+    spark, archive = zone.spark, _lines_archive(zone)
+    is_large = F.col("_metadata.file_size") > int(spark.conf.get(WHOLE_FILE_BYTES, str(128 << 20)))
+    in_pieces = is_large & ~F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+    archive_files(as_delivered(read_files(spark, paths, only=~in_pieces), source), zone)
+
+    uri = F.col("_metadata.file_path").alias("uri")
+    large = scan_files(spark, paths).where(in_pieces).select(*_version(source), uri).distinct()
+    known = archive.read().where(F.col("split") == _HEAD)
+    new = settle(large.join(known, _VERSION, "left_anti"))
+    if new_paths := [exact_path(row.uri) for row in new.select("uri").collect()]:
+        place = [F.col("_offset").alias("split"), F.col("_position").alias("position")]
+        line = F.col("text").cast("binary").alias("line")
+        lines = read_lines(spark, new_paths).select(*_version(source), *place, line)
+        archive.write(stack([lines, new.withColumn("split", F.lit(_HEAD))]))
+
+
+def read_large_files(zone: Zone) -> DataFrame:
+    """The files archived in pieces, by ``source``, ``path``, ``byte_count`` and ``modified_at``.
+
+    A file's exact bytes are the ``content`` of its rows in order of ``split`` and ``position``.
+    """
+    lines, line, place = _lines_archive(zone).read(), F.col("line"), F.struct("split", "position")
+    # A scan hides a byte order mark (3 bytes more) and the lack of a last line feed (1 fewer).
+    hidden = (F.col("byte_count") - F.sum(F.octet_length(line) + 1)).alias("hidden")
+    ends = settle(lines.groupBy(*_VERSION).agg(hidden, F.max(place).alias("last")))
+    content = (
+        F.when(F.col("split") == _HEAD, F.when(F.col("hidden") > 0, BOM_UTF8).otherwise(b""))
+        .when((place == F.col("last")) & F.col("hidden").isin(-1, 2), line)
+        .otherwise(F.concat(line, F.lit(b"\n")))
+    )
+    pieces = lookup_join(lines, ends, _VERSION, "inner")
+    return pieces.select(*_VERSION, "split", "position", content.alias("content"))
+
+
+def _lines_archive(zone: Zone) -> AppendTable:
+    return AppendTable(zone, "large_deliveries", StructType.fromDDL(_LINES_SCHEMA))
+
+
+def _version(source: str) -> list[Column]:
+    return [
+        F.lit(source).alias("source"),
+        path_of("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("byte_count"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    ]

@@ -1,18 +1,19 @@
 """Taking a dataset into the lake without knowing its name or columns beforehand."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.ingestion import loading
-from cohortlake.ingestion.archive import archive_files, as_delivered
+from cohortlake.ingestion.archive import archive_dataset
 from cohortlake.operators.cleaning import normalize_date_columns
 from cohortlake.scratch import releasing
 from cohortlake.sources import Lake
 from cohortlake.sources.csv_files import write_csv
-from cohortlake.sources.discovery import read_files
-from cohortlake.sources.lines import Locations
+from cohortlake.sources.discovery import scan_files
+from cohortlake.sources.lines import COMPRESSED_NAME, Locations
 
 FORMATS = {
     "csv": loading.csv_delivery,
@@ -34,22 +35,35 @@ def onboard(
 ) -> DataFrame:
     """Archive a dataset's files, store it refined under ``name`` and export it as CSV.
 
-    The format ``auto`` goes by the location's extension. The ``date_columns``, by default those
-    with "date" in their name, become ``yyyy-MM-dd`` text and are read day first. Other CSV and JSON
-    columns get their ``types``, or with ``infer_types`` those that all their values fit, or else
-    stay text, so that numbers keep every digit. Returns the refined table.
+    The format ``auto`` goes by the extension of the location, or else by that of all its files. The
+    ``date_columns``, by default those with "date" in their name, become ``yyyy-MM-dd`` text and are
+    read day first. Other CSV and JSON columns get their ``types``, or with ``infer_types`` those
+    that all their values fit, or else stay text, so that numbers keep every digit. Returns the
+    refined table.
     """
     spark = lake.raw.spark
     paths = loading.locate(spark, name, location)
     if file_format == "auto":
-        file_format = paths[0].rpartition(".")[2].lower()
+        file_format = detect_format(spark, paths)
     if file_format not in FORMATS:
         raise ValueError(f"Name the format of {name}: one of {', '.join(FORMATS)}")
 
     with releasing(spark, shuffles=False):
-        archive_files(as_delivered(read_files(spark, paths), name), lake.raw)
+        archive_dataset(lake.raw, name, paths)
         delivery = FORMATS[file_format](spark, paths, types, infer_types)
         dated = normalize_date_columns(delivery.rows, date_columns)
         refined = replace(delivery, rows=dated).store(lake, name)
     write_csv(refined, lake.exports.path(f"{name}.csv"))
     return refined
+
+
+def detect_format(spark: SparkSession, paths: Sequence[str]) -> str | None:
+    """The format that the first path's extension names, or else the one that all files name."""
+    if _extension(paths[0]) in FORMATS:
+        return _extension(paths[0])
+    found = set(map(_extension, scan_files(spark, paths).inputFiles()))
+    return found.pop() if len(found) == 1 and found <= set(FORMATS) else None
+
+
+def _extension(path: str) -> str:
+    return re.sub(COMPRESSED_NAME, "", path).rpartition(".")[2].lower()

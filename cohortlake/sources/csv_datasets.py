@@ -64,6 +64,7 @@ class CsvDataset:
     Subfolders are searched too, and their names add no columns.
 
     A file with other names than the first raises :class:`SchemaMismatchError` with its position.
+    One in UTF-16, or whose lines end in a lone CR, is refused rather than misread.
     """
 
     def __init__(self, spark: SparkSession, locations: Locations):
@@ -80,6 +81,7 @@ class CsvDataset:
         self._names = _column_names(self.files[0].header)
         self.columns = list(self._names.values())
         for file in self.files:
+            _check_readable(file)
             _check_header(file, self.files[0].header)
 
     def cells(
@@ -206,6 +208,14 @@ def _column_names(header: Sequence[str]) -> dict[tuple[str, int], str]:
     return names
 
 
+def _check_readable(file: CsvFile) -> None:
+    header, name = ",".join(file.header), f"Input {file.number} ({unquote(file.uri)})"
+    if "\0" in header:
+        raise ValueError(f"{name} has NUL in its header, as UTF-16 does; deliver it as UTF-8")
+    if file.line_count == 1 and "\r" in header:
+        raise ValueError(f"{name} ends its lines in a lone CR; deliver it with LF or CRLF")
+
+
 def _check_header(file: CsvFile, expected: Sequence[str]) -> None:
     found, wanted = Counter(file.header), Counter(expected)
     if found != wanted:

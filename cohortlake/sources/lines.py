@@ -17,6 +17,9 @@ T = TypeVar("T")
 Location = str | os.PathLike
 Locations = Location | Sequence[Location]
 
+# The endings by which Spark's text readers decide to unpack a file.
+COMPRESSED_NAME = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 
 def as_paths(locations: Locations) -> list[str]:
     """One location or several as a list of paths."""

@@ -214,3 +214,13 @@ def test_onboarding_keeps_every_value_of_a_mixed_folder(deliver, lake):
     assert_rows(refined, [("李", "2024-04-03", 1), ("José Müller", None, 2)])
     exported = read_csv_parts(lake.exports.path("visits.csv"))
     assert sorted(row["name"] for row in exported) == ["José Müller", "李"]
+
+
+@pytest.mark.parametrize(
+    ("content", "reason"),
+    [("a,b\r\nJosé,2\r\n".encode("utf-16"), "UTF-16"), (b"a,b\r1,2\r3,4\r", "lone CR")],
+)
+def test_a_file_that_would_be_misread_is_refused(spark, tmp_path, content, reason):
+    (tmp_path / "visits.csv").write_bytes(content)
+    with pytest.raises(ValueError, match=rf"Input 1 .*visits\.csv.*{reason}"):
+        read_csv(spark, tmp_path)
