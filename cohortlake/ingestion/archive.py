@@ -17,9 +17,7 @@ from cohortlake.scratch import settle
 from cohortlake.sources import Sources, Zone
 from cohortlake.sources.discovery import path_of, read_files, scan_files
 from cohortlake.sources.incremental import AppendTable
-from cohortlake.sources.lines import COMPRESSED_NAME, exact_path, read_lines
-
-WHOLE_FILE_BYTES = "spark.cohortlake.wholeFileBytes"
+from cohortlake.sources.lines import exact_path, is_large_file, read_lines
 
 _IDENTITY = ["source", "path", "checksum"]
 _SCHEMA = """
@@ -82,8 +80,7 @@ def archive_dataset(zone: Zone, source: str, paths: Sequence[str]) -> None:
     whole, because a scan of its lines would unpack it.
     """
     spark, archive = zone.spark, _lines_archive(zone)
-    is_large = F.col("_metadata.file_size") > int(spark.conf.get(WHOLE_FILE_BYTES, str(128 << 20)))
-    in_pieces = is_large & ~F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+    in_pieces = is_large_file(spark)
     archive_files(as_delivered(read_files(spark, paths, only=~in_pieces), source), zone)
 
     uri = F.col("_metadata.file_path").alias("uri")

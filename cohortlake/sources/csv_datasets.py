@@ -26,6 +26,7 @@ from cohortlake.sources.csv_lines import records_of_lines
 from cohortlake.sources.discovery import ORIGIN, with_origin
 from cohortlake.sources.lines import (
     Locations,
+    as_latin_1,
     as_paths,
     exact_path,
     inspect_files,
@@ -159,7 +160,7 @@ def _inspect(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
     is_simple = text.contains(",") & ~text.contains('"') & ~text.contains("\r")
     all_regular = F.bool_and(is_simple | is_blank(text) | text.rlike(_REGULAR_LINE))
     first = F.min_by(text, F.when(F.col("_offset") == 0, F.col("_position")))
-    decoded = F.when(F.bool_and(F.is_valid_utf8(text)), first).otherwise(_as_latin_1(first))
+    decoded = F.when(F.bool_and(F.is_valid_utf8(text)), first).otherwise(as_latin_1(first))
     facts = [
         split_cells(without_return(decoded)).alias("header"),
         (all_regular & ~is_blank(first)).alias("is_regular"),
@@ -175,13 +176,9 @@ def _inspect(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
     return [CsvFile(number, uri, *rest) for number, (uri, rest) in enumerate(found, start=1)]
 
 
-def _as_latin_1(text: Column) -> Column:
-    return F.decode(text.cast("binary"), LATIN_1)
-
-
 def _decoded_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     scans = []
-    for encoding, decoded in {UTF_8: F.col("text"), LATIN_1: _as_latin_1(F.col("text"))}.items():
+    for encoding, decoded in {UTF_8: F.col("text"), LATIN_1: as_latin_1(F.col("text"))}.items():
         if paths := [exact_path(file.uri) for file in files if file.encoding == encoding]:
             scans.append(read_lines(spark, paths).withColumn("text", decoded))
     return stack(scans)

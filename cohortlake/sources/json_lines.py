@@ -33,12 +33,14 @@ def json_line_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def tell_json_forms(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], list[str]]:
+def tell_json_forms(
+    spark: SparkSession, paths: Sequence[str], skipped: Sequence[str] = ()
+) -> tuple[list[str], list[str]]:
     """The files under the paths that are single JSON documents, and those that are JSON Lines.
 
     A file is JSON Lines if its first line is an object. If that line is broken, it takes lines
     between braces: most of them, or any if no document could start so. An array never is, and a
-    lone object on one line reads the same either way.
+    lone object on one line reads the same either way. The ``skipped`` URIs are not opened.
     """
     text, place = F.col("text"), F.struct("_offset", "_position")
     bare = F.btrim(text, F.lit(_JSON_SPACE))
@@ -50,8 +52,10 @@ def tell_json_forms(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str
     is_object = record_texts(F.make_valid_utf8(first)).isNotNull()
     is_lines = F.when(_starts_with(first, "{"), is_object | (2 * braced > F.count_if(is_filled)))
     is_lines = is_lines.otherwise((first != "[") & (braced > 0))
+    is_wanted = ~F.col("_metadata.file_path").isin(*skipped) if skipped else None
+    forms = inspect_files(spark, paths, [is_lines], lambda row: row[-1], is_wanted)
     documents, line_files = [], []
-    for uri, has_lines in inspect_files(spark, paths, [is_lines], lambda row: row[-1]).items():
+    for uri, has_lines in forms.items():
         (line_files if has_lines else documents).append(exact_path(uri))
     return documents, line_files
 

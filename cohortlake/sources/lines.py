@@ -17,6 +17,7 @@ T = TypeVar("T")
 Location = str | os.PathLike
 Locations = Location | Sequence[Location]
 
+WHOLE_FILE_BYTES = "spark.cohortlake.wholeFileBytes"
 # The endings by which Spark's text readers decide to unpack a file.
 COMPRESSED_NAME = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
@@ -32,16 +33,32 @@ def exact_path(uri: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def is_large_file(spark: SparkSession) -> Column:
+    """In a scan, whether a file is too large to be read whole and, being unpacked, needn't be."""
+    is_large = F.col("_metadata.file_size") > int(spark.conf.get(WHOLE_FILE_BYTES, str(128 << 20)))
+    return is_large & ~F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+
+
+def read_lines(
+    spark: SparkSession, paths: Sequence[str], ending: str = "\n", only: Column | None = None
+) -> DataFrame:
     """The ``text`` of each line under the paths, with its origin; see :func:`with_origin`.
 
-    Only a line feed ends a line. The bytes are not decoded, so the text may be invalid UTF-8. A
-    byte order mark at the start of a file is dropped.
+    Only the ``ending`` ends a line. The bytes are not decoded, so the text may be invalid UTF-8. A
+    byte order mark at the start of a file is dropped. Files whose ``_metadata`` fails the condition
+    ``only`` are never opened.
     """
-    scan = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    scan = spark.read.text(list(paths), lineSep=ending, recursiveFileLookup=True)
+    if only is not None:
+        scan = scan.where(only)
     return with_origin(scan).withColumnRenamed("value", "text")
 
 
+def as_latin_1(text: Column) -> Column:
+    """Undecoded text read as Latin-1."""
+    return F.decode(text.cast("binary"), "ISO-8859-1")
+
+
 def without_return(text: ColumnOrName) -> Column:
     """A decoded line without the carriage return of a CRLF ending."""
     text = column(text)
@@ -54,7 +71,11 @@ def is_blank(text: ColumnOrName) -> Column:
 
 
 def inspect_files(
-    spark: SparkSession, paths: Sequence[str], facts: Sequence[Column], keep: Callable[[Row], T]
+    spark: SparkSession,
+    paths: Sequence[str],
+    facts: Sequence[Column],
+    keep: Callable[[Row], T],
+    only: Column | None = None,
 ) -> dict[str, T]:
     """Aggregate the lines of each file in one pass, into ``is_utf8`` and the ``facts``.
 
@@ -65,7 +86,7 @@ def inspect_files(
     # A set, unlike a plain conjunction, makes Spark aggregate text without sorting the lines first.
     is_utf8 = F.array_min(F.collect_set(F.is_valid_utf8("text"))).alias("is_utf8")
     inspections = [
-        read_lines(spark, [path]).groupBy("_file").agg(F.lit(number), is_utf8, *facts)
+        read_lines(spark, [path], only=only).groupBy("_file").agg(F.lit(number), is_utf8, *facts)
         for number, path in enumerate(paths)
     ]
     kept = {row[:2]: keep(row) for row in stack(inspections).toLocalIterator()}

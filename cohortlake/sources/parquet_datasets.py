@@ -57,8 +57,8 @@ def read_parquet(spark: SparkSession, locations: Locations) -> DataFrame:
         scan = scans[uris[0]] = _scan(spark, uris, base, footers.annotations(uris[0]))
         found, wanted = set(scan.columns), set(next(iter(scans.values())).columns)
         if found != wanted:
-            position, path = list(files).index(uris[0]) + 1, unquote(uris[0])
-            raise SchemaMismatchError(position, sorted(wanted - found), sorted(found - wanted), path)
+            number, path = list(files).index(uris[0]) + 1, unquote(uris[0])
+            raise SchemaMismatchError(number, sorted(wanted - found), sorted(found - wanted), path)
     names = next(iter(scans.values())).columns
     typed = [column(name).cast(_common_type(scans, name)).alias(name) for name in names]
     return stack([scan.select(*typed) for scan in scans.values()])

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from cohortlake.session import BROADCAST_ROWS, ROWS_PER_TASK, build_session
+from cohortlake.sources.lines import WHOLE_FILE_BYTES
 from tests.awkward import awkward_sources
 from tests.tables import write_sources
 
@@ -43,6 +44,17 @@ def cramped(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def narrow(spark):
+    """A session that splits files at 1,000 bytes and fails if a larger one is read whole."""
+    session = spark.newSession()
+    session.conf.set(WHOLE_FILE_BYTES, "1000")
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    return session
+
+
 @pytest.fixture(params=["spark", "cramped"])
 def any_session(request):
     return request.getfixturevalue(request.param)

@@ -6,28 +6,13 @@ from collections import defaultdict
 
 import pytest
 
-from cohortlake.ingestion.archive import (
-    WHOLE_FILE_BYTES,
-    archive_dataset,
-    read_archive,
-    read_large_files,
-)
+from cohortlake.ingestion.archive import archive_dataset, read_archive, read_large_files
 from cohortlake.ingestion.onboarding import detect_format, onboard
 from cohortlake.sources import Lake
+from cohortlake.sources.lines import WHOLE_FILE_BYTES
 from tests.compare import assert_rows
 
 
-@pytest.fixture(scope="module")
-def narrow(spark):
-    """A session that splits files at 1,000 bytes and fails if a larger one is read whole."""
-    session = spark.newSession()
-    session.conf.set(WHOLE_FILE_BYTES, "1000")
-    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    session.conf.set("spark.sql.files.openCostInBytes", "0")
-    return session
-
-
 def deliver(folder, files):
     folder.mkdir(exist_ok=True)
     for name, content in files.items():
