@@ -26,7 +26,7 @@ _SCHEMA = """
 _VERSION = ["source", "path", "byte_count", "modified_at"]
 _LINES_SCHEMA = """
     source string, path string, byte_count bigint, modified_at timestamp,
-    split bigint, position bigint, line binary
+    split bigint, position bigint, line binary, ending binary
 """
 # Each large file has one row in this split, before all its lines, by which it is quickly found.
 _HEAD = -1
@@ -72,12 +72,12 @@ def archive_files(files: DataFrame, zone: Zone) -> DataFrame:
     return archive.read()
 
 
-def archive_dataset(zone: Zone, source: str, paths: Sequence[str]) -> None:
+def archive_dataset(zone: Zone, source: str, paths: Sequence[str], ending: str = "\n") -> None:
     """Add the files under some paths that the archive lacks, in any format and of any size.
 
-    Files over ``spark.cohortlake.wholeFileBytes`` are kept in pieces, and are known by their path,
-    size and time of modification; see :func:`read_large_files`. A compressed file is always kept
-    whole, because a scan of its lines would unpack it.
+    Files over ``spark.cohortlake.wholeFileBytes`` are cut at each ``ending``, an ASCII character
+    that is frequent in them; see :func:`read_large_files`. They are known by their path, size and
+    time of modification. A compressed file is always kept whole, because a scan would unpack it.
     """
     spark, archive = zone.spark, _lines_archive(zone)
     in_pieces = is_large_file(spark)
@@ -90,7 +90,8 @@ def archive_dataset(zone: Zone, source: str, paths: Sequence[str]) -> None:
     if new_paths := [exact_path(row.uri) for row in new.select("uri").collect()]:
         place = [F.col("_offset").alias("split"), F.col("_position").alias("position")]
         line = F.col("text").cast("binary").alias("line")
-        lines = read_lines(spark, new_paths).select(*_version(source), *place, line)
+        lines = read_lines(spark, new_paths, ending).select(*_version(source), *place, line)
+        lines = lines.withColumn("ending", F.lit(ending.encode()))
         archive.write(stack([lines, new.withColumn("split", F.lit(_HEAD))]))
 
 
@@ -100,13 +101,13 @@ def read_large_files(zone: Zone) -> DataFrame:
     A file's exact bytes are the ``content`` of its rows in order of ``split`` and ``position``.
     """
     lines, line, place = _lines_archive(zone).read(), F.col("line"), F.struct("split", "position")
-    # A scan hides a byte order mark (3 bytes more) and the lack of a last line feed (1 fewer).
+    # A scan hides a byte order mark (3 bytes more) and the lack of a last ending (1 fewer).
     hidden = (F.col("byte_count") - F.sum(F.octet_length(line) + 1)).alias("hidden")
     ends = settle(lines.groupBy(*_VERSION).agg(hidden, F.max(place).alias("last")))
     content = (
         F.when(F.col("split") == _HEAD, F.when(F.col("hidden") > 0, BOM_UTF8).otherwise(b""))
         .when((place == F.col("last")) & F.col("hidden").isin(-1, 2), line)
-        .otherwise(F.concat(line, F.lit(b"\n")))
+        .otherwise(F.concat(line, "ending"))
     )
     pieces = lookup_join(lines, ends, _VERSION, "inner")
     return pieces.select(*_VERSION, "split", "position", content.alias("content"))

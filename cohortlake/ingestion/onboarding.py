@@ -49,7 +49,8 @@ def onboard(
         raise ValueError(f"Name the format of {name}: one of {', '.join(FORMATS)}")
 
     with releasing(spark, shuffles=False):
-        archive_dataset(lake.raw, name, paths)
+        # A JSON array may be all on one line.
+        archive_dataset(lake.raw, name, paths, "}" if file_format == "json" else "\n")
         delivery = FORMATS[file_format](spark, paths, types, infer_types)
         dated = normalize_date_columns(delivery.rows, date_columns)
         refined = replace(delivery, rows=dated).store(lake, name)

@@ -1,4 +1,5 @@
 import gzip
+import json
 import os
 import random
 from codecs import BOM_UTF8
@@ -72,6 +73,16 @@ def test_onboarding_never_reads_a_large_file_whole(narrow, tmp_path):
     assert restored(lake.raw) == [("a.csv", content)]
 
 
+def test_an_array_on_one_line_is_archived_in_small_pieces(narrow, tmp_path):
+    content = json.dumps([{"n": n} for n in range(150)]).encode()
+    lake = Lake(narrow, tmp_path / "lake")
+    refined = onboard(lake, "log", deliver(tmp_path / "inbox", {"a.json": content}))
+    assert_rows(refined, [(str(n),) for n in range(150)])
+    pieces = [it.content for it in read_large_files(lake.raw).sort("split", "position").collect()]
+    assert b"".join(pieces) == content
+    assert max(map(len, pieces)) < 20
+
+
 @pytest.mark.parametrize(
     ("folder", "names", "expected"),
     [
