@@ -41,6 +41,8 @@ _PLAIN_CELL = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
 # Spark's reader would skip a line of nothing but spaces and control characters.
 _REGULAR_LINE = rf"\A(?![\x00-\x20]++\z){_PLAIN_CELL}(?:,{_PLAIN_CELL})*+\r?\z"
 _SPARE_CELLS = 20_480
+# The byte order marks of UTF-16, as they read in Latin-1.
+_UTF_16_MARKS = ("\xff\xfe", "\xfe\xff")
 
 
 @dataclass(frozen=True)
@@ -207,8 +209,8 @@ def _column_names(header: Sequence[str]) -> dict[tuple[str, int], str]:
 
 def _check_readable(file: CsvFile) -> None:
     header, name = ",".join(file.header), f"Input {file.number} ({unquote(file.uri)})"
-    if "\0" in header:
-        raise ValueError(f"{name} has NUL in its header, as UTF-16 does; deliver it as UTF-8")
+    if header.startswith(_UTF_16_MARKS) and "\0" in header:
+        raise ValueError(f"{name} is UTF-16; deliver it as UTF-8")
     if file.line_count == 1 and "\r" in header:
         raise ValueError(f"{name} ends its lines in a lone CR; deliver it with LF or CRLF")
 
