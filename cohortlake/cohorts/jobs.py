@@ -12,6 +12,7 @@ from cohortlake.medications.log import medication_records, medication_table
 from cohortlake.patients.demographics import REPORTING_DATE
 from cohortlake.scratch import materialize, releasing
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
+from cohortlake.sources.combinations import Combinations
 from cohortlake.sources.free_form import FreeFormRecords
 
 UNIFIED_TABLE = "final_unified_output"
@@ -31,7 +32,8 @@ def write_unified(sources: Sources, medications: FreeFormRecords, lake: Lake) ->
     """
     tables = PatientTables.read(sources, medication_table(medications))
     counts = lake.refined.write(ROW_COUNTS_TABLE, unified.rows_per_id(tables))
-    stored = lake.refined.write(UNIFIED_TABLE, unified.unify(tables, counts))
+    joined = Combinations(unified.unify(tables, counts, nested=True))
+    stored = lake.refined.write(UNIFIED_TABLE, joined)
     return stored.select(*unified.declared_columns(tables))
 
 

@@ -25,8 +25,9 @@ from cohortlake.operators.relational import distinct_keys, stack
 from cohortlake.scratch import materialize, releasing
 from cohortlake.session import run_together
 from cohortlake.sources import Lake
+from cohortlake.sources.combinations import Combinations
 from cohortlake.sources.incremental import AppendTable, batch_folder, batch_of_row
-from cohortlake.sources.lake import overwrite_together
+from cohortlake.sources.lake import Table, overwrite_together
 
 FOLDER = "refreshed"
 
@@ -51,7 +52,8 @@ class RefreshedLake:
         stored = self._sources([0])
         cohort = high_risk_ids(stored.patients, stored.labs, stored.variants)
         nobody = stored.patients.select(*_KEY).limit(0)
-        self._write(0, {_UNIFIED: unify(stored), _COHORT: cohort, _RESTARTED: nobody})
+        joined = Combinations(unify(stored, nested=True))
+        self._write(0, {_UNIFIED: joined, _COHORT: cohort, _RESTARTED: nobody})
         self._commit(0, _START)
 
     def apply(
@@ -135,7 +137,7 @@ class RefreshedLake:
         schema = self._spark.read.parquet(self._folder(table, 0)).schema
         return self._spark.read.schema(schema).parquet(*[self._folder(table, n) for n in batches])
 
-    def _write(self, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
+    def _write(self, batch_id: int, tables: Mapping[str, Table]) -> None:
         overwrite_together({self._folder(table, batch_id): rows for table, rows in tables.items()})
 
     def _commit(self, batch_id: int, name: str) -> None:
@@ -154,7 +156,7 @@ def _like(stored: DataFrame, arrived: DataFrame | None) -> DataFrame:
     return arrived.withColumns(absent).select(*typed)
 
 
-def _changes(known: PatientTables, labs: DataFrame, variants: DataFrame) -> dict[str, DataFrame]:
+def _changes(known: PatientTables, labs: DataFrame, variants: DataFrame) -> dict[str, Table]:
     """What a batch adds to each table, worked out from the rows of the patients that it names."""
     named = materialize(distinct_keys(stack([labs.select(*_KEY), variants.select(*_KEY)]), *_KEY))
     narrowed = [partial(materialize, sieve(table, named, _KEY)) for table in known]
@@ -172,7 +174,7 @@ def _changes(known: PatientTables, labs: DataFrame, variants: DataFrame) -> dict
         ids = states.where(condition).select(*_KEY)
         patients = salted_join(earlier.patients, ids, _KEY, "left_semi")
         in_order = patients.select(*map(column, earlier.patients.columns))
-        return unify(earlier._replace(patients=in_order, **sources))
+        return unify(earlier._replace(patients=in_order, **sources), nested=True)
 
     all_labs, all_variants = earlier.labs.union(labs), earlier.variants.union(variants)
     by_labs = joined("gets_labs", labs=labs, variants=all_variants)
@@ -180,7 +182,7 @@ def _changes(known: PatientTables, labs: DataFrame, variants: DataFrame) -> dict
     is_first = "gets_labs AND NOT had_labs OR gets_variants AND NOT had_variants"
     members = high_risk_ids(earlier.patients, earlier.labs, earlier.variants)
     return {
-        _UNIFIED: by_labs.union(by_variants),
+        _UNIFIED: Combinations(by_labs.union(by_variants)),
         _RESTARTED: states.where(is_first).select(*_KEY),
         _COHORT: high_risk_ids(earlier.patients, all_labs, all_variants).exceptAll(members),
     }

@@ -58,16 +58,19 @@ class PatientTables(NamedTuple):
         )
 
 
-def unify(tables: PatientTables, counts: DataFrame | None = None) -> DataFrame:
+def unify(
+    tables: PatientTables, counts: DataFrame | None = None, nested: bool = False
+) -> DataFrame:
     """Every patient row with every combination of that patient's rows in the other sources.
 
     A source without a match adds nulls, and a null id matches nothing. The rows multiply, so
     reports are computed from the narrow sources and not from this table. ``counts`` may be the
-    stored result of :func:`rows_per_id`.
+    stored result of :func:`rows_per_id`. ``nested`` gives the table as the lists of
+    :class:`Combinations`, from which it is written much faster.
     """
     renamed = [nans_to_nulls(t).toDF(*names.values()) for t, names in zip(tables, _names(tables))]
     sizes = None if counts is None else fan_out(counts).drop("unified_rows")
-    return fan_out_join(renamed, ["patient_id"], counts=sizes)
+    return fan_out_join(renamed, ["patient_id"], counts=sizes, nested=nested)
 
 
 def _names(tables: PatientTables) -> list[dict[str, str]]:
