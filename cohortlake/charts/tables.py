@@ -37,11 +37,17 @@ def diagnosis_bars(top_chapters: DataFrame) -> DataFrame:
     )
 
 
-def lab_series(labs: DataFrame, tests: Sequence[str] = TREND_TESTS) -> DataFrame:
-    """The mean value of each test at each collection time."""
+def lab_series(
+    labs: DataFrame, tests: Sequence[str] = TREND_TESTS, parsed: bool = False
+) -> DataFrame:
+    """The mean value of each test at each collection time.
+
+    ``parsed`` says that ``collection_date`` has been read already, as in the flagged results.
+    """
+    collected_at = F.col("collection_date") if parsed else parse_timestamp("collection_date")
     return (
         select_tests(labs, tests, any_case=True)
-        .groupBy("test_name", parse_timestamp("collection_date").alias("collected_at"))
+        .groupBy("test_name", collected_at.alias("collected_at"))
         .agg(F.avg(nan_to_null("test_value")).alias("mean_value"))
         .dropna(subset="collected_at")
     )

@@ -127,7 +127,7 @@ def lake_charts(spark: SparkSession, source: SourceSpec, lake: LakeSpec) -> Data
         "age_distribution": lambda: charts.summary_bars(report("patient_summary"), "age_group"),
         "gender_distribution": lambda: charts.summary_bars(report("patient_summary"), "gender"),
         "diagnosis_frequency": lambda: charts.diagnosis_bars(report("diagnosis_frequency")),
-        "lab_series": lambda: charts.lab_series(report("lab_flagged_data")),
+        "lab_series": lambda: charts.lab_series(report("lab_flagged_data"), parsed=True),
         "variant_points": lambda: charts.variant_points(lake.refined.read(FILTERED_TABLE)),
         "high_risk_summary": lambda: charts.high_risk_panels(
             sources["patients"],

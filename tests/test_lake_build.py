@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cohortlake.charts.tables import lab_series
 from cohortlake.cli import main
 from cohortlake.ingestion.archive import read_archive
 from cohortlake.patients.master import read_cleaned_dataset
@@ -17,7 +18,7 @@ from cohortlake.plans.reconciliation import ReconciliationError, reconcile
 from cohortlake.quality.lineage import read_manifests
 from cohortlake.sources import Lake
 from cohortlake.sources.catalog import MissingColumnsError
-from tests.compare import assert_rows, read_csv_parts, read_json_parts, rows_of
+from tests.compare import assert_rows, plan_of, read_csv_parts, read_json_parts, rows_of
 
 LIMITS = {"normal_low": 4, "normal_high": 5.6, "critical_low": 3, "critical_high": 14}
 FILES = {
@@ -165,6 +166,13 @@ def test_chart_tables(lake):
     assert ("csv", 1, "alpha", "Nulls Handled", 1, 1) in chart("data_quality")
 
 
+def test_the_lab_chart_does_not_parse_stored_times_again(lake):
+    flagged = lake.consumption.read("lab_flagged_data")
+    assert "RLIKE" in plan_of(lab_series(flagged))
+    assert "RLIKE" not in plan_of(lab_series(flagged, parsed=True))
+    assert_rows(lake.charts.read("lab_series"), lab_series(flagged))
+
+
 def test_bad_sources_fail_before_anything_is_written(spark, locations, tmp_path):
     with pytest.raises(FileNotFoundError, match="icd_chapters"):
         lake_build(spark, locations | {"icd_chapters": tmp_path / "absent.csv"}, tmp_path)
