@@ -8,7 +8,7 @@ from cohortlake.cohorts import comparison, high_risk, history, release, unified
 from cohortlake.cohorts.refresh import RefreshedLake
 from cohortlake.cohorts.unified import PatientTables
 from cohortlake.labs.results import HBA1C_LIMIT
-from cohortlake.medications.log import medication_records, medication_table
+from cohortlake.medications.log import medication_records, medication_table, read_log
 from cohortlake.patients.demographics import REPORTING_DATE
 from cohortlake.scratch import materialize, releasing
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
@@ -32,7 +32,7 @@ def write_unified(sources: Sources, medications: FreeFormRecords, lake: Lake) ->
     """
     tables = PatientTables.read(sources, medication_table(medications))
     counts = lake.refined.write(ROW_COUNTS_TABLE, unified.rows_per_id(tables))
-    joined = Combinations(unified.unify(tables, counts, nested=True))
+    joined = Combinations(unified.unify(tables, counts, nested=True), ["patient_id"])
     stored = lake.refined.write(UNIFIED_TABLE, joined)
     return stored.select(*unified.declared_columns(tables))
 
@@ -43,7 +43,7 @@ def unified_patient_records(
     """Join every patient row to that patient's diagnoses, medications, variants and labs."""
     sources, lake = Sources.of(spark, source), Lake.of(spark, lake)
     with releasing(spark, shuffles=False):
-        return write_unified(sources, FreeFormRecords(sources["medication_files"]), lake)
+        return write_unified(sources, read_log(sources["medication_files"]), lake)
 
 
 def unified_fanout_audit(spark: SparkSession, source: SourceSpec) -> DataFrame:
@@ -130,7 +130,7 @@ def refresh_start(spark: SparkSession, source: SourceSpec, lake: LakeSpec) -> Da
     """
     sources, refreshed = Sources.of(spark, source), RefreshedLake(Lake.of(spark, lake))
     with releasing(spark, shuffles=False):
-        medications = medication_table(FreeFormRecords(sources["medication_files"]))
+        medications = medication_table(read_log(sources["medication_files"]))
         refreshed.start(PatientTables.read(sources, medications))
     return refreshed.cohort()
 

@@ -52,7 +52,7 @@ class RefreshedLake:
         stored = self._sources([0])
         cohort = high_risk_ids(stored.patients, stored.labs, stored.variants)
         nobody = stored.patients.select(*_KEY).limit(0)
-        joined = Combinations(unify(stored, nested=True))
+        joined = Combinations(unify(stored, nested=True), ["patient_id"])
         self._write(0, {_UNIFIED: joined, _COHORT: cohort, _RESTARTED: nobody})
         self._commit(0, _START)
 
@@ -182,7 +182,7 @@ def _changes(known: PatientTables, labs: DataFrame, variants: DataFrame) -> dict
     is_first = "gets_labs AND NOT had_labs OR gets_variants AND NOT had_variants"
     members = high_risk_ids(earlier.patients, earlier.labs, earlier.variants)
     return {
-        _UNIFIED: Combinations(by_labs.union(by_variants)),
+        _UNIFIED: Combinations(by_labs.union(by_variants), ["patient_id"]),
         _RESTARTED: states.where(is_first).select(*_KEY),
         _COHORT: high_risk_ids(earlier.patients, all_labs, all_variants).exceptAll(members),
     }

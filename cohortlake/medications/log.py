@@ -17,6 +17,11 @@ def medication_records(files: DataFrame, *keys: str) -> DataFrame:
     return extract_fields(json_records(files), {key: key for key in keys}).select(*keys)
 
 
+def read_log(files: DataFrame) -> FreeFormRecords:
+    """Every record of the log with all its keys, parsed once for any number of readers."""
+    return FreeFormRecords(files, expected=MEDICATION_KEYS)
+
+
 def medication_table(log: FreeFormRecords) -> DataFrame:
     """One column per documented key, followed by any other key that occurs."""
     return log.table([*MEDICATION_KEYS, *(key for key in log.keys if key not in MEDICATION_KEYS)])

@@ -7,13 +7,13 @@ from cohortlake.functions.text import null_if_missing
 from cohortlake.operators.cleaning import tokens_to_nulls
 from cohortlake.operators.relational import stack
 from cohortlake.sources.csv_files import csv_records, named_cell
-from cohortlake.sources.json_files import extract_fields, json_records
+from cohortlake.sources.json_files import json_fields
 from cohortlake.sources.schemas import PATIENT_COLUMNS, PATIENT_JSON_PATHS
 
 
 def flatten_json_patients(files: DataFrame) -> DataFrame:
     """The standard columns of nested JSON patients, as written; an empty file leaves one row."""
-    return extract_fields(json_records(files, keep_empty=True), PATIENT_JSON_PATHS).drop("record")
+    return json_fields(files, PATIENT_JSON_PATHS)
 
 
 def as_csv_records(flat: DataFrame) -> DataFrame:

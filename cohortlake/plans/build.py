@@ -26,7 +26,7 @@ from cohortlake.genomics.jobs import FILTERED_TABLE
 from cohortlake.ingestion.archive import archive_files, delivered_files
 from cohortlake.ingestion.jobs import export_json_patients, parquet_csv_export
 from cohortlake.labs.jobs import lab_report
-from cohortlake.medications.log import export_log
+from cohortlake.medications.log import export_log, read_log
 from cohortlake.operators.relational import stack
 from cohortlake.patients.deliveries import flatten_json_patients
 from cohortlake.patients.demographics import REPORTING_DATE
@@ -39,7 +39,6 @@ from cohortlake.scratch import materialize, releasing
 from cohortlake.session import run_together
 from cohortlake.sources import Lake, LakeSpec, Sources, SourceSpec
 from cohortlake.sources.csv_datasets import read_csv
-from cohortlake.sources.free_form import FreeFormRecords
 from cohortlake.sources.lines import Locations, as_paths
 from cohortlake.sources.schemas import DELIVERY_SOURCES, REQUIRED_COLUMNS, TABULAR_SOURCES
 
@@ -69,7 +68,7 @@ def lake_preprocessing(spark: SparkSession, source: SourceSpec, lake: LakeSpec =
     sources.require(*DELIVERY_SOURCES, *TABULAR_SOURCES)
 
     def from_medication_log() -> None:
-        log = FreeFormRecords(sources["medication_files"])
+        log = read_log(sources["medication_files"])
         run_together(
             spark, lambda: write_unified(sources, log, lake), lambda: export_log(log, lake)
         )

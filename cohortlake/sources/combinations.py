@@ -5,7 +5,7 @@ anew in every row. Here a task puts each value into a dictionary once and repeat
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -36,10 +36,11 @@ class Combinations:
 
     Every column of ``lists`` is an array of structs, and a row stands for all the ways to pick one
     struct from each. A null or empty array gives nulls. A field that several arrays have is taken
-    from the first.
+    from the first. ``keys`` are the join's keys, by which the rows of each task are sorted.
     """
 
     lists: DataFrame
+    keys: Sequence[str] = ()
 
     def _origins(self) -> dict[str, str]:
         """Each column of the table, with the array that holds it."""
@@ -71,19 +72,22 @@ class Combinations:
         at a time, which make one row group.
         """
         origins = self._origins()
-        encode = partial(_encode, origins, max(group_values // len(origins), 1), file_bytes)
+        group_rows = max(group_values // len(origins), 1)
+        encode = partial(_encode, origins, self.keys, group_rows, file_bytes)
         return self.lists.mapInArrow(encode, "content binary")
 
 
 def _encode(
-    origins: dict[str, str], group_rows: int, file_bytes: int, batches: Iterable[pa.RecordBatch]
+    origins: dict[str, str],
+    keys: Sequence[str],
+    group_rows: int,
+    file_bytes: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     groups = (group for batch in batches for group in _row_groups(batch, origins, group_rows))
     for first in groups:
         sink = pa.BufferOutputStream()
-        # Without Arrow's own schema in the file, readers see plain columns and no dictionaries.
-        options = {"store_schema": False, "write_batch_size": _PAGE_ROWS}
-        with pq.ParquetWriter(sink, first.schema, **options) as writer:
+        with _writer(sink, first.schema, keys) as writer:
             for group in chain([first], groups):
                 writer.write_table(group)
                 if sink.tell() >= file_bytes:
@@ -91,6 +95,23 @@ def _encode(
         yield pa.record_batch([pa.array([sink.getvalue().to_pybytes()])], ["content"])
 
 
+def _writer(sink: pa.NativeFile, schema: pa.Schema, keys: Sequence[str]) -> pq.ParquetWriter:
+    texts = [field.name for field in schema if pa.types.is_dictionary(field.type)]
+    return pq.ParquetWriter(
+        sink,
+        schema,
+        # Without Arrow's own schema in the file, readers see plain columns and no dictionaries.
+        store_schema=False,
+        write_batch_size=_PAGE_ROWS,
+        # Compression folds repeated numbers for less than it costs to look each one up.
+        use_dictionary=texts,
+        compression="zstd",
+        compression_level=1,
+        # The least and greatest of unsorted text are costly to find and let readers skip little.
+        write_statistics=[name for name in schema.names if name in keys or name not in texts],
+    )
+
+
 def _row_groups(
     batch: pa.RecordBatch, origins: dict[str, str], group_rows: int
 ) -> Iterator[pa.Table]:
@@ -103,7 +124,8 @@ def _row_groups(
     for start in range(0, bounds[-1], group_rows):
         stop = min(start + group_rows, bounds[-1])
         row = np.repeat(np.arange(len(batch)), np.diff(bounds.clip(start, stop)))
-        number, columns = np.arange(start, stop) - bounds[row], {}
+        run_starts = np.arange(start, stop)
+        number, columns = run_starts - bounds[row], {}
         for axis in reversed(range(batch.num_columns)):
             number, pick = np.divmod(number, radixes[axis][row])
             array = batch.column(axis)
@@ -111,19 +133,32 @@ def _row_groups(
             lowest, highest = int(places.min()), int(places.max())
             structs = array.values[lowest : highest + 1]
             picks = np.where(lengths[axis][row], places - lowest, len(structs))
+            if len(picks) < stop - start:
+                picks = picks.repeat(np.diff(run_starts, append=stop))
             for field, values in zip(structs.type, structs.flatten()):
                 if origins[field.name] == batch.schema.names[axis]:
                     padded = pa.concat_arrays([values, pa.nulls(1, field.type)])
                     columns[field.name] = _take(padded, picks)
+            # The earlier arrays keep their picks until this one starts over.
+            anew = np.append(0, np.flatnonzero(pick[1:] == 0) + 1)
+            row, number, run_starts = row[anew], number[anew], run_starts[anew]
         yield pa.table({name: columns[name] for name in origins})
 
 
 def _take(values: pa.Array, picks: np.ndarray) -> pa.Array:
     """The picked values, of which text is not copied but referred to by its number."""
-    if values.type not in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
+    if values.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
+        coded = values.dictionary_encode()
+        numbers = coded.indices.fill_null(-1).to_numpy().take(picks, mode="wrap")
+        buffers = _buffers(numbers >= 0, numbers)
+        return pa.DictionaryArray.from_buffers(coded.type, len(picks), buffers, coded.dictionary)
+    if values.type.bit_width != 64:
         return values.take(picks)
-    encoded = values.dictionary_encode()
-    numbers = encoded.indices.fill_null(-1).to_numpy().take(picks)
-    filled = np.packbits(numbers >= 0, bitorder="little")
-    buffers = [pa.py_buffer(filled), pa.py_buffer(numbers)]
-    return pa.DictionaryArray.from_buffers(encoded.type, len(picks), buffers, encoded.dictionary)
+    # Arrow's own take tests every value for null, and is several times slower.
+    words = values.view(pa.int64()).fill_null(0).to_numpy().take(picks, mode="wrap")
+    filled = values.is_valid().to_numpy(zero_copy_only=False).take(picks, mode="wrap")
+    return pa.Array.from_buffers(values.type, len(picks), _buffers(filled, words))
+
+
+def _buffers(filled: np.ndarray, values: np.ndarray) -> list[pa.Buffer]:
+    return [pa.py_buffer(np.packbits(filled, bitorder="little")), pa.py_buffer(values)]

@@ -11,7 +11,7 @@ from cohortlake.cohorts.sql import UNIFIED_PATIENT_RECORDS
 from cohortlake.operators.joins import fan_out_join
 from cohortlake.sources import Zone
 from cohortlake.sources.combinations import Combinations
-from tests.compare import assert_rows, rows_of, run_sql
+from tests.compare import assert_rows, plan_of, rows_of, run_sql
 from tests.tables import table, write_sources
 from tests.test_joins import keyed_rows
 
@@ -62,6 +62,24 @@ def test_no_list_outgrows_a_task_however_busy_its_key(cramped):
     assert sum(sizes) == 2000 and max(sizes) <= 5
 
 
+def test_rows_are_packed_before_they_are_shuffled_and_collected(any_session):
+    a, b = (table(any_session, f"key string, {name} int", keyed_rows(0, 30)) for name in "ab")
+    assert plan_of(combined(a, b).lists).count("partial_collect_list(_rows") == 2
+
+
+def test_only_keys_and_numbers_get_ranges_and_filters_still_find_all(spark, zone):
+    rows = [("a", "x", 1), ("b", "y", None), ("b", None, 3), ("c", "x", 4)]
+    a, b = table(spark, "key string", "abbd"), table(spark, "key string, t string, n bigint", rows)
+    lists = combined(a, b).lists.coalesce(1)
+    stored = zone.write("joined", Combinations(lists, ["key"]))
+    (part,) = Path(zone.table_path("joined")).glob("part-*")
+    key, text, number = map(pq.read_metadata(part).row_group(0).column, range(3))
+    assert (key.statistics.min, key.statistics.max, text.statistics) == ("a", "d", None)
+    assert (number.statistics.max, number.has_dictionary_page) == (3, False)
+    for condition in ("key = 'b'", "t = 'x'", "t > 'x'", "t IS NULL", "t IS NOT NULL", "n > 1"):
+        assert_rows(stored.where(condition), a.join(b, "key", "left").where(condition))
+
+
 def test_one_key_may_span_row_groups_and_files(spark):
     a = table(spark, "key string, a int", keyed_rows(0, 30))
     b = table(spark, "key string, b int", keyed_rows(1, 20)).selectExpr("key", "string(b) AS b")
