@@ -13,7 +13,7 @@ what was left. The tables have one writer at a time.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,7 @@ from cohortlake.cohorts.unified import PatientTables, unify, with_patient_id
 from cohortlake.functions.columns import column
 from cohortlake.operators.joins import salted_join, sieve
 from cohortlake.operators.relational import distinct_keys, stack
+from cohortlake.operators.skew import find_heavy_keys
 from cohortlake.scratch import materialize, releasing
 from cohortlake.session import run_together
 from cohortlake.sources import Lake
@@ -43,11 +44,14 @@ class RefreshedLake:
         self._lake, self._spark = lake, lake.refined.spark
         entry = StructType.fromDDL("name string")
         self._journal = AppendTable(lake.refined, f"{FOLDER}/journal", entry)
+        self._schemas: dict[str, StructType] = {}
 
     def start(self, tables: PatientTables) -> None:
         """Store the sources and both tables in full, unless that has been done."""
         if self._journal.batch_ids():
             return
+        # A start that was stopped may have stored other columns.
+        self._schemas.clear()
         self._write(0, tables._asdict())
         stored = self._sources([0])
         cohort = high_risk_ids(stored.patients, stored.labs, stored.variants)
@@ -71,7 +75,7 @@ class RefreshedLake:
         self._write(number, arrived)
         stored = [self._read(table, [number]) for table in arrived]
         with releasing(self._spark, shuffles=False):
-            self._write(number, _changes(known, *stored))
+            self._write(number, _changes(known, self.cohort(), *stored))
         self._commit(number, name)
         return True
 
@@ -81,15 +85,23 @@ class RefreshedLake:
             raise FileNotFoundError(f"{self._lake.root} has no tables to refresh; start them first")
         return done
 
-    def unified(self, up_to: int | None = None) -> DataFrame:
-        """The unified table after the last batch, or after an earlier one."""
+    def unified(self, up_to: int | None = None, counts: DataFrame | None = None) -> DataFrame:
+        """The unified table after the last batch, or after an earlier one.
+
+        A patient's rows of one batch stay or end together. Given ``counts`` of the stored rows per
+        ``patient_id`` and ``batch``, it therefore returns the counts of those that make the table.
+        """
         batches = self._batches(up_to)
-        rows, restarts = (self._read(table, batches) for table in (_UNIFIED, _RESTARTED))
+        if counts is None:
+            rows, batch = self._read(_UNIFIED, batches), batch_of_row()
+        else:
+            rows, batch = counts.where(F.col("batch").isin(batches)), F.col("batch")
         if len(batches) == 1:
             return rows
+        restarts = self._read(_RESTARTED, batches)
         latest = restarts.groupBy(*_KEY).agg(F.max(batch_of_row()).alias("restart"))
         # Only the few rows that may have been ended are shuffled.
-        wrapped = rows.select(*_KEY, batch_of_row().alias("batch"), F.struct("*").alias("row"))
+        wrapped = rows.select(*_KEY, batch.alias("batch"), F.struct("*").alias("row"))
         doubtful = salted_join(sieve(wrapped, restarts, _KEY), latest, _KEY)
         current = doubtful.where("restart IS NULL OR batch >= restart").select("row.*")
         return sieve(rows, restarts, _KEY, "left_anti").union(current)
@@ -101,17 +113,24 @@ class RefreshedLake:
     def changes_since(self, batch_id: int) -> DataFrame:
         """Per registered patient: what came after a batch, and what became of both tables."""
         later = [number for number in self.batch_ids() if number > batch_id]
+        stored = materialize(self._stored_counts())
         tables = {
-            "registered": self._read("patients", [0]),
-            "new_labs": self._read("labs", later),
-            "new_variants": self._read("variants", later),
-            "rows_before": self.unified(batch_id),
-            "rows_after": self.unified(),
-            "was_member": self.cohort(batch_id),
-            "is_member": self.cohort(),
+            "registered": _each_once(self._read("patients", [0])),
+            "new_labs": _each_once(self._read("labs", later)),
+            "new_variants": _each_once(self._read("variants", later)),
+            "rows_before": self.unified(batch_id, stored),
+            "rows_after": self.unified(counts=stored),
+            "was_member": _each_once(self.cohort(batch_id)),
+            "is_member": _each_once(self.cohort()),
         }
-        ids = [t.select(*_KEY, F.lit(n).alias("table")) for n, t in enumerate(tables.values())]
-        counts = [F.count_if(F.col("table") == n).alias(name) for n, name in enumerate(tables)]
+        ids = [
+            table.select(*_KEY, "count", F.lit(n).alias("table"))
+            for n, table in enumerate(tables.values())
+        ]
+        counts = [
+            F.sum(F.when(F.col("table") == n, F.col("count")).otherwise(0)).alias(name)
+            for n, name in enumerate(tables)
+        ]
         status = F.when(F.col("was_member") > 0, "already").when(F.col("is_member") > 0, "new")
         return (
             stack(ids)
@@ -122,6 +141,14 @@ class RefreshedLake:
             .drop("registered", "was_member", "is_member")
         )
 
+    def _stored_counts(self) -> DataFrame:
+        """The unified rows on storage, ended ones included, per patient and batch, in one scan."""
+        # As a partition column, the batch is known per file and not parsed anew for each row.
+        schema = StructType([self._schema(_UNIFIED)["patient_id"]]).add("batch", "long")
+        folders = [self._folder(_UNIFIED, number) for number in self.batch_ids()]
+        reader = self._spark.read.schema(schema).option("basePath", self._path(_UNIFIED))
+        return reader.parquet(*folders).groupBy(*_KEY, "batch").count()
+
     def _batches(self, up_to: int | None) -> list[int]:
         return [number for number in self.batch_ids() if up_to is None or number <= up_to]
 
@@ -129,13 +156,22 @@ class RefreshedLake:
         fixed = [self._read(table, [0]) for table in ("patients", "diagnoses", "medications")]
         return PatientTables(*fixed, self._read("variants", batches), self._read("labs", batches))
 
-    def _folder(self, table: str, batch_id: int) -> str:
+    def _path(self, table: str) -> str:
         zone = self._lake.consumption if table == _COHORT else self._lake.refined
-        return batch_folder(zone.path(f"{FOLDER}/{table}"), batch_id)
+        return zone.path(f"{FOLDER}/{table}")
+
+    def _folder(self, table: str, batch_id: int) -> str:
+        return batch_folder(self._path(table), batch_id)
+
+    def _schema(self, table: str) -> StructType:
+        """The columns that a table was started with. Looking them up takes a Spark job."""
+        if table not in self._schemas:
+            self._schemas[table] = self._spark.read.parquet(self._folder(table, 0)).schema
+        return self._schemas[table]
 
     def _read(self, table: str, batches: Sequence[int]) -> DataFrame:
-        schema = self._spark.read.parquet(self._folder(table, 0)).schema
-        return self._spark.read.schema(schema).parquet(*[self._folder(table, n) for n in batches])
+        folders = [self._folder(table, number) for number in batches]
+        return self._spark.read.schema(self._schema(table)).parquet(*folders)
 
     def _write(self, batch_id: int, tables: Mapping[str, Table]) -> None:
         overwrite_together({self._folder(table, batch_id): rows for table, rows in tables.items()})
@@ -144,6 +180,10 @@ class RefreshedLake:
         self._journal.write(self._spark.sql("SELECT ? AS name", [name]), batch_id)
 
 
+def _each_once(rows: DataFrame) -> DataFrame:
+    return rows.select(*_KEY, F.lit(1).alias("count"))
+
+
 def _like(stored: DataFrame, arrived: DataFrame | None) -> DataFrame:
     """The arrived rows in the columns and types of the stored ones."""
     if arrived is None:
@@ -156,33 +196,54 @@ def _like(stored: DataFrame, arrived: DataFrame | None) -> DataFrame:
     return arrived.withColumns(absent).select(*typed)
 
 
-def _changes(known: PatientTables, labs: DataFrame, variants: DataFrame) -> dict[str, Table]:
+def _changes(
+    known: PatientTables, cohort: DataFrame, labs: DataFrame, variants: DataFrame
+) -> dict[str, Table]:
     """What a batch adds to each table, worked out from the rows of the patients that it names."""
     named = materialize(distinct_keys(stack([labs.select(*_KEY), variants.select(*_KEY)]), *_KEY))
     narrowed = [partial(materialize, sieve(table, named, _KEY)) for table in known]
     earlier = PatientTables(*run_together(labs.sparkSession, *narrowed))
     holders = {
-        "had_labs": earlier.labs,
-        "had_variants": earlier.variants,
-        "gets_labs": labs,
-        "gets_variants": variants,
+        "patient_rows": earlier.patients,
+        "diagnosis_rows": earlier.diagnoses,
+        "medication_rows": earlier.medications,
+        "variant_rows": earlier.variants,
+        "lab_rows": earlier.labs,
+        "new_variants": variants,
+        "new_labs": labs,
     }
     marked = stack([rows.select(*_KEY, F.lit(True).alias(name)) for name, rows in holders.items()])
-    states = materialize(marked.groupBy(*_KEY).agg(*[(F.count(n) > 0).alias(n) for n in holders]))
+    counts = materialize(marked.groupBy(*_KEY).agg(*[F.count(n).alias(n) for n in holders]))
+    heavy = find_heavy_keys(earlier.patients, _KEY)
 
-    def joined(condition: str, **sources: DataFrame) -> DataFrame:
-        ids = states.where(condition).select(*_KEY)
-        patients = salted_join(earlier.patients, ids, _KEY, "left_semi")
+    def joined(condition: Column, sizes: dict[str, Column], **sources: DataFrame) -> DataFrame:
+        ids = counts.where(condition).select(*_KEY)
+        patients = salted_join(earlier.patients, ids, _KEY, "left_semi", heavy)
         in_order = patients.select(*map(column, earlier.patients.columns))
-        return unify(earlier._replace(patients=in_order, **sources), nested=True)
-
+        # The rows of an id that joins no patient are shuffled too, so it must be split like any.
+        joining = F.greatest(F.when(condition, F.col("patient_rows")), F.lit(1))
+        sized = counts.withColumns({"patient_rows": joining, **sizes}).drop(new_labs, new_variants)
+        return unify(earlier._replace(patients=in_order, **sources), sized, nested=True)
+
+    new_labs, new_variants = F.col("new_labs"), F.col("new_variants")
+    had_labs, had_variants = F.col("lab_rows") > 0, F.col("variant_rows") > 0
+    gets_labs, gets_variants = new_labs > 0, new_variants > 0
     all_labs, all_variants = earlier.labs.union(labs), earlier.variants.union(variants)
-    by_labs = joined("gets_labs", labs=labs, variants=all_variants)
-    by_variants = joined("gets_variants AND (had_labs OR NOT gets_labs)", variants=variants)
-    is_first = "gets_labs AND NOT had_labs OR gets_variants AND NOT had_variants"
-    members = high_risk_ids(earlier.patients, earlier.labs, earlier.variants)
+    by_labs = joined(
+        gets_labs,
+        {"lab_rows": new_labs, "variant_rows": F.col("variant_rows") + new_variants},
+        labs=labs,
+        variants=all_variants,
+    )
+    by_variants = joined(
+        gets_variants & (had_labs | ~gets_labs), {"variant_rows": new_variants}, variants=variants
+    )
+    is_first = (gets_labs & ~had_labs) | (gets_variants & ~had_variants)
+    # Stacking sources whose ids differ in type widens them.
+    as_named = F.col("patient_id").cast(named.schema["patient_id"].dataType)
+    members = sieve(cohort, named, _KEY)
     return {
         _UNIFIED: Combinations(by_labs.union(by_variants), ["patient_id"]),
-        _RESTARTED: states.where(is_first).select(*_KEY),
+        _RESTARTED: counts.where(is_first).select(as_named),
         _COHORT: high_risk_ids(earlier.patients, all_labs, all_variants).exceptAll(members),
     }

@@ -7,9 +7,10 @@ from cohortlake.cohorts import jobs, refresh
 from cohortlake.cohorts.high_risk import high_risk_ids
 from cohortlake.cohorts.refresh import RefreshedLake
 from cohortlake.cohorts.unified import PatientTables, unify
+from cohortlake.operators import joins
 from cohortlake.sources import Lake, Sources
-from tests.compare import assert_rows
-from tests.tables import write_sources
+from tests.compare import assert_rows, plan_of
+from tests.tables import table, write_sources
 
 
 def lab(patient, value):
@@ -20,6 +21,19 @@ def variant(patient, gene):
     return {"patient_ref": patient, "gene": gene, "clinical_significance": "Pathogenic"}
 
 
+def calls_of(monkeypatch, module, name, pick=lambda arguments, result: result):
+    """A list that grows with every call of a module's function."""
+    seen, original = [], getattr(module, name)
+
+    def watched(*arguments):
+        result = original(*arguments)
+        seen.append(pick(arguments, result))
+        return result
+
+    monkeypatch.setattr(module, name, watched)
+    return seen
+
+
 @pytest.fixture
 def small_lake(spark, tmp_path):
     """A has nothing yet, B only a lab, C only a variant and D both."""
@@ -66,6 +80,45 @@ def test_a_batch_writes_only_new_rows_and_ends_those_that_stood_in(spark, small_
     assert_rows(current, [*added, ("D", "g2", 9.0), (None, None, None)])
 
 
+def test_changes_are_counted_in_one_scan_of_the_unified_table(spark, tmp_path, monkeypatch):
+    def arrivals(name, **records):
+        folder = write_sources(tmp_path / name, **records)
+        return Sources.of(spark, folder).tables("lab_results", "variants")
+
+    patients = [{"patient_id": name} for name in [*"AABC", None, None]]
+    folder = write_sources(tmp_path / "start", patients=patients, lab_results=[lab("B", 8.0)])
+    tables = PatientTables.read(Sources.of(spark, folder))
+    refreshed = RefreshedLake(Lake(spark, tmp_path / "lake"))
+    # A source's own column of this name must not be taken for the number of the batch.
+    refreshed.start(tables._replace(patients=tables.patients.withColumn("batch", F.lit("lot 7"))))
+    refreshed.apply("labs", *arrivals("labs", lab_results=[lab("A", 9.0)] * 2 + [lab(None, 9.0)]))
+    refreshed.apply("nothing")
+    calls = [variant(patient, "g1") for patient in [*"AABX", None]]
+    refreshed.apply("calls", *arrivals("calls", variants=calls))
+
+    staged = calls_of(monkeypatch, refresh, "materialize", lambda arguments, _: arguments[0])
+    report, others = refreshed.changes_since(0), [("B", 0, 1, 1, 1, "new"), ("C", 0, 0, 1, 1, "no")]
+    readers = [df for df in [*staged, report] if any("/unified/" in it for it in df.inputFiles())]
+    assert [plan_of(df).count("FileScan") for df in readers] == [1]
+    assert_rows(report, [("A", 2, 2, 2, 8, "new"), *others])
+    assert_rows(refreshed.changes_since(2), [("A", 0, 2, 4, 8, "new"), *others])
+    settled = [("A", 0, 0, 8, 8, "already"), ("B", 0, 0, 1, 1, "already"), others[1]]
+    assert_rows(refreshed.changes_since(3), settled)
+
+
+def test_a_batch_counts_its_rows_once_and_splits_any_heavy_id(cramped, small_lake, monkeypatch):
+    refreshed = RefreshedLake(Lake(cramped, small_lake.root))
+    recounts = calls_of(monkeypatch, joins, "_count_rows")
+    grids = calls_of(monkeypatch, joins, "_plan_grids")
+    cohorts = calls_of(monkeypatch, refresh, "high_risk_ids")
+    labs = [("C", "HbA1c", 8.0)] + [("D", "HbA1c", 8.0)] * 6 + [("unregistered", "HbA1c", 8.0)] * 6
+    columns = "patient_ref string, test_name string, test_value double"
+    refreshed.apply("busy", table(cramped, columns, labs))
+    assert (len(recounts), len(cohorts)) == (0, 1)
+    assert sorted(grids[0]["patient_id"].to_pylist()) == ["D", "unregistered"]
+    assert_rows(refreshed.cohort(), [("C",), ("D",)])
+
+
 def test_a_stopped_batch_is_unseen_and_any_may_follow(spark, small_lake, tmp_path, monkeypatch):
     def labs(name, *rows):
         return Sources.of(spark, write_sources(tmp_path / name, lab_results=rows))["lab_results"]
