@@ -33,6 +33,7 @@ from cohortlake.patients.demographics import REPORTING_DATE
 from cohortlake.patients.jobs import write_master, write_master_summary
 from cohortlake.patients.master import clean_records, read_quality_report
 from cohortlake.plans.erasure import erase_patients
+from cohortlake.plans.read_back import for_one_run, from_footers
 from cohortlake.plans.reconciliation import FUNNEL_REPORT, reconcile
 from cohortlake.quality.lineage import append_manifests
 from cohortlake.scratch import materialize, releasing
@@ -146,12 +147,13 @@ def lake_build(
     spark: SparkSession, source: SourceSpec, lake: LakeSpec = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Run all three stages and report the size of every refined and consumption table."""
-    sources, lake = Sources.of(spark, source), Lake.of(spark, lake)
+    sources, lake = Sources.of(spark, source), for_one_run(Lake.of(spark, lake))
     sources.require(*REQUIRED_COLUMNS)
-    refined = lake_preprocessing(spark, sources, lake)
-    consumption = lake_analytics(spark, sources, lake, as_of)
+    lake_preprocessing(spark, sources, lake)
+    lake_analytics(spark, sources, lake, as_of)
     lake_charts(spark, sources, lake)
-    return refined.unionByName(consumption)
+    zones = {"refined": REFINED_TABLES, "consumption": CONSUMPTION_TABLES}
+    return from_footers(spark, lambda: stack([_row_counts(lake, *it) for it in zones.items()]))
 
 
 def lake_reconciliation(

@@ -3,11 +3,15 @@
 import csv
 import json
 import math
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.sources.schemas import COLUMN_TYPES
 
@@ -72,6 +76,26 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """The ``rows_read``, ``rows_shuffled`` and ``jobs`` of a block, known once it has ended."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = list(engine.statusTracker().getJobIdsForTag(tag))
+    work["jobs"] = len(jobs)
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # Spark forgets skipped stages first.
+        if tracker.getStageInfo(number):
+            stage = engine.statusStore().lastStageAttempt(number)
+            work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 def read_csv_parts(folder: Path | str) -> list[dict]:
     """The records of a CSV output as the standard library reads them."""
     records = []
