Stop incremental_lake_refresh from redoing work in each batch

Symptom: each batch copied, recounted and shuffled the whole lab history of every patient it named, built the same patient filter six times, and looked up schemas it had just written.
Evidence: the profiler on 0.07 GB: a batch of 25,000 rows staged 319,000 earlier labs and read them three times, though only 17,000 belonged to patients with a new variant.
Fix: each batch stores its row counts per id (older lakes get them on first use), so earlier labs are fetched only for patients with a new variant; one query filters all sources, and written schemas are kept.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2093 -> 1501 s, shuffle 3.19 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8210 -> 5337 s, shuffle 20.68 -> 17.79 GB, spill 0.00 -> 0.00 GB, read 43.83 -> 31.77 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2201 -> 1788 s, shuffle 3.53 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 5.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -3,7 +3,8 @@
 A batch writes only what it adds. The new unified rows of a patient are the new labs joined with all
 variants, and the new variants joined with the earlier labs; no earlier row is written again. The
 exception is a patient's first lab or variant, which ends the rows whose nulls stood for it. The
-batch lists such patients, and readers leave their earlier rows out.
+batch lists such patients, and readers leave their earlier rows out. Each batch's rows are counted
+per id once, so the earlier labs are fetched only for patients with a new variant.
 
 Every table has a folder per batch, and a batch counts once the journal, which is written last,
 names it. After a stop, readers therefore see the tables as they were, and the next batch overwrites
@@ -11,20 +12,19 @@ what was left. The tables have one writer at a time.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlake import filesystem
 from cohortlake.cohorts.high_risk import high_risk_ids
-from cohortlake.cohorts.unified import PatientTables, unify, with_patient_id
+from cohortlake.cohorts.unified import PatientTables, rows_per_id, unify, with_patient_id
 from cohortlake.functions.columns import column
 from cohortlake.operators.joins import salted_join, sieve
-from cohortlake.operators.relational import distinct_keys, stack
+from cohortlake.operators.relational import stack
 from cohortlake.operators.skew import find_heavy_keys
 from cohortlake.scratch import materialize, releasing
-from cohortlake.session import run_together
 from cohortlake.sources import Lake
 from cohortlake.sources.combinations import Combinations
 from cohortlake.sources.incremental import AppendTable, batch_folder, batch_of_row
@@ -34,7 +34,9 @@ FOLDER = "refreshed"
 
 _KEY = ["patient_id"]
 _START = "(start)"
+_FIXED = ("patients", "diagnoses", "medications")
 _UNIFIED, _RESTARTED, _COHORT = "unified", "restarted_patients", "high_risk_patients"
+_ROW_COUNTS = "patient_row_counts"
 
 
 class RefreshedLake:
@@ -50,13 +52,13 @@ class RefreshedLake:
         """Store the sources and both tables in full, unless that has been done."""
         if self._journal.batch_ids():
             return
-        # A start that was stopped may have stored other columns.
-        self._schemas.clear()
         self._write(0, tables._asdict())
         stored = self._sources([0])
         cohort = high_risk_ids(stored.patients, stored.labs, stored.variants)
         nobody = stored.patients.select(*_KEY).limit(0)
-        joined = Combinations(unify(stored, nested=True), ["patient_id"])
+        # The rows of an unregistered id are shuffled too, so it must be split like any.
+        counts = self._count_rows(0).withColumn("patient_rows", F.expr("greatest(patient_rows, 1)"))
+        joined = Combinations(unify(stored, counts, nested=True), ["patient_id"])
         self._write(0, {_UNIFIED: joined, _COHORT: cohort, _RESTARTED: nobody})
         self._commit(0, _START)
 
@@ -74,8 +76,9 @@ class RefreshedLake:
         arrived = {"labs": _like(known.labs, labs), "variants": _like(known.variants, variants)}
         self._write(number, arrived)
         stored = [self._read(table, [number]) for table in arrived]
+        counts = self._row_counts(done), self._count_rows(number)
         with releasing(self._spark, shuffles=False):
-            self._write(number, _changes(known, self.cohort(), *stored))
+            self._write(number, _changes(known, self.cohort(), *stored, *counts))
         self._commit(number, name)
         return True
 
@@ -102,7 +105,8 @@ class RefreshedLake:
         latest = restarts.groupBy(*_KEY).agg(F.max(batch_of_row()).alias("restart"))
         # Only the few rows that may have been ended are shuffled.
         wrapped = rows.select(*_KEY, batch.alias("batch"), F.struct("*").alias("row"))
-        doubtful = salted_join(sieve(wrapped, restarts, _KEY), latest, _KEY)
+        heavy = None if counts is None else find_heavy_keys(rows, _KEY, max_rows=len(batches))
+        doubtful = salted_join(sieve(wrapped, restarts, _KEY), latest, _KEY, heavy=heavy)
         current = doubtful.where("restart IS NULL OR batch >= restart").select("row.*")
         return sieve(rows, restarts, _KEY, "left_anti").union(current)
 
@@ -149,11 +153,26 @@ class RefreshedLake:
         reader = self._spark.read.schema(schema).option("basePath", self._path(_UNIFIED))
         return reader.parquet(*folders).groupBy(*_KEY, "batch").count()
 
+    def _count_rows(self, batch_id: int) -> DataFrame:
+        """Store and return how many rows of each source a batch holds per id."""
+        tables = self._sources([batch_id])
+        if batch_id:
+            tables = tables._replace(**{name: getattr(tables, name).limit(0) for name in _FIXED})
+        self._write(batch_id, {_ROW_COUNTS: rows_per_id(tables)})
+        return self._read(_ROW_COUNTS, [batch_id])
+
+    def _row_counts(self, batches: Sequence[int]) -> DataFrame:
+        """The counts of these batches. One that was stored without them is counted now."""
+        for number in batches:
+            if not filesystem.is_committed(self._spark, self._folder(_ROW_COUNTS, number)):
+                self._count_rows(number)
+        return self._read(_ROW_COUNTS, batches)
+
     def _batches(self, up_to: int | None) -> list[int]:
         return [number for number in self.batch_ids() if up_to is None or number <= up_to]
 
     def _sources(self, batches: Sequence[int]) -> PatientTables:
-        fixed = [self._read(table, [0]) for table in ("patients", "diagnoses", "medications")]
+        fixed = [self._read(table, [0]) for table in _FIXED]
         return PatientTables(*fixed, self._read("variants", batches), self._read("labs", batches))
 
     def _path(self, table: str) -> str:
@@ -175,6 +194,10 @@ class RefreshedLake:
 
     def _write(self, batch_id: int, tables: Mapping[str, Table]) -> None:
         overwrite_together({self._folder(table, batch_id): rows for table, rows in tables.items()})
+        if batch_id == 0:
+            for name, table in tables.items():
+                rows = table.rows() if isinstance(table, Combinations) else table
+                self._schemas[name] = rows.schema
 
     def _commit(self, batch_id: int, name: str) -> None:
         self._journal.write(self._spark.sql("SELECT ? AS name", [name]), batch_id)
@@ -196,24 +219,40 @@ def _like(stored: DataFrame, arrived: DataFrame | None) -> DataFrame:
     return arrived.withColumns(absent).select(*typed)
 
 
+def _materialize_together(tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """Materialize several tables in one query, so that the stages they share run once.
+
+    Each task writes rows of one table, and a reader skips the other files by their statistics.
+    """
+    parts = [
+        table.select(F.lit(n).alias("table"), F.struct("*").alias(f"row{n}"))
+        for n, table in enumerate(tables)
+    ]
+    stored = materialize(stack(parts))
+    return [stored.where(F.col("table") == n).select(f"row{n}.*") for n in range(len(tables))]
+
+
 def _changes(
-    known: PatientTables, cohort: DataFrame, labs: DataFrame, variants: DataFrame
+    known: PatientTables,
+    cohort: DataFrame,
+    labs: DataFrame,
+    variants: DataFrame,
+    known_counts: DataFrame,
+    batch_counts: DataFrame,
 ) -> dict[str, Table]:
     """What a batch adds to each table, worked out from the rows of the patients that it names."""
-    named = materialize(distinct_keys(stack([labs.select(*_KEY), variants.select(*_KEY)]), *_KEY))
-    narrowed = [partial(materialize, sieve(table, named, _KEY)) for table in known]
-    earlier = PatientTables(*run_together(labs.sparkSession, *narrowed))
-    holders = {
-        "patient_rows": earlier.patients,
-        "diagnosis_rows": earlier.diagnoses,
-        "medication_rows": earlier.medications,
-        "variant_rows": earlier.variants,
-        "lab_rows": earlier.labs,
-        "new_variants": variants,
-        "new_labs": labs,
-    }
-    marked = stack([rows.select(*_KEY, F.lit(True).alias(name)) for name, rows in holders.items()])
-    counts = materialize(marked.groupBy(*_KEY).agg(*[F.count(n).alias(n) for n in holders]))
+    named = batch_counts.dropna(subset=_KEY).select(
+        *_KEY, F.col("variant_rows").alias("new_variants"), F.col("lab_rows").alias("new_labs")
+    )
+    # An earlier lab adds to the unified table or the cohort only together with a new variant.
+    sequenced = named.where("new_variants > 0")
+    needed = {**known._asdict(), "cohort": cohort, "counts": known_counts}
+    *narrowed, members, earlier_counts = _materialize_together(
+        [sieve(rows, sequenced if name == "labs" else named, _KEY) for name, rows in needed.items()]
+    )
+    earlier, tallies = PatientTables(*narrowed), stack([earlier_counts, named])
+    totals = [F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in tallies.drop(*_KEY).columns]
+    counts = materialize(tallies.groupBy(*_KEY).agg(*totals))
     heavy = find_heavy_keys(earlier.patients, _KEY)
 
     def joined(condition: Column, sizes: dict[str, Column], **sources: DataFrame) -> DataFrame:
@@ -240,8 +279,8 @@ def _changes(
     )
     is_first = (gets_labs & ~had_labs) | (gets_variants & ~had_variants)
     # Stacking sources whose ids differ in type widens them.
-    as_named = F.col("patient_id").cast(named.schema["patient_id"].dataType)
-    members = sieve(cohort, named, _KEY)
+    arrived = stack([labs.select(*_KEY), variants.select(*_KEY)])
+    as_named = F.col("patient_id").cast(arrived.schema["patient_id"].dataType)
     return {
         _UNIFIED: Combinations(by_labs.union(by_variants), ["patient_id"]),
         _RESTARTED: counts.where(is_first).select(as_named),

@@ -1,5 +1,7 @@
 """Tables kept current batch by batch must equal those built from all rows at once."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from cohortlake.cohorts.refresh import RefreshedLake
 from cohortlake.cohorts.unified import PatientTables, unify
 from cohortlake.operators import joins
 from cohortlake.sources import Lake, Sources
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows, plan_of, work_done
 from tests.tables import table, write_sources
 
 
@@ -119,6 +121,49 @@ def test_a_batch_counts_its_rows_once_and_splits_any_heavy_id(cramped, small_lak
     assert_rows(refreshed.cohort(), [("C",), ("D",)])
 
 
+def test_the_start_splits_a_heavy_id_that_is_not_registered(cramped, tmp_path, monkeypatch):
+    grids = calls_of(monkeypatch, joins, "_plan_grids")
+    labs = [lab("unregistered", 8.0), lab(None, 8.0)] * 6
+    folder = write_sources(tmp_path / "start", patients=[{"patient_id": "A"}], lab_results=labs)
+    jobs.refresh_start(cramped, folder, tmp_path / "lake")
+    assert grids[0]["patient_id"].to_pylist() == ["unregistered"]
+
+
+def test_earlier_labs_are_fetched_only_for_patients_with_a_new_variant(spark, tmp_path):
+    def work_of(name, **records):
+        arrived = Sources.of(spark, write_sources(tmp_path / name, **records))
+        with work_done(spark) as work:
+            refreshed.apply(name, *arrived.tables("lab_results", "variants"))
+        return work
+
+    history = [lab("A", 5.0)] * 2000
+    folder = write_sources(
+        tmp_path / "start",
+        patients=[{"patient_id": name} for name in [*"AABC", "", None]],
+        lab_results=[*history, lab("B", 8.0), lab(None, 8.0)],
+        variants=[variant("A", "g1"), variant("", "g1")],
+    )
+    refreshed = RefreshedLake(Lake(spark, tmp_path / "lake"))
+    refreshed.start(PatientTables.read(Sources.of(spark, folder)))
+    labs = [lab(patient, 9.0) for patient in ["A", "A", "", None]]
+    assert 0 < work_of("labs", lab_results=labs)["rows_read"] < len(history)
+    both = work_of("both", lab_results=labs, variants=[variant("B", "g2"), variant(None, "g2")])
+    assert both["rows_shuffled"] < len(history) < both["rows_read"] < 2 * len(history)
+    changed = [("A", 4, 0, 4000, 4008, "new"), ("B", 0, 1, 1, 1, "new"), ("", 2, 0, 1, 2, "new")]
+    assert_rows(refreshed.changes_since(0), [*changed, ("C", 0, 0, 1, 1, "no")])
+
+
+def test_batches_stored_without_row_counts_are_counted_later(spark, small_lake, tmp_path):
+    labs = table(spark, "patient_ref string, test_value double", [("A", 1.0), ("B", 1.0)])
+    RefreshedLake(small_lake).apply("first", labs)
+    counts = shutil.ignore_patterns("patient_row_counts")
+    uncounted = shutil.copytree(small_lake.root, tmp_path / "uncounted", ignore=counts)
+    refreshed = RefreshedLake(Lake(spark, uncounted))
+    refreshed.apply("second", labs)
+    sizes = refreshed.unified().where("patient_id IN ('A', 'B')").groupBy("patient_id").count()
+    assert_rows(sizes, [("A", 2), ("B", 3)])
+
+
 def test_a_stopped_batch_is_unseen_and_any_may_follow(spark, small_lake, tmp_path, monkeypatch):
     def labs(name, *rows):
         return Sources.of(spark, write_sources(tmp_path / name, lab_results=rows))["lab_results"]
