@@ -34,7 +34,7 @@ from cohortlake.patients.jobs import write_master, write_master_summary
 from cohortlake.patients.master import clean_records, read_quality_report
 from cohortlake.plans.erasure import erase_patients
 from cohortlake.plans.read_back import for_one_run, from_footers
-from cohortlake.plans.reconciliation import FUNNEL_REPORT, reconcile
+from cohortlake.plans.reconciliation import CHECKED_TABLES, FUNNEL_REPORT, reconcile
 from cohortlake.quality.lineage import append_manifests
 from cohortlake.scratch import materialize, releasing
 from cohortlake.session import run_together
@@ -144,16 +144,27 @@ def lake_charts(spark: SparkSession, source: SourceSpec, lake: LakeSpec) -> Data
 
 
 def lake_build(
-    spark: SparkSession, source: SourceSpec, lake: LakeSpec = None, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    source: SourceSpec,
+    lake: LakeSpec = None,
+    as_of: date = REPORTING_DATE,
+    sizes_of: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Run all three stages and report the size of every refined and consumption table."""
+    """Run all three stages and report the size of every refined and consumption table.
+
+    With ``sizes_of``, all tables are still written, but only those named are reported.
+    """
+    zones = {"refined": REFINED_TABLES, "consumption": CONSUMPTION_TABLES}
+    zone_of = {name: zone for zone, names in zones.items() for name in names}
+    names = sizes_of or list(zone_of)
+    if unknown := [name for name in names if name not in zone_of]:
+        raise ValueError(f"Unknown tables {unknown}; choose from {list(zone_of)}")
     sources, lake = Sources.of(spark, source), for_one_run(Lake.of(spark, lake))
     sources.require(*REQUIRED_COLUMNS)
     lake_preprocessing(spark, sources, lake)
     lake_analytics(spark, sources, lake, as_of)
     lake_charts(spark, sources, lake)
-    zones = {"refined": REFINED_TABLES, "consumption": CONSUMPTION_TABLES}
-    return from_footers(spark, lambda: stack([_row_counts(lake, *it) for it in zones.items()]))
+    return from_footers(spark, lambda: stack([_row_counts(lake, zone_of[n], [n]) for n in names]))
 
 
 def lake_reconciliation(
@@ -161,8 +172,9 @@ def lake_reconciliation(
 ) -> DataFrame:
     """Build the lake and account for every source record: kept, repeated, filtered or orphaned."""
     lake = Lake.of(spark, lake)
-    lake_build(spark, source, lake, as_of)
-    return lake.refined.write_report("reconciliation", reconcile(lake))
+    built = lake_build(spark, source, lake, as_of, sizes_of=CHECKED_TABLES)
+    sizes = {row.dataset: row.row_count for row in built.collect()}
+    return lake.refined.write_report("reconciliation", reconcile(lake, sizes))
 
 
 def erase_requested(

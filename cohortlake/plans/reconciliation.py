@@ -1,10 +1,12 @@
 """Accounting for every source record, from what a build left in the lake."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.cohorts.jobs import ROW_COUNTS_TABLE, UNIFIED_TABLE
-from cohortlake.functions.columns import as_rows
+from cohortlake.functions.columns import as_rows, literal_map
 from cohortlake.genomics.jobs import FILTERED_TABLE
 from cohortlake.ingestion.archive import read_archive
 from cohortlake.operators.relational import stack
@@ -14,6 +16,7 @@ from cohortlake.sources import Lake
 from cohortlake.sources.schemas import DELIVERY_SOURCES
 
 FUNNEL_REPORT = "variant_filter_funnel"
+CHECKED_TABLES = ("patients", FILTERED_TABLE)
 
 _JOINED_ROWS = {
     "diagnoses": "diagnosis_rows",
@@ -34,29 +37,38 @@ class ReconciliationError(RuntimeError):
     """A refined table doesn't hold the rows that its reports say were kept."""
 
 
-def reconcile(lake: Lake) -> DataFrame:
+def reconcile(lake: Lake, sizes: Mapping[str, int] | None = None) -> DataFrame:
     """Per source and the refined table it feeds: files archived, and what became of its records.
 
     No source is read again. Fails if the master or the filtered variants have other row counts.
+    ``sizes``, those counts as a build has just read them back, saves counting the tables again.
     """
     spark = lake.refined.spark
     flows = spark.range(1).select(as_rows({"source": s, "dataset": d} for s, d in _FLOWS))
-    files = read_archive(lake.raw).groupBy("source").count()
-    archived = F.when(F.col("source").isin(*DELIVERY_SOURCES), F.coalesce("count", F.lit(0)))
+    archived = F.when(F.col("source").isin(*DELIVERY_SOURCES), F.col("files"))
     accounts = settle(
-        stack([flows, _of_master(lake), _of_variants(lake), _of_unified(lake)])
+        stack([flows, _of_archive(lake), _of_master(lake), _of_variants(lake), _of_unified(lake)])
         .groupBy("source", "dataset")
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS])
-        .join(files, "source", "left")
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("files", *_COUNTS)])
         .select("source", "dataset", archived.alias("files_archived"), *_COUNTS)
     )
-    kept = dict(accounts.groupBy("dataset").sum("rows_kept").collect())
-    for table in ("patients", FILTERED_TABLE):
-        if (stored := lake.refined.read(table).count()) != kept[table]:
-            raise ReconciliationError(f"{table} has {stored} rows, but {kept[table]} were kept")
+    entries = accounts.collect()
+    for table in CHECKED_TABLES:
+        stored = lake.refined.read(table).count() if sizes is None else sizes[table]
+        if stored != (kept := sum(it.rows_kept for it in entries if it.dataset == table)):
+            raise ReconciliationError(f"{table} has {stored} rows, but {kept} were kept")
     return accounts
 
 
+def _of_archive(lake: Lake) -> DataFrame:
+    fed = literal_map({source: dataset for source, dataset in _FLOWS if source in DELIVERY_SOURCES})
+    return (
+        read_archive(lake.raw)
+        .where(F.col("source").isin(*DELIVERY_SOURCES))
+        .select("source", fed[F.col("source")].alias("dataset"), F.lit(1).alias("files"))
+    )
+
+
 def _of_master(lake: Lake) -> DataFrame:
     return read_quality_report(lake.refined).select(
         F.format_string("patient_%s_files", "source").alias("source"),
@@ -83,9 +95,11 @@ def _of_unified(lake: Lake) -> DataFrame:
     is_orphan = F.col("patient_id").isNull() | (F.col("patient_rows") == 0)
     per_source = [{"source": "patients", "rows_in": F.col("patient_rows"), "is_orphan": False}]
     for source, rows in _JOINED_ROWS.items():
-        per_source.append({"source": source, "rows_in": F.col(rows), "is_orphan": is_orphan})
+        per_source.append({"source": source, "rows_in": F.col(rows), "is_orphan": F.col("lost")})
     return (
         lake.refined.read(ROW_COUNTS_TABLE)
+        .groupBy(is_orphan.alias("lost"))
+        .agg(*[F.sum(rows).alias(rows) for rows in ("patient_rows", *_JOINED_ROWS.values())])
         .select(as_rows(per_source))
         .select(
             "source",

@@ -11,14 +11,14 @@ import pytest
 
 from cohortlake.charts.tables import lab_series
 from cohortlake.cli import main
-from cohortlake.ingestion.archive import read_archive
+from cohortlake.ingestion.archive import archive_files, read_archive
 from cohortlake.patients.master import read_cleaned_dataset
 from cohortlake.plans.build import lake_build, lake_charts
 from cohortlake.plans.reconciliation import ReconciliationError, reconcile
 from cohortlake.quality.lineage import read_manifests
 from cohortlake.sources import Lake
 from cohortlake.sources.catalog import MissingColumnsError
-from tests.compare import assert_rows, plan_of, read_csv_parts, read_json_parts, rows_of
+from tests.compare import assert_rows, plan_of, read_csv_parts, read_json_parts, rows_of, work_done
 
 LIMITS = {"normal_low": 4, "normal_high": 5.6, "critical_low": 3, "critical_high": 14}
 FILES = {
@@ -153,6 +153,25 @@ def test_every_record_is_accounted_for_and_a_lost_one_is_noticed(spark, lake, tm
         reconcile(damaged)
 
 
+def test_known_sizes_are_checked_without_counting_the_tables_again(spark, lake):
+    sizes = {"patients": 3, "genomics_filtered": 1}
+    with work_done(spark) as work:
+        accounts = reconcile(lake, sizes)
+    assert 0 < work["jobs"] <= 5
+    with work_done(spark) as counting:
+        assert_rows(accounts, reconcile(lake))
+    assert counting["rows_read"] - work["rows_read"] == sum(sizes.values())
+    with pytest.raises(ReconciliationError, match="genomics_filtered has 0 rows, but 1"):
+        reconcile(lake, sizes | {"genomics_filtered": 0})
+
+
+def test_archived_files_of_other_datasets_are_not_accounted_for(spark, lake, tmp_path):
+    shared = Lake(spark, shutil.copytree(lake.root, tmp_path / "lake"))
+    files = read_archive(lake.raw).drop("source")
+    archive_files(files.selectExpr("explode(array('variants', 'x', NULL)) source", "*"), shared.raw)
+    assert_rows(reconcile(shared), reconcile(lake))
+
+
 def test_chart_tables(lake):
     def chart(name):
         return rows_of(lake.charts.read(name))
@@ -178,6 +197,8 @@ def test_bad_sources_fail_before_anything_is_written(spark, locations, tmp_path)
         lake_build(spark, locations | {"icd_chapters": tmp_path / "absent.csv"}, tmp_path)
     with pytest.raises(MissingColumnsError, match="icd10_code"):
         lake_build(spark, locations | {"diagnoses": locations["patients"]}, tmp_path)
+    with pytest.raises(ValueError, match="Unknown tables"):
+        lake_build(spark, locations, tmp_path, sizes_of=["absent"])
     assert not list(tmp_path.iterdir())
 
 

@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from cohortlake.plans.build import lake_build
+from cohortlake.plans.build import lake_build, lake_reconciliation
 from cohortlake.plans.read_back import for_one_run
-from cohortlake.plans.sql import LAKE_TABLE_SIZES
+from cohortlake.plans.sql import LAKE_RECONCILIATION, LAKE_TABLE_SIZES
 from cohortlake.sources import Lake, Zone
 from tests.compare import assert_matches_sql, rows_of, work_done
 from tests.tables import write_sources
@@ -38,6 +38,16 @@ def test_a_build_reports_sizes_without_scans_or_schema_lookups(spark, multiplyin
     assert spark.conf.getAll == settings
 
 
+def test_repeated_null_and_unregistered_ids_are_reconciled_without_a_second_count(
+    spark, multiplying_dir, monkeypatch
+):
+    opened, read = [], Zone.read
+    monkeypatch.setattr(Zone, "read", lambda zone, name: opened.append(name) or read(zone, name))
+    accounts = lake_reconciliation(spark, multiplying_dir)
+    assert_matches_sql(accounts, multiplying_dir, LAKE_RECONCILIATION)
+    assert opened == ["patient_row_counts"]
+
+
 def test_a_run_reads_earlier_tables_and_refuses_its_own_unfinished_ones(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     zone = for_one_run(lake).refined
